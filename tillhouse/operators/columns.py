@@ -20,13 +20,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def clean_columns(rows: DataFrame) -> DataFrame:
-    """Delete the forbidden characters from every column name; case and values stay."""
-    names = [name.translate(_DELETE_FORBIDDEN) for name in rows.columns]
-    colliding = [name for name, n in Counter(map(str.lower, names)).items() if n > 1]
+def clean_names(names: Iterable[str]) -> list[str]:
+    """Column names without the forbidden characters. They must then differ in more than case."""
+    cleaned = [name.translate(_DELETE_FORBIDDEN) for name in names]
+    colliding = [name for name, n in Counter(map(str.lower, cleaned)).items() if n > 1]
     if colliding:
         raise NameCollision(f"Several columns are named {', '.join(colliding)} once cleaned.")
-    return rows.toDF(*names)
+    return cleaned
+
+
+def clean_columns(rows: DataFrame) -> DataFrame:
+    """The same rows under `clean_names`."""
+    return rows.toDF(*clean_names(rows.columns))
 
 
 def text_or_null(rows: DataFrame, name: str) -> Column:

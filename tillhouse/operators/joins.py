@@ -7,12 +7,23 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most numbers, rows times columns, that a counted side may hold to be broadcast: 8 MB of longs.
+BROADCAST_CELLS = 1_000_000
+
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna` it keeps NaN and reaches the scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def broadcast_if_small(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a numeric table for broadcast if its counted rows are few; else leave it to be shuffled.
+
+    Spark cannot estimate the size of a checkpoint, and would shuffle the other side to find out.
+    """
+    return F.broadcast(numbers) if n_rows * len(numbers.columns) <= BROADCAST_CELLS else numbers
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,

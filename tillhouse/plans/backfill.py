@@ -11,6 +11,7 @@ from tillhouse.errors import AmbiguousMatch, BadYear, LoadRejected
 from tillhouse.functions.dates import has_far_off_year, utc_day
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.upsert import BATCH
+from tillhouse.plans.bronze import business_fields
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_facts
 from tillhouse.plans.silver import to_silver
@@ -32,15 +33,15 @@ def in_arrival_order(files: DataFrame) -> list[Arrival]:
 
 
 def read_as_silver(
-    landing: Landing, arrivals: Sequence[Arrival]
+    landing: Landing, arrivals: Sequence[Arrival], parts: Sequence[str] | None = None
 ) -> tuple[DataFrame, dict[str, LoadRejected]]:
     """Many files as silver rows loaded on arrival, and the files whose header rules them out.
 
-    `BATCH` holds each file's position in `arrivals`.
+    `BATCH` holds each file's position in `arrivals`. With `parts`, only those paths are read.
     """
-    typed, left_out = landing.read_many(
-        [name for _, name in arrivals],
-        lambda rows: to_silver(rows, keep=[FILE_NAME]),
+    fields, left_out = landing.read_many(
+        parts or [name for _, name in arrivals],
+        lambda rows: rows.select(*business_fields(rows), FILE_NAME),
         required=BUSINESS_TYPES,
     )
     lineage = literal_rows(
@@ -48,7 +49,7 @@ def read_as_silver(
         ({FILE_NAME: name, "micros": at, BATCH: n} for n, (at, name) in enumerate(arrivals)),
         f"`{FILE_NAME}` string, micros bigint, {BATCH} bigint",
     )
-    silver = lookup(typed, lineage, [FILE_NAME]).select(
+    silver = lookup(to_silver(fields, keep=[FILE_NAME]), lineage, [FILE_NAME]).select(
         *SALE,
         "sys_hash",
         F.timestamp_micros("micros").alias("sys_imported_at"),

@@ -8,13 +8,25 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# No result depends on these. They keep streaming state off the heap and trim the fixed cost of the
+# many short actions that a load consists of.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -23,7 +35,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or join the running one. Any other session serves the library too."""
     builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
+        map={**RECOMMENDED_SETTINGS, **(settings or {})}
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -61,6 +73,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpointed`, along with aggregates over all the rows that are taken in the same pass."""
+    tally = Observation()
+    observed = rows.observe(tally, *(figure.alias(name) for name, figure in figures.items()))
+    return checkpointed(observed), tally.get
+
+
 def written_out(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that readers prune columns and know its true size."""
     spark = rows.sparkSession

@@ -56,6 +56,18 @@ class Folder:
             ]
         return entries
 
+    def first_line(self, name: str) -> str | None:
+        """The first line of a text file; None for a folder or an empty file."""
+        path = self._at(name)
+        if not self._fs.isFile(path):
+            return None
+        jvm = self._spark._jvm
+        text = getattr(jvm, "java.io.InputStreamReader")(self._fs.open(path), "UTF-8")
+        try:
+            return getattr(jvm, "java.io.BufferedReader")(text).readLine()
+        finally:
+            text.close()
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that must be free."""
         if self.exists(destination):

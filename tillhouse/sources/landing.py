@@ -6,17 +6,19 @@ are dropped and empty fields are null.
 """
 
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import LoadRejected, MissingColumn, MissingFile, NameCollision
-from tillhouse.operators.columns import clean_columns, require_columns
+from tillhouse.operators.columns import clean_columns, clean_names, require_columns
 from tillhouse.runtime import concurrently
 from tillhouse.sources.folder import Folder, literal_path
 
@@ -44,6 +46,11 @@ def chosen_file(run_date: Column, file_name: Column) -> Column:
     return F.coalesce(F.nullif(file_name, F.lit("")), daily)
 
 
+def file_of(entry: str) -> str:
+    """The landing file that a path inside the landing folder is, or is a part of."""
+    return entry.split("/")[0]
+
+
 class Landing:
     """The CSV files in one folder."""
 
@@ -51,69 +58,74 @@ class Landing:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.separator = separator
+        self._known_headers: dict[str, StructType] = {}
 
-    def _scan(self, file_names: Iterable[str], schema: str | None = None) -> DataFrame:
-        paths = [literal_path(self.folder.path(name)) for name in file_names]
+    def _scan(self, entries: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths = [literal_path(self.folder.path(entry)) for entry in entries]
         return self.spark.read.csv(paths, schema, sep=self.separator, header=True)
 
-    def read(self, file_name: str) -> DataFrame:
-        """One file, all columns as text, under the cleaned names of its header."""
-        leaves_folder = not {"", ".", ".."}.isdisjoint(file_name.split("/"))
-        if leaves_folder or not self.folder.exists(file_name):
-            raise MissingFile(f"The landing folder has no file {file_name}.")
+    def _header(self, entry: str) -> StructType:
+        """A file's columns as Spark names them. A header line seen before needs no job to read."""
+        leaves_folder = not {"", ".", ".."}.isdisjoint(entry.split("/"))
+        if leaves_folder or not self.folder.exists(entry):
+            raise MissingFile(f"The landing folder has no file {entry}.")
+        line = self.folder.first_line(entry)
+        if line in self._known_headers:
+            return self._known_headers[line]
         try:
-            rows = self._scan([file_name])
+            schema = self._scan([entry]).schema
         except AnalysisException as error:
             if error.getCondition() == "COLUMN_ALREADY_EXISTS":
-                raise NameCollision(f"Several columns of {file_name} share a name.") from error
+                raise NameCollision(f"Several columns of {entry} share a name.") from error
             raise
-        if not rows.columns:
-            raise MissingColumn(f"{file_name} has no header.")
-        return clean_columns(rows)
+        if not schema.names:
+            raise MissingColumn(f"{entry} has no header.")
+        if line and line.isprintable() and self.separator in line:
+            self._known_headers[line] = schema
+        return schema
 
-    def file_name_of(self, path: Column) -> Column:
-        """The name of the landing file that a plain, unescaped path belongs to."""
-        depth = len([name for name in self.folder.uri.split("/") if name])
-        return F.split(path, "/+")[depth]
+    def read(self, file_name: str) -> DataFrame:
+        """One file, all columns as text, under the cleaned names of its header."""
+        return clean_columns(self._scan([file_name], self._header(file_name)))
 
     def read_many(
         self,
-        file_names: Sequence[str],
+        entries: Sequence[str],
         shape: Callable[[DataFrame], DataFrame],
-        required: Iterable[str] = (),
+        required: Collection[str] = (),
     ) -> tuple[DataFrame, dict[str, LoadRejected]]:
-        """Files with differing headers as one DataFrame, and the files that had to be left out.
+        """Files, or parts of files, with differing headers as one DataFrame; and those left out.
 
-        Files that share a header share a scan. `shape` gets each scan, with a `FILE_NAME` column
+        Entries that share a header share a scan. `shape` gets each scan, with a `FILE_NAME` column
         added, and must give them all the same columns.
         """
-        required = list(required)
 
-        def header(file_name: str) -> tuple[str, ...] | LoadRejected:
+        def checked_header(entry: str) -> StructType | LoadRejected:
             try:
-                names = self.read(file_name).columns
-                require_columns(names, required)
+                header = self._header(entry)
+                require_columns(clean_names(header.names), required)
             except LoadRejected as rejection:
-                log.warning("Left out %s: %s", file_name, rejection)
+                log.warning("Left out %s: %s", entry, rejection)
                 return rejection
-            return tuple(names)
+            return header
 
         left_out, by_header = {}, defaultdict(list)
-        headers = concurrently(self.spark, (partial(header, name) for name in file_names))
-        for file_name, found in zip(file_names, headers):
-            if isinstance(found, LoadRejected):
-                left_out[file_name] = found
+        headers = concurrently(self.spark, (partial(checked_header, entry) for entry in entries))
+        for entry, header in zip(entries, headers):
+            if isinstance(header, LoadRejected):
+                left_out[file_of(entry)] = header
             else:
-                by_header[found].append(file_name)
-        scans = [self._read_alike(files, names) for names, files in by_header.items()]
-        shaped = map(shape, scans or [self._read_alike([], required or ["none"])])
+                by_header[tuple(header.names)].append(entry)
+        scans = [self._read_alike(alike, names) for names, alike in by_header.items()]
+        shaped = map(shape, scans or [self._read_alike([], [*required, "none"])])
         return reduce(DataFrame.unionByName, shaped), left_out
 
-    def _read_alike(self, file_names: Sequence[str], names: Sequence[str]) -> DataFrame:
-        positional = ", ".join(f"field_{position} string" for position in range(len(names)))
-        if len(file_names) == 1:
-            file_name = F.lit(file_names[0])
+    def _read_alike(self, entries: Sequence[str], names: Sequence[str]) -> DataFrame:
+        rows = self._scan(entries, StructType([StructField(name, StringType()) for name in names]))
+        if len(entries) == 1:
+            file_name = F.lit(file_of(entries[0]))
         else:
-            escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-            file_name = self.file_name_of(F.url_decode(escaped))
-        return self._scan(file_names, positional).select("*", file_name).toDF(*names, FILE_NAME)
+            depth = len(re.split("/+", self.folder.uri))
+            escaped = F.split(rows.metadataColumn("_metadata")["file_path"], "/+")[depth]
+            file_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return rows.select("*", file_name).toDF(*clean_names(names), FILE_NAME)

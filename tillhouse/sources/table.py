@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +141,11 @@ class Table:
         self.refresh()
         return swap
 
+    def swap_all(self, staged: Staged, label: str) -> None:
+        """Make the staged files the table's only ones. Unlike `overwrite`, they may stem from it."""
+        current = self.folder.leaves("", len(self.partition_by))
+        self.swap_in(staged, [quote(file) for file in current], label)
+
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append rows, unless a change of that label has already taken place."""
         if not self.swaps.find(label):
