@@ -143,11 +143,15 @@ def match_returns(facts: DataFrame) -> DataFrame:
 
 
 def linked_accounts(facts: DataFrame) -> DataFrame:
-    """The groups of customer ids that orders filed under several ids tie together."""
-    filings = Memberships(facts, group="order_id", member="customer_id")
+    """Every customer's account group: the ids that orders filed under several ids tie together."""
+    filings = Memberships(facts, group="order_id", member="customer_id", min_size=2)
     components = connected_components(filings)
-    sizes = components.groupBy("component").count()
-    sized = lookup(components, sizes, ["component"], "inner")
-    return filings.per_member(sized, filings.partner_counts()).toDF(
-        "customer_id", "group_id", "group_size", "direct_links"
+    sized = lookup(components, components.groupBy("component").count(), ["component"], "inner")
+    linked = filings.per_member(sized, filings.partner_counts())
+    everyone = facts.where(all_present("customer_id")).selectExpr("customer_id AS member").distinct()
+    return filings.per_member(everyone, linked, "left").selectExpr(
+        "member AS customer_id",
+        "coalesce(component, member) AS group_id",
+        "coalesce(count, 1) AS group_size",
+        "coalesce(n_partners, 0) AS direct_links",
     )

@@ -1,4 +1,4 @@
-sha256(array_to_string(
+sha256(coalesce(array_to_string(
     [order_id::VARCHAR, customer_id::VARCHAR, product_id::VARCHAR, quantity::VARCHAR]
     || list_transform([price, total_price], lambda x: CASE
         WHEN isnan(x) THEN 'NaN'
@@ -11,4 +11,4 @@ sha256(array_to_string(
     END)
     || [order_date::VARCHAR],
     ','
-))
+), ''))

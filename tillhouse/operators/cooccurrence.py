@@ -24,20 +24,22 @@ _MOST_GROUPS_SAT_OUT = 999
 
 
 class Memberships:
-    """The distinct non-null pairs of a group and a member, computed once.
+    """The distinct non-null pairs of a member and a group of at least `min_size`, computed once.
 
     `rows` holds `group`, `member` and the group's `size`. `members` holds each `member` with its
     `n_groups`, the `n_large` among them, and its `weight`: its fellow members over all its groups.
     """
 
-    def __init__(self, rows: DataFrame, group: str, member: str, large: int = LARGE_GROUP):
+    def __init__(
+        self, rows: DataFrame, group: str, member: str, min_size: int = 1, large: int = LARGE_GROUP
+    ):
         self._block = large
         self._is_large = F.col("size") > large
         pairs = rows.where(all_present(group, member)).select(group, member).toDF("group", "member")
         pairs = pairs.distinct()
         sizes = pairs.groupBy("group").agg(F.count("*").alias("size"), F.min("member").alias("head"))
         sized, counts = checkpointed_with(
-            lookup(pairs, sizes, ["group"], "inner"),
+            lookup(pairs, sizes.where(f"size >= {min_size}"), ["group"], "inner"),
             groups=F.count(F.when(F.col("member") == F.col("head"), 1)),
             in_large=F.count(F.when(self._is_large, 1)),
         )

@@ -19,17 +19,18 @@ def frequent_itemsets(memberships: Memberships, min_groups: int) -> DataFrame:
     """
     pairs = checkpointed(memberships.shared_groups(at_least=min_groups))
     paired = pairs.select(F.explode(F.array("member_a", "member_b")).alias("member")).distinct()
-    groups = (
+    groups = _lengthen_prefixes(
         memberships.per_member(memberships.rows.where("size > 2"), paired, "semi")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("member")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
+        .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1 AS weight")
     )
     levels = [pairs.selectExpr("array(member_a) prefix", "member_b member", "shared n_groups")]
     while True:
-        groups, counts = checkpointed_with(_lengthen_prefixes(groups, levels[-1]), n=F.count("*"))
+        groups, counts = checkpointed_with(_trim_tails(groups, levels[-1]), n=F.count("*"))
         if not counts["n"]:
             break
+        groups = _lengthen_prefixes(groups)
         levels.append(
             groups.select("prefix", F.explode("tail").alias("member"), "weight")
             .groupBy("prefix", "member")
@@ -37,19 +38,23 @@ def frequent_itemsets(memberships: Memberships, min_groups: int) -> DataFrame:
             .where(F.col("n_groups") >= min_groups)
         )
     found = reduce(DataFrame.union, levels)
-    return found.select(F.concat("prefix", F.array("member")).alias("members"), "n_groups")
+    return found.selectExpr("array_append(prefix, member) AS members", "n_groups")
 
 
-def _lengthen_prefixes(groups: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move each member of a tail into the prefix, and keep what can still grow by two more."""
-    extensions = frequent.groupBy("prefix").agg(F.collect_list("member").alias("extensions"))
-    longer = groups.select("*", F.posexplode("tail").alias("position", "member")).select(
-        F.concat("prefix", F.array("member")).alias("prefix"),
-        F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail"),
+def _lengthen_prefixes(groups: DataFrame) -> DataFrame:
+    """One row for each member of a tail: the prefix with that member, and the members after it."""
+    return groups.selectExpr("*", "posexplode(tail) AS (position, member)").selectExpr(
+        "array_append(prefix, member) AS prefix",
+        "slice(tail, position + 2, size(tail)) AS tail",
         "weight",
     )
+
+
+def _trim_tails(groups: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep the members that extend their prefix frequently, where at least two of them do."""
+    extensions = frequent.groupBy("prefix").agg(F.collect_list("member").alias("extensions"))
     return (
-        lookup(longer.where("size(tail) > 1"), extensions, ["prefix"], "inner")
+        lookup(groups.where("size(tail) > 1"), extensions, ["prefix"], "inner")
         .withColumn("tail", F.array_intersect("tail", "extensions"))
         .where("size(tail) > 1")
         .groupBy("prefix", "tail")

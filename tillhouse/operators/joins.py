@@ -1,8 +1,6 @@
 """Joins whose left side may hold any share of its rows under one key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ BROADCAST_CELLS = 1_000_000
 
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna` it keeps NaN and reaches the scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def broadcast_if_small(numbers: DataFrame, n_rows: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMatch
+from tillhouse.operators.columns import quoted
 from tillhouse.operators.joins import all_present, lookup
 from tillhouse.runtime import concurrently
 
@@ -39,7 +40,8 @@ class MergeRule:
 
     def new_values(self) -> Column:
         """What a source row assigns, as a struct under the target's column names."""
-        return F.struct(*(F.col(new).alias(old) for old, new in self.assignments.items()))
+        fields = (f"{quoted(new)} AS {quoted(old)}" for old, new in self.assignments.items())
+        return F.expr(f"struct({', '.join(fields)})")
 
 
 @dataclass(frozen=True)
@@ -156,9 +158,9 @@ def inserted_rows(stored: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def _is_later(batch: str) -> Column:
-    """Whether the given batch follows the one a row was inserted by. Stored rows have none."""
-    return F.col(batch).isNotNull() & (F.col(BATCH).isNull() | (F.col(batch) > F.col(BATCH)))
+def _is_later(batch: str) -> str:
+    """SQL: whether the given batch follows the one a row was inserted by. Stored rows have none."""
+    return f"{batch} IS NOT NULL AND ({BATCH} IS NULL OR {batch} > {BATCH})"
 
 
 def merged_rows(
@@ -179,15 +181,17 @@ def merged_rows(
     )
     takes_values = _is_later("_last")
     if rule.only_if_differs:
-        takes_values &= ~F.col(rule.only_if_differs).eqNullSafe(F.col("_new")[rule.only_if_differs])
+        compared = quoted(rule.only_if_differs)
+        takes_values += f" AND NOT {compared} <=> _new.{compared}"
 
-    def after(name: str) -> Column | str:
+    def after(name: str) -> str:
+        column = quoted(name)
         if name not in rule.assignments:
-            return name
-        return F.when(takes_values, F.col("_new")[name]).otherwise(F.col(name)).alias(name)
+            return column
+        return f"if({takes_values}, _new.{column}, {column}) AS {column}"
 
-    return lookup(holders, latest, rule.keys).select(
-        *map(after, target.columns), F.col(BATCH).isNotNull().alias(INSERTED)
+    return lookup(holders, latest, rule.keys).selectExpr(
+        *map(after, target.columns), f"{BATCH} IS NOT NULL AS {INSERTED}"
     )
 
 
@@ -212,7 +216,7 @@ def row_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFr
         .withColumn("_previous", F.lag("new").over(in_order))
         .withColumn("_previous_by", F.lag("_by").over(in_order))
     )
-    old = F.when(_is_later("_previous_by"), F.col("_previous")).otherwise(F.col("_own"))
+    old = F.expr(f"if({_is_later('_previous_by')}, _previous, _own)")
     matched = (
         lookup(holders, steps, keys, "inner")
         .where(_is_later("_by"))

@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import LoadRejected
 from tillhouse.operators.columns import quoted, text_or_null, with_lineage
-from tillhouse.schemas import BUSINESS_TYPES
+from tillhouse.schemas import BUSINESS_TYPES, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import FILE_NAME, LINEAGE_PREFIX, choose_file
 from tillhouse.sources.table import Table, files_of
 
-ARCHIVE = StructType(
-    [StructField(name, StringType()) for name in ("file_name", *BUSINESS_TYPES, "extra_fields")]
-)
+ARCHIVE = columns(**dict.fromkeys(("file_name", *BUSINESS_TYPES, "extra_fields"), "string"))
 
 
 def business_fields(rows: DataFrame) -> list[Column]:
@@ -24,10 +23,18 @@ def business_fields(rows: DataFrame) -> list[Column]:
     return [text_or_null(rows, name).alias(name) for name in BUSINESS_TYPES]
 
 
+class BronzeLoad(NamedTuple):
+    """The rows that a file had, its cleaned column names, and the schema bronze now has."""
+
+    n_rows: int
+    column_names: list[str]
+    schema: StructType
+
+
 def load_bronze(
     lake: Lake, run_date: date, file_name: str | None = None, at: datetime | None = None
-) -> tuple[int, list[str]]:
-    """Replace bronze, rows and schema, with one landing file; return its row count and columns.
+) -> BronzeLoad:
+    """Replace bronze, rows and schema, with one landing file.
 
     A missing file or colliding names are raised before anything is written.
     """
@@ -37,7 +44,7 @@ def load_bronze(
     tally = Observation()
     lake.bronze.overwrite(rows.observe(tally, F.count("*").alias("rows")), replace_schema=True)
     lake.bronze.register(rows.schema)
-    return tally.get["rows"], delivered.columns
+    return BronzeLoad(tally.get["rows"], delivered.columns, rows.schema)
 
 
 def archive_table(lake: Lake) -> Table:

@@ -58,11 +58,19 @@ def load_fact(
 ) -> MergeOutcome:
     """Merge the lake's silver table, or `silver`, as one batch; a refused batch changes nothing."""
     silver = lake.silver.read() if silver is None else silver
-    if not silver.where(has_far_off_year(F.col("order_date"))).isEmpty():
-        raise BadYear("An order date lies outside the years 1 to 9999.")
     if not lake.facts.is_registered():
         lake.facts.create_if_absent().register()
-    outcome = upsert_table(lake.facts, as_facts(silver), LAST_LOAD_WINS, label)
+    batch = as_facts(silver)
+    years_are_sound, screening = concurrently(
+        lake.spark,
+        [
+            silver.where(has_far_off_year(F.col("order_date"))).isEmpty,
+            lambda: screen(lake.facts.scan(), batch, LAST_LOAD_WINS, place=FILE),
+        ],
+    )
+    if not years_are_sound:
+        raise BadYear("An order date lies outside the years 1 to 9999.")
+    outcome = upsert_table(lake.facts, batch, LAST_LOAD_WINS, label, screening)
     if outcome.rejected:
         raise AmbiguousMatch("Two rows of the batch match the same stored sale.")
     return outcome

@@ -10,12 +10,19 @@ from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.joins import all_present
 from tillhouse.operators.upsert import BATCH, row_changes, screen
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_backlog, report_rejected
-from tillhouse.schemas import CORRECTABLE, KEY
+from tillhouse.schemas import CORRECTABLE, KEY, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import FILE, Table, in_files
 from tillhouse.sources.upserts import MergeOutcome, upsert_table
 
-_TRACKED = ("quantity", "total_price", "order_date")
+_TRACKED = {"quantity": "int", "total_price": "double", "order_date": "date"}
+
+CHANGES = columns(
+    batch_at="timestamp",
+    change_type="string",
+    **dict.fromkeys(KEY, "bigint"),
+    **{f"{age}_{name}": kind for name, kind in _TRACKED.items() for age in ("old", "new")},
+)
 
 
 def _change_feed(facts: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def pending_changes(facts: DataFrame, silver: DataFrame) -> DataFrame:
 
 def changes_table(lake: Lake) -> Table:
     """One row per fact row that a batch inserted or matched, with its values before and after."""
-    return lake.table("gold", "tb_fact_sales_changes", sort_by=["batch_at"])
+    return lake.table("gold", "tb_fact_sales_changes", schema=CHANGES, sort_by=["batch_at"])
 
 
 def merge_with_change_feed(lake: Lake, silver: DataFrame, label: str | None = None) -> MergeOutcome:

@@ -140,7 +140,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = lake.table("bronze", "tb_sales_by_run", schema=columns).create_if_absent()
     for run in _scheduled_runs(spark, data_dir):
         try:
-            _, names = bronze.load_bronze(lake, run.run_date, run.file_name, run.at)
+            names = bronze.load_bronze(lake, run.run_date, run.file_name, run.at).column_names
         except LoadRejected as rejection:
             daily.log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
             continue
@@ -158,7 +158,8 @@ def bronze_archive_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the whole landing folder."""
     lake = Lake.scratch(spark)
     restore_landing(lake, data_dir)
-    bronze.archive_files(lake)
+    delivered = read_extract(spark, data_dir, "landing_files").select("file_name").collect()
+    bronze.archive_files(lake, [name for (name,) in delivered])
     return bronze.archive_table(lake).read()
 
 

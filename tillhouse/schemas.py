@@ -31,26 +31,52 @@ SALE = (*KEY, "quantity", "price", "total_price", "order_date")
 # What a later delivery of the same key overwrites.
 CORRECTABLE = ("quantity", "price", "total_price", "order_date", "sys_hash")
 
-SILVER = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("customer_id", LongType()),
-        StructField("product_id", LongType()),
-        StructField("quantity", IntegerType()),
-        StructField("price", DoubleType()),
-        StructField("total_price", DoubleType()),
-        StructField("order_date", DateType()),
-        StructField("sys_hash", StringType()),
-        StructField("sys_imported_at", TimestampType()),
-        StructField("sys_imported_from", StringType()),
-    ]
+_TYPES = {
+    kind.simpleString(): kind
+    for kind in (DateType(), DoubleType(), IntegerType(), LongType(), StringType(), TimestampType())
+}
+
+
+def columns(*known: StructField, **types: str) -> StructType:
+    """A schema of known fields followed by new ones. Unlike parsing DDL, this needs no session."""
+    return StructType([*known, *(StructField(name, _TYPES[kind]) for name, kind in types.items())])
+
+
+SILVER = columns(
+    order_id="bigint",
+    customer_id="bigint",
+    product_id="bigint",
+    quantity="int",
+    price="double",
+    total_price="double",
+    order_date="date",
+    sys_hash="string",
+    sys_imported_at="timestamp",
+    sys_imported_from="string",
+)
+
+FACT = columns(*SILVER, sale_year="string", sale_month="string", sys_updated_at="timestamp")
+
+CUSTOMER_SUMMARY = columns(
+    customer_id="bigint",
+    total_orders="bigint",
+    avg_price="double",
+    total_quantity="bigint",
+    revenue="double",
+    avg_items_per_order="double",
+    avg_price_per_order="double",
+    avg_price_per_product="double",
 )
 
-FACT = StructType(
-    [
-        *SILVER.fields,
-        StructField("sale_year", StringType()),
-        StructField("sale_month", StringType()),
-        StructField("sys_updated_at", TimestampType()),
-    ]
+PRODUCT_SUMMARY = columns(
+    product_id="bigint",
+    total_orders="bigint",
+    total_customers="bigint",
+    total_quantity="bigint",
+    avg_quantity="double",
+    avg_price="double",
+    avg_price_per_order="double",
+    total_revenue="double",
+    avg_revenue_per_order="double",
+    avg_revenue_per_unit="double",
 )

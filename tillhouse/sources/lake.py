@@ -51,15 +51,15 @@ class Lake:
         name = f"{self.namespace(layer)}.{table}"
         return Table(self.spark, self.path(layer, table), name, **layout)
 
-    def create_layers(self) -> DataFrame:
-        """Create each layer's namespace at its folder, if absent, and list the namespaces."""
+    def create_layers(self) -> list[str]:
+        """Create each layer's namespace at its folder, if absent, and return the namespaces."""
         for layer in LAYERS:
             if not self.spark.catalog.databaseExists(self.namespace(layer)):
                 self.spark.sql(
                     f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} "
                     f"LOCATION {sql_text(self.folder.path(layer))}"
                 )
-        return self.spark.sql(f"SHOW NAMESPACES LIKE '{'|'.join(map(self.namespace, LAYERS))}'")
+        return [self.namespace(layer) for layer in LAYERS]
 
     @cached_property
     def landing(self) -> Landing:
@@ -89,21 +89,17 @@ class Lake:
 
     @cached_property
     def customer_summary(self) -> Table:
-        return self.table("gold", "tb_customer_summary")
+        return self.table("gold", "tb_customer_summary", schema=schemas.CUSTOMER_SUMMARY)
 
     @cached_property
     def product_summary(self) -> Table:
-        return self.table("gold", "tb_product_summary")
+        return self.table("gold", "tb_product_summary", schema=schemas.PRODUCT_SUMMARY)
 
 
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Answer SQL text over the catalog and over `tables`, which are named for this call only."""
-    named = []
-    try:
-        for name, rows in tables.items():
-            rows.createTempView(name)
-            named.append(name)
+    """Answer a SQL query over the catalog and over `tables`, which are named for this query only."""
+    if not tables:
         return spark.sql(sql)
-    finally:
-        for name in named:
-            spark.catalog.dropTempView(name)
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} (\n{query}\n)", **tables)

@@ -30,6 +30,10 @@ class Swap:
     moves: list[list[str]]
     note: dict[str, Any]
 
+    def moves_folders(self) -> bool:
+        """Whether whole partitions come or go."""
+        return any(not any(path.endswith(".parquet") for path in move) for move in self.moves)
+
 
 def _parents(path: str) -> list[str]:
     """The folders that a relative path lies in, outermost first."""

@@ -69,6 +69,8 @@ class Table:
         return self
 
     def _files(self) -> DataFrame:
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
         self.swaps.finish_pending()
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(literal_path(self.path))
@@ -78,7 +80,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._files().select(*self._columns())
+        return self._files().selectExpr(*self._columns())
 
     def scan(self) -> DataFrame:
         """The rows with their `FILE`, `FILE_BYTES` and `POSITION`. Filters on `FILE` skip files."""
@@ -112,7 +114,7 @@ class Table:
             F.count("*").alias("rows"),
             *(F.count(F.when(test, 1)).alias(name) for name, test in (count or {}).items()),
         )
-        stored = counted.select(*self._columns())
+        stored = counted.selectExpr(*self._columns())
         self._require_same_schema(stored)
         staging = self.swaps.new_staging()
         self._sorted(stored).write.parquet(
@@ -138,7 +140,7 @@ class Table:
         swap = self.swaps.swap(
             label or uuid.uuid4().hex, staged.folder, staged.files, replaced, note or {}
         )
-        self.refresh()
+        self.refresh(partitions=swap.moves_folders())
         return swap
 
     def swap_all(self, staged: Staged, label: str) -> None:
@@ -180,14 +182,18 @@ class Table:
     def is_registered(self) -> bool:
         return self.name is not None and self.spark.catalog.tableExists(self.name)
 
-    def refresh(self) -> None:
-        """Tell the catalog about changed files and partitions, if it knows the table at all."""
-        if self.is_registered():
+    def refresh(self, partitions: bool = True) -> None:
+        """Tell the catalog, if it knows the table, that its files or even its partitions changed."""
+        if not self.is_registered():
+            return
+        if partitions:
             self.register()
+        else:
+            self.spark.catalog.refreshTable(self.name)
 
     def read_by_name(self) -> DataFrame:
         """The table as the catalog knows it, with its columns in declared order."""
-        return self.spark.table(self.name).select(*self._columns())
+        return self.spark.table(self.name).selectExpr(*self._columns())
 
     def _is_registered_as(self, schema: StructType) -> bool:
         def stored_in_files(columns: StructType) -> list[tuple[str, DataType]]:

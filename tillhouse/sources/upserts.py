@@ -1,15 +1,14 @@
-"""Upserts into stored tables that rewrite only the files holding a changed row."""
+"""The upsert into a stored table, which rewrites only the files that hold a changed row."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.columns import quoted
 from tillhouse.operators.upsert import INSERTED, MergeRule, Screening, merged_rows, screen
 from tillhouse.sources.swaps import Swap
-from tillhouse.sources.table import FILE, Table, files_of, in_files
+from tillhouse.sources.table import FILE, Table, in_files
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ def upsert_table(
     if not screening.applied:
         return MergeOutcome([], screening.rejected)
     rows = merged_rows(
-        in_files(scanned, screening.updated_places).select(*table.schema.names),
+        in_files(scanned, screening.updated_places).selectExpr(*map(quoted, table.schema.names)),
         screening.accepted(source),
         rule,
         stored=in_files(scanned, screening.matched_places),
@@ -61,19 +60,3 @@ def upsert_table(
     )
     table.swap_in(staged, screening.updated_places, label, {"merge": asdict(outcome)})
     return outcome
-
-
-def replace_by_key(
-    table: Table, rows: DataFrame, keys: Sequence[str], label: str | None = None
-) -> None:
-    """Put `rows` in place of the table's rows with the same keys; here null equals null.
-
-    `rows` is read more than once, so it should be cheap or checkpointed. With a `label`, a repeat
-    does nothing.
-    """
-    if label and table.swaps.find(label):
-        return
-    scanned = table.create_if_absent().scan()
-    touched = files_of(lookup(scanned, rows.select(*keys), keys, "semi", match_nulls=True))
-    others = lookup(in_files(scanned, touched), rows.select(*keys), keys, "anti", match_nulls=True)
-    table.swap_in(table.stage(others.select(*rows.columns).union(rows)), touched, label)

@@ -1,6 +1,6 @@
 """Streams that load the lake: landing files into silver, and silver into the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.upsert import BATCH
@@ -27,32 +27,42 @@ def files_left_out(lake: Lake) -> dict[str, str]:
     return {name: reason for note in notes for name, reason in note.get("left_out", {}).items()}
 
 
+def _load_parts(lake: Lake, parts: list[str], arrived: dict[str, int], label: str) -> None:
+    silver = streamed_silver_table(lake)
+    arrivals = sorted((at, name) for name, at in arrived.items())
+    rows, left_out = read_as_silver(lake.landing, arrivals, parts)
+    reasons = {name: rejection.outcome for name, rejection in left_out.items()}
+    silver.swap_in(silver.stage(rows.drop(BATCH)), label=label, note={"left_out": reasons})
+
+
 def stream_landing(lake: Lake, manifest: DataFrame | None = None) -> None:
     """Append the lines of each new landing file to `streamed_silver_table`.
 
     A CSV stream would need one schema for all files. This one streams the folder's listing instead,
     and each delivery's files are then read under their own headers. A file's load time is its
-    `arrived_at` in the `manifest` or, failing that, the time it was last modified.
+    `arrived_at` in the `manifest` or, failing that, the time it was last modified. A name that
+    starts with `_` or a dot marks an unfinished upload, unless the manifest says it has arrived.
     """
-    silver, landing = streamed_silver_table(lake), lake.landing
+    silver, landing = streamed_silver_table(lake), lake.landing.folder
+
+    def announced(wanted: Column) -> dict[str, int]:
+        arrivals = [] if manifest is None else in_arrival_order(manifest.where(wanted))
+        return {name: at for at, name in arrivals}
 
     def load(listing: DataFrame, label: str) -> None:
-        found = listing.select("path", F.unix_micros("modificationTime")).collect()
-        parts = {path.removeprefix(landing.folder.path("")): at for path, at in found}
-        arrived = {file_of(part): at for part, at in sorted(parts.items())}
-        if manifest is not None:
-            announced = manifest.where(F.col("file_name").isin(list(arrived)))
-            arrived.update((name, at) for at, name in in_arrival_order(announced))
-        arrivals = sorted((at, name) for name, at in arrived.items())
-        rows, left_out = read_as_silver(landing, arrivals, sorted(parts))
-        reasons = {name: rejection.outcome for name, rejection in left_out.items()}
-        silver.swap_in(silver.stage(rows.drop(BATCH)), label=label, note={"left_out": reasons})
-
-    landing.folder.make()
-    files = lake.spark.readStream.load(
-        landing.folder.uri, format="binaryFile", schema=_BINARY_FILE, **WATCH_EVERY_FILE
-    ).select("path", "modificationTime")
-    run_up_to_date(files.writeStream.foreachBatch(once_per_delivery(silver, load)), lake, "landing")
+        found = listing.select(F.unix_micros("modificationTime"), "path").collect()
+        parts = {path.removeprefix(landing.path("")): at for at, path in sorted(found)}
+        arrived = {file_of(part): at for part, at in parts.items()}
+        arrived |= announced(F.col("file_name").isin(list(arrived)))
+        _load_parts(lake, list(parts), arrived, label)
+
+    landing.make()
+    files = lake.spark.readStream.load(landing.uri, "binaryFile", _BINARY_FILE, **WATCH_EVERY_FILE)
+    writer = files.select("path", "modificationTime").writeStream
+    run_up_to_date(writer.foreachBatch(once_per_delivery(silver, load)), lake, "landing")
+    for name, at in announced(F.col("file_name").rlike("^[_.]")).items():
+        if landing.exists(name) and not silver.swaps.find(f"file-{name}"):
+            _load_parts(lake, [name], {name: at}, f"file-{name}")
 
 
 def stream_into_facts(lake: Lake, silver: DataFrame) -> None:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.analytics.prices import price_finding
 from tillhouse.functions.money import is_finite
 from tillhouse.operators.joins import all_present, lookup
-from tillhouse.schemas import KEY, SALE, SILVER
+from tillhouse.schemas import KEY, SALE, SILVER, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
 from tillhouse.streaming.progress import once_per_delivery, run_up_to_date
@@ -15,7 +14,7 @@ from tillhouse.streaming.progress import once_per_delivery, run_up_to_date
 
 def first_sightings_table(lake: Lake) -> Table:
     """Each distinct sale once, with the time it was `first_seen_at`."""
-    schema = StructType([SILVER[name] for name in SALE]).add("first_seen_at", "timestamp")
+    schema = columns(*(SILVER[name] for name in SALE), first_seen_at="timestamp")
     return lake.table("silver", "tb_first_sightings", schema=schema).create_if_absent()
 
 
@@ -56,8 +55,8 @@ def price_alerts(sales: DataFrame, usual: DataFrame) -> DataFrame:
 
 def price_alerts_table(lake: Lake) -> Table:
     """Every alert raised so far."""
-    sale = StructType([SILVER[name] for name in (*KEY, "price", "sys_imported_at")])
-    schema = sale.add("usual_price", "double").add("alert", "string")
+    sale = [SILVER[name] for name in (*KEY, "price", "sys_imported_at")]
+    schema = columns(*sale, usual_price="double", alert="string")
     return lake.table("silver", "tb_price_alerts", schema=schema).create_if_absent()
 
 
