@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import Memberships
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.runtime import checkpointed, concurrently
 
 
 def baskets(facts: DataFrame) -> Memberships:
@@ -72,5 +73,8 @@ def similar_products(facts: DataFrame, min_similarity: Fraction = Fraction(1, 5)
 def copurchase_rank(facts: DataFrame) -> DataFrame:
     """Each product's neighbors and PageRank in the network of products bought together."""
     bought = baskets(facts)
-    ranked = bought.per_member(bought.partner_counts(), page_rank(bought))
-    return ranked.toDF("product_id", "n_neighbors", "score")
+    neighbors, scores = concurrently(
+        facts.sparkSession,
+        [lambda: checkpointed(bought.partner_counts()), lambda: page_rank(bought)],
+    )
+    return bought.per_member(neighbors, scores).toDF("product_id", "n_neighbors", "score")

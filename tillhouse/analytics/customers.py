@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import CENTS, from_cents, sum_cents
 from tillhouse.operators.cooccurrence import Memberships
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import all_present, as_of_join, lookup
+from tillhouse.operators.joins import all_present, as_of_join, lookup, measured
 from tillhouse.operators.ranking import exact_quantiles, running_totals
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import KEY
@@ -130,7 +130,7 @@ def match_returns(facts: DataFrame) -> DataFrame:
     bought = facts.where("quantity > 0 AND order_id IS NOT NULL")
     latest = F.max(F.struct("order_id", "quantity"))
     candidates = (
-        lookup(bought, returns.select(pair).distinct(), pair, "semi")
+        lookup(bought, measured(returns.select(pair).distinct()), pair, "semi")
         .groupBy(*pair, "order_date")
         .agg(
             latest["order_id"].alias("purchase_order_id"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero
-from tillhouse.operators.joins import all_present, lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import all_present, broadcast_if_small, lookup, measured
+from tillhouse.runtime import checkpointed, checkpointed_with
+
+_MONTH = ("order_year", "month_no")
 
 # Monthly sales from a table or view named fact_sales. The windows see one row per calendar month.
 MONTHLY_REVENUE = """
@@ -64,20 +66,40 @@ def order_totals(facts: DataFrame) -> DataFrame:
         (from_cents(F.sum("cents")) / F.count("*")).alias("customer_avg_order")
     )
     priced = orders.withColumn("revenue", from_cents(F.col("cents"))).drop("cents")
-    return lookup(priced, averages, ["customer_id"], match_nulls=True)
+    return lookup(priced, measured(averages), ["customer_id"], match_nulls=True)
+
+
+def _first_appearances(dated: DataFrame, column: str, measure: str) -> DataFrame:
+    """Per month, its distinct ids, and how many of them are new to the year and new altogether.
+
+    Unlike distinct counts these add up over months. An id's window holds one row per month.
+    """
+    in_time = Window.partitionBy(column).orderBy(*_MONTH)
+    is_first = F.row_number().over(in_time) == 1
+    opens_year = is_first | ~F.lag("order_year").over(in_time).eqNullSafe(F.col("order_year"))
+    return (
+        dated.where(all_present(column))
+        .select(*_MONTH, column)
+        .distinct()
+        .withColumns({"is_first": is_first, "opens_year": opens_year})
+        .groupBy(*_MONTH)
+        .agg(
+            F.count("*").alias(f"{measure}_month"),
+            F.count_if("opens_year").alias(f"{measure}_year"),
+            F.count_if("is_first").alias(f"{measure}_all"),
+        )
+    )
 
 
 def revenue_rollup(facts: DataFrame) -> DataFrame:
     """Sales per product and month, per month, per year and in all, told apart by `grain`.
 
     A rollup over the lines would copy each twelve times for its two distinct counts. The coarser
-    grains are instead rolled up from one row per month and order, and one per month and customer.
+    grains are instead rolled up from a few rows per month.
     """
-    month = ["order_year", "month_no"]
-    dated = facts.withColumns({"order_year": F.year("order_date"), "month_no": F.month("order_date")})
-    additive = ("n_rows", "total_quantity", "cents")
+    dated = facts.withColumns(dict(zip(_MONTH, (F.year("order_date"), F.month("order_date")))))
     products = checkpointed(
-        dated.groupBy(*month, "product_id").agg(
+        dated.groupBy(*_MONTH, "product_id").agg(
             F.lit("product").alias("grain"),
             F.count("*").alias("n_rows"),
             F.count_distinct("order_id").alias("n_orders"),
@@ -86,27 +108,26 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
             _cents(),
         )
     )
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END grain")
+    additive = [sum_or_zero(name).alias(name) for name in ("n_rows", "total_quantity", "cents")]
+    months = _stacked(
+        products.groupBy(*_MONTH).agg(*additive),
+        _first_appearances(dated, "order_id", "n_orders"),
+        _first_appearances(dated, "customer_id", "n_customers"),
+    )
+    months = checkpointed(months)
 
-    def distinct_count(column: str, name: str) -> DataFrame:
-        monthly = dated.select(*month, column).distinct()
-        return monthly.rollup(*month).agg(grain, F.count_distinct(column).alias(name))
+    def totals(grain: str, *keys: str) -> DataFrame:
+        distinct = (sum_or_zero(f"{n}_{grain}").alias(n) for n in ("n_orders", "n_customers"))
+        return months.groupBy(*keys).agg(F.lit(grain).alias("grain"), *additive, *distinct)
 
-    parts = [
-        products.drop("grain").rollup(*month).agg(grain, *(F.sum(n).alias(n) for n in additive)),
-        distinct_count("order_id", "n_orders"),
-        distinct_count("customer_id", "n_customers"),
-        facts.sparkSession.sql("SELECT 'all' AS grain"),
-    ]
+    grains = _stacked(products, totals("month", *_MONTH), totals("year", _MONTH[0]), totals("all"))
     counts = ("n_rows", "n_orders", "n_customers", "total_quantity")
-    totals = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        .groupBy("grain", *month)
-        .agg(*(sum_or_zero(name).alias(name) for name in (*counts, "cents")))
-    )
-    return products.unionByName(totals, allowMissingColumns=True).select(
-        "grain", *month, "product_id", *counts, from_cents(F.col("cents")).alias("revenue")
-    )
+    revenue = from_cents(F.col("cents")).alias("revenue")
+    return grains.select("grain", *_MONTH, "product_id", *counts, revenue)
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def top_products(facts: DataFrame, top: int = 10) -> DataFrame:
@@ -121,18 +142,17 @@ def top_products(facts: DataFrame, top: int = 10) -> DataFrame:
         .agg(_cents())
     )
     best_first = Window.partitionBy("order_month").orderBy(F.desc("cents"), "product_id")
-    leaders = monthly.withColumn("revenue_rank", F.row_number().over(best_first)).where(
-        F.col("revenue_rank") <= top
-    )
+    ranked = monthly.withColumn("revenue_rank", F.row_number().over(best_first))
+    leaders, found = checkpointed_with(ranked.where(F.col("revenue_rank") <= top), n=F.count("*"))
     month_totals = monthly.groupBy("order_month").agg(F.sum("cents").alias("month_cents"))
 
     entry = ["order_month", "product_id"]
     earlier = monthly.withColumn("order_month", F.add_months("order_month", 1))
-    leaders_earlier = lookup(earlier, leaders.select(entry), entry, "semi")
+    own = lookup(earlier, broadcast_if_small(leaders.select(entry), found["n"]), entry, "semi")
     rivals = earlier.toDF("order_month", "rival", "rival_cents")
     not_behind = F.expr("rival_cents > cents OR (rival_cents = cents AND rival <= product_id)")
     earlier_ranks = (
-        lookup(rivals, leaders_earlier, ["order_month"], "inner")
+        lookup(rivals, broadcast_if_small(own, found["n"]), ["order_month"], "inner")
         .groupBy(entry)
         .agg(F.count_if(not_behind).cast("int").alias("previous_rank"))
     )

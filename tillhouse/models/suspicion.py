@@ -11,27 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, is_usable_price, sum_cents
-from tillhouse.operators.joins import all_present, lookup
-from tillhouse.runtime import checkpointed, checkpointed_with
+from tillhouse.operators.joins import all_present, lookup, measured
+from tillhouse.runtime import checkpointed
 
 TRAITS = ("lines", "units", "value", "price", "unpriced_lines", "returns", "customer_history")
 
 # Added to the correlations' diagonal, so that traits that move in lockstep stay invertible.
 _RIDGE = 0.05
-_NO_SPREAD = 1e-9
+_NO_SPREAD = 1e-5
 
 
 def order_traits(facts: DataFrame) -> DataFrame:
     """Each order and customer with its `TRAITS`.
 
     `price` is the worst line's distance from its product's median price, and `customer_history`
-    the order's value against the customer's other orders, trusted more the more there are.
+    the order's value against the mean of the customer's orders, so a first order is not unusual.
     """
     log_price = F.when(is_usable_price(F.col("price")), F.ln("price"))
     lines = facts.where(all_present("order_id")).withColumn("log_price", log_price)
     usual = lines.groupBy("product_id").agg(F.percentile_approx("log_price", 0.5, 100).alias("usual"))
     orders = checkpointed(
-        lookup(lines, usual, ["product_id"])
+        lookup(lines, measured(usual), ["product_id"])
         .groupBy("order_id", "customer_id")
         .agg(
             F.min("order_date").alias("order_date"),
@@ -47,22 +47,22 @@ def order_traits(facts: DataFrame) -> DataFrame:
     )
     habits = orders.groupBy("customer_id").agg(F.avg("value").alias("habit"))
     departure = F.coalesce(F.col("value") - F.col("habit"), F.lit(0.0))
-    return lookup(orders, habits, ["customer_id"]).withColumn("customer_history", departure)
+    return lookup(orders, measured(habits), ["customer_id"]).withColumn("customer_history", departure)
 
 
 def suspicion_scores(facts: DataFrame, review_share: float = 0.01) -> DataFrame:
     """Each order's `score`, the trait that is its `main_reason`, and whether it `needs_review`."""
     pairs = list(combinations_with_replacement(TRAITS, 2))
-    orders, moments = checkpointed_with(
-        order_traits(facts),
-        **{trait: F.avg(trait) for trait in TRAITS},
-        **{f"{one}_with_{other}": F.covar_pop(one, other) for one, other in pairs},
-    )
+    orders = order_traits(facts)
+    moments = orders.selectExpr(
+        *(f"avg({trait}) AS {trait}" for trait in TRAITS),
+        *(f"avg({one} * {other}) - avg({one}) * avg({other}) AS {one}_with_{other}" for one, other in pairs),
+    ).first()
     covariance = np.zeros((len(TRAITS), len(TRAITS)))
     for one, other in pairs:
         row, column = TRAITS.index(one), TRAITS.index(other)
         covariance[row, column] = covariance[column, row] = moments[f"{one}_with_{other}"] or 0
-    spreads = np.sqrt(covariance.diagonal())
+    spreads = np.sqrt(covariance.diagonal().clip(min=0))
     spreads[spreads < _NO_SPREAD] = 1
     correlation = covariance / np.outer(spreads, spreads) + _RIDGE * np.eye(len(TRAITS))
     whitening = np.linalg.inv(np.linalg.cholesky(correlation))

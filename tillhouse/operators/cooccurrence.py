@@ -84,6 +84,12 @@ class Memberships:
         own_block = F.pmod(F.xxhash64("member"), blocks)
         return side(left, every_block, "a").join(side(right, own_block, "b"), ["group", "block"])
 
+    def small_group_edges(self, max_size: int) -> DataFrame:
+        """Each `member` and `partner`, both ways, with their `shared` groups of up to `max_size`."""
+        small = self.rows.where(F.col("size") <= max_size)
+        met = self._meetings(small, small).where("member_a != member_b")
+        return met.groupBy("member_a", "member_b").count().toDF("member", "partner", "shared")
+
     def shared_groups(self, at_least: int = 1, similarity: Fraction = Fraction(0)) -> DataFrame:
         """The pairs `member_a < member_b` with `at_least` so many `shared` groups.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fingerprints import row_checksum
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_in_broadcast, lookup
+from tillhouse.runtime import checkpointed_with
 
 SURPLUS = "surplus"
 
@@ -44,17 +45,17 @@ def table_diff(current: DataFrame, previous: DataFrame, bucket: Column) -> DataF
     """Each distinct row whose copies differ, with the `SURPLUS` of `current` over `previous`.
 
     Null equals null and NaN equals NaN. Both tables are first reduced to a checksum per `bucket`,
-    any function of a row's values, and only the rows of buckets that differ are shuffled. A bucket
-    that follows the way changes cluster, such as a range of ids, leaves the least to shuffle.
+    any number derived from a row, and only the rows of buckets that differ are shuffled. A bucket
+    that follows the way changes cluster, such as a range of ids, leaves the least to shuffle. If
+    too many buckets differ to broadcast their list, all rows are compared.
     """
     signed = _signed(current, previous)
-    changed = _unbalanced(signed, current.columns, bucket)
-    return (
-        lookup(signed.withColumn("_bucket", bucket), changed, ["_bucket"], "semi", match_nulls=True)
-        .groupBy(*current.columns)
-        .agg(F.sum(SURPLUS).alias(SURPLUS))
-        .where(F.col(SURPLUS) != 0)
-    )
+    changed, found = checkpointed_with(_unbalanced(signed, current.columns, bucket), n=F.count("*"))
+    if fits_in_broadcast(found["n"], row_bytes=16):
+        bucketed = signed.withColumn("_bucket", bucket)
+        signed = lookup(bucketed, F.broadcast(changed), ["_bucket"], "semi", match_nulls=True)
+    totals = signed.groupBy(*current.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
+    return totals.where(F.col(SURPLUS) != 0)
 
 
 def explains(diff: DataFrame, current: DataFrame, previous: DataFrame) -> bool:

@@ -1,14 +1,17 @@
-"""Algorithms on the graph that links members who share a group, without building its edges."""
+"""Algorithms on the graph that links members who share a group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import Memberships
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.runtime import checkpointed_with
+from tillhouse.runtime import checkpointed, checkpointed_with, concurrently
 
 _MAX_SOLVER_STEPS = 200
 
+# A group up to this size is turned into edges. A larger one passes scores on through its total.
+_SPELLED_OUT_SIZE = 16
+
 
 def connected_components(memberships: Memberships) -> DataFrame:
     """Each `member` with its `component`: the smallest member that it can reach.
@@ -55,7 +58,7 @@ def page_rank(
 
     With x = score / weight the equations are symmetric and positive definite, so conjugate
     gradients solve them in under half the passes of power iteration. The variant of Chronopoulos
-    and Gear (1989) needs one pass over the memberships per step. It stops when no residual exceeds
+    and Gear (1989) needs one pass over the network per step. It stops when no residual exceeds
     `tolerance` times the teleport share, which bounds every score's relative error by `tolerance`.
     """
     members = memberships.members
@@ -66,7 +69,6 @@ def page_rank(
     weight, residual = F.col("weight"), F.col("residual")
     state = members.where(weight > 0).selectExpr(
         "member",
-        "n_groups",
         "weight",
         f"{start!r}D AS x",
         f"{teleport!r}D - {(1 - damping) * start!r}D * weight AS residual",
@@ -79,9 +81,10 @@ def page_rank(
         "worst": F.max(F.abs(residual)),
         "mass": F.sum(F.col("x") * weight),
     }
+    network = _Network(memberships)
     previous_norm = step = float("inf")
     for _ in range(_MAX_SOLVER_STEPS):
-        state, found = checkpointed_with(_with_response(memberships, state, damping), **figures)
+        state, found = checkpointed_with(_with_response(network, state, damping), **figures)
         if found["worst"] <= tolerance * teleport:
             break
         turn = found["norm"] / previous_norm
@@ -105,21 +108,41 @@ def page_rank(
     )
 
 
-def _with_response(memberships: Memberships, state: DataFrame, damping: float) -> DataFrame:
-    """Add the system's `response` to residual / weight, by way of a total per group."""
-    linked = memberships.rows.where("size > 1")
-    probes = state.selectExpr("member", "residual / weight AS probe")
-    totals = memberships.per_member(linked, probes).groupBy("group").sum("probe")
-    totals = broadcast_if_small(totals.toDF("group", "inflow"), memberships.n_groups)
-    inflow = lookup(linked, totals, ["group"], "inner").select("member", "inflow")
+class _Network:
+    """The weighted edges of small groups, and larger groups as they are, each computed once."""
+
+    def __init__(self, memberships: Memberships):
+        self._memberships = memberships
+        crowds = memberships.rows.where(F.col("size") > _SPELLED_OUT_SIZE)
+        self._edges, (self._crowds, found) = concurrently(
+            crowds.sparkSession,
+            [
+                lambda: checkpointed(memberships.small_group_edges(_SPELLED_OUT_SIZE)),
+                lambda: checkpointed_with(crowds.drop("size"), n=F.count("*")),
+            ],
+        )
+        self._most_crowds = found["n"] // _SPELLED_OUT_SIZE
+
+    def inflows(self, probes: DataFrame) -> DataFrame:
+        """Rows whose `inflow` adds up, per `member`, to its partners' probes times their edges."""
+        along_edges = self._memberships.per_member(self._edges, probes)
+        inflows = along_edges.selectExpr("partner AS member", "shared * probe AS inflow")
+        if not self._most_crowds:
+            return inflows
+        crowds = self._memberships.per_member(self._crowds, probes)
+        totals = crowds.groupBy("group").agg(F.sum("probe").alias("total"))
+        crowds = lookup(crowds, broadcast_if_small(totals, self._most_crowds), ["group"], "inner")
+        return inflows.union(crowds.selectExpr("member", "total - probe"))
+
+
+def _with_response(network: _Network, state: DataFrame, damping: float) -> DataFrame:
+    """Add the equations' `response` to the probe residual / weight."""
+    inflows = network.inflows(state.selectExpr("member", "residual / weight AS probe"))
     carried = [name for name in state.columns if name != "member"]
     return (
-        state.unionByName(inflow, allowMissingColumns=True)
+        state.unionByName(inflows, allowMissingColumns=True)
         .groupBy("member")
         .sum(*carried, "inflow")
         .toDF("member", *carried, "inflow")
-        .selectExpr(
-            *state.columns,
-            f"residual - {damping!r}D * (inflow - n_groups * residual / weight) AS response",
-        )
+        .selectExpr(*state.columns, f"residual - {damping!r}D * inflow AS response")
     )

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most numbers, rows times columns, that a counted side may hold to be broadcast: 8 MB of longs.
-BROADCAST_CELLS = 1_000_000
+from tillhouse.runtime import checkpointed_with
+
+# The most that a side whose rows were counted may hold to be broadcast.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def all_present(*columns: str) -> Column:
@@ -14,12 +16,24 @@ def all_present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def broadcast_if_small(numbers: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a numeric table for broadcast if its counted rows are few; else leave it to be shuffled.
+def fits_in_broadcast(n_rows: int, row_bytes: int) -> bool:
+    return n_rows * row_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int | None = None) -> DataFrame:
+    """Mark at most `n_rows` rows for broadcast if they are few; else leave them to be shuffled.
 
-    Spark cannot estimate the size of a checkpoint, and would shuffle the other side to find out.
+    Spark cannot estimate the size of an aggregate or a checkpoint, and by the time it finds one
+    small it has shuffled the large side too. Rows that hold more than numbers need `row_bytes`.
     """
-    return F.broadcast(numbers) if n_rows * len(numbers.columns) <= BROADCAST_CELLS else numbers
+    fits = fits_in_broadcast(n_rows, row_bytes or 16 * (len(rows.columns) + 1))
+    return F.broadcast(rows) if fits else rows
+
+
+def measured(numbers: DataFrame) -> DataFrame:
+    """Checkpoint and count a join side that is likely small, and `broadcast_if_small`."""
+    numbers, found = checkpointed_with(numbers, n_rows=F.count("*"))
+    return broadcast_if_small(numbers, found["n_rows"])
 
 
 def lookup(

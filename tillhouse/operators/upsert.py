@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMatch
 from tillhouse.operators.columns import quoted
-from tillhouse.operators.joins import all_present, lookup
-from tillhouse.runtime import concurrently
+from tillhouse.operators.joins import all_present, broadcast_if_small, fits_in_broadcast, lookup
+from tillhouse.runtime import checkpointed
 
 # A source with this column is a backlog: its integer values name the batches, oldest smallest.
 BATCH = "_batch"
-INSERTED = "_inserted"
+
+# What a merge did to a row: "insert", "update" or null.
+ACTION = "_action"
 
 
 @dataclass(frozen=True)
@@ -38,195 +40,202 @@ class MergeRule:
     assignments: Mapping[str, str]
     only_if_differs: str | None = None
 
-    def new_values(self) -> Column:
-        """What a source row assigns, as a struct under the target's column names."""
-        fields = (f"{quoted(new)} AS {quoted(old)}" for old, new in self.assignments.items())
-        return F.expr(f"struct({', '.join(fields)})")
-
 
 @dataclass(frozen=True)
-class Screening:
-    """What a merge would do. `matches` has an entry per place and batch, never one per row."""
+class Merge:
+    """A screened merge: which batches apply, and the rows that follow from it.
+
+    `contested` holds the source's keys that are stored or occur in several batches. They are
+    usually few, and then everything else is done by broadcast, without shuffling source or target.
+    `findings` sums them up per batch and place.
+    """
 
+    source: DataFrame
+    rule: MergeRule
     applied: list[int]
     rejected: list[int]
-    matches: list[Row]
+    contested: DataFrame
+    findings: list[Row]
 
-    def _applied_matches(self) -> list[Row]:
+    @property
+    def places(self) -> list[str]:
+        """The places of the target that hold a row to update."""
         applied = set(self.applied)
-        return [match for match in self.matches if match[BATCH] in applied]
+        return sorted({row.place for row in self.findings if row.updates and row[BATCH] in applied})
 
     @property
-    def matched_places(self) -> list[str]:
-        return sorted({match.place for match in self._applied_matches()})
+    def leaves_target_in_place(self) -> bool:
+        """Whether `updated` keeps every row in the task that read it."""
+        return fits_in_broadcast(self._n_contested, self._update_bytes)
 
     @property
-    def updated_places(self) -> list[str]:
-        return sorted({match.place for match in self._applied_matches() if match.updated})
+    def _n_contested(self) -> int:
+        return sum(row.n_keys for row in self.findings)
 
     @property
-    def rows_updated(self) -> int:
-        """The rows stored beforehand that take new values, counted once for each batch."""
-        return sum(match.updated for match in self._applied_matches())
-
-    def accepted(self, source: DataFrame) -> DataFrame:
-        """The source's rows in applied batches."""
-        return source.where(_batch_of(source).isin(self.applied))
-
+    def _update_bytes(self) -> int:
+        longest_text = max((row.text_bytes or 0 for row in self.findings), default=0)
+        return 16 * (len(self.rule.keys) + len(self.rule.assignments)) + longest_text
+
+    def _source_rows(self, updating: bool) -> DataFrame:
+        """The accepted rows that find their key already held, or those that do not."""
+        is_applied = F.col(BATCH).isin(self.applied)
+        holders = (
+            self.contested.where(is_applied)
+            .groupBy(*self.rule.keys)
+            .agg(F.expr("count(place) > 0 AS _stored"), F.min(BATCH).alias("_first"))
+        )
+        holders = broadcast_if_small(holders, self._n_contested)
+        rows = lookup(self.source.where(is_applied), holders, self.rule.keys)
+        return rows.where(f"(_stored OR {BATCH} > _first) IS {'' if updating else 'NOT'} TRUE")
+
+    def _updates(self) -> DataFrame:
+        """The `_new` values per key and batch. Screening has made sure there is only one row."""
+        fields = (f"{quoted(new)} AS {quoted(old)}" for old, new in self.rule.assignments.items())
+        new = f"struct({', '.join(fields)}) AS _new"
+        return self._source_rows(updating=True).selectExpr(*map(quoted, self.rule.keys), BATCH, new)
+
+    def updated(self, target: DataFrame) -> DataFrame:
+        """The target's rows, or any part of them, with their final values and an `ACTION`."""
+        latest = self._updates().drop(BATCH)
+        if len(self.applied) > 1:
+            by_key = self._updates().groupBy(*self.rule.keys)
+            latest = by_key.agg(F.max_by("_new", BATCH).alias("_new"))
+        takes_values = "_new IS NOT NULL"
+        if self.rule.only_if_differs:
+            compared = quoted(self.rule.only_if_differs)
+            takes_values += f" AND NOT {compared} <=> _new.{compared}"
+
+        def after(name: str) -> str:
+            column = quoted(name)
+            if name not in self.rule.assignments:
+                return column
+            return f"if({takes_values}, _new.{column}, {column}) AS {column}"
+
+        latest = broadcast_if_small(latest, self._n_contested, self._update_bytes)
+        return lookup(target, latest, self.rule.keys).selectExpr(
+            *map(after, target.columns), f"if({takes_values}, 'update', NULL) AS {ACTION}"
+        )
 
-def _batch_of(source: DataFrame) -> Column:
-    return F.col(BATCH) if BATCH in source.columns else F.lit(0)
+    def inserted(self, columns: Sequence[str]) -> DataFrame:
+        """The rows that the merge adds, with their final values and an `ACTION`."""
+        rows = self._source_rows(updating=False).selectExpr(*map(quoted, columns))
+        rows = self.updated(rows) if len(self.applied) > 1 else rows
+        return rows.withColumn(ACTION, F.lit("insert"))
+
+    def result(self, target: DataFrame) -> DataFrame:
+        """The whole target after the merge."""
+        return self.updated(target).union(self.inserted(target.columns)).drop(ACTION)
+
+    def changes(self, target: DataFrame) -> DataFrame:
+        """What each applied batch does, one row per row that it inserts or matches.
+
+        Returns the keys, `BATCH`, and the assigned columns as structs `old` and `new`; `old` is
+        null for an insert. The window over a key's updates is no longer than the backlog.
+        """
+        keys = list(self.rule.keys)
+        own = F.struct(*self.rule.assignments).alias("_own")
+        fresh = self._source_rows(updating=False).select(*keys, BATCH, own)
+        in_order = Window.partitionBy(*keys).orderBy(BATCH)
+        steps = self._updates().withColumn("_previous", F.lag("_new").over(in_order))
+        steps = broadcast_if_small(steps, self._n_contested, 2 * self._update_bytes)
+        holders = target.select(*keys, own).union(fresh.drop(BATCH))
+        matched = lookup(holders, steps, keys, "inner").select(
+            *keys, BATCH, F.coalesce("_previous", "_own").alias("old"), F.col("_new").alias("new")
+        )
+        return matched.unionByName(fresh.withColumnRenamed("_own", "new"), allowMissingColumns=True)
 
 
-def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that one batch repeats and the target holds, with their number of `batch_rows`."""
-    repeated = source.groupBy(*keys).agg(F.count("*").alias("batch_rows")).where("batch_rows > 1")
-    return lookup(target.select(*keys), repeated, keys, "inner").distinct()
+def _arriving_keys(source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Per complete key and batch: whether it is `repeated`, and the most text it would assign."""
+    types = dict(source.dtypes)
+    texts = [name for name in rule.assignments.values() if types[name] in ("string", "binary")]
+    text_bytes = " + ".join(f"ifnull(octet_length({quoted(name)}), 0)" for name in texts)
+    return (
+        source.where(all_present(*rule.keys))
+        .groupBy(*rule.keys, BATCH)
+        .agg(
+            F.expr("count(*) > 1 AS repeated"),
+            F.expr(f"max({text_bytes or 0}) AS text_bytes"),
+            F.first(rule.only_if_differs or F.lit(0)).alias("_arriving"),
+        )
+    )
 
 
-def _clashes(source: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """Each batch with a null `earlier`, and with every earlier batch that has a key it repeats."""
-    sizes = source.where(all_present(*keys)).groupBy(*keys, BATCH).count()
-    earlier = sizes.select(*keys, F.col(BATCH).alias("earlier"))
+def _stored_keys(
+    target: DataFrame, arriving: DataFrame, rule: MergeRule, place: Column
+) -> DataFrame:
+    """The arriving keys that the target holds, per `place`, and whether that `updates` a row."""
+    stored = target.select(
+        *rule.keys, place.alias("place"), F.expr(rule.only_if_differs or "1").alias("_held")
+    )
     return (
-        sizes.where("count > 1")
-        .join(earlier, list(keys))
-        .where(F.col("earlier") < F.col(BATCH))
-        .select(BATCH, "earlier")
-        .unionByName(source.select(BATCH), allowMissingColumns=True)
+        lookup(stored, arriving, rule.keys, "inner")
+        .withColumn("updates", F.expr("NOT _held <=> _arriving"))
+        .drop("_held", "_arriving")
         .distinct()
-        .collect()
     )
 
 
-def _matches(target: DataFrame, source: DataFrame, rule: MergeRule, place: Column) -> list[Row]:
-    """Per place and batch with a match: the target rows `updated`, and whether any is ambiguous."""
-    compared = [rule.only_if_differs] if rule.only_if_differs else []
-    arriving = source.groupBy(*rule.keys, _batch_of(source).alias(BATCH)).agg(
-        F.count("*").alias("_copies"), *(F.first(name).alias("_arriving") for name in compared)
-    )
-    differs = ~F.col("_arriving").eqNullSafe(F.col(compared[0])) if compared else F.lit(True)
-    stored = target.select(*rule.keys, *compared, place.alias("place"))
+def _recurring_keys(arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of several batches. Where one repeats a key, a row names each `earlier` holder."""
+    batches = F.collect_list(BATCH).over(Window.partitionBy(*keys))
+    earlier = F.expr(f"filter(_batches, other -> repeated AND other < {BATCH})")
     return (
-        lookup(stored, arriving, rule.keys, "inner")
-        .groupBy("place", BATCH)
-        .agg(F.count_if(differs).alias("updated"), (F.max("_copies") > 1).alias("ambiguous"))
-        .collect()
+        arriving.withColumn("_batches", batches)
+        .where("size(_batches) > 1")
+        .withColumn("earlier", F.explode_outer(earlier))
+        .drop("_batches", "_arriving")
     )
 
 
 def screen(
     target: DataFrame, source: DataFrame, rule: MergeRule, place: str | None = None
-) -> Screening:
+) -> Merge:
     """Decide which batches apply, from one scan of the target's keys.
 
     A batch is rejected if it repeats a key that is stored, or that an earlier applied batch has.
-    `place` names a coarse column of the target, such as its file, for which matches are reported.
+    `place` names a coarse column of the target, such as its file, by which updates are reported.
     """
-    where = F.lit("") if place is None else F.col(place)
-    blockers = defaultdict(set)
-    if BATCH in source.columns:
-        if rule.only_if_differs:
-            raise ValueError("A rule that skips unchanged rows takes one batch at a time.")
-        matches, clashes = concurrently(
-            source.sparkSession,
-            [lambda: _matches(target, source, rule, where), lambda: _clashes(source, rule.keys)],
-        )
+    is_backlog = BATCH in source.columns
+    if is_backlog and rule.only_if_differs:
+        raise ValueError("A rule that skips unchanged rows takes one batch at a time.")
+    source = source if is_backlog else source.withColumn(BATCH, F.lit(0))
+    arriving = _arriving_keys(source, rule)
+    contested = _stored_keys(target, arriving, rule, F.col(place) if place else F.lit(""))
+    if is_backlog:
+        recurring = _recurring_keys(arriving, rule.keys)
+        contested = checkpointed(contested.unionByName(recurring, allowMissingColumns=True))
+        everything = contested.unionByName(source.select(BATCH), allowMissingColumns=True)
     else:
-        matches, clashes = _matches(target, source, rule, where), [(0, None)]
-    for batch, earlier in clashes:
-        blockers[batch].add(earlier)
+        contested = checkpointed(contested)
+        everything = contested.withColumn("earlier", F.lit(None))
+    findings = (
+        everything.groupBy(BATCH, "place", "updates", "repeated", "earlier")
+        .agg(F.expr("count(repeated) AS n_keys"), F.expr("max(text_bytes) AS text_bytes"))
+        .collect()
+    )
 
-    ambiguous = {match[BATCH] for match in matches if match.ambiguous}
+    by_batch = defaultdict(list, {} if is_backlog else {0: []})
+    for finding in findings:
+        by_batch[finding[BATCH]].append(finding)
     applied = set()
-    for batch in sorted(blockers):
-        if batch not in ambiguous and applied.isdisjoint(blockers[batch]):
+    for batch, found in sorted(by_batch.items()):
+        if not any(f.repeated and (f.place is not None or f.earlier in applied) for f in found):
             applied.add(batch)
-    return Screening(sorted(applied), sorted(blockers.keys() - applied), matches)
-
-
-def inserted_rows(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows that match neither a stored row nor a row of an earlier batch."""
-    fresh = lookup(source, stored.select(*keys).distinct(), keys, "left_anti")
-    if BATCH not in source.columns:
-        return fresh
-    first = source.groupBy(*keys).agg(F.min(BATCH).alias("_first"))
-    return (
-        lookup(fresh, first, keys)
-        .where(F.col("_first").isNull() | (F.col("_first") == F.col(BATCH)))
-        .drop("_first")
-    )
-
+    rejected = sorted(by_batch.keys() - applied)
+    return Merge(source, rule, sorted(applied), rejected, contested, findings)
 
-def _is_later(batch: str) -> str:
-    """SQL: whether the given batch follows the one a row was inserted by. Stored rows have none."""
-    return f"{batch} IS NOT NULL AND ({BATCH} IS NULL OR {batch} > {BATCH})"
 
-
-def merged_rows(
-    target: DataFrame, source: DataFrame, rule: MergeRule, stored: DataFrame | None = None
-) -> DataFrame:
-    """The target after a source that passed screening, with an `INSERTED` flag on each row.
-
-    Where `target` is only the part of a table to be rewritten, `stored` must hold every row of the
-    table that the source matches.
-    """
-    fresh = inserted_rows(target if stored is None else stored, source, rule.keys)
-    holders = target.unionByName(
-        fresh.select(*target.columns, _batch_of(source).alias(BATCH)), allowMissingColumns=True
-    )
-    latest = source.groupBy(*rule.keys).agg(
-        F.max_by(rule.new_values(), _batch_of(source)).alias("_new"),
-        F.max(_batch_of(source)).alias("_last"),
-    )
-    takes_values = _is_later("_last")
-    if rule.only_if_differs:
-        compared = quoted(rule.only_if_differs)
-        takes_values += f" AND NOT {compared} <=> _new.{compared}"
-
-    def after(name: str) -> str:
-        column = quoted(name)
-        if name not in rule.assignments:
-            return column
-        return f"if({takes_values}, _new.{column}, {column}) AS {column}"
-
-    return lookup(holders, latest, rule.keys).selectExpr(
-        *map(after, target.columns), f"{BATCH} IS NOT NULL AS {INSERTED}"
-    )
-
-
-def row_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """What each batch of a screened backlog does, one row per row it inserts or matches.
-
-    Returns the keys, `BATCH`, and the assigned columns as structs `old` and `new`; `old` is null
-    for an insert. After screening, a key has one row in each batch but its first, so the window
-    over a key is no longer than the backlog.
-    """
-    keys = list(rule.keys)
-    own_values = F.struct(*rule.assignments)
-    fresh = inserted_rows(target, source, keys).select(*keys, BATCH, own_values.alias("_own"))
-    holders = target.select(*keys, own_values.alias("_own")).unionByName(
-        fresh, allowMissingColumns=True
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_by")
-    steps = (
-        source.where(all_present(*keys))
-        .groupBy(*keys, F.col(BATCH).alias("_by"))
-        .agg(F.first(rule.new_values()).alias("new"))
-        .withColumn("_previous", F.lag("new").over(in_order))
-        .withColumn("_previous_by", F.lag("_by").over(in_order))
-    )
-    old = F.expr(f"if({_is_later('_previous_by')}, _previous, _own)")
-    matched = (
-        lookup(holders, steps, keys, "inner")
-        .where(_is_later("_by"))
-        .select(*keys, F.col("_by").alias(BATCH), old.alias("old"), "new")
-    )
-    return matched.unionByName(fresh.withColumnRenamed("_own", "new"), allowMissingColumns=True)
+def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that one batch repeats and the target holds, with their number of `batch_rows`."""
+    repeated = source.groupBy(*keys).agg(F.count("*").alias("batch_rows")).where("batch_rows > 1")
+    return lookup(target.select(*keys), repeated, keys, "inner").distinct()
 
 
 def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The target after the source. Raises `AmbiguousMatch` instead of skipping a batch."""
-    if screen(target, source, rule).rejected:
+    merge = screen(target, source, rule)
+    if merge.rejected:
         raise AmbiguousMatch("Several source rows match the same target row.")
-    return merged_rows(target, source, rule).drop(INSERTED)
+    return merge.result(target)

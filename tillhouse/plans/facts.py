@@ -16,12 +16,12 @@ from tillhouse.errors import AmbiguousMatch, BadYear
 from tillhouse.functions.dates import has_far_off_year
 from tillhouse.operators.columns import with_update_marker, with_year_month
 from tillhouse.operators.joins import all_present, lookup
-from tillhouse.operators.upsert import BATCH, INSERTED, MergeRule, merged_rows, screen
+from tillhouse.operators.upsert import BATCH, MergeRule, screen
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import CORRECTABLE, KEY, SILVER
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import FILE, Table
-from tillhouse.sources.upserts import MergeOutcome, upsert_table
+from tillhouse.sources.table import Table
+from tillhouse.sources.upserts import MergeOutcome, screen_table, store_merge, upsert_table
 
 log = logging.getLogger(__name__)
 
@@ -56,24 +56,28 @@ def report_rejected(batches: list[int]) -> None:
 def load_fact(
     lake: Lake, silver: DataFrame | None = None, label: str | None = None
 ) -> MergeOutcome:
-    """Merge the lake's silver table, or `silver`, as one batch; a refused batch changes nothing."""
+    """Merge the lake's silver table, or `silver`, as one batch; a refused batch changes nothing.
+
+    Under a `label` that has been merged before, only the catalog is brought up to date.
+    """
+    if earlier := MergeOutcome.find(lake.facts, label):
+        lake.facts.register()
+        return earlier
     silver = lake.silver.read() if silver is None else silver
     if not lake.facts.is_registered():
         lake.facts.create_if_absent().register()
-    batch = as_facts(silver)
-    years_are_sound, screening = concurrently(
+    years_are_sound, merge = concurrently(
         lake.spark,
         [
             silver.where(has_far_off_year(F.col("order_date"))).isEmpty,
-            lambda: screen(lake.facts.scan(), batch, LAST_LOAD_WINS, place=FILE),
+            lambda: screen_table(lake.facts, as_facts(silver), LAST_LOAD_WINS),
         ],
     )
     if not years_are_sound:
         raise BadYear("An order date lies outside the years 1 to 9999.")
-    outcome = upsert_table(lake.facts, batch, LAST_LOAD_WINS, label, screening)
-    if outcome.rejected:
+    if merge.rejected:
         raise AmbiguousMatch("Two rows of the batch match the same stored sale.")
-    return outcome
+    return store_merge(lake.facts, merge, label)
 
 
 def merge_backlog(facts: Table, silver: DataFrame, label: str | None = None) -> MergeOutcome:
@@ -86,12 +90,11 @@ def merge_backlog(facts: Table, silver: DataFrame, label: str | None = None) ->
 def merge_backlog_undoably(facts: Table, silver: DataFrame, separately: int = 1) -> None:
     """`merge_backlog`, but the newest applied batches become loads that can be withdrawn singly."""
     backlog = as_backlog(silver)
-    screening = screen(facts.create_if_absent().scan(), backlog, LAST_LOAD_WINS, place=FILE)
-    report_rejected(screening.rejected)
-    split = max(len(screening.applied) - separately, 0)
-    older = replace(screening, applied=screening.applied[:split])
-    upsert_table(facts, backlog, LAST_LOAD_WINS, screening=older)
-    for batch in screening.applied[split:]:
+    merge = screen_table(facts, backlog, LAST_LOAD_WINS)
+    report_rejected(merge.rejected)
+    split = max(len(merge.applied) - separately, 0)
+    store_merge(facts, replace(merge, applied=merge.applied[:split]))
+    for batch in merge.applied[split:]:
         upsert_table(facts, backlog.where(F.col(BATCH) == batch), LAST_LOAD_WINS)
 
 
@@ -112,9 +115,7 @@ def withdraw_last_load(facts: Table) -> MergeOutcome | None:
 
 def facts_after(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """What `merge_backlog` would leave in the fact table, without touching storage."""
-    backlog = as_backlog(silver)
-    accepted = screen(facts, backlog, LAST_LOAD_WINS).accepted(backlog)
-    return merged_rows(facts, accepted, LAST_LOAD_WINS).drop(INSERTED)
+    return screen(facts, as_backlog(silver), LAST_LOAD_WINS).result(facts)
 
 
 def latest_per_key(silver: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.joins import all_present
-from tillhouse.operators.upsert import BATCH, row_changes, screen
+from tillhouse.operators.upsert import BATCH, Merge, screen
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_backlog, report_rejected
 from tillhouse.schemas import CORRECTABLE, KEY, columns
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import FILE, Table, in_files
-from tillhouse.sources.upserts import MergeOutcome, upsert_table
+from tillhouse.sources.table import Table
+from tillhouse.sources.upserts import MergeOutcome, rows_to_rewrite, screen_table, store_merge
 
 _TRACKED = {"quantity": "int", "total_price": "double", "order_date": "date"}
 
@@ -25,13 +25,13 @@ CHANGES = columns(
 )
 
 
-def _change_feed(facts: DataFrame, accepted: DataFrame) -> DataFrame:
+def _change_feed(facts: DataFrame, merge: Merge) -> DataFrame:
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("old.sys_hash").eqNullSafe(F.col("new.sys_hash")), "unchanged")
         .otherwise("update")
     )
-    return row_changes(facts, accepted, LAST_LOAD_WINS).select(
+    return merge.changes(facts).select(
         F.timestamp_micros(BATCH).alias("batch_at"),
         change_type.alias("change_type"),
         *KEY,
@@ -41,8 +41,7 @@ def _change_feed(facts: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def pending_changes(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """The change feed that merging silver's batches would give, without touching storage."""
-    backlog = as_backlog(silver)
-    return _change_feed(facts, screen(facts, backlog, LAST_LOAD_WINS).accepted(backlog))
+    return _change_feed(facts, screen(facts, as_backlog(silver), LAST_LOAD_WINS))
 
 
 def changes_table(lake: Lake) -> Table:
@@ -55,15 +54,13 @@ def merge_with_change_feed(lake: Lake, silver: DataFrame, label: str | None = No
 
     The changes are stored first, so a stop between the two is mended by repeating the `label`.
     """
+    if earlier := MergeOutcome.find(lake.facts, label):
+        return earlier
     label = label or uuid.uuid4().hex
-    backlog = as_backlog(silver)
-    scanned = lake.facts.create_if_absent().scan()
-    screening = screen(scanned, backlog, LAST_LOAD_WINS, place=FILE)
-    matched = in_files(scanned, screening.matched_places)
-    changes_table(lake).append_once(_change_feed(matched, screening.accepted(backlog)), label)
-    outcome = upsert_table(lake.facts, backlog, LAST_LOAD_WINS, label, screening)
-    report_rejected(outcome.rejected)
-    return outcome
+    merge = screen_table(lake.facts, as_backlog(silver), LAST_LOAD_WINS)
+    report_rejected(merge.rejected)
+    changes_table(lake).append_once(_change_feed(rows_to_rewrite(lake.facts, merge), merge), label)
+    return store_merge(lake.facts, merge, label)
 
 
 def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:

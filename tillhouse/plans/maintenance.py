@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ReconciliationError
 from tillhouse.operators.columns import with_year_month
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.quality.facts import is_misfiled
-from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
+from tillhouse.runtime import checkpointed, checkpointed_with, concurrently, literal_rows, written_out
 from tillhouse.schemas import PARTITION, SALE
 from tillhouse.sources.table import FILE, FILE_BYTES, POSITION, Table, files_of, in_files
 
@@ -42,10 +42,13 @@ def remove_duplicates(facts: Table, archive: Table) -> DataFrame:
     )
     copies = checkpointed(lookup(scanned, repeated, SALE, "semi", match_nulls=True))
     seniors = copies.groupBy(*SALE).agg(F.min(F.struct(*_SENIORITY, *row_id)).alias("senior"))
-    surplus = checkpointed(lookup(copies, seniors.select("senior.*").select(row_id), row_id, "anti"))
+    juniors = lookup(copies, seniors.select("senior.*").select(row_id), row_id, "anti")
+    surplus, found = checkpointed_with(juniors, n=F.count("*"))
     touched = files_of(surplus)
     if touched:
-        kept = lookup(in_files(scanned, touched), surplus.select(row_id), row_id, "anti")
+        id_bytes = 32 + max(map(len, touched))
+        leaving = broadcast_if_small(surplus.select(row_id), found["n"], id_bytes)
+        kept = lookup(in_files(scanned, touched), leaving, row_id, "anti")
         removed, remaining = concurrently(
             facts.spark, [lambda: archive.stage(surplus), lambda: facts.stage(kept)]
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_text, year_text
 from tillhouse.functions.fingerprints import row_hash
 from tillhouse.functions.money import line_total, sum_or_zero
-from tillhouse.operators.joins import all_present, lookup
+from tillhouse.operators.joins import all_present, lookup, measured
 from tillhouse.schemas import KEY, SALE
 
 
@@ -46,7 +46,7 @@ def superseded_keys(facts: DataFrame) -> DataFrame:
         .select(*line, "latest.*")
     )
     return (
-        lookup(lines, current, line, "inner")
+        lookup(lines, measured(current), line, "inner")
         .where(~customer.eqNullSafe(F.col("new_customer_id")) & (loaded_at < F.col("corrected_at")))
         .groupBy(*line, customer.alias("old_customer_id"), "new_customer_id", "corrected_at")
         .agg(F.count("*").alias("stale_rows"), sum_or_zero("quantity").alias("stale_quantity"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.columns import with_year_month
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import KEY, PARTITION
 
@@ -18,7 +18,7 @@ def ambiguous_batch_keys(facts: DataFrame, silver: DataFrame) -> DataFrame:
         .where("batch_rows > 1")
     )
     return (
-        lookup(facts.select(*KEY), repeated, KEY, "inner")
+        lookup(facts.select(*KEY), measured(repeated), KEY, "inner")
         .groupBy(*repeated.columns)
         .agg(F.count("*").alias("stored_rows"))
         .select("batch_at", *KEY, "batch_rows", "stored_rows", "distinct_hashes")

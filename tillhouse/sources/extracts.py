@@ -13,10 +13,10 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.folder import literal_path
 from tillhouse.sources.lake import Lake
 
-PART_BYTES = 32 * 1024 * 1024
-
 _KNOWN_SCHEMAS = {"fact_sales": schemas.FACT, "silver_sales": schemas.SILVER}
 _LINES_PER_BLOCK = 1024
+_SMALLEST_PART = 4 * 1024 * 1024
+_LARGEST_PART = 1024 * 1024 * 1024
 
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,12 +52,13 @@ def restore_landing(lake: Lake, data_dir: str, folder: str = "landing") -> None:
 
 
 def write_text_files(
-    lake: Lake, folder: str, files: DataFrame, lines: DataFrame, part_bytes: int = PART_BYTES
+    lake: Lake, folder: str, files: DataFrame, lines: DataFrame, part_bytes: int | None = None
 ) -> None:
     """Write each of `files` verbatim: its `header_text`, then its `lines` by `line_id`.
 
     A file beyond `part_bytes` becomes a folder of parts that each repeat the header, so that no
-    task has to write all of it. So does a file whose name Hadoop would hide or misread.
+    task has to write all of it. So does a file whose name Hadoop would hide or misread. By default
+    parts are sized to give each core a few.
     """
     lines = _with_parts(lookup(lines, files, ["file_name"], "semi"), part_bytes)
     parts = lines.select("file_name", "part").union(files.select("file_name", F.lit(0))).distinct()
@@ -84,10 +85,13 @@ def write_text_files(
             lake.folder.move(f"{written}/{piece}", f"{folder}/{name}")
 
 
-def _with_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
+def _with_parts(lines: DataFrame, part_bytes: int | None) -> DataFrame:
     """Number the stretches of about `part_bytes` into which each file's lines fall, from 0."""
     size = F.sum(F.octet_length("line_text") + 1).alias("bytes")
-    if lines.groupBy("file_name").agg(size).where(F.col("bytes") > part_bytes).isEmpty():
+    sizes = [row.bytes for row in lines.groupBy("file_name").agg(size).collect()]
+    fair_share = sum(sizes) // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    part_bytes = part_bytes or min(max(fair_share, _SMALLEST_PART), _LARGEST_PART)
+    if max(sizes, default=0) <= part_bytes:
         return lines.withColumn("part", F.lit(0))
     lines = lines.withColumn("block", F.expr(f"line_id div {_LINES_PER_BLOCK}"))
     blocks = running_totals(

@@ -91,11 +91,15 @@ class Table:
             f"_metadata.row_index AS {POSITION}",
         )
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few files, while Spark splits the large ones among tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> None:
         """Replace all rows. Other columns or types are refused unless `replace_schema` is set."""
         if not replace_schema:
             self._require_same_schema(rows)
-        self._sorted(self._spread(rows)).write.parquet(
+        self._sorted(self.spread(rows)).write.parquet(
             self.path, mode="overwrite", partitionBy=list(self.partition_by)
         )
 
@@ -106,10 +110,10 @@ class Table:
 
         Columns beyond the declared schema may serve the counts and are not stored. The counts are
         taken in the tasks that write, so a retried task does not add to them twice. A caller that
-        has already dealt the rows to tasks, one per file, turns `spread` off.
+        has already dealt the rows to tasks turns `spread` off.
         """
         tally = Observation()
-        counted = (self._spread(rows) if spread else rows).observe(
+        counted = (self.spread(rows) if spread else rows).observe(
             tally,
             F.count("*").alias("rows"),
             *(F.count(F.when(test, 1)).alias(name) for name, test in (count or {}).items()),
@@ -208,10 +212,6 @@ class Table:
                 f"{self.path} holds {expected.simpleString()}, not {rows.schema.simpleString()}."
             )
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while Spark splits the large ones among tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def _sorted(self, rows: DataFrame) -> DataFrame:
         if not self.sort_by:
             return rows

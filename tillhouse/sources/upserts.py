@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import quoted
-from tillhouse.operators.upsert import INSERTED, MergeRule, Screening, merged_rows, screen
+from tillhouse.operators.upsert import ACTION, Merge, MergeRule, screen
 from tillhouse.sources.swaps import Swap
 from tillhouse.sources.table import FILE, Table, in_files
 
 
 @dataclass(frozen=True)
 class MergeOutcome:
-    """The batches that a stored upsert applied and rejected, and the rows it added and updated."""
+    """The batches that a stored upsert applied and rejected, the rows it added, the stored rows it updated."""
 
     applied: list[int]
     rejected: list[int]
@@ -25,38 +25,48 @@ class MergeOutcome:
         """The outcome recorded with a swap, if an upsert made it."""
         return cls(**swap.note["merge"]) if swap and "merge" in swap.note else None
 
+    @classmethod
+    def find(cls, table: Table, label: str | None) -> "MergeOutcome | None":
+        """The outcome of the table's upsert under that label, if it took place."""
+        return cls.of(table.swaps.find(label)) if label else None
+
+
+def screen_table(table: Table, source: DataFrame, rule: MergeRule) -> Merge:
+    """Screen a source against a table, creating it if absent, with its files as the places.
+
+    The keys say nothing about a row's partition, so the key columns of all files are scanned.
+    """
+    return screen(table.create_if_absent().scan(), source, rule, place=FILE)
+
+
+def rows_to_rewrite(table: Table, merge: Merge) -> DataFrame:
+    """All rows of the files in which a merge from `screen_table` updates one."""
+    return in_files(table.scan(), merge.places).selectExpr(*map(quoted, table.schema.names))
+
+
+def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOutcome:
+    """Carry out a merge from `screen_table`: rewrite the files with updates, add files of inserts."""
+    if not merge.applied:
+        return MergeOutcome([], merge.rejected)
+    kept = merge.updated(rows_to_rewrite(table, merge))
+    added = merge.inserted(table.schema.names)
+    if merge.leaves_target_in_place:
+        rows = kept.union(table.spread(added))
+    else:
+        rows = table.spread(kept.union(added))
+    actions = {action: F.expr(f"{ACTION} = '{action}'") for action in ("insert", "update")}
+    staged = table.stage(rows, count=actions, spread=False)
+    outcome = MergeOutcome(merge.applied, merge.rejected, *map(staged.counts.get, actions))
+    table.swap_in(staged, merge.places, label, {"merge": asdict(outcome)})
+    return outcome
+
 
 def upsert_table(
-    table: Table,
-    source: DataFrame,
-    rule: MergeRule,
-    label: str | None = None,
-    screening: Screening | None = None,
+    table: Table, source: DataFrame, rule: MergeRule, label: str | None = None
 ) -> MergeOutcome:
-    """Merge a batch or a backlog into a table, creating it if absent; skip ambiguous batches.
+    """Merge a batch or a backlog into a table in one swap, skipping ambiguous batches.
 
-    The keys say nothing about a row's partition, so the key columns of the whole table are scanned
-    once. Only files with an updated row are then read in full and replaced; inserts go to new
-    files. A `label` makes the merge repeatable: once it has taken place, calling again only returns
-    its outcome. A caller that has screened the table by `FILE` passes the `screening` on.
+    A `label` makes the merge repeatable: once it has taken place, a call only returns its outcome.
     """
-    earlier = MergeOutcome.of(table.swaps.find(label)) if label else None
-    if earlier:
-        table.refresh()
-        return earlier
-    scanned = table.create_if_absent().scan()
-    screening = screening or screen(scanned, source, rule, place=FILE)
-    if not screening.applied:
-        return MergeOutcome([], screening.rejected)
-    rows = merged_rows(
-        in_files(scanned, screening.updated_places).selectExpr(*map(quoted, table.schema.names)),
-        screening.accepted(source),
-        rule,
-        stored=in_files(scanned, screening.matched_places),
-    )
-    staged = table.stage(rows, count={"inserted": F.col(INSERTED)})
-    outcome = MergeOutcome(
-        screening.applied, screening.rejected, staged.counts["inserted"], screening.rows_updated
-    )
-    table.swap_in(staged, screening.updated_places, label, {"merge": asdict(outcome)})
-    return outcome
+    earlier = MergeOutcome.find(table, label)
+    return earlier or store_merge(table, screen_table(table, source, rule), label)
