@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_extract import write_odd_extract
 from tests.support import start_test_session
 from tillhouse.sources.lake import Lake
 
@@ -17,6 +18,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_extract(tmp_path_factory):
+    return write_odd_extract(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     """An empty lake whose root has a space in it, as a path is not a URI."""

@@ -1,10 +1,12 @@
 """Sessions, small tables and comparisons that the tests share."""
 
+import itertools
 import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +53,22 @@ def settings(spark, changes):
             spark.conf.set(key, value)
 
 
+class Stopped(BaseException):
+    """Stands for the process being killed, so no handler for ordinary errors catches it."""
+
+
+def stop_at_call(owner, method, number, error=Stopped):
+    """A context in which that call of a method, counting from 1, raises `error` instead."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == number:
+            raise error
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, method, stopping)
+
+
 def table(spark, schema, rows):
     """A DataFrame of tuples, passed through Arrow so that no Python worker has to start."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

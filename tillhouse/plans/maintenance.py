@@ -11,7 +11,8 @@ from tillhouse.operators.columns import with_year_month
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.quality.facts import is_misfiled
 from tillhouse.runtime import checkpointed, checkpointed_with, concurrently, literal_rows, written_out
-from tillhouse.schemas import PARTITION, SALE
+from tillhouse.schemas import FACT, PARTITION, SALE
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import FILE, FILE_BYTES, POSITION, Table, files_of, in_files
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -29,6 +30,11 @@ def repair_partitions(facts: Table) -> int:
     return len(touched)
 
 
+def duplicates_table(lake: Lake) -> Table:
+    """The archive of the rows that were removed as duplicates."""
+    return lake.table("gold", "tb_fact_sales_duplicates", schema=FACT)
+
+
 def remove_duplicates(facts: Table, archive: Table) -> DataFrame:
     """Keep the first loaded of the rows that agree in all sale columns, and archive the others.
 

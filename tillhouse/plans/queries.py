@@ -21,7 +21,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans import backfill, bronze, daily, facts, history, maintenance, publish, silver
 from tillhouse.plans import summaries
 from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
-from tillhouse.schemas import BUSINESS_TYPES, FACT, LINEAGE, PARTITION, SALE
+from tillhouse.schemas import BUSINESS_TYPES, LINEAGE, PARTITION, SALE
 from tillhouse.sources.extracts import (
     lake_with_facts,
     read_bronze,
@@ -108,9 +108,7 @@ def lake_layers_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     for _ in range(2):
-        lake.create_layers()
-        for table in tables:
-            table.register()
+        lake.register_tables()
 
     def describe(layer: str, table: Table) -> DataFrame:
         entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").first()[0])
@@ -283,8 +281,7 @@ def fact_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table without its duplicates, and how many `copies` each row once had."""
     lake = lake_with_facts(spark, data_dir)
-    archive = lake.table("gold", "tb_fact_sales_duplicates", schema=FACT)
-    repeated = maintenance.remove_duplicates(lake.facts, archive)
+    repeated = maintenance.remove_duplicates(lake.facts, maintenance.duplicates_table(lake))
     return lookup(lake.facts.read(), repeated, SALE, match_nulls=True).fillna(1, "copies")
 
 

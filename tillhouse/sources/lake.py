@@ -61,6 +61,14 @@ class Lake:
                 )
         return [self.namespace(layer) for layer in LAYERS]
 
+    def register_tables(self) -> None:
+        """Give a new session the namespaces, and the names of the daily run's stored tables."""
+        self.create_layers()
+        gold = (self.facts, self.customer_summary, self.product_summary)
+        for table in (self.bronze, self.silver, *gold):
+            if table.folder.exists():
+                table.register()
+
     @cached_property
     def landing(self) -> Landing:
         """The delivered CSV files."""
