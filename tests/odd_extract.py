@@ -9,24 +9,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import HEADER
-from tillhouse.schemas import BUSINESS_TYPES, FACT, SILVER, columns
+from tillhouse.schemas import columns
+from tillhouse.sources.extracts import EXTRACT_TABLES
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 1, 1, 23, 59, 59, 999_999, UTC)
 
 SCHEMAS = {
-    "fact_sales": FACT,
-    "silver_sales": SILVER,
-    "bronze_sales": columns(
-        **dict.fromkeys(BUSINESS_TYPES, "string"),
-        sys_imported_at="timestamp",
-        sys_imported_from="string",
-    ),
-    "load_runs": columns(
-        run_id="bigint", interval_end="timestamp", file_param="string", started_at="timestamp"
-    ),
-    "landing_files": columns(file_name="string", header_text="string", arrived_at="timestamp"),
-    "landing_lines": columns(line_id="bigint", file_name="string", line_text="string"),
+    **EXTRACT_TABLES,
     "lineitem": columns(
         l_orderkey="bigint", l_partkey="bigint", l_quantity="double", l_extendedprice="double"
     ),

@@ -30,10 +30,10 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int | None = Non
     return F.broadcast(rows) if fits else rows
 
 
-def measured(numbers: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, row_bytes: int | None = None) -> DataFrame:
     """Checkpoint and count a join side that is likely small, and `broadcast_if_small`."""
-    numbers, found = checkpointed_with(numbers, n_rows=F.count("*"))
-    return broadcast_if_small(numbers, found["n_rows"])
+    rows, found = checkpointed_with(rows, n_rows=F.count("*"))
+    return broadcast_if_small(rows, found["n_rows"], row_bytes)
 
 
 def lookup(

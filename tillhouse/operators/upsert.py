@@ -12,8 +12,9 @@ from the last batch that has it. So a backlog costs the same joins as one batch.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMatch
@@ -45,7 +46,7 @@ class MergeRule:
 class Merge:
     """A screened merge: which batches apply, and the rows that follow from it.
 
-    `contested` holds the source's keys that are stored or occur in several batches. They are
+    `contested` holds, per batch, the keys that are stored or occur in several `batches`. They are
     usually few, and then everything else is done by broadcast, without shuffling source or target.
     `findings` sums them up per batch and place.
     """
@@ -77,30 +78,31 @@ class Merge:
         longest_text = max((row.text_bytes or 0 for row in self.findings), default=0)
         return 16 * (len(self.rule.keys) + len(self.rule.assignments)) + longest_text
 
-    def _source_rows(self, updating: bool) -> DataFrame:
-        """The accepted rows that find their key already held, or those that do not."""
-        is_applied = F.col(BATCH).isin(self.applied)
-        holders = (
-            self.contested.where(is_applied)
-            .groupBy(*self.rule.keys)
-            .agg(F.expr("count(place) > 0 AS _stored"), F.min(BATCH).alias("_first"))
-        )
-        holders = broadcast_if_small(holders, self._n_contested)
-        rows = lookup(self.source.where(is_applied), holders, self.rule.keys)
-        return rows.where(f"(_stored OR {BATCH} > _first) IS {'' if updating else 'NOT'} TRUE")
-
-    def _updates(self) -> DataFrame:
+    def _source_rows(self, how: str, only_last: bool = False) -> DataFrame:
+        """The accepted rows that find their key already held ("semi"), or that do not ("anti")."""
+        applied = f"CAST(array({', '.join(map(str, self.applied))}) AS array<bigint>)"
+        peers = f"array_intersect(batches, {applied})"
+        is_held = f"(place IS NOT NULL OR {BATCH} > array_min({peers}))"
+        is_last = f"{BATCH} = array_max({peers})" if only_last and len(self.applied) > 1 else "true"
+        visit = [*self.rule.keys, BATCH]
+        held = self.contested.where(f"{is_held} AND {is_last}").selectExpr(*map(quoted, visit))
+        accepted = self.source.where(f"array_contains({applied}, {BATCH})")
+        return lookup(accepted, broadcast_if_small(held, self._n_contested), visit, how)
+
+    def _updates(self, only_last: bool = False) -> DataFrame:
         """The `_new` values per key and batch. Screening has made sure there is only one row."""
         fields = (f"{quoted(new)} AS {quoted(old)}" for old, new in self.rule.assignments.items())
-        new = f"struct({', '.join(fields)}) AS _new"
-        return self._source_rows(updating=True).selectExpr(*map(quoted, self.rule.keys), BATCH, new)
+        return self._source_rows("semi", only_last).selectExpr(
+            *map(quoted, self.rule.keys), BATCH, f"struct({', '.join(fields)}) AS _new"
+        )
+
+    @cached_property
+    def _final_values(self) -> DataFrame:
+        values = self._updates(only_last=True).drop(BATCH)
+        return broadcast_if_small(values, self._n_contested, self._update_bytes)
 
     def updated(self, target: DataFrame) -> DataFrame:
         """The target's rows, or any part of them, with their final values and an `ACTION`."""
-        latest = self._updates().drop(BATCH)
-        if len(self.applied) > 1:
-            by_key = self._updates().groupBy(*self.rule.keys)
-            latest = by_key.agg(F.max_by("_new", BATCH).alias("_new"))
         takes_values = "_new IS NOT NULL"
         if self.rule.only_if_differs:
             compared = quoted(self.rule.only_if_differs)
@@ -112,14 +114,13 @@ class Merge:
                 return column
             return f"if({takes_values}, _new.{column}, {column}) AS {column}"
 
-        latest = broadcast_if_small(latest, self._n_contested, self._update_bytes)
-        return lookup(target, latest, self.rule.keys).selectExpr(
+        return lookup(target, self._final_values, self.rule.keys).selectExpr(
             *map(after, target.columns), f"if({takes_values}, 'update', NULL) AS {ACTION}"
         )
 
     def inserted(self, columns: Sequence[str]) -> DataFrame:
         """The rows that the merge adds, with their final values and an `ACTION`."""
-        rows = self._source_rows(updating=False).selectExpr(*map(quoted, columns))
+        rows = self._source_rows("anti").selectExpr(*map(quoted, columns))
         rows = self.updated(rows) if len(self.applied) > 1 else rows
         return rows.withColumn(ACTION, F.lit("insert"))
 
@@ -135,7 +136,7 @@ class Merge:
         """
         keys = list(self.rule.keys)
         own = F.struct(*self.rule.assignments).alias("_own")
-        fresh = self._source_rows(updating=False).select(*keys, BATCH, own)
+        fresh = self._source_rows("anti").select(*keys, BATCH, own)
         in_order = Window.partitionBy(*keys).orderBy(BATCH)
         steps = self._updates().withColumn("_previous", F.lag("_new").over(in_order))
         steps = broadcast_if_small(steps, self._n_contested, 2 * self._update_bytes)
@@ -146,49 +147,36 @@ class Merge:
         return matched.unionByName(fresh.withColumnRenamed("_own", "new"), allowMissingColumns=True)
 
 
-def _arriving_keys(source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Per complete key and batch: whether it is `repeated`, and the most text it would assign."""
+def _arriving_keys(source: DataFrame, rule: MergeRule, is_backlog: bool) -> DataFrame:
+    """Per complete key and batch: is it `repeated`, in which `batches` is it, how long is its text?"""
     types = dict(source.dtypes)
     texts = [name for name in rule.assignments.values() if types[name] in ("string", "binary")]
     text_bytes = " + ".join(f"ifnull(octet_length({quoted(name)}), 0)" for name in texts)
+    compared = [F.first(rule.only_if_differs).alias("_arriving")] if rule.only_if_differs else []
+    batches = F.collect_list(BATCH).over(Window.partitionBy(*rule.keys))
     return (
         source.where(all_present(*rule.keys))
         .groupBy(*rule.keys, BATCH)
-        .agg(
-            F.expr("count(*) > 1 AS repeated"),
-            F.expr(f"max({text_bytes or 0}) AS text_bytes"),
-            F.first(rule.only_if_differs or F.lit(0)).alias("_arriving"),
-        )
+        .agg(F.expr("count(*) > 1 repeated"), F.expr(f"max({text_bytes or 0}) text_bytes"), *compared)
+        .withColumn("batches", batches if is_backlog else F.array(BATCH))
     )
 
 
 def _stored_keys(
-    target: DataFrame, arriving: DataFrame, rule: MergeRule, place: Column
+    target: DataFrame, arriving: DataFrame, rule: MergeRule, place: str | None
 ) -> DataFrame:
     """The arriving keys that the target holds, per `place`, and whether that `updates` a row."""
-    stored = target.select(
-        *rule.keys, place.alias("place"), F.expr(rule.only_if_differs or "1").alias("_held")
-    )
+    compared = [f"{quoted(rule.only_if_differs)} AS _held"] if rule.only_if_differs else []
+    where = quoted(place) if place else "''"
+    stored = target.selectExpr(*map(quoted, rule.keys), f"{where} AS place", *compared)
     return (
         lookup(stored, arriving, rule.keys, "inner")
-        .withColumn("updates", F.expr("NOT _held <=> _arriving"))
+        .withColumn("updates", F.expr("NOT _held <=> _arriving" if compared else "true"))
         .drop("_held", "_arriving")
         .distinct()
     )
 
 
-def _recurring_keys(arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of several batches. Where one repeats a key, a row names each `earlier` holder."""
-    batches = F.collect_list(BATCH).over(Window.partitionBy(*keys))
-    earlier = F.expr(f"filter(_batches, other -> repeated AND other < {BATCH})")
-    return (
-        arriving.withColumn("_batches", batches)
-        .where("size(_batches) > 1")
-        .withColumn("earlier", F.explode_outer(earlier))
-        .drop("_batches", "_arriving")
-    )
-
-
 def screen(
     target: DataFrame, source: DataFrame, rule: MergeRule, place: str | None = None
 ) -> Merge:
@@ -200,16 +188,17 @@ def screen(
     is_backlog = BATCH in source.columns
     if is_backlog and rule.only_if_differs:
         raise ValueError("A rule that skips unchanged rows takes one batch at a time.")
-    source = source if is_backlog else source.withColumn(BATCH, F.lit(0))
-    arriving = _arriving_keys(source, rule)
-    contested = _stored_keys(target, arriving, rule, F.col(place) if place else F.lit(""))
+    source = source if is_backlog else source.withColumn(BATCH, F.expr("0L"))
+    arriving = _arriving_keys(source, rule, is_backlog)
+    contested = _stored_keys(target, arriving, rule, place)
+    if is_backlog:
+        recurring = arriving.where("size(batches) > 1")
+        contested = contested.unionByName(recurring, allowMissingColumns=True)
+    contested = checkpointed(contested)
+    earlier = f"explode_outer(filter(batches, other -> repeated AND other < {BATCH})) AS earlier"
+    everything = contested.selectExpr("*", earlier)
     if is_backlog:
-        recurring = _recurring_keys(arriving, rule.keys)
-        contested = checkpointed(contested.unionByName(recurring, allowMissingColumns=True))
-        everything = contested.unionByName(source.select(BATCH), allowMissingColumns=True)
-    else:
-        contested = checkpointed(contested)
-        everything = contested.withColumn("earlier", F.lit(None))
+        everything = everything.unionByName(source.select(BATCH), allowMissingColumns=True)
     findings = (
         everything.groupBy(BATCH, "place", "updates", "repeated", "earlier")
         .agg(F.expr("count(repeated) AS n_keys"), F.expr("max(text_bytes) AS text_bytes"))

@@ -5,14 +5,12 @@ job promises, such as a restart or a second run, which makes them a dress rehear
 """
 
 import json
+import logging
 from contextlib import suppress
-from datetime import date, datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.errors import LoadRejected, PublishError, ReconciliationError
 from tillhouse.functions.dates import utc_day
@@ -21,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans import backfill, bronze, daily, facts, history, maintenance, publish, silver
 from tillhouse.plans import summaries
 from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
-from tillhouse.schemas import BUSINESS_TYPES, LINEAGE, PARTITION, SALE
+from tillhouse.schemas import BRONZE, LINEAGE, PARTITION, SALE
 from tillhouse.sources.extracts import (
     lake_with_facts,
     read_bronze,
@@ -34,21 +32,16 @@ from tillhouse.sources.lake import LAYERS, Lake
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import trial_warehouse
 
+log = logging.getLogger(__name__)
 
-class ScheduledRun(NamedTuple):
-    run_id: int
-    run_date: date
-    file_name: str | None
-    at: datetime
 
-
-def _scheduled_runs(spark: SparkSession, data_dir: str) -> list[ScheduledRun]:
+def _scheduled_runs(spark: SparkSession, data_dir: str) -> list[daily.RunRequest]:
     """The extract's runs in the order they started."""
     runs = read_extract(spark, data_dir, "load_runs").select(
         F.unix_micros("started_at"), "run_id", utc_day("interval_end"), "file_param"
     )
     return [
-        ScheduledRun(run_id, run_date, file_name, facts.instant(started))
+        daily.RunRequest(run_date, file_name, run_id, facts.instant(started))
         for started, run_id, run_date, file_name in sorted(runs.collect())
     ]
 
@@ -62,17 +55,10 @@ def _lake_before_the_runs(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _start(lake: Lake, run: ScheduledRun, **options) -> None:
-    """Start a run. One that is refused has logged why, and does not hold up the next."""
-    with suppress(LoadRejected):
-        daily.run_daily(lake, run.run_date, run.file_name, run_id=run.run_id, at=run.at, **options)
-
-
 def daily_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every run has taken its file through to the summaries."""
     lake = _lake_before_the_runs(spark, data_dir)
-    for run in _scheduled_runs(spark, data_dir):
-        _start(lake, run)
+    daily.run_in_order(lake, _scheduled_runs(spark, data_dir))
     return lake.facts.read()
 
 
@@ -80,8 +66,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary after every run was stopped behind its merge and started again."""
     lake = _lake_before_the_runs(spark, data_dir)
     for run in _scheduled_runs(spark, data_dir):
-        _start(lake, run, stop_after="fact")
-        _start(Lake(spark, lake.root, lake.name), run)
+        for stop_after in ("fact", "publish"):
+            with suppress(LoadRejected):
+                daily.run_daily(Lake(spark, lake.root, lake.name), *run, stop_after=stop_after)
     if not lake.customer_summary.folder.exists():
         summaries.refresh_summaries(lake)
     return lake.customer_summary.read()
@@ -90,8 +77,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after every run has taken its file as far as the fact table."""
     lake = _lake_before_the_runs(spark, data_dir)
-    for run in _scheduled_runs(spark, data_dir):
-        _start(lake, run, stop_after="fact")
+    daily.run_in_order(lake, _scheduled_runs(spark, data_dir), stop_after="fact")
     return daily.run_log(lake).withColumn("run_id", F.col("run_id").cast("bigint"))
 
 
@@ -131,25 +117,24 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     restore_landing(lake, data_dir)
     lake.create_layers()
-    columns = StructType.fromDDL(
-        f"run_id bigint, {', '.join(f'{name} string' for name in BUSINESS_TYPES)},"
-        " column_names string, sys_imported_at timestamp, sys_imported_from string"
-    )
-    snapshots = lake.table("bronze", "tb_sales_by_run", schema=columns).create_if_absent()
+
+    def snapshot(rows: DataFrame, run_id: int, names: list[str]) -> DataFrame:
+        return rows.select(
+            F.expr(f"{run_id}L AS run_id"),
+            *bronze.business_fields(rows),
+            F.lit(",".join(names)).alias("column_names"),
+            *LINEAGE,
+        )
+
+    snapshots = []
     for run in _scheduled_runs(spark, data_dir):
         try:
             names = bronze.load_bronze(lake, run.run_date, run.file_name, run.at).column_names
         except LoadRejected as rejection:
-            daily.log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
-            continue
-        loaded = lake.bronze.read_by_name()
-        loaded.select(
-            F.lit(run.run_id).cast("bigint").alias("run_id"),
-            *bronze.business_fields(loaded),
-            F.lit(",".join(names)).alias("column_names"),
-            *LINEAGE,
-        ).write.parquet(snapshots.path, mode="append")
-    return snapshots.read()
+            log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
+        else:
+            snapshots.append(checkpointed(snapshot(lake.bronze.read_by_name(), run.run_id, names)))
+    return reduce(DataFrame.union, snapshots or [snapshot(spark.createDataFrame([], BRONZE), 0, [])])
 
 
 def bronze_archive_all_files(spark: SparkSession, data_dir: str) -> DataFrame:

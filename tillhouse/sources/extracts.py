@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.folder import literal_path
 from tillhouse.sources.lake import Lake
 
-_KNOWN_SCHEMAS = {"fact_sales": schemas.FACT, "silver_sales": schemas.SILVER}
+EXTRACT_TABLES = {
+    "load_runs": schemas.RUNS,
+    "landing_files": schemas.LANDING_FILES,
+    "landing_lines": schemas.LANDING_LINES,
+    "bronze_sales": schemas.BRONZE,
+    "silver_sales": schemas.SILVER,
+    "fact_sales": schemas.FACT,
+}
+
+_SIZE = "sum(octet_length(line_text) + 1) AS bytes"
 _LINES_PER_BLOCK = 1024
 _SMALLEST_PART = 4 * 1024 * 1024
 _LARGEST_PART = 1024 * 1024 * 1024
 
+# Two numbers and a file name, which is at most 255 bytes long.
+_BLOCK_BYTES = 320
+
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of an extract."""
-    reader = spark.read.schema(_KNOWN_SCHEMAS[name]) if name in _KNOWN_SCHEMAS else spark.read
+    reader = spark.read.schema(EXTRACT_TABLES[name]) if name in EXTRACT_TABLES else spark.read
     return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
@@ -60,22 +72,29 @@ def write_text_files(
     task has to write all of it. So does a file whose name Hadoop would hide or misread. By default
     parts are sized to give each core a few.
     """
-    lines = _with_parts(lookup(lines, files, ["file_name"], "semi"), part_bytes)
-    parts = lines.select("file_name", "part").union(files.select("file_name", F.lit(0))).distinct()
-    headers = lookup(parts, files, ["file_name"]).select(
-        "file_name", "part", F.col("header_text").alias("line_text")
-    )
+    sizes = lines.groupBy("file_name").agg(F.expr(_SIZE))
+    listing = lookup(files, sizes, ["file_name"]).selectExpr(
+        "file_name", "md5(file_name) AS digest", "ifnull(bytes, 0) AS bytes"
+    ).collect()
+    cores = lake.spark.sparkContext.defaultParallelism
+    total_bytes = sum(file.bytes for file in listing)
+    part_bytes = part_bytes or min(max(total_bytes // (4 * cores), _SMALLEST_PART), _LARGEST_PART)
+
+    headers = files.selectExpr("file_name", "header_text AS line_text")
+    if any(file.bytes > part_bytes for file in listing):
+        text = _in_parts(headers, lines, part_bytes)
+    else:
+        text = lines.unionByName(headers, allowMissingColumns=True).withColumn("part", F.lit(0))
     staging = f"_restoring_{folder}"
     (
-        lines.unionByName(headers, allowMissingColumns=True)
-        .withColumn("file", F.md5("file_name"))
-        .repartition("file", "part")
+        text.withColumn("file", F.md5("file_name"))
+        .repartition(cores + 2 * total_bytes // part_bytes, "file", "part")
         .sortWithinPartitions("file", "part", F.asc_nulls_first("line_id"))
         .select("file", "part", "line_text")
         .write.partitionBy("file", "part")
         .text(lake.folder.path(staging))
     )
-    for file_name, digest in files.select("file_name", F.md5("file_name")).collect():
+    for file_name, digest, _ in listing:
         written = f"{staging}/file={digest}"
         pieces = lake.folder.leaves(written, depth=1)
         in_one_piece = len(pieces) == 1 and file_name[0] not in "_." and ":" not in file_name
@@ -85,19 +104,16 @@ def write_text_files(
             lake.folder.move(f"{written}/{piece}", f"{folder}/{name}")
 
 
-def _with_parts(lines: DataFrame, part_bytes: int | None) -> DataFrame:
-    """Number the stretches of about `part_bytes` into which each file's lines fall, from 0."""
-    size = F.sum(F.octet_length("line_text") + 1).alias("bytes")
-    sizes = [row.bytes for row in lines.groupBy("file_name").agg(size).collect()]
-    fair_share = sum(sizes) // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-    part_bytes = part_bytes or min(max(fair_share, _SMALLEST_PART), _LARGEST_PART)
-    if max(sizes, default=0) <= part_bytes:
-        return lines.withColumn("part", F.lit(0))
+def _in_parts(headers: DataFrame, lines: DataFrame, part_bytes: int) -> DataFrame:
+    """The lines numbered by `part`, in stretches of about `part_bytes`, and a header for each."""
     lines = lines.withColumn("block", F.expr(f"line_id div {_LINES_PER_BLOCK}"))
     blocks = running_totals(
-        lines.groupBy("file_name", "block").agg(size),
+        lines.groupBy("file_name", "block").agg(F.expr(_SIZE)),
         order_by=["block"],
         sums={"bytes_through": F.col("bytes")},
         partition_by=["file_name"],
     ).selectExpr("file_name", "block", f"(bytes_through - bytes) div {part_bytes} AS part")
-    return lookup(lines, blocks, ["file_name", "block"]).drop("block")
+    parts = blocks.drop("block").union(headers.select("file_name", F.lit(0))).distinct()
+    return lookup(lines, measured(blocks, _BLOCK_BYTES), ["file_name", "block"]).unionByName(
+        lookup(parts, headers, ["file_name"], "inner"), allowMissingColumns=True
+    )
