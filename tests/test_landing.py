@@ -85,16 +85,18 @@ def test_restored_files_are_verbatim_and_large_ones_come_in_parts(spark, lake):
     texts = [f' {n},"é"' if n % 9 else "" for n in range(300)]
     lines = [(1000 * n - 5000, "large.csv", text) for n, text in enumerate(texts)]
     lines += [(2, "small.csv", "later"), (1, "small.csv", " sooner ")]
+    files = [("large.csv", "a,b"), ("small.csv", "h")]
     write_text_files(
         lake,
         "landing",
-        table(spark, "file_name string, header_text string", [("large.csv", "a,b"), ("small.csv", "h")]),
+        table(spark, "file_name string, header_text string", files),
         table(spark, "line_id long, file_name string, line_text string", reversed(lines)),
         part_bytes=600,
     )
     landing = Path(lake.root) / "landing"
     assert (landing / "small.csv").read_text() == "h\n sooner \nlater\n"
-    parts = [part.read_text("utf-8").splitlines() for part in sorted(landing.glob("large.csv/part*"))]
+    written = sorted(landing.glob("large.csv/part*"))
+    parts = [part.read_text("utf-8").splitlines() for part in written]
     assert len(parts) > 3
     assert {part[0] for part in parts} == {"a,b"}
     assert [line for part in parts for line in part[1:]] == texts

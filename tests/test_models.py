@@ -73,7 +73,8 @@ def test_lapse_scores_beat_a_constant_without_seeing_the_future(facts, purchases
     known = purchases[purchases.age > 90].groupby("customer_id").age
     assert np.array_equal(found.buying_days, known.nunique())
     assert np.array_equal(found.recency_days, known.min() - 90)
-    assert np.array_equal(~found.lapsed, found.index.isin(purchases[purchases.age <= 90].customer_id))
+    came_back = found.index.isin(purchases[purchases.age <= 90].customer_id)
+    assert np.array_equal(found.lapsed, ~came_back)
 
     lapsed, probability = found.lapsed.to_numpy(bool), found.lapse_probability.to_numpy()
     assert (probability[lapsed, None] > probability[~lapsed]).mean() >= 0.7
@@ -91,7 +92,8 @@ def test_forecast_beats_the_last_four_weeks_without_seeing_the_future(facts, sal
 
     recent = sold[sold.age.between(29, 56)].groupby("product_id").quantity.sum() / 4
     naive = recent.reindex(found.index.get_level_values(0), fill_value=0).to_numpy()
-    ours, *baselines = (((found.actual_units - f) ** 2).sum() for f in (found.forecast_units, naive, 0))
+    forecasts = (found.forecast_units, naive, 0)
+    ours, *baselines = (((found.actual_units - units) ** 2).sum() for units in forecasts)
     assert ours < min(baselines)
     blind = by(forecast_demand(before(facts, 28)), "product_id", "week_no")
     assert np.allclose(blind.forecast_units, found.forecast_units)
@@ -162,10 +164,10 @@ def test_planted_orders_come_up_for_review(spark, facts, purchases):
     assert found.needs_review.mean() == pytest.approx(0.01, abs=0.002)
 
 
-@pytest.mark.parametrize(
-    "model",
-    [segment_customers, lapse_scores, forecast_demand, recommend, lifetime_values, suspicion_scores],
-)
+CUSTOMER_MODELS = [segment_customers, lapse_scores, lifetime_values, recommend]
+
+
+@pytest.mark.parametrize("model", [*CUSTOMER_MODELS, forecast_demand, suspicion_scores])
 def test_odd_scant_and_absent_data_give_finite_numbers(spark, odd_extract, model):
     one_sale = fact_rows(spark, [(1, 1, 1, 1, 1.0, "2024-01-01")])
     inputs = [read_facts(spark, odd_extract), one_sale, one_sale.where("order_id = 2")]

@@ -148,7 +148,8 @@ def test_as_of_join_looks_back_only(spark):
     history = table(spark, "key int, day int, price int", [(1, 2, 20), (1, 5, None), (None, 1, 9)])
     asked = [(1, 1), (1, 2), (1, 4), (1, 4), (1, 6), (1, None), (None, 3), (2, 3)]
     found = joins.as_of_join(table(spark, "key int, day int", asked), history, ["key"], "day")
-    assert bag_of(found) == Counter((*row, 20 if row in [(1, 2), (1, 4)] else None) for row in asked)
+    prices = {(1, 2): 20, (1, 4): 20}
+    assert bag_of(found) == Counter((*row, prices.get(row)) for row in asked)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])

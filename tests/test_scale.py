@@ -51,7 +51,7 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, capsys):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id % 99, 1) AS key", "id")
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id % 99, 1) key", "id")
     with settings(spark, small_limits):
         total = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("id"), F.sum("count"))
         total.collect()

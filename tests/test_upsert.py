@@ -74,7 +74,7 @@ def test_two_days_of_sales(spark, lake):
 
 def test_only_repeats_of_a_stored_key_are_ambiguous(spark):
     target = table(spark, "key int, value string", [(1, "a"), (1, "b"), (None, "c")])
-    harmless = table(spark, target.schema, [(1, None), (2, "x"), (2, "x"), (None, "y"), (None, "y")])
+    harmless = table(spark, target.schema, [(1, None), *[(2, "x"), (None, "y")] * 2])
     expected = {(1, None): 2, (2, "x"): 2, (None, "c"): 1, (None, "y"): 2}
     assert bag_of(upsert(target, harmless, RULE)) == expected
     doubled = harmless.union(harmless)

@@ -32,7 +32,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def pair_rules(facts: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Rules "who buys this also buys that" with support, confidence and lift, in both directions."""
+    """Rules "who buys this also buys that" with support, confidence and lift, both ways."""
     bought = baskets(facts)
     confidence = F.col("shared") / F.col("n_groups_a")
     return both_ways(bought.shared_groups(at_least=min_orders)).select(
@@ -60,7 +60,7 @@ def frequent_bundles(
 
 
 def similar_products(facts: DataFrame, min_similarity: Fraction = Fraction(1, 5)) -> DataFrame:
-    """Every pair of products whose shared buyers are at least that share of the buyers of either."""
+    """The pairs of products whose shared buyers are that share or more of the buyers of either."""
     pairs = buyers(facts).shared_groups(similarity=min_similarity)
     return pairs.selectExpr(
         "member_a AS product_a",

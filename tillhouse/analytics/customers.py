@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.purchases import purchases
+from tillhouse.analytics.purchases import as_of_day, purchases
 from tillhouse.functions.dates import month_number, month_start
 from tillhouse.functions.money import CENTS, from_cents, sum_cents
 from tillhouse.operators.cooccurrence import Memberships
@@ -71,7 +71,8 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
     }
     fifths = {f"quintile_{k}": Fraction(k, 5) for k in range(1, 5)}
     values = customers.select(*(merit.cast(CENTS).alias(name) for name, merit in merits.items()))
-    quintiles = exact_quantiles(values.unpivot([], None, "score", "merit"), ["score"], "merit", fifths)
+    values = values.unpivot([], None, "score", "merit")
+    quintiles = exact_quantiles(values, ["score"], "merit", fifths)
     boundaries = {row.score: [row[name] for name in fifths] for row in quintiles.collect()}
 
     def score(name: str) -> Column:
@@ -83,7 +84,7 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
 
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
-    """Per month of first purchase and month since: the customers still buying, and their revenue."""
+    """Per month of first purchase and month since: the customers still buying, and how much."""
     month, cohort = F.col("month"), F.col("cohort_month")
     return (
         purchases(facts)
@@ -104,6 +105,37 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(facts: DataFrame) -> DataFrame:
+    """Per month, its buyers as new, retained or returning, and last month's buyers who were lost.
+
+    A month's active customers are those of the month before, plus new and returning, minus lost.
+    """
+    today, month = as_of_day(facts), F.col("order_month")
+    in_time = Window.partitionBy("customer_id").orderBy(month)
+    earlier, later = F.lag(month).over(in_time), F.lead(month).over(in_time)
+    arrival = (
+        F.when(earlier.isNull(), "new")
+        .when(earlier == F.add_months(month, -1), "retained")
+        .otherwise("returning")
+    )
+    departure = F.when(~later.eqNullSafe(F.add_months(month, 1)), "lost")
+    kinds = ("new", "retained", "returning", "lost")
+    return (
+        purchases(facts, today)
+        .select("customer_id", month_start("order_date").alias("order_month"))
+        .distinct()
+        .select(month.alias("month"), arrival.alias("arrival"), departure.alias("departure"))
+        .selectExpr("stack(2, month, arrival, add_months(month, 1), departure) (order_month, kind)")
+        .where(all_present("kind"))
+        .groupBy(month)
+        .agg(
+            F.count_if(F.col("kind") != "lost").alias("active_customers"),
+            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_customers") for kind in kinds),
+        )
+        .where(month < today)
+    )
+
+
 def repurchase_intervals(facts: DataFrame) -> DataFrame:
     """Each customer's gaps between buying days; overdue after twice their median gap."""
     in_time = Window.partitionBy("customer_id").orderBy("order_date")
@@ -148,8 +180,8 @@ def linked_accounts(facts: DataFrame) -> DataFrame:
     components = connected_components(filings)
     sized = lookup(components, components.groupBy("component").count(), ["component"], "inner")
     linked = filings.per_member(sized, filings.partner_counts())
-    everyone = facts.where(all_present("customer_id")).selectExpr("customer_id AS member").distinct()
-    return filings.per_member(everyone, linked, "left").selectExpr(
+    everyone = facts.where(all_present("customer_id")).selectExpr("customer_id AS member")
+    return filings.per_member(everyone.distinct(), linked, "left").selectExpr(
         "member AS customer_id",
         "coalesce(component, member) AS group_id",
         "coalesce(count, 1) AS group_size",

@@ -72,13 +72,15 @@ def usual_prices(sales: DataFrame, group_by: Sequence[str]) -> DataFrame:
 def price_finding() -> Column:
     """Either "high" or "low" for a `price` that is far from `usual_price`; otherwise null."""
     price, usual = F.col("price"), F.col("usual_price")
-    return F.when(price > usual * OUTLIER_FACTOR, "high").when(price < usual / OUTLIER_FACTOR, "low")
+    ceiling, floor = usual * OUTLIER_FACTOR, usual / OUTLIER_FACTOR
+    return F.when(price > ceiling, "high").when(price < floor, "low")
 
 
 def price_outliers(facts: DataFrame, min_prices: int = 5) -> DataFrame:
     """The sales priced far from their product's usual price of that month."""
     group = ["product_id", "order_month"]
-    sales = facts.where(is_finite(F.col("price"))).withColumn("order_month", month_start("order_date"))
+    priced = facts.where(is_finite(F.col("price")))
+    sales = priced.withColumn("order_month", month_start("order_date"))
     usual = usual_prices(sales, group).where(F.col("n_prices") >= min_prices)
     return (
         lookup(sales, usual, group, "inner")
@@ -90,18 +92,20 @@ def price_outliers(facts: DataFrame, min_prices: int = 5) -> DataFrame:
 
 def price_volume_bridge(facts: DataFrame) -> DataFrame:
     """Each product's change in revenue on the month before, split into volume and price effects."""
-    sold = F.col("quantity") > 0
+    sold = (F.col("quantity") > 0) & is_finite(F.col("total_price"))
     monthly = (
-        facts.where(all_present("product_id", "order_date") & sold & is_finite(F.col("total_price")))
+        facts.where(all_present("product_id", "order_date") & sold)
         .groupBy("product_id", month_start("order_date").alias("order_month"))
         .agg(F.sum("quantity").alias("units"), sum_cents(F.col("total_price")).alias("cents"))
     )
     in_time = Window.partitionBy("product_id").orderBy("order_month")
     paired = monthly.withColumns(
-        {f"previous_{name}": F.lag(name).over(in_time) for name in ("order_month", "units", "cents")}
+        {f"previous_{name}": F.lag(name).over(in_time) for name in monthly.columns[1:]}
     ).where(F.add_months("previous_order_month", 1) == F.col("order_month"))
     units, cents = F.col("units"), F.col("cents")
     units_before, cents_before = F.col("previous_units"), F.col("previous_cents")
+    by_volume = from_cents((units - units_before) * cents_before)
+    by_price = from_cents(cents * units_before - cents_before * units)
     return paired.select(
         "product_id",
         "order_month",
@@ -109,6 +113,6 @@ def price_volume_bridge(facts: DataFrame) -> DataFrame:
         units_before,
         from_cents(cents).alias("revenue"),
         from_cents(cents_before).alias("previous_revenue"),
-        (from_cents((units - units_before) * cents_before) / units_before).alias("volume_effect"),
-        (from_cents(cents * units_before - cents_before * units) / units_before).alias("price_effect"),
+        (by_volume / units_before).alias("volume_effect"),
+        (by_price / units_before).alias("price_effect"),
     )

@@ -12,9 +12,9 @@ def as_of_day(facts: DataFrame) -> Column:
     return F.date_from_unix_date(F.lit(day).cast("int"))
 
 
-def purchases(facts: DataFrame) -> DataFrame:
+def purchases(facts: DataFrame, today: Column | None = None) -> DataFrame:
     """The rows in which a known customer bought something, with their `age` in days, from 1."""
-    today = as_of_day(facts)
+    today = as_of_day(facts) if today is None else today
     return (
         facts.where("customer_id IS NOT NULL AND quantity > 0")
         .where(F.col("order_date") < today)

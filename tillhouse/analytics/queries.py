@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, prices, revenue
+from tillhouse.analytics import baskets, customers, estimates, prices, products, revenue
 from tillhouse.sources.extracts import read_facts
 from tillhouse.sources.lake import Lake, query_tables
 
@@ -47,6 +47,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(read_facts(spark, data_dir))
 
 
+def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lost customers."""
+    return customers.growth_accounting(read_facts(spark, data_dir))
+
+
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying rhythm, and whether they are overdue."""
     return customers.repurchase_intervals(read_facts(spark, data_dir))
@@ -62,6 +67,16 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.linked_accounts(read_facts(spark, data_dir))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product comes back."""
+    return products.return_rates(read_facts(spark, data_dir))
+
+
+def product_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusually long spells in which a product did not sell."""
+    return products.sales_gaps(read_facts(spark, data_dir))
+
+
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price list, reconstructed from its sales."""
     return prices.price_periods(read_facts(spark, data_dir))

@@ -12,7 +12,7 @@ from tillhouse.runtime import checkpointed, checkpointed_with
 
 _MONTH = ("order_year", "month_no")
 
-# Monthly sales from a table or view named fact_sales. The windows see one row per calendar month.
+# Monthly sales from a table or view named fact_sales.
 MONTHLY_REVENUE = """
 WITH months AS (
     SELECT
@@ -20,28 +20,34 @@ WITH months AS (
         count(*) AS n_rows,
         count(DISTINCT order_id) AS n_orders,
         count(DISTINCT customer_id) AS n_customers,
-        sum(CAST(if(abs(total_price) < double('inf'), total_price, 0) AS DECIMAL(38, 2))) AS revenue
+        sum(CAST(if(abs(total_price) < double('inf'), total_price, 0) AS DECIMAL(38, 2))) AS amount
     FROM fact_sales
     WHERE order_date IS NOT NULL
     GROUP BY ALL
 ), compared AS (
+    -- Each month reports to itself, to the next month and to the same month of the next year.
     SELECT
-        *,
-        sum(revenue) OVER (PARTITION BY year(order_month) ORDER BY order_month) AS revenue_ytd,
-        max(revenue) OVER (ORDER BY month_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS month_ago,
-        max(revenue) OVER (ORDER BY month_no RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING) AS year_ago
-    FROM (SELECT *, year(order_month) * 12 + month(order_month) AS month_no FROM months)
+        add_months(order_month, age) AS order_month,
+        max(n_rows) FILTER (WHERE age = 0) AS n_rows,
+        max(n_orders) FILTER (WHERE age = 0) AS n_orders,
+        max(n_customers) FILTER (WHERE age = 0) AS n_customers,
+        max(amount) FILTER (WHERE age = 0) AS amount,
+        max(amount) FILTER (WHERE age = 1) AS month_ago,
+        max(amount) FILTER (WHERE age = 12) AS year_ago
+    FROM (SELECT *, explode(array(0, 1, 12)) AS age FROM months)
+    GROUP BY ALL
 )
 SELECT
     order_month,
     n_rows,
     n_orders,
     n_customers,
-    double(revenue) AS revenue,
-    double(revenue_ytd) AS revenue_ytd,
-    if(month_ago > 0, double(revenue - month_ago) / double(month_ago), NULL) AS month_growth,
-    if(year_ago > 0, double(revenue - year_ago) / double(year_ago), NULL) AS year_growth
+    double(amount) AS revenue,
+    double(sum(amount) OVER (PARTITION BY year(order_month) ORDER BY order_month)) AS revenue_ytd,
+    if(month_ago > 0, double(amount - month_ago) / double(month_ago), NULL) AS month_growth,
+    if(year_ago > 0, double(amount - year_ago) / double(year_ago), NULL) AS year_growth
 FROM compared
+WHERE n_rows IS NOT NULL
 """
 
 

@@ -52,8 +52,8 @@ def fit_buying_model(customers: DataFrame) -> BuyingModel:
     patterns = checkpointed(customers.groupBy("repeats", "span", "tenure").count())
     by_repeats = patterns.groupBy("repeats").sum("count").collect()
     likelihood = (
-        "shape * ln(scale) + (repeats + 1) * ln(1 - dropout) - (shape + repeats) * ln(scale + tenure)"
-        " + greatest(gone, 0) + log1p(exp(-abs(gone)))"
+        "shape * ln(scale) + (repeats + 1) * ln(1 - dropout)"
+        " - (shape + repeats) * ln(scale + tenure) + greatest(gone, 0) + log1p(exp(-abs(gone)))"
     )
 
     def gamma_term(shape: float) -> float:
@@ -101,6 +101,7 @@ def lifetime_values(
     )
     model = fit_buying_model(customers)
     prior_spend = _PRIOR_BUYING_DAYS * (exp(typical["log_spend"]) - 1)
+    spend = f"(greatest(revenue, 0) + {prior_spend!r}D) / (repeats + 1 + {_PRIOR_BUYING_DAYS})"
     daily_discount = log(1 + yearly_discount) / 365
     estimates = (
         customers.selectExpr("*", f"{model.as_sql()} AS model")
@@ -109,7 +110,7 @@ def lifetime_values(
             "*",
             f"1 / (1 + exp({_LOG_ODDS_GONE})) AS active",
             "(shape + repeats) / (scale + tenure) AS rate",
-            f"(greatest(revenue, 0) + {prior_spend!r}D) / (repeats + 1 + {_PRIOR_BUYING_DAYS}) spend",
+            f"{spend} AS spend",
             f"pow(1 + dropout * {horizon_days} / (scale + tenure), -shape - repeats) AS staying",
         )
     )

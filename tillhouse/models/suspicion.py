@@ -29,7 +29,8 @@ def order_traits(facts: DataFrame) -> DataFrame:
     """
     log_price = F.when(is_usable_price(F.col("price")), F.ln("price"))
     lines = facts.where(all_present("order_id")).withColumn("log_price", log_price)
-    usual = lines.groupBy("product_id").agg(F.percentile_approx("log_price", 0.5, 100).alias("usual"))
+    median = F.percentile_approx("log_price", 0.5, accuracy=100)
+    usual = lines.groupBy("product_id").agg(median.alias("usual"))
     orders = checkpointed(
         lookup(lines, measured(usual), ["product_id"])
         .groupBy("order_id", "customer_id")
@@ -47,7 +48,8 @@ def order_traits(facts: DataFrame) -> DataFrame:
     )
     habits = orders.groupBy("customer_id").agg(F.avg("value").alias("habit"))
     departure = F.coalesce(F.col("value") - F.col("habit"), F.lit(0.0))
-    return lookup(orders, measured(habits), ["customer_id"]).withColumn("customer_history", departure)
+    orders = lookup(orders, measured(habits), ["customer_id"])
+    return orders.withColumn("customer_history", departure)
 
 
 def suspicion_scores(facts: DataFrame, review_share: float = 0.01) -> DataFrame:
@@ -56,7 +58,7 @@ def suspicion_scores(facts: DataFrame, review_share: float = 0.01) -> DataFrame:
     orders = order_traits(facts)
     moments = orders.selectExpr(
         *(f"avg({trait}) AS {trait}" for trait in TRAITS),
-        *(f"avg({one} * {other}) - avg({one}) * avg({other}) AS {one}_with_{other}" for one, other in pairs),
+        *(f"avg({a} * {b}) - avg({a}) * avg({b}) AS {a}_with_{b}" for a, b in pairs),
     ).first()
     covariance = np.zeros((len(TRAITS), len(TRAITS)))
     for one, other in pairs:

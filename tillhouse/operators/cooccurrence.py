@@ -37,7 +37,7 @@ class Memberships:
         self._is_large = F.col("size") > large
         pairs = rows.where(all_present(group, member)).select(group, member).toDF("group", "member")
         pairs = pairs.distinct()
-        sizes = pairs.groupBy("group").agg(F.count("*").alias("size"), F.min("member").alias("head"))
+        sizes = pairs.groupBy("group").agg(F.expr("count(*) size"), F.expr("min(member) head"))
         sized, counts = checkpointed_with(
             lookup(pairs, sizes.where(f"size >= {min_size}"), ["group"], "inner"),
             groups=F.count(F.when(F.col("member") == F.col("head"), 1)),
@@ -85,7 +85,7 @@ class Memberships:
         return side(left, every_block, "a").join(side(right, own_block, "b"), ["group", "block"])
 
     def small_group_edges(self, max_size: int) -> DataFrame:
-        """Each `member` and `partner`, both ways, with their `shared` groups of up to `max_size`."""
+        """Each `member` and `partner`, both ways, with their `shared` groups up to `max_size`."""
         small = self.rows.where(F.col("size") <= max_size)
         met = self._meetings(small, small).where("member_a != member_b")
         return met.groupBy("member_a", "member_b").count().toDF("member", "partner", "shared")

@@ -1,13 +1,14 @@
 """Running totals, ranks and exact quantiles over orderings too long for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, literal_rows
 
 
 def running_totals(
@@ -29,18 +30,8 @@ def running_totals(
         )
     )
     piece = ["_range", *partition_by]
-    group = Window.partitionBy(*partition_by).orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranges.groupBy(*piece)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(
-            *piece,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in sums),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
-        )
-    )
+    totals = ranges.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in sums))
+    offsets = _offsets_per_group(totals, sums, partition_by) if partition_by else _offsets(totals)
     within = (
         Window.partitionBy(*piece)
         .orderBy(*order_by)
@@ -53,6 +44,32 @@ def running_totals(
     )
 
 
+def _offsets_per_group(totals: DataFrame, names: Collection[str], keys: Sequence[str]) -> DataFrame:
+    """What comes before each range, and in all. A group's window holds one row per range."""
+    group = Window.partitionBy(*keys).orderBy("_range")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return totals.select(
+        "_range",
+        *keys,
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in names),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in names),
+    )
+
+
+def _offsets(totals: DataFrame) -> DataFrame:
+    """The same for a single group, whose totals are one row per shuffle partition."""
+    ranges = sorted(totals.collect())
+    offsets = [{"_range": row["_range"]} for row in ranges]
+    schema = ["_range int"]
+    for name, dtype in totals.dtypes[1:]:
+        *befores, total = accumulate((row[name] or 0 for row in ranges), initial=0)
+        for offset, before in zip(offsets, befores):
+            offset.update({f"_before_{name}": before, f"{name}_total": total})
+        schema += [f"_before_{name} {dtype}", f"{name}_total {dtype}"]
+    return literal_rows(totals.sparkSession, offsets, ", ".join(schema))
+
+
 def with_rank(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order."""
     return running_totals(rows, order_by, {name: F.lit(1)}).drop(f"{name}_total")

@@ -78,16 +78,30 @@ class Merge:
         longest_text = max((row.text_bytes or 0 for row in self.findings), default=0)
         return 16 * (len(self.rule.keys) + len(self.rule.assignments)) + longest_text
 
-    def _source_rows(self, how: str, only_last: bool = False) -> DataFrame:
-        """The accepted rows that find their key already held ("semi"), or that do not ("anti")."""
-        applied = f"CAST(array({', '.join(map(str, self.applied))}) AS array<bigint>)"
-        peers = f"array_intersect(batches, {applied})"
+    @property
+    def _applied(self) -> str:
+        return f"CAST(array({', '.join(map(str, self.applied))}) AS array<bigint>)"
+
+    def _held(self, only_last: bool = False) -> DataFrame:
+        """The keys and batches where the key is already held when the batch comes."""
+        peers = f"array_intersect(batches, {self._applied})"
         is_held = f"(place IS NOT NULL OR {BATCH} > array_min({peers}))"
         is_last = f"{BATCH} = array_max({peers})" if only_last and len(self.applied) > 1 else "true"
-        visit = [*self.rule.keys, BATCH]
-        held = self.contested.where(f"{is_held} AND {is_last}").selectExpr(*map(quoted, visit))
-        accepted = self.source.where(f"array_contains({applied}, {BATCH})")
-        return lookup(accepted, broadcast_if_small(held, self._n_contested), visit, how)
+        held = self.contested.where(f"{is_held} AND {is_last}")
+        return held.selectExpr(*map(quoted, self.rule.keys), BATCH)
+
+    def _source_rows(self, how: str, only_last: bool = False) -> DataFrame:
+        """The accepted rows that find their key already held ("semi"), or that do not ("anti")."""
+        held = broadcast_if_small(self._held(only_last), self._n_contested)
+        accepted = self.source.where(f"array_contains({self._applied}, {BATCH})")
+        return lookup(accepted, held, held.columns, how)
+
+    def labelled_source(self) -> DataFrame:
+        """Every source row with the `ACTION` it leads to, which is null in a rejected batch."""
+        held = self._held().distinct()
+        marks = broadcast_if_small(held.withColumn(ACTION, F.lit("update")), self._n_contested)
+        action = f"if(array_contains({self._applied}, {BATCH}), ifnull({ACTION}, 'insert'), NULL)"
+        return lookup(self.source, marks, held.columns).withColumn(ACTION, F.expr(action))
 
     def _updates(self, only_last: bool = False) -> DataFrame:
         """The `_new` values per key and batch. Screening has made sure there is only one row."""
@@ -148,16 +162,17 @@ class Merge:
 
 
 def _arriving_keys(source: DataFrame, rule: MergeRule, is_backlog: bool) -> DataFrame:
-    """Per complete key and batch: is it `repeated`, in which `batches` is it, how long is its text?"""
+    """Per complete key and batch: whether it is `repeated`, all its `batches`, its text's size."""
     types = dict(source.dtypes)
     texts = [name for name in rule.assignments.values() if types[name] in ("string", "binary")]
     text_bytes = " + ".join(f"ifnull(octet_length({quoted(name)}), 0)" for name in texts)
+    longest = F.expr(f"max({text_bytes or 0}) AS text_bytes")
     compared = [F.first(rule.only_if_differs).alias("_arriving")] if rule.only_if_differs else []
     batches = F.collect_list(BATCH).over(Window.partitionBy(*rule.keys))
     return (
         source.where(all_present(*rule.keys))
         .groupBy(*rule.keys, BATCH)
-        .agg(F.expr("count(*) > 1 repeated"), F.expr(f"max({text_bytes or 0}) text_bytes"), *compared)
+        .agg(F.expr("count(*) > 1 AS repeated"), longest, *compared)
         .withColumn("batches", batches if is_backlog else F.array(BATCH))
     )
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,10 +41,9 @@ def load_bronze(
     file_name = choose_file(run_date, file_name)
     delivered = lake.landing.read(file_name)
     rows = with_lineage(delivered, LINEAGE_PREFIX + file_name, at)
-    tally = Observation()
-    lake.bronze.overwrite(rows.observe(tally, F.count("*").alias("rows")), replace_schema=True)
+    n_rows = lake.bronze.overwrite(rows, replace_schema=True)
     lake.bronze.register(rows.schema)
-    return BronzeLoad(tally.get["rows"], delivered.columns, rows.schema)
+    return BronzeLoad(n_rows, delivered.columns, rows.schema)
 
 
 def archive_table(lake: Lake) -> Table:

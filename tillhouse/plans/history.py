@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero
 from tillhouse.operators.joins import all_present
-from tillhouse.operators.upsert import BATCH, Merge, screen
+from tillhouse.operators.upsert import ACTION, BATCH, Merge, screen
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_backlog, report_rejected
 from tillhouse.schemas import CORRECTABLE, KEY, columns
 from tillhouse.sources.lake import Lake
@@ -44,6 +44,25 @@ def pending_changes(facts: DataFrame, silver: DataFrame) -> DataFrame:
     return _change_feed(facts, screen(facts, as_backlog(silver), LAST_LOAD_WINS))
 
 
+def control_totals(facts: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each batch's rows, units and revenue by their `fate` in the merge; they add up to silver's.
+
+    This explains the difference between what was delivered and what the fact table grew by.
+    """
+    fate = (
+        F.when(F.col(ACTION).isNull(), "rejected")
+        .when(F.col(ACTION) == "update", "matched")
+        .when(all_present(*KEY), "inserted")
+        .otherwise("inserted_without_key")
+    )
+    delivered = screen(facts, as_backlog(silver), LAST_LOAD_WINS).labelled_source()
+    return delivered.groupBy(F.col("sys_imported_at").alias("batch_at"), fate.alias("fate")).agg(
+        F.count("*").alias("n_rows"),
+        sum_or_zero("quantity").alias("total_quantity"),
+        from_cents(sum_cents(F.col("total_price"))).alias("revenue"),
+    )
+
+
 def changes_table(lake: Lake) -> Table:
     """One row per fact row that a batch inserted or matched, with its values before and after."""
     return lake.table("gold", "tb_fact_sales_changes", schema=CHANGES, sort_by=["batch_at"])

@@ -10,7 +10,13 @@ from tillhouse.errors import ReconciliationError
 from tillhouse.operators.columns import with_year_month
 from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.quality.facts import is_misfiled
-from tillhouse.runtime import checkpointed, checkpointed_with, concurrently, literal_rows, written_out
+from tillhouse.runtime import (
+    checkpointed,
+    checkpointed_with,
+    concurrently,
+    literal_rows,
+    written_out,
+)
 from tillhouse.schemas import FACT, PARTITION, SALE
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import FILE, FILE_BYTES, POSITION, Table, files_of, in_files
@@ -22,7 +28,7 @@ _SENIORITY = ("sys_imported_at", "sys_hash", "sys_imported_from", *PARTITION, "s
 
 
 def repair_partitions(facts: Table) -> int:
-    """Move rows whose date was corrected to the month they now belong in; return files rewritten."""
+    """Move rows whose date was corrected to their new month; return the files rewritten."""
     scanned = facts.scan()
     touched = files_of(scanned.where(is_misfiled()))
     if touched:
@@ -92,7 +98,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     by_partition = defaultdict(list)
     for file in file_inventory(table).collect():
         by_partition[file[:width]].append(file)
-    bundles = [bundle for files in by_partition.values() for bundle in _bundles(files, target_bytes)]
+    bundles = [one for files in by_partition.values() for one in _bundles(files, target_bytes)]
     if not bundles:
         return 0
 
@@ -111,6 +117,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         expected[bundle[0][:width]] += sum(file.n_rows for file in bundle)
     found = table.read_staged(staged).groupBy(*table.partition_by).count().collect()
     if {row[:width]: row["count"] for row in found} != expected:
-        raise ReconciliationError(f"Compacting {table.path} changed a row count; it was left as is.")
+        raise ReconciliationError(f"Compacting {table.path} would change its row counts.")
     table.swap_in(staged, list(bundle_of))
     return len(bundle_of)

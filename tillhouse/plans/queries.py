@@ -126,7 +126,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
             *LINEAGE,
         )
 
-    snapshots = []
+    snapshots = [snapshot(literal_rows(spark, [], BRONZE.toDDL()), 0, [])]
     for run in _scheduled_runs(spark, data_dir):
         try:
             names = bronze.load_bronze(lake, run.run_date, run.file_name, run.at).column_names
@@ -134,7 +134,7 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
             log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
         else:
             snapshots.append(checkpointed(snapshot(lake.bronze.read_by_name(), run.run_id, names)))
-    return reduce(DataFrame.union, snapshots or [snapshot(spark.createDataFrame([], BRONZE), 0, [])])
+    return reduce(DataFrame.union, snapshots)
 
 
 def bronze_archive_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +241,11 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changes_table(lake).read()
 
 
+def merge_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rows and revenue of each of silver's batches end up."""
+    return history.control_totals(read_facts(spark, data_dir), read_silver(spark, data_dir))
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of silver's batches restates the rows and revenue of each month."""
     stored = read_facts(spark, data_dir)
@@ -271,7 +276,7 @@ def fact_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's contents and files, after a table stored by week of loading was compacted."""
+    """Each partition's contents and files, after compacting a table stored week by week."""
     table = Lake.scratch(spark).facts
     week = F.least(F.floor(F.dayofmonth(utc_day("sys_imported_at")) / 7), F.lit(3))
     tasks = max(spark.sparkContext.defaultParallelism, 4)

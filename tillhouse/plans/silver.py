@@ -28,7 +28,8 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
 def load_silver(lake: Lake, bronze: DataFrame | None = None) -> None:
     """Replace silver with the typed rows of the lake's bronze table, or of `bronze`."""
     lake.silver.overwrite(to_silver(lake.bronze.read() if bronze is None else bronze))
-    lake.silver.register()
+    if not lake.silver.is_registered():
+        lake.silver.register()
 
 
 def bad_columns(bronze: DataFrame) -> Column:
@@ -54,18 +55,13 @@ def quarantine_table(lake: Lake) -> Table:
 def load_silver_strictly(lake: Lake, bronze: DataFrame | None = None) -> tuple[int, int]:
     """Load only fully readable rows and quarantine the others; return how many of each."""
     bronze = lake.bronze.read() if bronze is None else bronze
+    quarantine = quarantine_table(lake)
     judged = bronze.withColumn("bad_columns", bad_columns(bronze))
-
-    def store(table: Table, rows: DataFrame, replace_schema: bool) -> int:
-        table.overwrite(rows, replace_schema)
-        table.refresh()
-        return table.read().count()
-
     accepted, refused, delivered = concurrently(
         lake.spark,
         [
-            lambda: store(lake.silver, to_silver(judged.where("bad_columns = ''")), False),
-            lambda: store(quarantine_table(lake), judged.where("bad_columns != ''"), True),
+            lambda: lake.silver.overwrite(to_silver(judged.where("bad_columns = ''"))),
+            lambda: quarantine.overwrite(judged.where("bad_columns != ''"), replace_schema=True),
             bronze.count,
         ],
     )

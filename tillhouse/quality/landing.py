@@ -40,7 +40,7 @@ def delivery_audit(runs: DataFrame, files: DataFrame, lines: DataFrame) -> DataF
 
 
 def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each header field as expected, extra or colliding, with its filled cells; and what is missing."""
+    """Each header field as expected, extra, colliding or missing, with its filled cells."""
     headers = files.select("file_name", header_names(F.col("header_text")).alias("names"))
     headers = headers.withColumn("folded", F.transform("names", lambda name: F.lower(name)))
     folded_name = F.lower("column_name")

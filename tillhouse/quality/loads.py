@@ -90,7 +90,8 @@ def load_drift(facts: DataFrame) -> DataFrame:
     """Every day from the first load to the last, judged against the four weeks before it."""
     daily = checkpointed(
         facts.groupBy(utc_day("sys_imported_at").alias("day")).agg(
-            F.count("*").alias("rows"), F.count_if(~all_present(*BUSINESS_TYPES)).alias("incomplete")
+            F.count("*").alias("rows"),
+            F.count_if(~all_present(*BUSINESS_TYPES)).alias("incomplete"),
         )
     )
     calendar = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(

@@ -14,7 +14,10 @@ def ambiguous_batch_keys(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """The stored keys that a batch repeats, and for which it would be rejected."""
     repeated = (
         silver.groupBy(F.col("sys_imported_at").alias("batch_at"), *KEY)
-        .agg(F.count("*").alias("batch_rows"), F.count_distinct("sys_hash").alias("distinct_hashes"))
+        .agg(
+            F.count("*").alias("batch_rows"),
+            F.count_distinct("sys_hash").alias("distinct_hashes"),
+        )
         .where("batch_rows > 1")
     )
     return (

@@ -90,7 +90,7 @@ def written_out(rows: DataFrame, purpose: str) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A short list of records as a DataFrame, without the Python workers of `createDataFrame`."""
-    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 

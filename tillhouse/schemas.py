@@ -42,7 +42,9 @@ def columns(*known: StructField, **types: str) -> StructType:
     return StructType([*known, *(StructField(name, _TYPES[kind]) for name, kind in types.items())])
 
 
-RUNS = columns(run_id="bigint", interval_end="timestamp", file_param="string", started_at="timestamp")
+RUNS = columns(
+    run_id="bigint", interval_end="timestamp", file_param="string", started_at="timestamp"
+)
 LANDING_FILES = columns(file_name="string", header_text="string", arrived_at="timestamp")
 LANDING_LINES = columns(line_id="bigint", file_name="string", line_text="string")
 

@@ -45,6 +45,18 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def names_ending_in(self, folder: str, suffix: str) -> list[str]:
+        """Like `names`, but picked out in the JVM, which suits a folder with very many entries."""
+        if not self.exists(folder):
+            return []
+        wanted = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"[^_.]*{suffix}")
+        found = self._fs.listStatus(self._at(folder), wanted)
+        return [status.getPath().getName() for status in found]
+
+    def count(self, folder: str) -> int:
+        """The number of entries in a folder."""
+        return len(self._fs.listStatus(self._at(folder))) if self.exists(folder) else 0
+
     def leaves(self, folder: str, depth: int) -> list[str]:
         """The entries that lie `depth` folders beneath `folder`, relative to it."""
         entries = self.names(folder)

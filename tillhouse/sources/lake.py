@@ -105,7 +105,7 @@ class Lake:
 
 
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Answer a SQL query over the catalog and over `tables`, which are named for this query only."""
+    """Answer a SQL query over the catalog and `tables`, which are named for this query only."""
     if not tables:
         return spark.sql(sql)
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

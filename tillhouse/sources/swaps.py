@@ -7,12 +7,12 @@ The table itself stays a plain Parquet folder that any reader understands. One j
 table at a time.
 """
 
+import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import quote
 
 from tillhouse.sources.folder import Folder
 
@@ -35,6 +35,10 @@ class Swap:
         return any(not any(path.endswith(".parquet") for path in move) for move in self.moves)
 
 
+def _suffix(label: str) -> str:
+    return f"-{hashlib.sha256(label.encode()).hexdigest()}.json"
+
+
 def _parents(path: str) -> list[str]:
     """The folders that a relative path lies in, outermost first."""
     names = path.split("/")
@@ -55,21 +59,19 @@ class Swaps:
     def find(self, label: str) -> Swap | None:
         """The swap of that label, if it took place."""
         self.finish_pending()
-        record = self._folder.read_record(self._record_name(label))
-        return Swap(**record) if record else None
+        names = self._folder.names_ending_in(_DONE, _suffix(label))
+        return Swap(**self._folder.read_record(f"{_DONE}/{names[0]}")) if names else None
 
-    def history(self) -> list[Swap]:
-        """All swaps, oldest first."""
+    def standing(self) -> Iterator[Swap]:
+        """The swaps that are neither undone nor an undoing, newest first, read as needed."""
         self.finish_pending()
-        names = self._folder.names(_DONE)
-        swaps = [Swap(**self._folder.read_record(f"{_DONE}/{name}")) for name in names]
-        return sorted(swaps, key=lambda swap: swap.number)
-
-    def standing(self) -> list[Swap]:
-        """The swaps that are neither undone nor an undoing, oldest first."""
-        history = self.history()
-        undone = {swap.note["undoes"] for swap in history if "undoes" in swap.note}
-        return [swap for swap in history if "undoes" not in swap.note and swap.label not in undone]
+        undone = set()
+        for name in reversed(self._folder.names(_DONE)):
+            swap = Swap(**self._folder.read_record(f"{_DONE}/{name}"))
+            if "undoes" in swap.note:
+                undone.add(swap.note["undoes"])
+            elif swap.label not in undone:
+                yield swap
 
     def swap(
         self, label: str, staging: str, added: list[str], replaced: list[str], note: dict[str, Any]
@@ -84,10 +86,12 @@ class Swaps:
 
     def undo_last(self) -> Swap | None:
         """Reverse the newest standing swap, and return it."""
-        standing = self.standing()
-        if not standing:
+        last = next(self.standing(), None)
+        if last is None:
             return None
-        last = standing[-1]
+        for _, kept in last.moves:
+            if not self._folder.exists(kept):
+                raise FileNotFoundError(f"Cannot undo {last.label} without {kept}.")
         backwards = [[destination, source] for source, destination in reversed(last.moves)]
         self._carry_out(f"undo-{last.label}", backwards, {"undoes": last.label})
         return last
@@ -119,17 +123,17 @@ class Swaps:
     def _carry_out(self, label: str, moves: list[list[str]], note: dict[str, Any]) -> Swap:
         if self.find(label):
             raise ValueError(f"{self._folder.uri} already had a change labelled {label}.")
-        swap = Swap(label, len(self._folder.names(_DONE)), moves, note)
+        swap = Swap(label, self._folder.count(_DONE), moves, note)
         self._folder.write_record(_PENDING, asdict(swap))
         self._finish(swap)
         return swap
 
     def _finish(self, swap: Swap) -> None:
-        for source, destination in swap.moves:
-            if not self._folder.exists(destination) or self._folder.exists(source):
+        """Make each move, unless an earlier attempt or a reader has made it already."""
+        closing = [_PENDING, f"{_DONE}/{swap.number:010d}{_suffix(swap.label)}"]
+        for source, destination in [*swap.moves, closing]:
+            try:
                 self._folder.move(source, destination)
-        self._folder.move(_PENDING, self._record_name(swap.label))
-
-    @staticmethod
-    def _record_name(label: str) -> str:
-        return f"{_DONE}/swap-{quote(label, safe='')}.json"
+            except OSError:
+                if self._folder.exists(source) or not self._folder.exists(destination):
+                    raise

@@ -95,37 +95,33 @@ class Table:
         """Gather each partition into few files, while Spark splits the large ones among tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> None:
-        """Replace all rows. Other columns or types are refused unless `replace_schema` is set."""
+    def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> int:
+        """Replace all rows and return their number. A write that fails leaves the old rows.
+
+        Other columns or types than the stored ones are refused unless `replace_schema` is set.
+        """
         if not replace_schema:
             self._require_same_schema(rows)
-        self._sorted(self.spread(rows)).write.parquet(
-            self.path, mode="overwrite", partitionBy=list(self.partition_by)
-        )
+        if not self.folder.exists():
+            return self._write(self.spread(rows), "", {})["rows"]
+        self.swaps.finish_pending()
+        staging = self.swaps.new_staging()
+        counts = self._write(self.spread(rows), staging, {})
+        self.swap_all(Staged(staging, self._data_files(staging), counts))
+        return counts["rows"]
 
     def stage(
         self, rows: DataFrame, count: Mapping[str, Column] | None = None, spread: bool = True
     ) -> Staged:
         """Write rows beside the table, counting all `rows` and those that meet each of `count`.
 
-        Columns beyond the declared schema may serve the counts and are not stored. The counts are
-        taken in the tasks that write, so a retried task does not add to them twice. A caller that
+        Columns beyond the declared schema may serve the counts and are not stored. A caller that
         has already dealt the rows to tasks turns `spread` off.
         """
-        tally = Observation()
-        counted = (self.spread(rows) if spread else rows).observe(
-            tally,
-            F.count("*").alias("rows"),
-            *(F.count(F.when(test, 1)).alias(name) for name, test in (count or {}).items()),
-        )
-        stored = counted.selectExpr(*self._columns())
-        self._require_same_schema(stored)
+        self._require_same_schema(rows.selectExpr(*self._columns()))
         staging = self.swaps.new_staging()
-        self._sorted(stored).write.parquet(
-            self.folder.path(staging), partitionBy=list(self.partition_by)
-        )
-        files = self.folder.leaves(staging, len(self.partition_by))
-        return Staged(staging, files if tally.get["rows"] else [], tally.get)
+        counts = self._write(self.spread(rows) if spread else rows, staging, count or {})
+        return Staged(staging, self._data_files(staging) if counts["rows"] else [], counts)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The staged rows as they were written, for checking them before they are swapped in."""
@@ -147,10 +143,9 @@ class Table:
         self.refresh(partitions=swap.moves_folders())
         return swap
 
-    def swap_all(self, staged: Staged, label: str) -> None:
-        """Make the staged files the table's only ones. Unlike `overwrite`, they may stem from it."""
-        current = self.folder.leaves("", len(self.partition_by))
-        self.swap_in(staged, [quote(file) for file in current], label)
+    def swap_all(self, staged: Staged, label: str | None = None) -> None:
+        """Make the staged files the table's only ones."""
+        self.swap_in(staged, [quote(file) for file in self._data_files("")], label)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append rows, unless a change of that label has already taken place."""
@@ -187,7 +182,7 @@ class Table:
         return self.name is not None and self.spark.catalog.tableExists(self.name)
 
     def refresh(self, partitions: bool = True) -> None:
-        """Tell the catalog, if it knows the table, that its files or even its partitions changed."""
+        """Tell the catalog, if it knows the table, that its files or partitions changed."""
         if not self.is_registered():
             return
         if partitions:
@@ -206,16 +201,24 @@ class Table:
         return stored_in_files(self.spark.table(self.name).schema) == stored_in_files(schema)
 
     def _require_same_schema(self, rows: DataFrame) -> None:
-        expected = self.schema or (self.read().schema if self.folder.names() else None)
+        expected = self.schema or (self.read().schema if self._data_files("") else None)
         if expected and _types(rows.schema) != _types(expected):
             raise SchemaMismatch(
                 f"{self.path} holds {expected.simpleString()}, not {rows.schema.simpleString()}."
             )
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        if not self.sort_by:
-            return rows
-        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+    def _data_files(self, folder: str) -> list[str]:
+        return self.folder.leaves(folder, len(self.partition_by))
+
+    def _write(self, rows: DataFrame, folder: str, count: Mapping[str, Column]) -> dict[str, int]:
+        """Write to a new folder. The writing tasks do the counting, so a retry counts once."""
+        tally = Observation()
+        tests = (F.count(F.when(test, 1)).alias(name) for name, test in count.items())
+        rows = rows.observe(tally, F.expr("count(*) AS rows"), *tests).selectExpr(*self._columns())
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.parquet(self.folder.path(folder), partitionBy=list(self.partition_by))
+        return tally.get
 
 
 def files_of(scanned: DataFrame) -> list[str]:

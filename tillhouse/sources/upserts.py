@@ -13,7 +13,7 @@ from tillhouse.sources.table import FILE, Table, in_files
 
 @dataclass(frozen=True)
 class MergeOutcome:
-    """The batches that a stored upsert applied and rejected, the rows it added, the stored rows it updated."""
+    """An upsert's applied and rejected batches, its new rows and the stored rows it updated."""
 
     applied: list[int]
     rejected: list[int]
@@ -45,7 +45,7 @@ def rows_to_rewrite(table: Table, merge: Merge) -> DataFrame:
 
 
 def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOutcome:
-    """Carry out a merge from `screen_table`: rewrite the files with updates, add files of inserts."""
+    """Carry out a merge from `screen_table`: rewrite files with updates, add the inserts."""
     if not merge.applied:
         return MergeOutcome([], merge.rejected)
     kept = merge.updated(rows_to_rewrite(table, merge))

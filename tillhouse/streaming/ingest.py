@@ -11,7 +11,12 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import file_of
 from tillhouse.sources.table import Table
 from tillhouse.sources.upserts import MergeOutcome
-from tillhouse.streaming.progress import WATCH_EVERY_FILE, once_per_delivery, run_up_to_date
+from tillhouse.streaming.progress import (
+    WATCH_EVERY_FILE,
+    is_delivery,
+    once_per_delivery,
+    run_up_to_date,
+)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,7 +28,7 @@ def streamed_silver_table(lake: Lake) -> Table:
 
 def files_left_out(lake: Lake) -> dict[str, str]:
     """The landing files that `stream_landing` could not take, with their reasons."""
-    notes = (swap.note for swap in streamed_silver_table(lake).swaps.history())
+    notes = (swap.note for swap in streamed_silver_table(lake).swaps.standing())
     return {name: reason for note in notes for name, reason in note.get("left_out", {}).items()}
 
 
@@ -68,15 +73,14 @@ def stream_landing(lake: Lake, manifest: DataFrame | None = None) -> None:
 def stream_into_facts(lake: Lake, silver: DataFrame) -> None:
     """Merge a stream of whole batches, which must arrive in order, into the fact table.
 
-    A batch no newer than the last one merged is a repeat and is passed over, even if it comes again
-    in new files. An ambiguous batch is reported and skipped, and the stream goes on.
+    A batch no newer than the last one streamed is a repeat and is passed over, even if it comes
+    again in new files. An ambiguous batch is reported and skipped, and the stream goes on.
     """
 
     def merge(rows: DataFrame, label: str) -> None:
-        merges = filter(None, map(MergeOutcome.of, lake.facts.swaps.standing()))
-        newest = max((batch for merge in merges for batch in merge.applied), default=None)
-        if newest is not None:
-            rows = rows.where(F.unix_micros("sys_imported_at") > newest)
+        deliveries = (swap for swap in lake.facts.swaps.standing() if is_delivery(swap.label))
+        if previous := MergeOutcome.of(next(deliveries, None)):
+            rows = rows.where(F.unix_micros("sys_imported_at") > max(previous.applied))
         merge_backlog(lake.facts, rows, label)
 
     writer = silver.writeStream.foreachBatch(once_per_delivery(lake.facts, merge))

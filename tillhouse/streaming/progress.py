@@ -29,10 +29,15 @@ def run_up_to_date(writer: DataStreamWriter, lake: Lake, job: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def is_delivery(label: str) -> bool:
+    """Whether a swap's label was given by `once_per_delivery`."""
+    return label.startswith("delivery-")
+
+
 def once_per_delivery(
     table: Table, write: Callable[[DataFrame, str], None]
 ) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function for a `write` whose last act is a swap of `table` under its label."""
+    """A `foreachBatch` function for a `write` that ends with a swap of `table` under its label."""
 
     def handle(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -27,7 +27,7 @@ DELIVERIES = 3
 
 
 def _deliveries(lake: Lake, data_dir: str) -> Iterator[DataFrame]:
-    """Move the extract's silver into an inbox, whole batches at a time; yield the stream each time."""
+    """Move silver into an inbox, whole batches at a time, and yield the stream each time."""
     silver = read_silver(lake.spark, data_dir)
     loaded_at = F.unix_micros("sys_imported_at")
     shares = [n / DELIVERIES for n in range(1, DELIVERIES)]

@@ -73,8 +73,8 @@ def _totals_table(lake: Lake) -> Table:
 
 def product_totals(lake: Lake) -> DataFrame:
     """The totals that `stream_product_totals` has stored."""
-    totals = _totals_table(lake).read()
-    return totals.withColumn("cents", from_cents(F.col("cents"))).withColumnRenamed("cents", "revenue")
+    totals = _totals_table(lake).read().withColumnRenamed("cents", "revenue")
+    return totals.withColumn("revenue", from_cents(F.col("revenue")))
 
 
 def _replacements(lines: DataFrame, delivery: DataFrame) -> DataFrame:
