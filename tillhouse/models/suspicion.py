@@ -18,7 +18,10 @@ TRAITS = ("lines", "units", "value", "price", "unpriced_lines", "returns", "cust
 
 # Added to the correlations' diagonal, so that traits that move in lockstep stay invertible.
 _RIDGE = 0.05
-_NO_SPREAD = 1e-5
+
+# Traits are logarithms or shares. Without a least spread, a rare but harmless fault such as a
+# missing price would count as wildly unusual and fill the review list.
+_LEAST_SPREAD = 0.25
 
 
 def order_traits(facts: DataFrame) -> DataFrame:
@@ -64,8 +67,8 @@ def suspicion_scores(facts: DataFrame, review_share: float = 0.01) -> DataFrame:
     for one, other in pairs:
         row, column = TRAITS.index(one), TRAITS.index(other)
         covariance[row, column] = covariance[column, row] = moments[f"{one}_with_{other}"] or 0
-    spreads = np.sqrt(covariance.diagonal().clip(min=0))
-    spreads[spreads < _NO_SPREAD] = 1
+    np.fill_diagonal(covariance, covariance.diagonal().clip(min=_LEAST_SPREAD**2))
+    spreads = np.sqrt(covariance.diagonal())
     correlation = covariance / np.outer(spreads, spreads) + _RIDGE * np.eye(len(TRAITS))
     whitening = np.linalg.inv(np.linalg.cholesky(correlation))
 

@@ -15,16 +15,11 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# No result depends on these. They keep streaming state off the heap and trim the fixed cost of the
-# many short actions that a load consists of.
+# No result depends on these. The last two trim the fixed cost of a load's many short actions.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

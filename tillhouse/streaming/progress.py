@@ -5,7 +5,9 @@ scheduler can start it as often as it likes. After a crash Spark hands the last
 the table's record of its swaps tells whether that one has already taken effect.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,16 +19,51 @@ from tillhouse.sources.table import Table
 # By default Spark overlooks a new file whose modification time is a week behind the newest one's.
 WATCH_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A stream's state is divided by this setting when it first starts, and stays so.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_SETTINGS_LOCK = threading.Lock()
+
 
 def silver_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The silver rows of the Parquet files that appear in `inbox`, or in folders moved into it."""
     return spark.readStream.schema(SILVER).options(**WATCH_EVERY_FILE).parquet(inbox)
 
 
-def run_up_to_date(writer: DataStreamWriter, lake: Lake, job: str) -> None:
-    """Process all that has arrived since `job` last ran in this lake, then stop."""
+@contextmanager
+def _session_set_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def run_up_to_date(
+    writer: DataStreamWriter, lake: Lake, job: str, settings: Mapping[str, str] | None = None
+) -> None:
+    """Process all that has arrived since `job` last ran in this lake, then stop.
+
+    A stream copies the session's settings as it starts, so `settings` are set for just that moment.
+    """
     writer = writer.option("checkpointLocation", lake.path("progress", job))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _session_set_to(lake.spark, settings or {}):
+        stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
 
 
 def is_delivery(label: str) -> bool:

@@ -9,7 +9,12 @@ from tillhouse.operators.joins import all_present, lookup
 from tillhouse.schemas import KEY, SALE, SILVER, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
-from tillhouse.streaming.progress import once_per_delivery, run_up_to_date
+from tillhouse.streaming.progress import (
+    STATE_ON_DISK,
+    STATE_PARTITIONS,
+    once_per_delivery,
+    run_up_to_date,
+)
 
 
 def first_sightings_table(lake: Lake) -> Table:
@@ -18,12 +23,12 @@ def first_sightings_table(lake: Lake) -> Table:
     return lake.table("silver", "tb_first_sightings", schema=schema).create_if_absent()
 
 
-def stream_first_sightings(lake: Lake, silver: DataFrame) -> None:
+def stream_first_sightings(lake: Lake, silver: DataFrame, partitions: int | None = None) -> None:
     """Append each sale the first time it is seen, however much later it comes again.
 
     The state is an aggregate and not `dropDuplicates`, which would shuffle every copy of a sale to
     one task and keep any of them. A sale is new while all its copies stem from one delivery. State
-    never expires, so on a cluster it belongs in the RocksDB state store.
+    never expires, so it is kept in RocksDB, in so many `partitions` or else one per core.
     """
     sightings = first_sightings_table(lake)
     seen = (
@@ -36,7 +41,9 @@ def stream_first_sightings(lake: Lake, silver: DataFrame) -> None:
     )
     writer = seen.where("is_new").drop("is_new").writeStream.outputMode("update")
     append = once_per_delivery(sightings, sightings.append_once)
-    run_up_to_date(writer.foreachBatch(append), lake, "first_sightings")
+    partitions = partitions or lake.spark.sparkContext.defaultParallelism
+    settings = {**STATE_ON_DISK, STATE_PARTITIONS: str(partitions)}
+    run_up_to_date(writer.foreachBatch(append), lake, "first_sightings", settings)
 
 
 def price_alerts(sales: DataFrame, usual: DataFrame) -> DataFrame:

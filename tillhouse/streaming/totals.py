@@ -11,7 +11,7 @@ from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import KEY, SILVER
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
-from tillhouse.streaming.progress import once_per_delivery, run_up_to_date
+from tillhouse.streaming.progress import STATE_PARTITIONS, once_per_delivery, run_up_to_date
 
 LATE_AFTER_DAYS = 7
 
@@ -47,14 +47,15 @@ def daily_revenue_table(lake: Lake) -> Table:
 
 
 def stream_daily_revenue(lake: Lake, silver: DataFrame) -> None:
-    """Renew `daily_revenue_table` after each delivery. State and table hold one row per day."""
+    """Renew `daily_revenue_table` after each delivery. The state is small: one row per day."""
     daily = daily_revenue_table(lake)
 
     def renew(days: DataFrame, label: str) -> None:
         daily.swap_all(daily.stage(days), label)
 
     writer = daily_revenue(silver).writeStream.outputMode("complete")
-    run_up_to_date(writer.foreachBatch(once_per_delivery(daily, renew)), lake, "daily_revenue")
+    writer = writer.foreachBatch(once_per_delivery(daily, renew))
+    run_up_to_date(writer, lake, "daily_revenue", {STATE_PARTITIONS: "4"})
 
 
 def _lines_table(lake: Lake) -> Table:
