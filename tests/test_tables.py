@@ -7,7 +7,7 @@ from tests.support import Stopped, bag_of, data_files, fact_rows, rows_of, stop_
 from tillhouse.errors import ReconciliationError, SchemaMismatch
 from tillhouse.plans import maintenance, queries
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.lake import Lake, query_tables
+from tillhouse.sources.lake import LAYERS, Lake, query_tables
 from tillhouse.sources.table import Table, files_of
 
 
@@ -47,6 +47,32 @@ def test_a_swap_stopped_at_any_rename_is_whole_or_absent(spark, lake):
     assert endings == {((1,), (2,)), ((3,), (4,))}
 
 
+def test_a_failed_overwrite_leaves_the_old_rows(spark, lake):
+    stored = lake.table("gold", "numbers")
+    stored.overwrite(spark.range(1))
+    with pytest.raises(Exception, match="disk full"):
+        stored.overwrite(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) id"))
+    assert rows_of(stored.read()) == [(0,)]
+
+
+def test_a_swap_of_many_files_is_undone_and_a_stale_one_refused(spark, lake):
+    stored = lake.table("gold", "numbers")
+    stored.overwrite(spark.range(80, numPartitions=80))
+    stale = files_of(stored.scan())
+    stored.overwrite(spark.range(1))
+    with pytest.raises(FileNotFoundError):
+        stored.swap_in(stored.stage(spark.range(5)), replacing=stale)
+    assert stored.read().count() == 1
+    stored.swaps.undo_last()
+    assert files_of(stored.scan()) == stale
+
+
+def test_two_lakes_cannot_share_their_namespaces(spark, lake):
+    assert lake.create_layers() == [f"{lake.name}_{layer}" for layer in LAYERS]
+    with pytest.raises(ValueError):
+        Lake(spark, f"{lake.root}-other", lake.name).create_layers()
+
+
 def test_sql_sees_named_tables_and_leaves_no_views(spark):
     numbers = table(spark, "n int", [(1,), (2,)])
     sql = "WITH next AS (SELECT n + 1 AS n FROM numbers) SELECT n, '{n}' FROM next ORDER BY n DESC;"

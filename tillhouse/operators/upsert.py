@@ -10,7 +10,7 @@ from the last batch that has it. So a backlog costs the same joins as one batch.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,7 +48,7 @@ class Merge:
 
     `contested` holds, per batch, the keys that are stored or occur in several `batches`. They are
     usually few, and then everything else is done by broadcast, without shuffling source or target.
-    `findings` sums them up per batch and place.
+    `findings` sums them up in one row per place.
     """
 
     source: DataFrame
@@ -62,7 +62,11 @@ class Merge:
     def places(self) -> list[str]:
         """The places of the target that hold a row to update."""
         applied = set(self.applied)
-        return sorted({row.place for row in self.findings if row.updates and row[BATCH] in applied})
+        return sorted(
+            row.place
+            for row in self.findings
+            if any(case.updates and case[BATCH] in applied for case in row.cases)
+        )
 
     @property
     def leaves_target_in_place(self) -> bool:
@@ -87,7 +91,7 @@ class Merge:
         peers = f"array_intersect(batches, {self._applied})"
         is_held = f"(place IS NOT NULL OR {BATCH} > array_min({peers}))"
         is_last = f"{BATCH} = array_max({peers})" if only_last and len(self.applied) > 1 else "true"
-        held = self.contested.where(f"{is_held} AND {is_last}")
+        held = self.contested.where(f"{is_held} AND {is_last}" if self._n_contested else "false")
         return held.selectExpr(*map(quoted, self.rule.keys), BATCH)
 
     def _source_rows(self, how: str, only_last: bool = False) -> DataFrame:
@@ -192,6 +196,18 @@ def _stored_keys(
     )
 
 
+def _verdicts(cases: Iterable[Row]) -> tuple[list[int], list[int]]:
+    """The applied and the rejected batches. Each verdict may hang on those before it."""
+    by_batch = defaultdict(list)
+    for case in cases:
+        by_batch[case[BATCH]].append(case)
+    applied = set()
+    for batch, own in sorted(by_batch.items()):
+        if not any(case.repeated and (case.stored or case.earlier in applied) for case in own):
+            applied.add(batch)
+    return sorted(applied), sorted(by_batch.keys() - applied)
+
+
 def screen(
     target: DataFrame, source: DataFrame, rule: MergeRule, place: str | None = None
 ) -> Merge:
@@ -214,21 +230,20 @@ def screen(
     everything = contested.selectExpr("*", earlier)
     if is_backlog:
         everything = everything.unionByName(source.select(BATCH), allowMissingColumns=True)
+    case = f"struct({BATCH}, place IS NOT NULL AS stored, updates, repeated, earlier)"
     findings = (
-        everything.groupBy(BATCH, "place", "updates", "repeated", "earlier")
-        .agg(F.expr("count(repeated) AS n_keys"), F.expr("max(text_bytes) AS text_bytes"))
+        everything.groupBy("place")
+        .agg(
+            F.expr(f"collect_set({case}) AS cases"),
+            F.expr("count(repeated) AS n_keys"),
+            F.expr("max(text_bytes) AS text_bytes"),
+        )
         .collect()
     )
-
-    by_batch = defaultdict(list, {} if is_backlog else {0: []})
-    for finding in findings:
-        by_batch[finding[BATCH]].append(finding)
-    applied = set()
-    for batch, found in sorted(by_batch.items()):
-        if not any(f.repeated and (f.place is not None or f.earlier in applied) for f in found):
-            applied.add(batch)
-    rejected = sorted(by_batch.keys() - applied)
-    return Merge(source, rule, sorted(applied), rejected, contested, findings)
+    if not findings and not is_backlog:
+        return Merge(source, rule, [0], [], contested, findings)
+    applied, rejected = _verdicts(case for row in findings for case in row.cases)
+    return Merge(source, rule, applied, rejected, contested, findings)
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -85,7 +85,7 @@ class Folder:
         if self.exists(destination):
             raise FileExistsError(self.path(destination))
         self.make(posixpath.dirname(destination))
-        if not self._fs.rename(self._at(source), self._at(destination)):
+        if not (self.exists(source) and self._fs.rename(self._at(source), self._at(destination))):
             raise OSError(f"Could not move {self.path(source)} to {self.path(destination)}.")
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:

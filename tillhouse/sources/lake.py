@@ -4,6 +4,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +54,13 @@ class Lake:
 
     def create_layers(self) -> list[str]:
         """Create each layer's namespace at its folder, if absent, and return the namespaces."""
+        catalog = self.spark.catalog
         for layer in LAYERS:
-            if not self.spark.catalog.databaseExists(self.namespace(layer)):
-                self.spark.sql(
-                    f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} "
-                    f"LOCATION {sql_text(self.folder.path(layer))}"
-                )
+            name, folder = self.namespace(layer), self.folder.path(layer)
+            if not catalog.databaseExists(name):
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
+            elif unquote(catalog.getDatabase(name).locationUri) != unquote(folder):
+                raise ValueError(f"{name} belongs to another lake; give this one its own name.")
         return [self.namespace(layer) for layer in LAYERS]
 
     def register_tables(self) -> None:

@@ -10,7 +10,8 @@ table at a time.
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -19,6 +20,7 @@ from tillhouse.sources.folder import Folder
 _PENDING = "_swaps/pending.json"
 _DONE = "_swaps/done"
 _FILES = "_swaps/files"
+_FILE_THREADS = 32
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,14 @@ def _suffix(label: str) -> str:
     return f"-{hashlib.sha256(label.encode()).hexdigest()}.json"
 
 
+def _for_each(call: Callable[[Any], Any], items: list[Any]) -> list[Any]:
+    """A file system call for each item; many at a time when a swap is large."""
+    if len(items) <= 2 * _FILE_THREADS:
+        return list(map(call, items))
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        return list(pool.map(call, items))
+
+
 def _parents(path: str) -> list[str]:
     """The folders that a relative path lies in, outermost first."""
     names = path.split("/")
@@ -89,9 +99,6 @@ class Swaps:
         last = next(self.standing(), None)
         if last is None:
             return None
-        for _, kept in last.moves:
-            if not self._folder.exists(kept):
-                raise FileNotFoundError(f"Cannot undo {last.label} without {kept}.")
         backwards = [[destination, source] for source, destination in reversed(last.moves)]
         self._carry_out(f"undo-{last.label}", backwards, {"undoes": last.label})
         return last
@@ -123,17 +130,22 @@ class Swaps:
     def _carry_out(self, label: str, moves: list[list[str]], note: dict[str, Any]) -> Swap:
         if self.find(label):
             raise ValueError(f"{self._folder.uri} already had a change labelled {label}.")
+        if not all(_for_each(self._folder.exists, [source for source, _ in moves])):
+            raise FileNotFoundError(f"Files that {label} needs have left {self._folder.uri}.")
         swap = Swap(label, self._folder.count(_DONE), moves, note)
         self._folder.write_record(_PENDING, asdict(swap))
         self._finish(swap)
         return swap
 
     def _finish(self, swap: Swap) -> None:
-        """Make each move, unless an earlier attempt or a reader has made it already."""
-        closing = [_PENDING, f"{_DONE}/{swap.number:010d}{_suffix(swap.label)}"]
-        for source, destination in [*swap.moves, closing]:
-            try:
-                self._folder.move(source, destination)
-            except OSError:
-                if self._folder.exists(source) or not self._folder.exists(destination):
-                    raise
+        _for_each(self._move_once, swap.moves)
+        self._move_once([_PENDING, f"{_DONE}/{swap.number:010d}{_suffix(swap.label)}"])
+
+    def _move_once(self, move: list[str]) -> None:
+        """Make a move, unless an earlier attempt or a reader has made it already."""
+        source, destination = move
+        try:
+            self._folder.move(source, destination)
+        except OSError:
+            if self._folder.exists(source) or not self._folder.exists(destination):
+                raise

@@ -228,4 +228,4 @@ def files_of(scanned: DataFrame) -> list[str]:
 
 def in_files(scanned: DataFrame, files: Sequence[str]) -> DataFrame:
     """The scanned rows of some files. The other files are not opened."""
-    return scanned.where(F.col(FILE).isin(list(files)))
+    return scanned.where(f"{FILE} IN ({', '.join(map(sql_text, files))})" if files else "false")

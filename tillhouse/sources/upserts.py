@@ -36,7 +36,9 @@ def screen_table(table: Table, source: DataFrame, rule: MergeRule) -> Merge:
 
     The keys say nothing about a row's partition, so the key columns of all files are scanned.
     """
-    return screen(table.create_if_absent().scan(), source, rule, place=FILE)
+    stored = table.create_if_absent().scan()
+    # Told that a new table is empty, Spark plans its first load without any join.
+    return screen(stored if table.folder.names() else stored.limit(0), source, rule, place=FILE)
 
 
 def rows_to_rewrite(table: Table, merge: Merge) -> DataFrame:
