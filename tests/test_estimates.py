@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import duckdb_over, rows_of
 from tillhouse.analytics import queries
+from tillhouse.statements import duckdb_statement
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -52,6 +53,26 @@ def test_rolling_active_customers(spark, extract):
         assert all(map(is_near, found[1:], exact[1:]))
 
 
+def test_copurchase_rank(spark, odd_extract):
+    items = duckdb_statement("basket_items")
+    sql = f"""
+        SELECT a.product_id, coalesce(list(b.product_id) FILTER (a.product_id <> b.product_id), [])
+        FROM ({items}) a JOIN ({items}) b USING (order_id) GROUP BY a.product_id
+    """
+    partners = dict(duckdb_over(odd_extract).sql(sql).fetchall())
+    exact = dict.fromkeys(partners, 1 / len(partners))
+    for _ in range(200):
+        before, exact = exact, dict.fromkeys(partners, 0.15 / len(partners))
+        for product, score in before.items():
+            receivers = partners[product] or partners
+            for other in receivers:
+                exact[other] += 0.85 * score / len(receivers)
+
+    found = rows_of(queries.product_copurchase_rank(spark, odd_extract))
+    assert {row[:2] for row in found} == {(key, len(set(met))) for key, met in partners.items()}
+    assert {product: score for product, _, score in found} == pytest.approx(exact, rel=1e-3)
+
+
 def test_line_total_quantiles(spark, extract):
     sql = """
         SELECT date_trunc('month', order_date)::DATE, list(total_price ORDER BY total_price)

@@ -58,13 +58,14 @@ def test_sitting_out_large_groups_loses_no_pair(groups, memberships, at_least, s
     assert bag_of(found, "member_a", "member_b", "shared") == Counter(expected)
 
 
-def test_partner_counts(groups, memberships):
+@pytest.mark.parametrize("large", [6, 100])
+def test_partner_counts(spark, groups, large):
     partners = defaultdict(set)
     for group in groups:
         for member in group:
             partners[member] |= group - {member}
     expected = Counter((member, len(others)) for member, others in partners.items())
-    assert bag_of(memberships.partner_counts()) == expected
+    assert bag_of(memberships_of(spark, groups, large=large).partner_counts()) == expected
 
 
 def test_one_vast_group_is_not_paired_up(spark):

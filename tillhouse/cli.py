@@ -107,8 +107,7 @@ def _query(options: Options) -> None:
 
 def _list(options: Options) -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:35}{inspect.getdoc(query)}")
+    print("\n".join(f"{name:35}{inspect.getdoc(query)}" for name, query in all_queries().items()))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -152,6 +152,10 @@ class Memberships:
         A member's largest large group, its home, is counted by its size; partners from its other
         groups count only if they are not in the home too.
         """
+        if not self._n_in_large:
+            met = self._meetings(self.rows, self.rows).where("member_a < member_b")
+            pairs = met.select("member_a", "member_b").distinct()
+            return self._partner_totals(pairs.selectExpr("explode(array(member_a, member_b))", "1"))
         homes = (
             self.rows.where(self._is_large)
             .groupBy("member")
@@ -165,10 +169,9 @@ class Memberships:
         )
         at_home = self._in_large_groups("home_a", "member_b")
         elsewhere = lookup(met, at_home, at_home.columns, "anti").drop("home_a").distinct()
-        return (
-            self.members.select("member", F.lit(0).alias("n"))
-            .union(homes.select("member", F.col("largest.size") - 1))
-            .union(elsewhere.select("member_a", F.lit(1)))
-            .groupBy("member")
-            .agg(F.sum("n").alias("n_partners"))
-        )
+        housemates = homes.selectExpr("member", "largest.size - 1")
+        return self._partner_totals(housemates.union(elsewhere.selectExpr("member_a", "1")))
+
+    def _partner_totals(self, counts: DataFrame) -> DataFrame:
+        nobody = self.members.selectExpr("member", "0L AS n")
+        return nobody.union(counts).groupBy("member").agg(F.sum("n").alias("n_partners"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.runtime import checkpointed_with
 
 # The most that a side whose rows were counted may hold to be broadcast.
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def all_present(*columns: str) -> Column:
