@@ -42,12 +42,16 @@ def columns(*known: StructField, **types: str) -> StructType:
     return StructType([*known, *(StructField(name, _TYPES[kind]) for name, kind in types.items())])
 
 
+# One row per start of the daily job. `interval_end` names the day's file, unless `file_param` does.
 RUNS = columns(
     run_id="bigint", interval_end="timestamp", file_param="string", started_at="timestamp"
 )
+
+# The delivered CSV files as tables: each file's first line, and its other lines by `line_id`.
 LANDING_FILES = columns(file_name="string", header_text="string", arrived_at="timestamp")
 LANDING_LINES = columns(line_id="bigint", file_name="string", line_text="string")
 
+# Bronze as it is for a file with just the usual fields; other files bring their own columns.
 BRONZE = columns(
     **dict.fromkeys(BUSINESS_TYPES, "string"),
     sys_imported_at="timestamp",
