@@ -106,6 +106,8 @@ def test_kept_and_archived_rows_add_up_to_the_table(spark, lake):
     lake.facts.overwrite(rows)
     archive = maintenance.duplicates_table(lake)
     assert rows_of(maintenance.remove_duplicates(lake.facts, archive), "copies") == [(3,)]
+    lake.facts.swaps.undo_last()
+    maintenance.remove_duplicates(lake.facts, archive)
     assert bag_of(lake.facts.read()) == bag_of(fact_rows(spark, [copy, same_hash]))
     assert bag_of(lake.facts.read()) + bag_of(archive.read()) == bag_of(rows)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, is_finite, is_usable_price, sum_cents
-from tillhouse.operators.joins import all_present, as_of_join, lookup
+from tillhouse.operators.joins import all_present, as_of_join, lookup, measured
 from tillhouse.operators.ranking import exact_quantiles
+from tillhouse.runtime import checkpointed
 from tillhouse.schemas import KEY
 
 OUTLIER_FACTOR = 4
@@ -77,13 +78,20 @@ def price_finding() -> Column:
 
 
 def price_outliers(facts: DataFrame, min_prices: int = 5) -> DataFrame:
-    """The sales priced far from their product's usual price of that month."""
-    group = ["product_id", "order_month"]
-    priced = facts.where(is_finite(F.col("price")))
-    sales = priced.withColumn("order_month", month_start("order_date"))
-    usual = usual_prices(sales, group).where(F.col("n_prices") >= min_prices)
+    """The sales priced far from their product's usual price of that month.
+
+    Most months' prices lie too close together to hold an outlier, and need no median.
+    """
+    group, price = ["product_id", "order_month"], F.col("price")
+    priced = facts.where(is_finite(price)).select(
+        *KEY, "order_date", price, month_start("order_date").alias("order_month")
+    )
+    has_enough = F.count_if(price > 0) >= min_prices
+    is_wide = has_enough & (F.max(price) >= F.min(price) * OUTLIER_FACTOR)
+    wide = priced.groupBy(group).agg(is_wide.alias("is_wide")).where("is_wide").select(group)
+    sales = checkpointed(lookup(priced, measured(wide), group, "semi"))
     return (
-        lookup(sales, usual, group, "inner")
+        lookup(sales, usual_prices(sales, group), group, "inner")
         .withColumn("finding", price_finding())
         .where(all_present("finding"))
         .select(*KEY, "order_date", "price", "usual_price", "n_prices", "finding")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fingerprints import row_checksum
-from tillhouse.operators.joins import fits_in_broadcast, lookup
-from tillhouse.runtime import checkpointed_with
+from tillhouse.operators.joins import narrowed_to
 
 SURPLUS = "surplus"
 
@@ -50,11 +49,9 @@ def table_diff(current: DataFrame, previous: DataFrame, bucket: Column) -> DataF
     too many buckets differ to broadcast their list, all rows are compared.
     """
     signed = _signed(current, previous)
-    changed, found = checkpointed_with(_unbalanced(signed, current.columns, bucket), n=F.count("*"))
-    if fits_in_broadcast(found["n"], row_bytes=16):
-        bucketed = signed.withColumn("_bucket", bucket)
-        signed = lookup(bucketed, F.broadcast(changed), ["_bucket"], "semi", match_nulls=True)
-    totals = signed.groupBy(*current.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
+    changed = _unbalanced(signed, current.columns, bucket)
+    suspects = narrowed_to(signed.withColumn("_bucket", bucket), changed)
+    totals = suspects.groupBy(*current.columns).agg(F.sum(SURPLUS).alias(SURPLUS))
     return totals.where(F.col(SURPLUS) != 0)
 
 

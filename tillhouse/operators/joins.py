@@ -16,6 +16,10 @@ def all_present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def _numeric_row_bytes(rows: DataFrame) -> int:
+    return 16 * (len(rows.columns) + 1)
+
+
 def fits_in_broadcast(n_rows: int, row_bytes: int) -> bool:
     return n_rows * row_bytes <= BROADCAST_BYTES
 
@@ -26,7 +30,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int, row_bytes: int | None = Non
     Spark cannot estimate the size of an aggregate or a checkpoint, and by the time it finds one
     small it has shuffled the large side too. Rows that hold more than numbers need `row_bytes`.
     """
-    fits = fits_in_broadcast(n_rows, row_bytes or 16 * (len(rows.columns) + 1))
+    fits = fits_in_broadcast(n_rows, row_bytes or _numeric_row_bytes(rows))
     return F.broadcast(rows) if fits else rows
 
 
@@ -57,6 +61,17 @@ def lookup(
     return rows.join(details.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the numeric `keys`, if those can be broadcast; otherwise all rows.
+
+    This thins out a large table ahead of a shuffle, and never adds a shuffle of its own.
+    """
+    keys, found = checkpointed_with(keys, n_rows=F.count("*"))
+    if not fits_in_broadcast(found["n_rows"], _numeric_row_bytes(keys)):
+        return rows
+    return lookup(rows, F.broadcast(keys), keys.columns, "semi", match_nulls=True)
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the other columns of its key's latest history row on or before its day.
 

@@ -102,7 +102,8 @@ def withdraw_last_load(facts: Table) -> MergeOutcome | None:
     """Restore the table to what it was before its newest load; return that load's outcome.
 
     The files that the load replaced are moved back, so no row is read. Maintenance done since then
-    is undone with it and can simply be run again.
+    is undone with it and can simply be run again. The load's label stays used, so resuming its run
+    does not bring it back.
     """
     if not any(map(MergeOutcome.of, facts.swaps.standing())):
         return None

@@ -1,6 +1,6 @@
 """Upkeep of the stored fact table. Each job rewrites only the files it has to, in one swap."""
 
-import uuid
+import hashlib
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, Row
@@ -64,9 +64,11 @@ def remove_duplicates(facts: Table, archive: Table) -> DataFrame:
         removed, remaining = concurrently(
             facts.spark, [lambda: archive.stage(surplus), lambda: facts.stage(kept)]
         )
-        label = f"duplicates-{uuid.uuid4().hex}"
-        archive.swap_in(removed, label=label)
-        facts.swap_in(remaining, touched, label)
+        # Named after its files, the same cleanup is archived once even if it has to be repeated.
+        label = hashlib.sha256("\n".join(touched).encode()).hexdigest()
+        if not archive.swaps.find(label):
+            archive.swap_in(removed, label=label)
+        facts.swap_in(remaining, touched)
     return repeated
 
 

@@ -1,7 +1,7 @@
 """The lake's jobs as `(spark, data_dir)` entry points that replay an extract in a scratch lake.
 
-Each runs the real job against real files and returns what it stored. Several also rehearse what a
-job promises, such as a restart or a second run, which makes them a dress rehearsal for a cluster.
+Each runs the real job against real files and returns what it stored. Several also try out what a
+job promises, such as a restart or a second run, which makes them a rehearsal for a new cluster.
 """
 
 import json
@@ -16,8 +16,17 @@ from tillhouse.errors import LoadRejected, PublishError, ReconciliationError
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.plans import backfill, bronze, daily, facts, history, maintenance, publish, silver
-from tillhouse.plans import summaries
+from tillhouse.plans import (
+    backfill,
+    bronze,
+    daily,
+    facts,
+    history,
+    maintenance,
+    publish,
+    silver,
+    summaries,
+)
 from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
 from tillhouse.schemas import BRONZE, LINEAGE, PARTITION, SALE
 from tillhouse.sources.extracts import (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.columns import with_year_month
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup, measured, narrowed_to
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import KEY, PARTITION
 
@@ -39,14 +39,15 @@ def partition_impact(facts: DataFrame, silver: DataFrame) -> DataFrame:
         .when(F.col("new_hash") != F.col("sys_hash"), "n_changed")
         .otherwise("n_unchanged")
     )
+    stored = narrowed_to(facts, silver.select(*KEY).distinct())
     matches = checkpointed(
-        lookup(facts.select(*KEY, *PARTITION, "sys_hash"), arriving, KEY, "inner")
+        lookup(stored.groupBy(*KEY, *PARTITION, "sys_hash").count(), arriving, KEY, "inner")
         .groupBy("batch_at", *KEY, *PARTITION, effect.alias("effect"))
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
-    unmatched = lookup(silver, matches.select(*KEY), KEY, "anti")
-    inserts = with_year_month(unmatched).select(
-        "batch_at", *KEY, *PARTITION, F.lit("n_inserts"), F.lit(1)
+    delivered = with_year_month(silver).groupBy("batch_at", *KEY, *PARTITION).count()
+    inserts = lookup(delivered, matches.select(*KEY), KEY, "anti").select(
+        "batch_at", *KEY, *PARTITION, F.lit("n_inserts"), "count"
     )
 
     def rows_with(name: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import CENTS, from_cents, sum_cents, sum_or_zero
-from tillhouse.operators.joins import all_present, lookup
-from tillhouse.runtime import checkpointed, concurrently
+from tillhouse.operators.joins import all_present, broadcast_if_small, lookup
+from tillhouse.runtime import checkpointed, checkpointed_with, concurrently
 from tillhouse.schemas import KEY, SILVER
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
@@ -81,8 +81,11 @@ def product_totals(lake: Lake) -> DataFrame:
 def _replacements(lines: DataFrame, delivery: DataFrame) -> DataFrame:
     """The lines whose current row a delivery changes, as structs `old` (null if new) and `new`."""
     current = F.max(F.struct(*_PRECEDENCE))
-    arriving = delivery.where(all_present(*KEY)).groupBy(*KEY).agg(current.alias("new"))
-    known = lookup(lines, arriving, KEY, "semi").groupBy(*KEY).agg(current.alias("old"))
+    arriving, found = checkpointed_with(
+        delivery.where(all_present(*KEY)).groupBy(*KEY).agg(current.alias("new")), n=F.count("*")
+    )
+    keys = broadcast_if_small(arriving.select(*KEY), found["n"])
+    known = lookup(lines, keys, KEY, "semi").groupBy(*KEY).agg(current.alias("old"))
     return arriving.join(known, list(KEY), "left").where("old IS NULL OR new > old")
 
 
