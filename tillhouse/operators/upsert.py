@@ -71,10 +71,15 @@ class Merge:
     @property
     def leaves_target_in_place(self) -> bool:
         """Whether `updated` keeps every row in the task that read it."""
-        return fits_in_broadcast(self._n_contested, self._update_bytes)
+        return fits_in_broadcast(self._n_keys, self._update_bytes)
 
     @property
     def _n_contested(self) -> int:
+        return sum(row.n_contested for row in self.findings)
+
+    @property
+    def _n_keys(self) -> int:
+        """No fewer than the contested keys: each is counted in its last batch, once per place."""
         return sum(row.n_keys for row in self.findings)
 
     @property
@@ -117,7 +122,7 @@ class Merge:
     @cached_property
     def _final_values(self) -> DataFrame:
         values = self._updates(only_last=True).drop(BATCH)
-        return broadcast_if_small(values, self._n_contested, self._update_bytes)
+        return broadcast_if_small(values, self._n_keys, self._update_bytes)
 
     def updated(self, target: DataFrame) -> DataFrame:
         """The target's rows, or any part of them, with their final values and an `ACTION`."""
@@ -235,7 +240,8 @@ def screen(
         everything.groupBy("place")
         .agg(
             F.expr(f"collect_set({case}) AS cases"),
-            F.expr("count(repeated) AS n_keys"),
+            F.expr("count(repeated) AS n_contested"),
+            F.expr(f"count_if({BATCH} = array_max(batches)) AS n_keys"),
             F.expr("max(text_bytes) AS text_bytes"),
         )
         .collect()
