@@ -16,20 +16,27 @@ _SPELLED_OUT_SIZE = 16
 def connected_components(memberships: Memberships) -> DataFrame:
     """Each `member` with its `component`: the smallest member that it can reach.
 
-    A group only links its members to its smallest one. The large-star and small-star steps of
-    Kiveris et al. (2014) then flatten the links into stars, in a number of steps that grows with
-    the logarithm of the longest chain.
+    A group only links its members to its smallest one.
     """
     linked = memberships.rows.where("size > 1")
     heads = linked.groupBy("group").agg(F.min("member").alias("low"))
     links = lookup(linked, heads, ["group"], "inner").selectExpr("member AS high", "low")
+    stars = as_stars(links).toDF("member", "root")
+    roots = memberships.per_member(memberships.members, stars, "left")
+    return roots.select("member", F.coalesce("root", "member").alias("component"))
+
+
+def as_stars(links: DataFrame) -> DataFrame:
+    """From links of a `high` number to a `low` one, one link from each to the smallest it reaches.
+
+    The large-star and small-star steps of Kiveris et al. (2014) take a number of passes that grows
+    with the logarithm of the longest chain.
+    """
     while True:
         links, counts = checkpointed_with(links.where("high > low").distinct(), n=F.count("*"))
         if _are_stars(links):
-            break
+            return links
         links = _flatten(links, counts["n"])
-    roots = memberships.per_member(memberships.members, links.toDF("member", "root"), "left")
-    return roots.select("member", F.coalesce("root", "member").alias("component"))
 
 
 def _are_stars(links: DataFrame) -> bool:
