@@ -98,7 +98,9 @@ def test_a_labeler_that_contradicts_the_others_loses_its_weight(sample):
     contrary = Labeler("contrary", 0.7, lambda span: -LABELERS[4].vote(span))
     silent = Labeler("silent", 0.7, lambda span: F.lit(0))
     reliabilities = fit_span_classifier(sample, [*LABELERS, contrary, silent]).reliabilities
-    assert reliabilities["contrary"] < 0.6 < 0.85 < reliabilities["context_cue"]
+    assert reliabilities["contrary"] < 0.6
+    # Of the six sentences with a cue, only the one about the host has no personal data.
+    assert reliabilities["context_cue"] == pytest.approx(5 / 6, abs=0.07)
     assert reliabilities["silent"] == pytest.approx(0.7)
 
 

@@ -60,8 +60,9 @@ _TRAITS: Mapping[str, tuple[int, Callable[[Column], Column]]] = {
 _PRIOR_LOG_ODDS = math.log(1 / 3)
 _SHRINKAGE = 0.05
 
-# A labeler's stated reliability is worth this many votes. None is taken for worse than chance.
-_PRIOR_VOTES = 20
+# A labeler's stated reliability is worth some votes plus a share of those it casts. Without the
+# share, a large corpus would explain away any labeler whose job is to overrule another one.
+_PRIOR_VOTES, _PRIOR_SHARE = 20, 0.5
 _RELIABILITY_RANGE = (0.55, 0.99)
 
 
@@ -177,6 +178,8 @@ def _maximize(
     def logistic(log_odds: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
+    n_cast = counts @ (votes != 0)
+    n_prior = _PRIOR_VOTES + _PRIOR_SHARE * n_cast
     penalties = 1 + _SHRINKAGE * (counts @ features)
     # A quarter bounds the logistic curvature, so each step raises the likelihood and EM converges.
     step = np.linalg.inv(features.T * counts @ features / 4 + np.diag(penalties))
@@ -185,8 +188,7 @@ def _maximize(
         by_traits = _PRIOR_LOG_ODDS + features @ weights
         truth = logistic(by_traits + votes @ np.log(reliabilities / (1 - reliabilities)))
         n_right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        updated = (n_right + _PRIOR_VOTES * stated) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        updated = np.clip(updated, *_RELIABILITY_RANGE)
+        updated = np.clip((n_right + n_prior * stated) / (n_cast + n_prior), *_RELIABILITY_RANGE)
         change = step @ (counts * (truth - logistic(by_traits)) @ features - penalties * weights)
         moved = np.abs(np.concatenate([change, updated - reliabilities])).max()
         reliabilities, weights = updated, weights + change

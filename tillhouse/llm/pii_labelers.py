@@ -159,7 +159,8 @@ LABELERS = (
     Labeler("regex_layout", 0.7, _by_patterns("value", _USUAL_LAYOUTS, _UNUSUAL_LAYOUTS)),
     Labeler("gazetteer_opening", 0.8, _by_patterns("value", _KNOWN_OPENINGS, _IMPERSONAL_OPENINGS)),
     Labeler("gazetteer_ending", 0.8, _by_patterns("value", _KNOWN_ENDINGS, _IMPERSONAL_ENDINGS)),
-    Labeler("context_cue", 0.9, _by_patterns("before", _CUES, _COUNTER_CUES)),
+    Labeler("context_cue", 0.9, _by_patterns("before", _CUES, {})),
+    Labeler("context_counter_cue", 0.95, _by_patterns("before", {}, _COUNTER_CUES)),
     Labeler("context_title", 0.9, _vote_on_title),
     Labeler("context_edges", 0.85, _vote_on_edges),
 )
