@@ -60,10 +60,9 @@ _TRAITS: Mapping[str, tuple[int, Callable[[Column], Column]]] = {
 _PRIOR_LOG_ODDS = math.log(1 / 3)
 _SHRINKAGE = 0.05
 
-# A labeler's stated reliability is worth some votes plus a share of those it casts. Without the
-# share, a large corpus would explain away any labeler whose job is to overrule another one.
-_PRIOR_VOTES, _PRIOR_SHARE = 20, 0.5
-_RELIABILITY_RANGE = (0.55, 0.99)
+# A labeler's stated reliability is worth this many votes, and none is taken for infallible.
+_PRIOR_VOTES = 20
+_MOST_RELIABLE = 0.99
 
 
 @dataclass(frozen=True)
@@ -97,8 +96,7 @@ def fit_span_classifier(
 
     sizes = [size for size, _ in _TRAITS.values()]
     features = np.hstack([np.eye(size)[classes] for size, classes in zip(sizes, traits.T)])
-    stated = np.array([labeler.reliability for labeler in labelers])
-    reliabilities, weights = _maximize(features, votes, counts[:, 0], stated, tolerance)
+    reliabilities, weights = _maximize(features, votes, counts[:, 0], labelers, tolerance)
     return SpanClassifier(
         labelers,
         {labeler.name: value for labeler, value in zip(labelers, reliabilities.tolist())},
@@ -170,7 +168,7 @@ def _maximize(
     features: np.ndarray,
     votes: np.ndarray,
     counts: np.ndarray,
-    stated: np.ndarray,
+    labelers: Sequence[Labeler],
     tolerance: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The labelers' reliabilities and the features' weights, for rows that occur `counts` times."""
@@ -178,8 +176,7 @@ def _maximize(
     def logistic(log_odds: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
-    n_cast = counts @ (votes != 0)
-    n_prior = _PRIOR_VOTES + _PRIOR_SHARE * n_cast
+    stated, floors = np.array([(it.reliability, it.at_least) for it in labelers]).T
     penalties = 1 + _SHRINKAGE * (counts @ features)
     # A quarter bounds the logistic curvature, so each step raises the likelihood and EM converges.
     step = np.linalg.inv(features.T * counts @ features / 4 + np.diag(penalties))
@@ -188,7 +185,8 @@ def _maximize(
         by_traits = _PRIOR_LOG_ODDS + features @ weights
         truth = logistic(by_traits + votes @ np.log(reliabilities / (1 - reliabilities)))
         n_right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
-        updated = np.clip((n_right + n_prior * stated) / (n_cast + n_prior), *_RELIABILITY_RANGE)
+        updated = (n_right + _PRIOR_VOTES * stated) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        updated = np.clip(updated, floors, _MOST_RELIABLE)
         change = step @ (counts * (truth - logistic(by_traits)) @ features - penalties * weights)
         moved = np.abs(np.concatenate([change, updated - reliabilities])).max()
         reliabilities, weights = updated, weights + change

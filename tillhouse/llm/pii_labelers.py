@@ -45,12 +45,15 @@ OTHER_NUMBERS = "build invoice isbn order ref release serial sku tracking versio
 class Labeler:
     """Votes 1 on a span for personal data, -1 against and 0 to abstain.
 
-    `reliability` is the share of its votes that is presumed right until the corpus says more.
+    `reliability` is the share of its votes that is presumed right until the corpus says more. The
+    estimate stays `at_least` so high. A labeler whose job is to overrule others needs a high floor,
+    as disagreeing with them would otherwise count against it.
     """
 
     name: str
     reliability: float
     vote: Callable[[Column], Column]
+    at_least: float = 0.55
 
 
 def count_digits(span: Column) -> Column:
@@ -160,7 +163,7 @@ LABELERS = (
     Labeler("gazetteer_opening", 0.8, _by_patterns("value", _KNOWN_OPENINGS, _IMPERSONAL_OPENINGS)),
     Labeler("gazetteer_ending", 0.8, _by_patterns("value", _KNOWN_ENDINGS, _IMPERSONAL_ENDINGS)),
     Labeler("context_cue", 0.9, _by_patterns("before", _CUES, {})),
-    Labeler("context_counter_cue", 0.95, _by_patterns("before", {}, _COUNTER_CUES)),
+    Labeler("context_counter_cue", 0.95, _by_patterns("before", {}, _COUNTER_CUES), at_least=0.95),
     Labeler("context_title", 0.9, _vote_on_title),
     Labeler("context_edges", 0.85, _vote_on_edges),
 )
