@@ -12,9 +12,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BLANKS = " \t\n\x0b\x0c\r"
 
 # Names that the operators use for their outputs and for columns of their own.
-CLASHING_NAMES = """_0 at bad component dropped fingerprint fold group host kept key n_lines n_tokens
-    n_words node position range row ruled score segments shape size spans taken text_hash token_ids
-    toxic weight""".split() + ["odd.name"]
+CLASHING_NAMES = """_0 at bad budget component dropped epoch fingerprint fold group host kept key
+    n_lines n_tokens n_words node position range row ruled score segments shape size spans tagged
+    taken text_hash token_ids toxic weight odd.name""".split()
 
 
 def prose(seed, n_words, words_per_line=12):

@@ -10,7 +10,8 @@ from tests.support import Stopped, bag_of, rows_of, stop_at_call
 from tillhouse.llm.line_dedup import LineIndex, drop_repeated_lines
 
 LINES = ["All rights reserved", " ALL rights reserved\r", "Élan of ten", "élan of ten", "nine char"]
-LINES += ["😀" * 9, "😀" * 10, "", "\u00a0All rights reserved", *(f"line number {n}" for n in range(40))]
+LINES += ["😀" * 9, "😀" * 10, "", "\u00a0All rights reserved"]
+LINES += [f"line number {n}" for n in range(40)]
 
 
 def by_brute_force(rows):

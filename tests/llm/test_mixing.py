@@ -41,7 +41,8 @@ def test_every_source_is_cut_at_its_exact_budget(spark, rows):
     found, by_source = mix.toArrow().to_pylist(), defaultdict(list)
     assert len(found) == len(rows)
     for row in found:
-        assert (row["size"], row["source_size"]) == (len(words_of(row["text"])), sizes[row["source"]])
+        assert row["size"] == len(words_of(row["text"]))
+        assert row["source_size"] == sizes[row["source"]]
         assert row["target"] == pytest.approx(targets[row["source"]])
         assert 0 <= row["taken"] <= 3 * row["size"]
         by_source[row["source"]].append(row)

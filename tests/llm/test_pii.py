@@ -25,6 +25,7 @@ HARMLESS = [
     "Released under the General Public License, version 3.",
     "Your order 212-555-0187 has shipped.",
     "The code 1234567890123 is printed on the box.",
+    "The number 4111111111111112 has the wrong checksum.",
     "In 2019 The Beatles were streamed a lot in the United Kingdom.",
     "Part 000-12-3456 is sold out. Host 999.1.1.1 is no host.",
 ]
@@ -73,7 +74,8 @@ def classifier(sample):
 
 def test_base_spans_equal_the_plain_patterns_on_odd_rows(spark, classifier):
     dice = random.Random(0)
-    parts = [*"a@@.. -+()_1😀\n", "a@b.c", "255", "256", "007", "1.2.3.4", "4111 1111 1111 1111", "+1 23"]
+    parts = [*"a@@.. -+()_1😀\n", "a@b.c", "255", "256", "007", "1.2.3.4"]
+    parts += ["4111 1111 1111 1111", "+1 23"]
     rows = [(n, "".join(dice.choices(parts, k=n % 40))) for n in range(1500)] + ODD_ROWS
     rows += [(1, "7" * 50_000), (2, "a@b" + ".c" * 20_000), (3, "é a@b.cd 1.1.1.1" * 3000)]
     rows += [(4, "0" * 30 + "1.1.1.1 " + "9" * 30 + ".1.1.1")]
@@ -95,7 +97,8 @@ def test_the_classifier_adds_personal_data_and_spares_lookalikes(sample, classif
 
 
 def test_a_labeler_that_contradicts_the_others_loses_its_weight(sample):
-    contrary = Labeler("contrary", 0.7, lambda span: -LABELERS[4].vote(span))
+    (cue,) = (labeler for labeler in LABELERS if labeler.name == "context_cue")
+    contrary = Labeler("contrary", 0.7, lambda span: -cue.vote(span))
     silent = Labeler("silent", 0.7, lambda span: F.lit(0))
     reliabilities = fit_span_classifier(sample, [*LABELERS, contrary, silent]).reliabilities
     assert reliabilities["contrary"] < 0.6

@@ -5,7 +5,14 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag_of, rows_of
-from tillhouse.llm.quality import COUNTS, Rule, judge_quality, sketch_groups, text_counts, thresholds
+from tillhouse.llm.quality import (
+    COUNTS,
+    Rule,
+    judge_quality,
+    sketch_groups,
+    text_counts,
+    thresholds,
+)
 
 
 def counts_by_definition(text):
@@ -31,7 +38,7 @@ def test_counts_and_base_rules_equal_their_definitions_on_odd_rows(spark):
         expected[doc_id, *counts, counts[0] < 50 or 2 * counts[-1] > counts[0]] += 1
     judged = judge_quality(with_clashing_columns(documents(spark, rows)))
     assert bag_of(judged, "doc_id", *COUNTS, "base_failed") == expected
-    assert set(rows_of(judged, "base_failed", "kept")) <= {(True, False), (False, True), (False, False)}
+    assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 
 def test_thresholds_adapt_to_each_language_and_source(spark):

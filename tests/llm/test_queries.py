@@ -47,7 +47,8 @@ def through_stages(spark, docs, data_dir):
     results = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == list(corpus_pipeline.DOCUMENT_COLUMNS)
-        docs = results[name] = written_out(stage(spark, with_clashing_columns(docs), data_dir), name)
+        docs = stage(spark, with_clashing_columns(docs), data_dir)
+        docs = results[name] = written_out(docs, name)
     return results
 
 

@@ -13,8 +13,9 @@ from tests.support import rows_of
 from tillhouse.llm.crf import marginals, viterbi
 from tillhouse.llm.secret_scan import find_secrets, fit_secret_tagger
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -73,20 +74,23 @@ def test_viterbi_and_marginals_equal_the_enumeration_of_all_paths(seed):
             for move in zip((0, *path), path):
                 moves[move] += weight
     assert viterbi(emissions, transitions, offsets).tolist() == best
-    for found, expected in zip(marginals(emissions, transitions, offsets), (np.vstack(chances), moves)):
-        np.testing.assert_allclose(found, expected)
+    found_chances, found_moves = marginals(emissions, transitions, offsets)
+    np.testing.assert_allclose(found_chances, np.vstack(chances))
+    np.testing.assert_allclose(found_moves, moves)
 
 
 def test_rule_spans_equal_the_plain_patterns_on_odd_rows(spark, tagger):
     dice = random.Random(0)
-    parts = [*" =:\"'é😀\n-", "PassWord", "api_key", "ſecret", "token=", "AKIA", "ABCDEFGH", "0123abcdef12"]
+    parts = [*" =:\"'é😀\n-", "PassWord", "api_key", "ſecret", "token="]
+    parts += ["AKIA", "ABCDEFGH", "0123abcdef12"]
     rows = [(n, "".join(dice.choices(parts, k=n % 50))) for n in range(1500)] + ODD_ROWS
     rows += [(1, "secret=abcdef é " * 5000), (2, "a" * 100_000), (3, "0" * 23 + "apikey:123456")]
     docs = with_clashing_columns(documents(spark, rows))
     found = rows_of(find_secrets(docs, tagger, docs.columns), "text", "spans")
     assert len(found) == len(rows)
     for text, spans in found:
-        assert [(it["kind"], it["start"], it["end"]) for it in spans if it["is_base"]] == rule_spans(text)
+        base = [(it["kind"], it["start"], it["end"]) for it in spans if it["is_base"]]
+        assert base == rule_spans(text)
         assert [it["start"] for it in spans] == sorted(it["start"] for it in spans)
 
 

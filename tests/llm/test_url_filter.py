@@ -13,14 +13,14 @@ PAGES, LABELS = "page_id long, url string", "page_id long, bad boolean"
 def test_hosts_paths_and_the_longest_rule_on_odd_rows(spark):
     deep = "/a" * 20_000
     cases = [
-        ("https://WWW.Example.NET/en/X?q=/de/", "www.example.net", "/en/X", "example.net/en/", "allow"),
+        ("https://M.Example.NET/en/X?/de/", "m.example.net", "/en/X", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?x=/en/", "example.net", "", None, "allow"),
         ("http://net/#/en/", "net", "/", "net/", "block"),
         ("http://internet/", "internet", "/", None, "allow"),
         ("http://example.com:80/de/", "example.com:80", "/de/", None, "allow"),
-        ("x://É.example.com/de/\ny://org/", "É.example.com", "/de/\ny://org/", "example.com/de/", "block"),
+        ("x://É.example.com/de/\n://", "É.example.com", "/de/\n://", "example.com/de/", "block"),
         ("://a.org/fr/", "a.org", "/fr/", "org/fr/", "allow"),
         (f"http://deep.io{deep}", "deep.io", deep, None, "allow"),
         *[(url, "", "", None, "allow") for url in ("example.net/de/", "", None, None)],

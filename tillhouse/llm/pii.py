@@ -60,7 +60,7 @@ _TRAITS: Mapping[str, tuple[int, Callable[[Column], Column]]] = {
 _PRIOR_LOG_ODDS = math.log(1 / 3)
 _SHRINKAGE = 0.05
 
-# A labeler's stated reliability is worth this many votes, and none is taken for infallible.
+# A labeler's stated reliability is worth this many votes, and no estimate makes it infallible.
 _PRIOR_VOTES = 20
 _MOST_RELIABLE = 0.99
 
@@ -186,7 +186,7 @@ def _maximize(
         truth = logistic(by_traits + votes @ np.log(reliabilities / (1 - reliabilities)))
         n_right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         updated = (n_right + _PRIOR_VOTES * stated) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        updated = np.clip(updated, floors, _MOST_RELIABLE)
+        updated = np.maximum(floors, np.minimum(updated, _MOST_RELIABLE))
         change = step @ (counts * (truth - logistic(by_traits)) @ features - penalties * weights)
         moved = np.abs(np.concatenate([change, updated - reliabilities])).max()
         reliabilities, weights = updated, weights + change

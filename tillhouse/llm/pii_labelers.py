@@ -111,10 +111,13 @@ def _by_patterns(
     return vote
 
 
-def _vote_on_checks(span: Column) -> Column:
+def _vote_on_passed_checks(span: Column) -> Column:
     """A phone number has no checksum, so having the right length is no point in its favor."""
-    in_favor = (span["kind"] != "phone").cast("int")
-    return F.zeroifnull(is_well_formed(span).cast("int") * (in_favor + 1) - 1)
+    return F.zeroifnull(((span["kind"] != "phone") & is_well_formed(span)).cast("int"))
+
+
+def _vote_on_failed_checks(span: Column) -> Column:
+    return F.zeroifnull(is_well_formed(span).cast("int") - 1)
 
 
 def _vote_on_title(span: Column) -> Column:
@@ -158,7 +161,8 @@ _COUNTER_CUES = dict.fromkeys(
 
 # An empty pattern is found in every value, so it votes against all that are not favored.
 LABELERS = (
-    Labeler("regex_checks", 0.9, _vote_on_checks),
+    Labeler("regex_passed_checks", 0.9, _vote_on_passed_checks),
+    Labeler("regex_failed_checks", 0.999, _vote_on_failed_checks, at_least=0.999),
     Labeler("regex_layout", 0.7, _by_patterns("value", _USUAL_LAYOUTS, _UNUSUAL_LAYOUTS)),
     Labeler("gazetteer_opening", 0.8, _by_patterns("value", _KNOWN_OPENINGS, _IMPERSONAL_OPENINGS)),
     Labeler("gazetteer_ending", 0.8, _by_patterns("value", _KNOWN_ENDINGS, _IMPERSONAL_ENDINGS)),
