@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.fingerprints import row_hash
+from tillhouse.functions.fingerprints import sale_fingerprint
 from tillhouse.functions.money import line_total
 from tillhouse.plans.facts import as_facts
 from tillhouse.runtime import build_session
-from tillhouse.schemas import SALE, SILVER
+from tillhouse.schemas import SILVER
 
 HEADER = "order_id,customer_id,product_id,quantity,price,order_date;;;;;;;"
 
@@ -91,7 +91,7 @@ def silver_rows(spark, batches):
     return (
         table(spark, given, rows)
         .withColumn("total_price", line_total(F.col("quantity"), F.col("price")))
-        .withColumn("sys_hash", row_hash(*SALE))
+        .withColumn("sys_hash", sale_fingerprint())
         .select(*SILVER.names)
     )
 

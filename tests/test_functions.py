@@ -11,8 +11,8 @@ from tests.support import rows_of, settings, table
 from tillhouse.functions.casts import lenient_cast
 from tillhouse.functions.csv_text import split_fields
 from tillhouse.functions.dates import month_text, utc_day, year_text
-from tillhouse.functions.fingerprints import row_checksum, row_hash
-from tillhouse.functions.money import line_total, sum_cents
+from tillhouse.functions.fingerprints import row_checksum, row_hash, shortest_text
+from tillhouse.functions.money import from_cents, line_total, sum_cents
 from tillhouse.plans.silver import to_silver
 from tillhouse.schemas import BUSINESS_TYPES
 
@@ -80,7 +80,34 @@ def test_cents_are_summed_exactly(spark, thousandths):
     exact = sum((Decimal(repr(x)) * 100).quantize(1, ROUND_HALF_UP) for x in amounts)
     odd = [None, float("nan"), float("inf"), -float("inf"), 1e18, -1e18]
     rows = table(spark, "amount double", [(value,) for value in amounts + odd])
-    assert rows_of(rows, sum_cents(F.col("amount"))) == [(exact,)]
+    assert rows_of(rows, sum_cents(F.col("amount"))["exact"]) == [(exact,)]
+
+
+def test_vast_amounts_are_summed_exactly_as_far_as_a_decimal_holds_them(spark):
+    sums = {
+        16.0: [1e30, 1e17 + 16, -1e30, -1e17],
+        0.01: [1.2345678901234567e35, 0.01, -1.2345678901234567e35],
+        -9.876543210987654e25: [9e35, -9.876543210987654e25, -9e35],
+        1e40: [1e40, 5.0],
+        9e38: [9e35] * 1000,
+    }
+    rows = table(spark, "total double, x double", [(k, x) for k, own in sums.items() for x in own])
+    found = dict(rows_of(rows.groupBy("total").agg(from_cents(sum_cents(F.col("x"))))))
+    assert found == pytest.approx({total: total for total in sums}, rel=1e-15)
+
+
+@FEW_LARGE_EXAMPLES
+@hypothesis.given(strategies.lists(strategies.floats(1e-300, 1e300), min_size=200))
+def test_doubles_are_printed_in_their_fewest_digits(spark, numbers):
+    known = {2e23: "2.0E23", -1e23: "-1.0E23", 2.82879384806159e17: "2.82879384806159E17"}
+    known |= {5e-4: "5.0E-4", 1e7: "1.0E7", 0.0: "0.0", float("inf"): "Infinity", None: None}
+    rows = table(spark, "x double", zip([*known, *numbers]))
+    printed = dict(rows_of(rows, "x", shortest_text("x")))
+    assert {number: printed[number] for number in known} == known
+    for number in numbers:
+        ours, pythons = (Decimal(text).normalize() for text in (printed[number], repr(number)))
+        assert float(ours) == number
+        assert len(ours.as_tuple().digits) == len(pythons.as_tuple().digits)
 
 
 def test_fingerprint_covers_typed_values(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.purchases import as_of_day, purchases
 from tillhouse.functions.dates import month_number, month_start
-from tillhouse.functions.money import CENTS, from_cents, sum_cents
+from tillhouse.functions.money import add_up, as_cents, from_cents, minus, sum_cents, times
 from tillhouse.operators.cooccurrence import Memberships
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import all_present, as_of_join, lookup, measured
@@ -27,24 +27,26 @@ def revenue_ranking(facts: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(sum_cents(F.col("total_price")).alias("cents"))
     )
+    is_gain, parts = from_cents(cents) > 0, ("exact", "vast")
+    gained = {part: F.when(is_gain, cents[part]).otherwise(0) for part in parts}
     ranked = running_totals(
         customers,
-        order_by=[cents.desc(), "customer_id"],
-        sums={"revenue_rank": F.lit(1), "gains": F.greatest(cents, F.lit(0))},
+        order_by=[F.desc("cents.value"), F.desc("cents.exact"), "customer_id"],
+        sums={"revenue_rank": F.lit(1), **gained},
     )
-    gains, total = F.col("gains"), F.col("gains_total")
-    percent_ahead = (gains - cents) * 100
+    gains, total = (as_cents(*(F.col(part + end) for part in parts)) for end in ("", "_total"))
+    percent_ahead = times(minus(gains, cents), 100)
     abc_class = (
-        F.when(cents <= 0, "C")
-        .when(percent_ahead < total * 80, "A")
-        .when(percent_ahead < total * 95, "B")
+        F.when(~is_gain, "C")
+        .when(percent_ahead < times(total, 80), "A")
+        .when(percent_ahead < times(total, 95), "B")
         .otherwise("C")
     )
     return ranked.select(
         "customer_id",
         from_cents(cents).alias("revenue"),
         "revenue_rank",
-        F.try_divide(gains.cast("double"), total.cast("double")).alias("running_share"),
+        F.try_divide(from_cents(gains), from_cents(total)).alias("running_share"),
         abc_class.alias("abc_class"),
     )
 
@@ -64,16 +66,19 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
             sum_cents(F.col("total_price")).alias("cents"),
         )
     )
+    # All three take the form of a sum of money, so that one sort finds their boundaries.
     merits = {
-        "recency_score": -F.col("recency_days"),
-        "frequency_score": F.col("n_orders"),
+        "recency_score": as_cents(-F.col("recency_days"), F.lit(0.0)),
+        "frequency_score": as_cents(F.col("n_orders"), F.lit(0.0)),
         "revenue_score": F.col("cents"),
     }
     fifths = {f"quintile_{k}": Fraction(k, 5) for k in range(1, 5)}
-    values = customers.select(*(merit.cast(CENTS).alias(name) for name, merit in merits.items()))
+    values = customers.select(*(merit.alias(name) for name, merit in merits.items()))
     values = values.unpivot([], None, "score", "merit")
-    quintiles = exact_quantiles(values, ["score"], "merit", fifths)
-    boundaries = {row.score: [row[name] for name in fifths] for row in quintiles.collect()}
+    boundaries = {
+        row.score: [as_cents(F.lit(row[name].exact), F.lit(row[name].vast)) for name in fifths]
+        for row in exact_quantiles(values, ["score"], "merit", fifths).collect()
+    }
 
     def score(name: str) -> Column:
         beaten = ((merits[name] > edge).cast("int") for edge in boundaries.get(name, ()))
@@ -92,7 +97,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         .agg(sum_cents(F.col("total_price")).alias("cents"))
         .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
         .groupBy(cohort, (month_number(month) - month_number(cohort)).alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("active_customers"), add_up(F.col("cents")).alias("cents"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy(cohort)))
         .select(
             cohort,

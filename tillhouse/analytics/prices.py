@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import from_cents, is_finite, is_usable_price, sum_cents
+from tillhouse.functions.money import (
+    from_cents,
+    is_finite,
+    is_usable_price,
+    minus,
+    sum_cents,
+    times,
+)
 from tillhouse.operators.joins import all_present, as_of_join, lookup, measured
 from tillhouse.operators.ranking import exact_quantiles
 from tillhouse.runtime import checkpointed
@@ -112,8 +119,8 @@ def price_volume_bridge(facts: DataFrame) -> DataFrame:
     ).where(F.add_months("previous_order_month", 1) == F.col("order_month"))
     units, cents = F.col("units"), F.col("cents")
     units_before, cents_before = F.col("previous_units"), F.col("previous_cents")
-    by_volume = from_cents((units - units_before) * cents_before)
-    by_price = from_cents(cents * units_before - cents_before * units)
+    by_volume = from_cents(times(cents_before, units - units_before))
+    by_price = from_cents(minus(times(cents, units_before), times(cents_before, units)))
     return paired.select(
         "product_id",
         "order_month",

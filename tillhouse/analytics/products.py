@@ -26,7 +26,7 @@ def return_rates(facts: DataFrame) -> DataFrame:
             F.count("*").alias("n_lines"),
             sum_or_zero(F.when(quantity > 0, quantity)).alias("units_sold"),
             (-sum_or_zero(F.when(quantity < 0, quantity))).alias("units_returned"),
-            from_cents(-sum_cents(F.when(quantity < 0, F.col("total_price")))).alias("refunded"),
+            from_cents(sum_cents(F.when(quantity < 0, -F.col("total_price")))).alias("refunded"),
             (F.count_if(quantity < 0) / F.count("*")).alias("return_share"),
         )
         .withColumn("return_share_floor", F.when(share > 0, floor).otherwise(0.0))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero
+from tillhouse.functions.money import add_up, from_cents, minus, sum_cents, sum_or_zero
 from tillhouse.operators.joins import all_present, broadcast_if_small, lookup, measured
 from tillhouse.runtime import checkpointed, checkpointed_with
 
 _MONTH = ("order_year", "month_no")
 
-# Monthly sales from a table or view named fact_sales.
+# Monthly sales from a table or view named fact_sales. Totals from 1e24 have no cents, and would
+# overflow the decimal `amount`. They are summed apart as `vast`, exactly as far as a decimal goes.
 MONTHLY_REVENUE = """
 WITH months AS (
     SELECT
@@ -20,8 +21,13 @@ WITH months AS (
         count(*) AS n_rows,
         count(DISTINCT order_id) AS n_orders,
         count(DISTINCT customer_id) AS n_customers,
-        sum(CAST(if(abs(total_price) < double('inf'), total_price, 0) AS DECIMAL(38, 2))) AS amount
-    FROM fact_sales
+        sum(CAST(if(size < 1e24, total_price, 0) AS DECIMAL(38, 2))) AS amount,
+        1e8 * zeroifnull(sum(CAST(CAST(huge AS DECIMAL(36, 0)) / 100000000 AS DECIMAL(28, 0))))
+            + sum(if(size >= 1e36 AND size < double('inf'), total_price, 0)) AS vast
+    FROM (
+        SELECT *, abs(total_price) AS size, if(size >= 1e24 AND size < 1e36, total_price, NULL) huge
+        FROM fact_sales
+    )
     WHERE order_date IS NOT NULL
     GROUP BY ALL
 ), compared AS (
@@ -33,7 +39,10 @@ WITH months AS (
         max(n_customers) FILTER (WHERE age = 0) AS n_customers,
         max(amount) FILTER (WHERE age = 0) AS amount,
         max(amount) FILTER (WHERE age = 1) AS month_ago,
-        max(amount) FILTER (WHERE age = 12) AS year_ago
+        max(amount) FILTER (WHERE age = 12) AS year_ago,
+        max(vast) FILTER (WHERE age = 0) AS vast,
+        max(vast) FILTER (WHERE age = 1) AS month_vast,
+        max(vast) FILTER (WHERE age = 12) AS year_vast
     FROM (SELECT *, explode(array(0, 1, 12)) AS age FROM months)
     GROUP BY ALL
 )
@@ -42,12 +51,15 @@ SELECT
     n_rows,
     n_orders,
     n_customers,
-    double(amount) AS revenue,
-    double(sum(amount) OVER (PARTITION BY year(order_month) ORDER BY order_month)) AS revenue_ytd,
-    if(month_ago > 0, double(amount - month_ago) / double(month_ago), NULL) AS month_growth,
-    if(year_ago > 0, double(amount - year_ago) / double(year_ago), NULL) AS year_growth
+    amount + vast AS revenue,
+    sum(amount) OVER this_year + sum(vast) OVER this_year AS revenue_ytd,
+    try_divide(amount - month_ago + (vast - month_vast), greatest(month_ago + month_vast, 0))
+        AS month_growth,
+    try_divide(amount - year_ago + (vast - year_vast), greatest(year_ago + year_vast, 0))
+        AS year_growth
 FROM compared
 WHERE n_rows IS NOT NULL
+WINDOW this_year AS (PARTITION BY year(order_month) ORDER BY order_month)
 """
 
 
@@ -69,7 +81,7 @@ def order_totals(facts: DataFrame) -> DataFrame:
         )
     )
     averages = orders.groupBy("customer_id").agg(
-        (from_cents(F.sum("cents")) / F.count("*")).alias("customer_avg_order")
+        (from_cents(add_up(F.col("cents"))) / F.count("*")).alias("customer_avg_order")
     )
     priced = orders.withColumn("revenue", from_cents(F.col("cents"))).drop("cents")
     return lookup(priced, measured(averages), ["customer_id"], match_nulls=True)
@@ -114,7 +126,8 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
             _cents(),
         )
     )
-    additive = [sum_or_zero(name).alias(name) for name in ("n_rows", "total_quantity", "cents")]
+    additive = [sum_or_zero(name).alias(name) for name in ("n_rows", "total_quantity")]
+    additive.append(add_up(F.col("cents")).alias("cents"))
     months = _stacked(
         products.groupBy(*_MONTH).agg(*additive),
         _first_appearances(dated, "order_id", "n_orders"),
@@ -150,7 +163,7 @@ def top_products(facts: DataFrame, top: int = 10) -> DataFrame:
     best_first = Window.partitionBy("order_month").orderBy(F.desc("cents"), "product_id")
     ranked = monthly.withColumn("revenue_rank", F.row_number().over(best_first))
     leaders, found = checkpointed_with(ranked.where(F.col("revenue_rank") <= top), n=F.count("*"))
-    month_totals = monthly.groupBy("order_month").agg(F.sum("cents").alias("month_cents"))
+    month_totals = monthly.groupBy("order_month").agg(add_up(F.col("cents")).alias("month_cents"))
 
     entry = ["order_month", "product_id"]
     earlier = monthly.withColumn("order_month", F.add_months("order_month", 1))
@@ -186,19 +199,15 @@ def daily_trend(facts: DataFrame) -> DataFrame:
     )
     in_time = Window.partitionBy("product_id").orderBy("day_no")
 
-    def until(measure: str, days_ago: int) -> Column:
+    def until(days_ago: int) -> tuple[Column, Column]:
         frame = in_time.rangeBetween(Window.unboundedPreceding, -days_ago)
-        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
-
-    units, cents = until("units", 0), until("cents", 0)
-    trailing = [
-        column
-        for days in (7, 28)
-        for column in (
-            (units - until("units", days)).alias(f"units_{days}d"),
-            from_cents(cents - until("cents", days)).alias(f"revenue_{days}d"),
-        )
-    ]
+        return F.zeroifnull(F.sum("units").over(frame)), add_up(F.col("cents"), frame)
+
+    (units, cents), trailing = until(0), []
+    for days in (7, 28):
+        units_before, cents_before = until(days)
+        trailing.append((units - units_before).alias(f"units_{days}d"))
+        trailing.append(from_cents(minus(cents, cents_before)).alias(f"revenue_{days}d"))
     return daily.select(
         "product_id",
         "order_date",

@@ -1,12 +1,19 @@
-"""Line totals, and sums of money that do not depend on the order of their rows."""
+"""Line totals, and sums of money that do not depend on the order of their rows.
+
+A sum is a `CENTS` struct. Its `exact` field holds whole cents as a decimal. The digits of amounts
+from 1e22 upwards, which could overflow it, are carried beside it in the double `vast`. Its `value`
+is both together in whole currency and comes first, so that sums sort and compare as they are.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-CENTS = "decimal(38,0)"
+CENTS = "struct<value: double, exact: decimal(38,0), vast: double>"
 
+_DECIMAL = "decimal(38,0)"
 _LARGEST_IN_LONG_CENTS = 9e16
-_LOW_DIGITS = 1_000_000
+_LARGEST_IN_DECIMAL = 1e36
 
 
 def is_finite(number: Column) -> Column:
@@ -25,32 +32,64 @@ def line_total(quantity: Column, price: Column) -> Column:
 
 
 def sum_cents(amount: Column) -> Column:
-    """Aggregate: the exact sum of amounts, each rounded to whole cents, as a decimal of cents.
+    """Aggregate: the sum of amounts, each rounded to whole cents. Null, NaN and infinity add 0.
 
-    Null, NaN and infinite amounts add 0. The high and low digits are summed as two longs, which is
-    several times faster than a wide decimal and has room for trillions of rows. An amount too
-    large for that has no cents to lose and is summed as a double.
+    The digits are summed in groups, as longs, which is several times faster than a wide decimal.
+    That is exact for every amount that a decimal holds; those from 1e36 are summed as doubles.
     """
     nearest = F.rint(amount * 100)
     rounded = F.when(nearest / 100 == amount, nearest.cast("bigint")).otherwise(
         (amount.cast("decimal(20,2)") * 100).cast("bigint")
     )
-    fits = F.abs(amount) < _LARGEST_IN_LONG_CENTS
-    cents = F.when(fits, rounded)
+    size = F.abs(amount)
+    is_usual, is_decimal = size < _LARGEST_IN_LONG_CENTS, size < _LARGEST_IN_DECIMAL
+
+    def shifted(number: Column, digits: int) -> Column:
+        return F.call_function("div", number, F.expr(f"1{'0' * digits}"))
+
+    def whole_digits(low: int, high: int) -> Column:
+        return shifted(amount.cast(_DECIMAL) % F.expr(f"1{'0' * high}BD"), low)
 
-    def total(part: Column) -> Column:
-        return F.coalesce(F.sum(part), F.lit(0)).cast(CENTS)
+    def total(if_usual: Column | None, if_larger: Column) -> Column:
+        return sum_or_zero(F.when(is_usual, if_usual).when(is_decimal, if_larger)).cast(_DECIMAL)
 
-    return (
-        total(F.call_function("div", cents, F.lit(_LOW_DIGITS))) * _LOW_DIGITS
-        + total(cents % _LOW_DIGITS)
-        + total(F.when(~fits & is_finite(amount), amount * 100))
+    exact = (
+        total(rounded % 10**6, whole_digits(0, 4) * 100)
+        + total(shifted(rounded, 6), whole_digits(4, 13)) * 10**6
+        + total(None, whole_digits(13, 22)) * 10**15
     )
+    upper_digits = total(None, whole_digits(22, 29)) + total(None, whole_digits(29, 37)) * 10**7
+    beyond_decimals = sum_or_zero(F.when(~is_decimal & is_finite(amount), amount))
+    return as_cents(exact, upper_digits.cast("double") * 1e22 + beyond_decimals)
+
+
+def as_cents(exact: Column, vast: Column) -> Column:
+    """A `CENTS` struct from its parts."""
+    value = (exact.cast("double") / 100 + vast).alias("value")
+    return F.struct(value, exact.cast(_DECIMAL).alias("exact"), vast.alias("vast"))
+
+
+def add_up(cents: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if given a window: the sum of sums, which is 0 for none."""
+    parts = (F.sum(cents[part]) for part in ("exact", "vast"))
+    return as_cents(*(F.zeroifnull(part.over(over) if over else part) for part in parts))
+
+
+def minus(cents: Column, other: Column) -> Column:
+    return as_cents(cents["exact"] - other["exact"], cents["vast"] - other["vast"])
+
+
+def times(cents: Column, factor: Column | int) -> Column:
+    """A sum times a whole number. A product that would crowd the decimal goes to the double."""
+    has_room = F.abs(cents["exact"].cast("double") * factor) < _LARGEST_IN_DECIMAL
+    exact = F.when(has_room, cents["exact"]).otherwise(0)
+    vast = F.when(has_room, cents["vast"]).otherwise(cents["value"])
+    return as_cents(exact * factor, vast * factor)
 
 
 def from_cents(cents: Column) -> Column:
-    """Cents as a double in whole currency."""
-    return cents.cast("double") / 100
+    """A sum as a double in whole currency."""
+    return cents["value"]
 
 
 def sum_or_zero(number: Column | str) -> Column:

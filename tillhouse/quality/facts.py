@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_text, year_text
-from tillhouse.functions.fingerprints import row_hash
+from tillhouse.functions.fingerprints import sale_fingerprint
 from tillhouse.functions.money import line_total, sum_or_zero
 from tillhouse.operators.joins import all_present, lookup, measured
-from tillhouse.schemas import KEY, SALE
+from tillhouse.schemas import KEY
 
 
 def is_misfiled() -> Column:
@@ -24,7 +24,7 @@ def integrity_faults(facts: DataFrame) -> DataFrame:
         *KEY,
         "sys_hash",
         (~F.col("total_price").eqNullSafe(total)).alias("bad_total"),
-        (~F.col("sys_hash").eqNullSafe(row_hash(*SALE))).alias("bad_hash"),
+        (~F.col("sys_hash").eqNullSafe(sale_fingerprint())).alias("bad_hash"),
         is_misfiled().alias("misfiled"),
     ).where("bad_total OR bad_hash OR misfiled")
 
