@@ -58,7 +58,7 @@ def test_sitting_out_large_groups_loses_no_pair(groups, memberships, at_least, s
     assert bag_of(found, "member_a", "member_b", "shared") == Counter(expected)
 
 
-@pytest.mark.parametrize("large", [6, 100])
+@pytest.mark.parametrize("large", [2, 6, 100])
 def test_partner_counts(spark, groups, large):
     partners = defaultdict(set)
     for group in groups:
@@ -76,6 +76,13 @@ def test_one_vast_group_is_not_paired_up(spark):
     assert rows_of(vast.partner_counts().groupBy("n_partners").count()) == [(199_999, 200_000)]
 
 
+def test_overlapping_vast_groups_are_not_paired_up(spark):
+    groups = "filter(array(0, 1, 2), g -> id BETWEEN g * 50000 AND g * 50000 + 199999)"
+    rows = spark.range(300_000).selectExpr(f"explode({groups}) AS g", "id AS m")
+    counts = Memberships(rows, "g", "m").partner_counts().groupBy("n_partners").count()
+    assert dict(rows_of(counts)) == {199_999: 100_000, 249_999: 100_000, 299_999: 100_000}
+
+
 def test_frequent_itemsets(groups, memberships):
     expected, growing = Counter(), [(member,) for member in range(60)]
     while growing:

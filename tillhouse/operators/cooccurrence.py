@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import all_present, broadcast_if_small, lookup
-from tillhouse.runtime import checkpointed_with
+from tillhouse.runtime import checkpointed, checkpointed_with
 
 LARGE_GROUP = 256
 
+# Large groups fall into tiers, each for sizes up to so many times those of the tier before.
+_TIER_RATIO = 16
+
 # Up to this rank Spark picks each member's largest groups before the shuffle. Sitting out fewer
 # groups than allowed is still exact.
 _MOST_GROUPS_SAT_OUT = 999
@@ -35,6 +38,7 @@ class Memberships:
     ):
         self._block = large
         self._is_large = F.col("size") > large
+        self._tier = F.when(self._is_large, F.expr(f"ceil(log({_TIER_RATIO}, size / {large}))"))
         pairs = rows.where(all_present(group, member)).select(group, member).toDF("group", "member")
         pairs = pairs.distinct()
         sizes = pairs.groupBy("group").agg(F.expr("count(*) size"), F.expr("min(member) head"))
@@ -42,10 +46,12 @@ class Memberships:
             lookup(pairs, sizes.where(f"size >= {min_size}"), ["group"], "inner"),
             groups=F.count(F.when(F.col("member") == F.col("head"), 1)),
             in_large=F.count(F.when(self._is_large, 1)),
+            tiers=F.collect_set(self._tier),
         )
         self.rows = sized.drop("head")
         self.n_groups = counts["groups"]
         self._n_in_large = counts["in_large"]
+        self._tiers = sorted(counts["tiers"], reverse=True)
         self.members, counts = checkpointed_with(
             self.rows.groupBy("member").agg(
                 F.count("*").alias("n_groups"),
@@ -149,29 +155,48 @@ class Memberships:
     def partner_counts(self) -> DataFrame:
         """Each `member` with `n_partners`: the other members it shares at least one group with.
 
-        A member's largest large group, its home, is counted by its size; partners from its other
-        groups count only if they are not in the home too.
+        Members of the same large groups have the same partners there, so only one head of each such
+        class is paired up, and counts for all of it. Tiers are taken from the largest groups down,
+        which keeps smaller groups from splitting the classes of a vast one. A pair that met in an
+        earlier tier is not counted again.
         """
-        if not self._n_in_large:
-            met = self._meetings(self.rows, self.rows).where("member_a < member_b")
-            pairs = met.select("member_a", "member_b").distinct()
-            return self._partner_totals(pairs.selectExpr("explode(array(member_a, member_b))", "1"))
-        homes = (
-            self.rows.where(self._is_large)
-            .groupBy("member")
-            .agg(F.max(F.struct("size", F.col("group").alias("home"))).alias("largest"))
-        )
-        away = self.per_member(self.rows, homes.select("member", "largest.home"), "left")
-        met = (
-            self._meetings(away.where("NOT group <=> home"), self.rows)
-            .where("member_a != member_b")
-            .select("member_a", "home_a", "member_b")
-        )
-        at_home = self._in_large_groups("home_a", "member_b")
-        elsewhere = lookup(met, at_home, at_home.columns, "anti").drop("home_a").distinct()
-        housemates = homes.selectExpr("member", "largest.size - 1")
-        return self._partner_totals(housemates.union(elsewhere.selectExpr("member_a", "1")))
-
-    def _partner_totals(self, counts: DataFrame) -> DataFrame:
-        nobody = self.members.selectExpr("member", "0L AS n")
-        return nobody.union(counts).groupBy("member").agg(F.sum("n").alias("n_partners"))
+        counts = self.members.selectExpr("member", "0L AS n")
+        earlier_tiers: list[tuple[DataFrame, DataFrame]] = []
+
+        def new_pairs(rows: DataFrame, condition: str, *carried: str) -> DataFrame:
+            met = self._meetings(rows, rows).where(condition)
+            pairs = met.select("member_a", "member_b", *carried).distinct()
+            for heads, acquainted in earlier_tiers:
+                for side in "ab":
+                    own = heads.toDF(f"member_{side}", f"head_{side}")
+                    pairs = lookup(pairs, broadcast_if_small(own, self.n_members), own.columns[:1])
+                pairs = lookup(pairs, acquainted, acquainted.columns, "anti")
+                pairs = pairs.drop(*acquainted.columns)
+            return pairs
+
+        for tier in self._tiers:
+            classes = self._classes(self.rows.where(self._tier >= tier))
+            heads = classes.where("member = head").drop("head")
+            rows = self.per_member(self.rows.where(self._tier == tier), heads)
+            pairs, found = checkpointed_with(new_pairs(rows, "true", "n_b"), n=F.count("*"))
+            reach = pairs.groupBy("member_a").agg(F.expr("sum(n_b - int(member_a = member_b))"))
+            reached = lookup(classes.drop("n"), reach.toDF("head", "n"), ["head"], "inner")
+            counts = counts.union(reached.drop("head"))
+            acquainted = broadcast_if_small(pairs.drop("n_b").toDF("head_a", "head_b"), found["n"])
+            earlier_tiers.append((classes.drop("n"), acquainted))
+
+        pairs = new_pairs(self.rows.where(~self._is_large), "member_a < member_b")
+        counts = counts.union(pairs.selectExpr("explode(array(member_a, member_b))", "1"))
+        return counts.groupBy("member").agg(F.sum("n").alias("n_partners"))
+
+    @staticmethod
+    def _classes(rows: DataFrame) -> DataFrame:
+        """Each `member` with the `head` and the number `n` of the members with just its groups.
+
+        A set of groups is known by two sums of 64-bit hashes, so no list of them is ever built.
+        """
+        hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "group") for seed in range(2)}
+        sums = (F.sum(value.cast("decimal(20)")).alias(name) for name, value in hashes.items())
+        signed = rows.groupBy("member").agg(*sums)
+        classes = signed.groupBy(*hashes).agg(F.expr("min(member) head"), F.expr("count(*) n"))
+        return checkpointed(lookup(signed, classes, list(hashes), "inner").drop(*hashes))
