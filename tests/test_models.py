@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duckdb_over, fact_rows, rows_of
+from tests.support import duckdb_over, fact_rows, rows_of, table
 from tillhouse.models.demand import forecast_demand, shop_level
 from tillhouse.models.lapse import lapse_scores
-from tillhouse.models.lifetime import lifetime_values
+from tillhouse.models.lifetime import fit_buying_model, lifetime_values
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
 from tillhouse.models.suspicion import suspicion_scores
@@ -150,6 +150,17 @@ def test_lifetime_model_predicts_the_next_half_year(facts, sales):
     assert (found.lifetime_value >= 0.9 * found.expected_revenue).all()
 
 
+def test_lifetime_fit_reaches_a_model_far_from_its_start(spark):
+    # Customers who buy a thousand times more rarely than the search supposes at first.
+    dice, tenure, customers = np.random.default_rng(0), 600_000, []
+    for rate in dice.gamma(2, 1 / 120_000, 3000):
+        days = dice.exponential(1 / rate, dice.geometric(0.1) - 1).cumsum()
+        days = days[days < tenure]
+        customers.append((len(days), int(max(days, default=0)), tenure))
+    model = fit_buying_model(table(spark, "repeats long, span long, tenure long", customers))
+    assert model == pytest.approx((2, 120_000, 0.1), rel=0.2)
+
+
 def test_planted_orders_come_up_for_review(spark, facts, purchases):
     customer, product = (int(purchases[key].mode()[0]) for key in ("customer_id", "product_id"))
     (price,) = facts.where(F.col("product_id") == product).select(F.median("price")).first()

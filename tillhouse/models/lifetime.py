@@ -6,7 +6,7 @@ probability. A long silence therefore says much about a frequent buyer and littl
 """
 
 from itertools import product
-from math import exp, lgamma, log
+from math import dist, exp, lgamma, log
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,10 @@ from tillhouse.runtime import checkpointed, checkpointed_with
 
 # A customer's mean spend is blended with so many buying days of the typical customer's.
 _PRIOR_BUYING_DAYS = 2
-_SEARCH_STEPS = 6
+
+# Where the search starts. A very weak prior around it keeps the best model finite on scant data.
+_START = (0.0, log(60), -3.0)
+_PRIOR_SPREAD = 10.0
 
 # The log odds of having left after the last buying day, against being active but quiet since.
 _LOG_ODDS_GONE = (
@@ -43,11 +46,12 @@ class BuyingModel(NamedTuple):
         return f"struct({fields})"
 
 
-def fit_buying_model(customers: DataFrame) -> BuyingModel:
+def fit_buying_model(customers: DataFrame, tolerance: float = 0.02) -> BuyingModel:
     """Maximize the likelihood of each customer's `repeats`, over a `span` within their `tenure`.
 
     Customers with the same three numbers are counted together. Each step then scores a grid of
-    125 models in one aggregation and closes in on the best.
+    125 models in one aggregation and moves to the best. The grid shrinks once that lies inside it,
+    until each parameter is known to within the relative `tolerance`.
     """
     patterns = checkpointed(customers.groupBy("repeats", "span", "tenure").count())
     by_repeats = patterns.groupBy("repeats").sum("count").collect()
@@ -59,8 +63,8 @@ def fit_buying_model(customers: DataFrame) -> BuyingModel:
     def gamma_term(shape: float) -> float:
         return sum(n * (lgamma(shape + repeats) - lgamma(shape)) for repeats, n in by_repeats)
 
-    center, stride = (0.0, log(60), -3.0), 1.2
-    for _ in range(_SEARCH_STEPS if by_repeats else 0):
+    center, stride = _START, 1.2
+    while by_repeats and stride > tolerance:
         grid = list(product(*([axis + stride * k for k in range(-2, 3)] for axis in center)))
         models = [BuyingModel.at(*point) for point in grid]
         candidates = ", ".join(model.as_sql() for model in models)
@@ -72,8 +76,12 @@ def fit_buying_model(customers: DataFrame) -> BuyingModel:
             .agg(F.expr(f"sum(count * ({likelihood}))"))
             .collect()
         )
-        best = max(scores, key=lambda n: scores[n] + gamma_term(models[n].shape))
-        center, stride = grid[best], stride / 2
+        for n, point in enumerate(grid):
+            log_prior = -((dist(point, _START) / _PRIOR_SPREAD) ** 2) / 2
+            scores[n] += gamma_term(models[n].shape) + log_prior
+        best = grid[max(sorted(scores), key=scores.get)]
+        is_inside = all(abs(new - old) < 1.5 * stride for new, old in zip(best, center))
+        center, stride = best, stride / 2 if is_inside else stride
     return BuyingModel.at(*center)
 
 

@@ -1,96 +1,96 @@
-"""Products that a customer has not bought yet, from item-to-item nearest neighbors.
+"""Products that a customer has not bought yet, from learned groups of products.
 
-The model is each product's few closest products by shared buyers (Deshpande and Karypis, 2004).
-Scoring follows those links from what a customer bought, so its cost grows with the purchases and
-not with customers times products.
+Products are sorted into tastes by the label propagation of Barber and Clark (2009), which raises
+the modularity of the graph of purchases and finds the number of tastes by itself. An offer scores
+the customer's purchases in its taste times its share of that taste, plus its share of all
+purchases. No step pairs products, so even accounts that buy everything cost linear work.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import both_ways, buyers
+from tillhouse.analytics.baskets import buyers
 from tillhouse.analytics.purchases import as_of_day
 from tillhouse.operators.cooccurrence import Memberships
 from tillhouse.operators.joins import broadcast_if_small, lookup
-from tillhouse.operators.ranking import with_rank
-from tillhouse.runtime import checkpointed, concurrently
+from tillhouse.operators.ranking import running_totals
+from tillhouse.runtime import checkpointed, checkpointed_with
 
-NEIGHBORS = 15
-MIN_SHARED_BUYERS = 3
 
-# From 0, which favors best sellers as neighbors, to 0.5, which is the cosine.
-_POPULARITY_DISCOUNT = 0.25
+def learn_tastes(bought: Memberships, tolerance: float = 0.005) -> DataFrame:
+    """Each `member` product with its `taste` and its `degree`, which is its number of buyers.
 
-_PAIR = ["group", "member"]
-
-
-def _neighbors(bought: Memberships) -> DataFrame:
-    """Each `member` product's closest products, as `neighbor` and `closeness`."""
-    closeness = F.col("shared") / (
-        F.pow("n_groups_a", 1 - _POPULARITY_DISCOUNT) * F.pow("n_groups_b", _POPULARITY_DISCOUNT)
-    )
-    closest_first = Window.partitionBy("member").orderBy(F.desc("closeness"), "neighbor")
-    return (
-        both_ways(bought.shared_groups(at_least=MIN_SHARED_BUYERS))
-        .select("member_a", "member_b", closeness)
-        .toDF("member", "neighbor", "closeness")
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= NEIGHBORS)
-        .drop("rank")
-    )
-
-
-def _best(offers: DataFrame, slots: int) -> DataFrame:
-    best_first = Window.partitionBy("group").orderBy(F.desc("score"), "member")
-    return offers.withColumn("slot", F.row_number().over(best_first)).where(F.col("slot") <= slots)
-
-
-def _personal_offers(bought: Memberships, slots: int) -> DataFrame:
-    neighbors = broadcast_if_small(_neighbors(bought), bought.n_members * NEIGHBORS)
-    votes = lookup(bought.rows, neighbors, ["member"], "inner").select(
-        "group", F.col("neighbor").alias("member"), F.col("closeness").alias("score")
+    Every product starts as a taste of its own. Customers and products then take turns at joining
+    the taste that they have the most links to beyond chance, until modularity gains under
+    `tolerance`.
+    """
+    links = bought.per_member(bought.rows, bought.members.select("member", "n_groups"))
+    links, found = checkpointed_with(links, n=F.count("*"))
+    n_links = max(found["n"], 1)
+
+    def choices(chooser: str, degree: str, others: DataFrame, n_others: int) -> DataFrame:
+        volumes = others.groupBy("taste").agg(F.sum("degree").alias("volume"))
+        tastes = broadcast_if_small(others.drop("degree", "gain"), n_others)
+        counts = lookup(links, tastes, others.columns[:1]).groupBy(chooser, degree, "taste").count()
+        gain = f"count - {degree} * (volume / {n_links}) AS gain"
+        best = F.expr(f"max(struct({gain}, xxhash64({chooser}, taste) AS lot, taste)) AS best")
+        counts = lookup(counts, broadcast_if_small(volumes, n_others), ["taste"])
+        chosen = counts.groupBy(chooser, degree).agg(best)
+        return chosen.selectExpr(chooser, "best.taste", f"{degree} AS degree", "best.gain")
+
+    products = bought.members.selectExpr("member", "member AS taste", "n_groups AS degree")
+    modularity, before = 0.0, -1.0
+    while modularity - before > tolerance:
+        customers = checkpointed(choices("group", "size", products, bought.n_members))
+        products = choices("member", "n_groups", customers, bought.n_groups)
+        products, found = checkpointed_with(products, gain=F.zeroifnull(F.sum("gain")))
+        modularity, before = found["gain"] / n_links, modularity
+    return products.drop("gain")
+
+
+def _charts(products: DataFrame) -> DataFrame:
+    """Each product's `place` and `share` in its `taste`, and in the null taste that holds all."""
+    (n_links,) = products.agg(F.sum("degree")).first()
+    listed = products.withColumn("taste", F.explode(F.array("taste", F.lit(None))))
+    sums = {"place": F.lit(1), "buyers": F.col("degree")}
+    return running_totals(listed, [F.desc("degree"), "member"], sums, ["taste"]).selectExpr(
+        "member",
+        "taste",
+        "place",
+        "if(taste IS NULL, 0, degree / buyers_total) AS share",
+        f"degree / {n_links or 1} AS overall_share",
     )
-    vetoes = bought.rows.select(*_PAIR, F.lit(float("-inf")))
-    scored = votes.union(vetoes).groupBy(_PAIR).agg(F.sum("score").alias("score"))
-    return checkpointed(_best(scored.where("score > 0"), slots))
 
 
-def _popular_offers(
-    bought: Memberships, charts: DataFrame, owned: DataFrame, slots: int
-) -> DataFrame:
-    """For the customers in `owned`, unbought products that include their `slots` most popular.
+def _free_places(owned: DataFrame, slots: int) -> DataFrame:
+    """Unbought places that include the best `slots` of each chart that a customer buys from.
 
-    Going down the charts, each of those lies at most `slots` places behind the top or behind a
-    product that the customer owns, however many they own. Scores are negative, below any vote.
+    Going down a chart, each of those lies at most `slots` places behind the top or behind a product
+    that the customer owns, and no further down than `slots` plus the `n_owned` there.
     """
-    owned_places = bought.per_member(owned, charts).select("group", "place")
-    places = (
-        owned_places.union(owned.select("group", F.lit(0)).distinct())
-        .select("group", F.explode(F.expr(f"sequence(place + 1, place + {slots})")).alias("place"))
-        .distinct()
-    )
-    free = lookup(places, owned_places, ["group", "place"], "anti")
-    offers = lookup(free, broadcast_if_small(charts, bought.n_members), ["place"], "inner")
-    return offers.select(*_PAIR, (-F.col("place") / bought.n_members).alias("score"))
+    chart = ["group", "taste"]
+    tops = owned.groupBy(chart).agg(F.count("*").alias("n_owned"))
+    starts = lookup(owned, tops, chart, "inner", match_nulls=True)
+    starts = starts.where(f"place < n_owned + {slots}")
+    starts = starts.unionByName(tops.withColumn("place", F.lit(0)))
+    following = F.explode(F.expr(f"sequence(place + 1, least(place, n_owned) + {slots})"))
+    places = starts.withColumn("place", following).distinct()
+    return lookup(places, owned, owned.columns, "anti", match_nulls=True)
 
 
 def recommend(facts: DataFrame, slots: int = 10, held_out_days: int = 90) -> DataFrame:
-    """Each customer's `slots` best unbought products, learned without the last `held_out_days`.
-
-    Where a customer's purchases point to too few products, the most bought ones fill the rest.
-    """
+    """Each customer's `slots` best unbought products, learned without the last `held_out_days`."""
     cut_off = F.date_sub(as_of_day(facts), held_out_days)
     bought = buyers(facts.where(F.col("order_date") < cut_off))
-    personal, charts = concurrently(
-        facts.sparkSession,
-        [
-            lambda: _personal_offers(bought, slots),
-            lambda: with_rank(bought.members, [F.desc("n_groups"), "member"], "place"),
-        ],
+    charts = broadcast_if_small(checkpointed(_charts(learn_tastes(bought))), 2 * bought.n_members)
+    owned = lookup(bought.rows, charts, ["member"], "inner").select("group", "taste", "place")
+    free = _free_places(owned, slots)
+    offers = lookup(free, charts, ["taste", "place"], "inner", match_nulls=True)
+    best_first = Window.partitionBy("group").orderBy(F.desc("score"), "member")
+    return (
+        offers.groupBy("group", "member")
+        .agg(F.expr("max(n_owned * share + overall_share) AS score"))
+        .withColumn("slot", F.row_number().over(best_first))
+        .where(F.col("slot") <= slots)
+        .selectExpr("group AS customer_id", "slot", "member AS product_id", "score")
     )
-    charts = checkpointed(charts.select("member", "place"))
-    served = personal.where(F.col("slot") == slots).select("group")
-    waiting = lookup(bought.rows, broadcast_if_small(served, bought.n_groups), ["group"], "anti")
-    offers = personal.drop("slot").union(_popular_offers(bought, charts, waiting, slots))
-    chosen = _best(offers.groupBy(_PAIR).agg(F.max("score").alias("score")), slots)
-    return chosen.selectExpr("group AS customer_id", "slot", "member AS product_id", "score")
