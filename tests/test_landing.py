@@ -35,6 +35,12 @@ def test_reading_is_permissive(lake):
     assert rows_of(lake.landing.read("a.csv")) == expected
 
 
+@pytest.mark.parametrize("n_fields", [21_000, 4_100_000])
+def test_a_line_may_have_any_number_of_surplus_fields(lake, n_fields):
+    deliver(lake, "a.csv", "a,b", "1,2" + "," * n_fields, "3,4")
+    assert rows_of(lake.landing.read("a.csv")) == [("1", "2"), ("3", "4")]
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "*.csv", "..", "../landing/a.csv"])
 def test_only_a_real_file_name_is_found(lake, name):
     deliver(lake, "a.csv", HEADER)
@@ -94,7 +100,7 @@ def test_restored_files_are_verbatim_and_large_ones_come_in_parts(spark, lake):
         part_bytes=600,
     )
     landing = Path(lake.root) / "landing"
-    assert (landing / "small.csv").read_text() == "h\n sooner \nlater\n"
+    assert (landing / "small.csv/part-0000000.csv").read_text() == "h\n sooner \nlater\n"
     written = sorted(landing.glob("large.csv/part*"))
     parts = [part.read_text("utf-8").splitlines() for part in written]
     assert len(parts) > 3

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import running_totals
+from tillhouse.runtime import checkpointed_with
 from tillhouse.sources.folder import literal_path
 from tillhouse.sources.lake import Lake
 
@@ -22,10 +23,9 @@ EXTRACT_TABLES = {
     "fact_sales": schemas.FACT,
 }
 
-_SIZE = "sum(octet_length(line_text) + 1) AS bytes"
+PART_BYTES = 128 * 1024 * 1024
+
 _LINES_PER_BLOCK = 1024
-_SMALLEST_PART = 4 * 1024 * 1024
-_LARGEST_PART = 1024 * 1024 * 1024
 
 # Two numbers and a file name, which is at most 255 bytes long.
 _BLOCK_BYTES = 320
@@ -64,56 +64,38 @@ def restore_landing(lake: Lake, data_dir: str, folder: str = "landing") -> None:
 
 
 def write_text_files(
-    lake: Lake, folder: str, files: DataFrame, lines: DataFrame, part_bytes: int | None = None
+    lake: Lake, folder: str, files: DataFrame, lines: DataFrame, part_bytes: int = PART_BYTES
 ) -> None:
     """Write each of `files` verbatim: its `header_text`, then its `lines` by `line_id`.
 
-    A file beyond `part_bytes` becomes a folder of parts that each repeat the header, so that no
-    task has to write all of it. So does a file whose name Hadoop would hide or misread. By default
-    parts are sized to give each core a few.
+    Every file becomes a folder of parts of about `part_bytes` that each start with the header, so
+    that no task has to write all of a large one.
     """
-    sizes = lines.groupBy("file_name").agg(F.expr(_SIZE))
-    listing = lookup(files, sizes, ["file_name"]).selectExpr(
-        "file_name", "md5(file_name) AS digest", "ifnull(bytes, 0) AS bytes"
-    ).collect()
-    cores = lake.spark.sparkContext.defaultParallelism
-    total_bytes = sum(file.bytes for file in listing)
-    part_bytes = part_bytes or min(max(total_bytes // (4 * cores), _SMALLEST_PART), _LARGEST_PART)
-
     headers = files.selectExpr("file_name", "header_text AS line_text")
-    if any(file.bytes > part_bytes for file in listing):
-        text = _in_parts(headers, lines, part_bytes)
-    else:
-        text = lines.unionByName(headers, allowMissingColumns=True).withColumn("part", F.lit(0))
+    lines = lines.withColumn("block", F.expr(f"line_id div {_LINES_PER_BLOCK}"))
+    blocks = running_totals(
+        lines.groupBy("file_name", "block").agg(F.expr("sum(octet_length(line_text) + 1) bytes")),
+        order_by=["block"],
+        sums={"bytes_through": F.col("bytes")},
+        partition_by=["file_name"],
+    ).selectExpr("file_name", "block", f"(bytes_through - bytes) div {part_bytes} AS part")
+    blocks, found = checkpointed_with(
+        blocks, n=F.count("*"), n_parts=F.approx_count_distinct(F.xxhash64("file_name", "part"))
+    )
+    parts = blocks.drop("block").union(headers.select("file_name", F.lit(0))).distinct()
     staging = f"_restoring_{folder}"
     (
-        text.withColumn("file", F.md5("file_name"))
-        .repartition(cores + 2 * total_bytes // part_bytes, "file", "part")
+        lookup(lines, broadcast_if_small(blocks, found["n"], _BLOCK_BYTES), ["file_name", "block"])
+        .unionByName(lookup(parts, headers, ["file_name"], "inner"), allowMissingColumns=True)
+        .withColumn("file", F.md5("file_name"))
+        .repartition(found["n_parts"] + 1, "file", "part")
         .sortWithinPartitions("file", "part", F.asc_nulls_first("line_id"))
         .select("file", "part", "line_text")
         .write.partitionBy("file", "part")
         .text(lake.folder.path(staging))
     )
-    for file_name, digest, _ in listing:
+    for file_name, digest in files.select("file_name", F.md5("file_name")).collect():
         written = f"{staging}/file={digest}"
-        pieces = lake.folder.leaves(written, depth=1)
-        in_one_piece = len(pieces) == 1 and file_name[0] not in "_." and ":" not in file_name
-        for piece in pieces:
+        for piece in lake.folder.leaves(written, depth=1):
             number = int(piece.split("/")[0].removeprefix("part="))
-            name = file_name if in_one_piece else f"{file_name}/part-{number:07d}.csv"
-            lake.folder.move(f"{written}/{piece}", f"{folder}/{name}")
-
-
-def _in_parts(headers: DataFrame, lines: DataFrame, part_bytes: int) -> DataFrame:
-    """The lines numbered by `part`, in stretches of about `part_bytes`, and a header for each."""
-    lines = lines.withColumn("block", F.expr(f"line_id div {_LINES_PER_BLOCK}"))
-    blocks = running_totals(
-        lines.groupBy("file_name", "block").agg(F.expr(_SIZE)),
-        order_by=["block"],
-        sums={"bytes_through": F.col("bytes")},
-        partition_by=["file_name"],
-    ).selectExpr("file_name", "block", f"(bytes_through - bytes) div {part_bytes} AS part")
-    parts = blocks.drop("block").union(headers.select("file_name", F.lit(0))).distinct()
-    return lookup(lines, measured(blocks, _BLOCK_BYTES), ["file_name", "block"]).unionByName(
-        lookup(parts, headers, ["file_name"], "inner"), allowMissingColumns=True
-    )
+            lake.folder.move(f"{written}/{piece}", f"{folder}/{file_name}/part-{number:07d}.csv")

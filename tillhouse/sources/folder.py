@@ -34,6 +34,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._at(name))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files beneath a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def make(self, name: str = "") -> None:
         """Create a folder and its parents, if absent."""
         self._fs.mkdirs(self._at(name))
@@ -70,11 +77,10 @@ class Folder:
 
     def first_line(self, name: str) -> str | None:
         """The first line of a text file; None for a folder or an empty file."""
-        path = self._at(name)
-        if not self._fs.isFile(path):
+        if not self.is_file(name):
             return None
         jvm = self._spark._jvm
-        text = getattr(jvm, "java.io.InputStreamReader")(self._fs.open(path), "UTF-8")
+        text = getattr(jvm, "java.io.InputStreamReader")(self._fs.open(self._at(name)), "UTF-8")
         try:
             return getattr(jvm, "java.io.BufferedReader")(text).readLine()
         finally:

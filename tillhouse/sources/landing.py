@@ -2,13 +2,13 @@
 
 A large delivery may be a folder of parts that each start with the header; it counts as one file.
 Reading is permissive: blank lines are skipped, short lines are padded with nulls, surplus fields
-are dropped and empty fields are null.
+are dropped, however many, and empty fields are null.
 """
 
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -34,6 +34,10 @@ LINEAGE_PREFIX = "landing/"
 # The column that tells the rows of several files apart. No cleaned name holds a space.
 FILE_NAME = "file name"
 
+# Spark's CSV parser sets aside four bytes for every field that a line may have, and fails a file
+# with a wider line. Room for this many is cheap enough to give without looking at the lines.
+_UNMEASURED_FIELDS = 4_000_000
+
 
 def choose_file(run_date: date, file_name: str | None = None) -> str:
     """The file that a run loads: the one it is given, or else that of its day."""
@@ -60,16 +64,25 @@ class Landing:
         self.separator = separator
         self._known_headers: dict[str, StructType] = {}
 
-    def _scan(self, entries: Iterable[str], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, entries: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The entries' rows. Without a `schema` the scan serves only to name the columns."""
         paths = [literal_path(self.folder.path(entry)) for entry in entries]
-        return self.spark.read.csv(paths, schema, sep=self.separator, header=True)
+        separators = min(sum(map(self.folder.size, entries)), _UNMEASURED_FIELDS)
+        if schema and separators == _UNMEASURED_FIELDS:
+            long_lines = self.spark.read.text(paths).where(F.octet_length("value") > separators)
+            others = F.octet_length(F.replace("value", F.lit(self.separator)))
+            (most,) = long_lines.agg(F.max(F.octet_length("value") - others)).first()
+            separators = max(separators, most or 0)
+        room = separators + 1 + len(schema or ())
+        return self.spark.read.csv(paths, schema, sep=self.separator, header=True, maxColumns=room)
 
     def _header(self, entry: str) -> StructType:
         """A file's columns as Spark names them. A header line seen before needs no job to read."""
         leaves_folder = not {"", ".", ".."}.isdisjoint(entry.split("/"))
         if leaves_folder or not self.folder.exists(entry):
             raise MissingFile(f"The landing folder has no file {entry}.")
-        line = self.folder.first_line(entry)
+        parts = [] if self.folder.is_file(entry) else self.folder.names(entry)
+        line = self.folder.first_line("/".join([entry, *parts[:1]]))
         if line in self._known_headers:
             return self._known_headers[line]
         try:
