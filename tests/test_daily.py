@@ -1,13 +1,16 @@
 import json
 import logging
 from datetime import date
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import HEADER, Stopped, bag_of, data_files, deliver, rows_of, stop_at_call
 from tillhouse import cli
 from tillhouse.errors import BadYear, MissingFile, PublishError
-from tillhouse.plans import daily
+from tillhouse.plans import daily, retries
+from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.daily import run_daily, run_log
 from tillhouse.plans.publish import publish
 from tillhouse.sources.lake import Lake
@@ -37,6 +40,7 @@ def test_two_days_reach_the_warehouse(spark, lake):
             run_daily(lake, day, warehouse=warehouse)
         facts = warehouse.read(spark, "tb_fact_sales", split_by="customer_id")
         assert bag_of(facts) == bag_of(lake.facts.read())
+        assert warehouse.count_and_sum(spark, "tb_fact_sales", "quantity") == (8, 24)
         products = rows_of(warehouse.read(spark, "tb_product_summary"))
     assert rows_of(lake.customer_summary.read()) == [
         (10, 3, 32.5, 9, 180.0, 3.0, 45.0, 70 / 3),
@@ -79,8 +83,9 @@ def test_a_resumed_run_does_not_merge_another_runs_silver(lake):
     assert rows_of(lake.facts.read(), "order_id", "sys_imported_from") == [(1, "landing/a.csv")]
 
 
-def test_a_failed_stage_is_tried_once_more(lake, monkeypatch):
-    failures = [OSError("storage is down")] * 3
+def test_a_failed_stage_is_tried_once_more_after_a_pause(lake, monkeypatch):
+    failures, pauses = [OSError("storage is down")] * 3, []
+    monkeypatch.setattr(retries, "time", SimpleNamespace(sleep=pauses.append))
 
     def flaky(*arguments):
         if failures:
@@ -92,8 +97,30 @@ def test_a_failed_stage_is_tried_once_more(lake, monkeypatch):
         run_daily(lake, FIRST, "a.csv", run_id=1)
     assert len(failures) == 1
     assert rows_of(run_log(lake), "outcome", "fact_rows") == [("failed_silver", 0)]
-    run_daily(lake, FIRST, "a.csv", run_id=1, stop_after="silver")
-    assert not failures
+    run_daily(lake, FIRST, "a.csv", run_id=1, stop_after="silver", retry_seconds=5)
+    assert not failures and pauses == [120, 5]
+
+
+def test_later_runs_load_after_one_fails_in_bronze_or_in_publishing(lake, monkeypatch):
+    def load_bronze_unless_first(lake, run_date, file_name, at):
+        if file_name == "1.csv":
+            raise OSError("storage is down")
+        return load_bronze(lake, run_date, file_name, at)
+
+    monkeypatch.setattr(daily, "load_bronze", load_bronze_unless_first)
+    monkeypatch.setattr(daily, "publish", Mock(side_effect=[PublishError({})] * 2 + [None]))
+    for run in "123":
+        for part in "12":
+            deliver(lake, f"{run}.csv/part-{part}.csv", HEADER, f"{run}{part},1,1,1,1,2025-01-01")
+    requests = [daily.RunRequest(FIRST, f"{run}.csv", run) for run in "123"]
+    errors = daily.run_in_order(lake, requests, warehouse=Warehouse("unused"), retry_seconds=0)
+    assert {run: type(error) for run, error in errors.items()} == {"1": OSError, "2": PublishError}
+    assert sorted(rows_of(run_log(lake), "run_id", "outcome", "fact_rows")) == [
+        ("1", "failed_bronze", 0),
+        ("2", "failed_publish", 2),
+        ("3", "loaded", 4),
+    ]
+    assert sorted(rows_of(lake.facts.read(), "order_id")) == [(21,), (22,), (31,), (32,)]
 
 
 def test_a_refused_run_is_logged_and_takes_a_mended_file_when_started_again(lake):
@@ -133,5 +160,8 @@ def test_command_line(lake, capsys):
     assert command("run", "--date", "2025-01-02") == (1, "")
     statement = f"SELECT max(revenue) FROM {lake.name}_gold.tb_customer_summary"
     assert "180.0" in command("sql", statement)[1]
+    no_such_class = ["--warehouse", "jdbc:none", "--jdbc-driver", "no.Such", "--retry-seconds", "0"]
+    assert cli.main(["publish", lake.root, *no_such_class]) == 1
+    assert "no.Such" in capsys.readouterr().err
     command("undo")
     assert "NULL" in command("sql", statement)[1]

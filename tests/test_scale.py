@@ -2,11 +2,14 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HEADER, deliver, fact_rows, settings, silver_rows
+from tillhouse.models.recommendations import recommend
+from tillhouse.operators import joins, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_facts
 from tillhouse.plans.silver import to_silver
@@ -65,3 +68,34 @@ def test_few_updates_rewrite_their_own_files_in_place(spark, lake, capsys):
     rewritten = rows_to_rewrite(lake.facts, merge)
     assert rewritten.rdd.getNumPartitions() == len(merge.places) == 1
     assert "SortMergeJoin" not in plan_of(merge.updated(rewritten), capsys)
+
+
+def test_a_large_batch_thins_the_facts_before_they_are_shuffled(spark, lake, capsys, monkeypatch):
+    def sales(orders):
+        return [(order, 1, 1, 1, 5.0, "2024-01-01") for order in orders]
+
+    lake.facts.overwrite(fact_rows(spark, sales([None, *range(5000)])))
+    batch = as_facts(silver_rows(spark, {2: sales([7, *range(4990, 5200)])}))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    with mock.patch.object(upsert, "checkpointed_with", wraps=upsert.checkpointed_with) as stored:
+        merge = screen_table(lake.facts, batch, LAST_LOAD_WINS)
+    assert merge.n_keys == 11
+
+    stored.call_args.args[0].explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("file_path" in it or "_metadata" in it for it in shuffled)
+    assert re.search(r"Exchange .*\n.*Aggregate .*\n.*Project .*\n.*HashJoin LeftSemi", plan)
+    assert "GreaterThanOrEqual(order_id,7)" in plan and "IsNotNull(customer_id)" in plan
+    assert joins.narrowed_to_buckets(lake.facts.read(), batch, "order_id").count() == 40
+
+
+def test_accounts_that_buy_everything_do_not_square_the_recommendations(spark):
+    purchases = spark.range(40_000).selectExpr(
+        "explode(array(-1, -2, -3, -4, -5, id div 4)) AS customer_id",
+        "id AS product_id",
+        "1 AS quantity",
+        "DATE '2024-01-01' AS order_date",
+        "TIMESTAMP '2025-01-01' AS sys_imported_at",
+    )
+    assert recommend(purchases).count() == 10 * 10_000

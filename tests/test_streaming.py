@@ -1,11 +1,13 @@
 """Each stream is stopped between storing a delivery and recording that it did."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import HEADER, bag_of, deliver, load_time, silver_rows, stop_at_call
+from tests.support import HEADER, bag_of, deliver, load_time, silver_rows, stop_at_call, table
 from tillhouse.sources.table import Table
 from tillhouse.streaming import ingest, screening, totals
 from tillhouse.streaming.progress import silver_stream
@@ -36,6 +38,33 @@ def test_a_batch_is_merged_once_however_it_is_repeated(lake):
     assert stored == {(3, load_time(3)): 1, (1, None): 1}
 
 
+def test_a_batch_that_comes_too_late_is_reported_and_a_repeat_is_not(lake, caplog):
+    for batches in ({2: [SALE]}, {3: [CORRECTION]}, {1: [ANONYMOUS], 2: [SALE]}):
+        ingest.stream_into_facts(lake, arrive(lake, batches))
+    assert "Passed over the batch of 2025-01-01" in caplog.text and "01-02" not in caplog.text
+    assert bag_of(lake.facts.read(), "quantity") == {(3,): 1}
+
+
+def test_a_stream_never_changes_the_callers_settings(spark, lake):
+    stream = arrive(lake, {1: [SALE]})
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        totals.stream_daily_revenue(lake, stream)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert lake.folder.names("progress/daily_revenue/state/0") == ["0", "1", "2", "3"]
+
+
+def test_an_alert_is_raised_once_though_a_delivery_stops_halfway(spark, lake):
+    usual = table(spark, "product_id long, usual_price double", [(100, 1.0)])
+    stream = arrive(lake, {1: [SALE, ANONYMOUS]})
+    failing = stream.withColumn("order_id", F.expr("if(order_id = 1, 1L, raise_error('stopped'))"))
+    with pytest.raises(StreamingQueryException):
+        screening.stream_price_alerts(lake, failing, usual)
+    for _ in range(2):
+        screening.stream_price_alerts(lake, stream, usual)
+    alerts = bag_of(screening.price_alerts_table(lake).read(), "order_id", "alert")
+    assert alerts == {(1, "high"): 1, (2, "not_finite"): 1}
+
+
 def test_a_sale_is_passed_on_once(lake):
     first = arrive(lake, {2: [SALE, ANONYMOUS], 1: [SALE, SALE]})
     crash_then_resume(screening.stream_first_sightings, lake, first)

@@ -1,11 +1,21 @@
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, bag_of, data_files, fact_rows, rows_of, stop_at_call, table
+from tests.support import (
+    Stopped,
+    bag_of,
+    data_files,
+    fact_rows,
+    rows_of,
+    silver_rows,
+    stop_at_call,
+    table,
+)
 from tillhouse.errors import ReconciliationError, SchemaMismatch
-from tillhouse.plans import maintenance, queries
+from tillhouse.plans import maintenance, queries, summaries
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import LAYERS, Lake, query_tables
 from tillhouse.sources.table import Table, files_of
@@ -47,6 +57,31 @@ def test_a_swap_stopped_at_any_rename_is_whole_or_absent(spark, lake):
     assert endings == {((1,), (2,)), ((3,), (4,))}
 
 
+@pytest.mark.parametrize("bytes_copied", [None, 10], ids=["whole copy", "torn copy"])
+def test_a_rename_that_only_copied_is_completed(spark, lake, monkeypatch, bytes_copied):
+    facts, rename = lake.facts, Folder.move
+    facts.overwrite(fact_rows(spark, [sale(1, "2024-01-01")]))
+    new = fact_rows(spark, [sale(2, "2024-01-02"), sale(3, "2025-01-01"), sale(4, "2025-02-01")])
+    staged, replacing = facts.stage(new), files_of(facts.scan())
+
+    def copy_first_file_only(folder, source, destination):
+        if destination.endswith("pending.json"):
+            return rename(folder, source, destination)
+        root = Path(folder.uri.removeprefix("file:"))
+        source, destination = root / source, root / destination
+        file = source if source.is_file() else min(source.rglob("part-*"))
+        copy = destination / file.relative_to(source)
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        copy.write_bytes(file.read_bytes()[:bytes_copied])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move", copy_first_file_only)
+        facts.swap_in(staged, replacing)
+    assert bag_of(facts.read()) == bag_of(new)
+    facts.swaps.undo_last()
+    assert rows_of(facts.read(), "order_id") == [(1,)]
+
+
 def test_a_failed_overwrite_leaves_the_old_rows(spark, lake):
     stored = lake.table("gold", "numbers")
     stored.overwrite(spark.range(1))
@@ -139,3 +174,25 @@ def test_compaction_report(spark, odd_extract):
     assert {row[:5] for row in report} == set(rows_of(expected))
     assert {files_after for *_, files_after in report} == {1}
     assert max(files_before for *_, files_before, _ in report) > 1
+
+
+def test_a_large_month_of_one_load_is_fragmented_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "_ROWS_PER_FRAGMENTING_TASK", 100)
+    rows = [sale(1, f"2024-0{month}-01") for month in (1, 1, 2, 3, 4, 5) * 100]
+    fact_rows(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/fact_sales.parquet")
+    report = queries.fact_compaction(spark, str(tmp_path)).where("sale_month = '01'")
+    assert rows_of(report, "n_rows", "files_before", "files_after") == [(200, 10, 1)]
+
+
+def test_a_batch_leaves_the_summary_files_of_other_customers_alone(spark, lake):
+    stored = [fact_rows(spark, [(n, n, 1, 1, float("nan"), "2024-01-01")]) for n in (1, 2)]
+    summary = lake.customer_summary.create_if_absent()
+    for number, rows in enumerate(stored):
+        lake.facts.append_once(rows, f"load-{number}")
+        summary.append_once(summaries.summarize_customers(rows), f"load-{number}")
+    untouched = files_of(summary.scan().where("customer_id = 2"))
+    correction = silver_rows(spark, {2: [(1, 1, 1, 1, 5.0, "2024-01-01")]})
+    for _ in range(2):
+        summaries.merge_keeping_customers_current(lake, correction)
+        assert bag_of(summary.read(), "customer_id", "revenue") == {(1, 5.0): 1, (2, "NaN"): 1}
+    assert files_of(summary.scan().where("customer_id = 2")) == untouched

@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag_of, data_files, fact_rows, load_time, silver_rows, table
 from tillhouse.errors import AmbiguousMatch
@@ -144,3 +145,16 @@ def test_catching_up_again_touches_no_file(spark, lake):
     catch_up(lake, silver)
     assert data_files(lake.facts) == before
     assert bag_of(incomplete_keys_table(lake).read(), "order_id") == {(7,): 2}
+
+
+def test_catching_up_quarantines_further_rows_of_a_known_load(spark, lake):
+    first, second = (1, None, 1, 1, float("nan"), None), (2, None, 1, 1, 5.0, None)
+    for rows in ([first], [first, first, second]):
+        catch_up(lake, silver_rows(spark, {1: rows}))
+    assert bag_of(incomplete_keys_table(lake).read(), "order_id") == {(1,): 2, (2,): 1}
+
+
+def test_a_first_load_takes_a_far_off_year(spark, lake):
+    silver = silver_rows(spark, {1: FIRST_DAY[:1]})
+    load_fact(lake, silver.withColumn("order_date", F.expr("DATE '12345-06-07'")))
+    assert bag_of(lake.facts.read_by_name(), "sale_year", "sale_month") == {("+12345", "06"): 1}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.errors import LoadRejected, PublishError
 from tillhouse.plans import bronze, daily, facts, maintenance, publish, summaries
+from tillhouse.plans.retries import RETRY_SECONDS, with_one_retry
 from tillhouse.registry import all_queries
 from tillhouse.runtime import build_session
 from tillhouse.sources.lake import Lake
@@ -32,7 +33,9 @@ def _warehouse(options: Options) -> Warehouse | None:
     if not options.warehouse:
         return None
     properties = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    return Warehouse(options.warehouse, properties, options.warehouse_schema)
+    return Warehouse(
+        options.warehouse, properties, options.warehouse_schema, driver_class=options.jdbc_driver
+    )
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -50,13 +53,15 @@ def _run(options: Options) -> None:
         options.file,
         warehouse=_warehouse(options),
         run_id=options.run_id,
+        retry_seconds=options.retry_seconds,
     )
     print(json.dumps(entry))
 
 
 def _publish(options: Options) -> None:
     """Copy the gold tables to the warehouse."""
-    publish.publish(_lake(options), _warehouse(options))
+    lake, warehouse = _lake(options), _warehouse(options)
+    with_one_retry("publish", lambda: publish.publish(lake, warehouse), options.retry_seconds)
 
 
 def _log(options: Options) -> None:
@@ -133,8 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--file", help="load this landing file instead of the day's")
     run.add_argument("--run-id", help="name the run; the same name again resumes it")
     for added in (run, publishing):
+        added.add_argument("--retry-seconds", type=float, default=RETRY_SECONDS)
         added.add_argument("--warehouse", metavar="JDBC_URL", required=added is publishing)
         added.add_argument("--warehouse-schema")
+        added.add_argument("--jdbc-driver", metavar="CLASS", help="such as org.postgresql.Driver")
     sql.add_argument("statement")
     query.add_argument("query", choices=all_queries(), metavar="query")
     query.add_argument("extract", help="folder of <table>.parquet")

@@ -72,6 +72,23 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, F.broadcast(keys), keys.columns, "semi", match_nulls=True)
 
 
+def narrowed_to_buckets(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` lies in the same bucket as one of `wanted`, so all that may match.
+
+    Buckets are stretches of neighboring integers, or of hashes for any other type. They are as
+    narrow as still lets their list be broadcast, which suits ids that are handed out in order.
+    """
+    is_integer = dict(rows.dtypes)[key] in ("int", "bigint")
+    number = F.expr(f"bigint(`{key}`)" if is_integer else f"xxhash64(`{key}`)")
+    choices = [F.shiftright(number, bits).alias("_bucket") for bits in range(0, 64, 4)]
+    estimates = wanted.agg(*map(F.approx_count_distinct, choices)).first()
+    for bucket, n_buckets in zip(choices, estimates):
+        buckets = wanted.select(bucket).distinct()
+        if fits_in_broadcast(2 * n_buckets, _numeric_row_bytes(buckets)):
+            return narrowed_to(rows.select("*", bucket), buckets).drop("_bucket")
+    return rows
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the other columns of its key's latest history row on or before its day.
 

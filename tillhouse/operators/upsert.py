@@ -9,18 +9,23 @@ are its stored rows or, failing those, its rows in the first batch that has it;
 from the last batch that has it. So a backlog costs the same joins as one batch.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMatch
 from tillhouse.operators.columns import quoted
-from tillhouse.operators.joins import all_present, broadcast_if_small, fits_in_broadcast, lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import (
+    all_present,
+    broadcast_if_small,
+    fits_in_broadcast,
+    lookup,
+    narrowed_to_buckets,
+)
+from tillhouse.runtime import checkpointed_with
 
 # A source with this column is a backlog: its integer values name the batches, oldest smallest.
 BATCH = "_batch"
@@ -48,7 +53,8 @@ class Merge:
 
     `contested` holds, per batch, the keys that are stored or occur in several `batches`. They are
     usually few, and then everything else is done by broadcast, without shuffling source or target.
-    `findings` sums them up in one row per place.
+    There are `n_contested` such rows with at most `n_keys` keys, and a key's new values take at
+    most `update_bytes`.
     """
 
     source: DataFrame
@@ -56,36 +62,22 @@ class Merge:
     applied: list[int]
     rejected: list[int]
     contested: DataFrame
-    findings: list[Row]
+    n_contested: int
+    n_keys: int
+    update_bytes: int
 
-    @property
-    def places(self) -> list[str]:
+    @cached_property
+    def places(self) -> list[int]:
         """The places of the target that hold a row to update."""
-        applied = set(self.applied)
-        return sorted(
-            row.place
-            for row in self.findings
-            if any(case.updates and case[BATCH] in applied for case in row.cases)
-        )
+        if not self.n_contested:
+            return []
+        updating = self.contested.where(f"updates AND array_contains({self._applied}, {BATCH})")
+        return sorted(place for (place,) in updating.select("place").distinct().collect())
 
     @property
     def leaves_target_in_place(self) -> bool:
         """Whether `updated` keeps every row in the task that read it."""
-        return fits_in_broadcast(self._n_keys, self._update_bytes)
-
-    @property
-    def _n_contested(self) -> int:
-        return sum(row.n_contested for row in self.findings)
-
-    @property
-    def _n_keys(self) -> int:
-        """No fewer than the contested keys: each is counted in its last batch, once per place."""
-        return sum(row.n_keys for row in self.findings)
-
-    @property
-    def _update_bytes(self) -> int:
-        longest_text = max((row.text_bytes or 0 for row in self.findings), default=0)
-        return 16 * (len(self.rule.keys) + len(self.rule.assignments)) + longest_text
+        return fits_in_broadcast(self.n_keys, self.update_bytes)
 
     @property
     def _applied(self) -> str:
@@ -96,19 +88,19 @@ class Merge:
         peers = f"array_intersect(batches, {self._applied})"
         is_held = f"(place IS NOT NULL OR {BATCH} > array_min({peers}))"
         is_last = f"{BATCH} = array_max({peers})" if only_last and len(self.applied) > 1 else "true"
-        held = self.contested.where(f"{is_held} AND {is_last}" if self._n_contested else "false")
+        held = self.contested.where(f"{is_held} AND {is_last}" if self.n_contested else "false")
         return held.selectExpr(*map(quoted, self.rule.keys), BATCH)
 
     def _source_rows(self, how: str, only_last: bool = False) -> DataFrame:
         """The accepted rows that find their key already held ("semi"), or that do not ("anti")."""
-        held = broadcast_if_small(self._held(only_last), self._n_contested)
+        held = broadcast_if_small(self._held(only_last), self.n_contested)
         accepted = self.source.where(f"array_contains({self._applied}, {BATCH})")
         return lookup(accepted, held, held.columns, how)
 
     def labelled_source(self) -> DataFrame:
         """Every source row with the `ACTION` it leads to, which is null in a rejected batch."""
         held = self._held().distinct()
-        marks = broadcast_if_small(held.withColumn(ACTION, F.lit("update")), self._n_contested)
+        marks = broadcast_if_small(held.withColumn(ACTION, F.lit("update")), self.n_contested)
         action = f"if(array_contains({self._applied}, {BATCH}), ifnull({ACTION}, 'insert'), NULL)"
         return lookup(self.source, marks, held.columns).withColumn(ACTION, F.expr(action))
 
@@ -122,7 +114,7 @@ class Merge:
     @cached_property
     def _final_values(self) -> DataFrame:
         values = self._updates(only_last=True).drop(BATCH)
-        return broadcast_if_small(values, self._n_keys, self._update_bytes)
+        return broadcast_if_small(values, self.n_keys, self.update_bytes)
 
     def updated(self, target: DataFrame) -> DataFrame:
         """The target's rows, or any part of them, with their final values and an `ACTION`."""
@@ -151,29 +143,44 @@ class Merge:
         """The whole target after the merge."""
         return self.updated(target).union(self.inserted(target.columns)).drop(ACTION)
 
+    def _matched(self, holders: DataFrame) -> DataFrame:
+        """Rows once for each batch that matches them, with the `_old` and `_new` assigned values.
+
+        The window over a key's updates is no longer than the backlog.
+        """
+        in_order = Window.partitionBy(*self.rule.keys).orderBy(BATCH)
+        steps = self._updates().withColumn("_old", F.lag("_new").over(in_order))
+        steps = broadcast_if_small(steps, self.n_contested, 2 * self.update_bytes)
+        matched = lookup(holders, steps, self.rule.keys, "inner")
+        return matched.withColumn("_old", F.coalesce("_old", F.struct(*self.rule.assignments)))
+
     def changes(self, target: DataFrame) -> DataFrame:
         """What each applied batch does, one row per row that it inserts or matches.
 
         Returns the keys, `BATCH`, and the assigned columns as structs `old` and `new`; `old` is
-        null for an insert. The window over a key's updates is no longer than the backlog.
+        null for an insert.
         """
-        keys = list(self.rule.keys)
-        own = F.struct(*self.rule.assignments).alias("_own")
-        fresh = self._source_rows("anti").select(*keys, BATCH, own)
-        in_order = Window.partitionBy(*keys).orderBy(BATCH)
-        steps = self._updates().withColumn("_previous", F.lag("_new").over(in_order))
-        steps = broadcast_if_small(steps, self._n_contested, 2 * self._update_bytes)
-        holders = target.select(*keys, own).union(fresh.drop(BATCH))
-        matched = lookup(holders, steps, keys, "inner").select(
-            *keys, BATCH, F.coalesce("_previous", "_own").alias("old"), F.col("_new").alias("new")
+        keys, assigned = list(self.rule.keys), list(self.rule.assignments)
+        fresh = self._source_rows("anti")
+        matched = self._matched(target.select(keys + assigned).union(fresh.select(keys + assigned)))
+        return matched.selectExpr(*map(quoted, keys), BATCH, "_old old", "_new new").unionByName(
+            fresh.select(*keys, BATCH, F.struct(*assigned).alias("new")), allowMissingColumns=True
         )
-        return matched.unionByName(fresh.withColumnRenamed("_own", "new"), allowMissingColumns=True)
+
+    def undo_rows(self, target: DataFrame) -> DataFrame:
+        """With its `BATCH` and `ACTION`, each row as a batch inserts it, or finds it to update."""
+        fresh = self._source_rows("anti").select(*target.columns, BATCH)
+        found = self._matched(target.union(fresh.drop(BATCH)))
+        found = found.withColumns({name: F.col("_old")[name] for name in self.rule.assignments})
+        updates = found.select(*fresh.columns, F.lit("update").alias(ACTION))
+        return updates.union(fresh.withColumn(ACTION, F.lit("insert")))
 
 
 def _arriving_keys(source: DataFrame, rule: MergeRule, is_backlog: bool) -> DataFrame:
     """Per complete key and batch: whether it is `repeated`, all its `batches`, its text's size."""
     types = dict(source.dtypes)
-    texts = [name for name in rule.assignments.values() if types[name] in ("string", "binary")]
+    carried = (*rule.keys, *rule.assignments.values())
+    texts = [name for name in carried if types[name] in ("string", "binary")]
     text_bytes = " + ".join(f"ifnull(octet_length({quoted(name)}), 0)" for name in texts)
     longest = F.expr(f"max({text_bytes or 0}) AS text_bytes")
     compared = [F.first(rule.only_if_differs).alias("_arriving")] if rule.only_if_differs else []
@@ -187,69 +194,84 @@ def _arriving_keys(source: DataFrame, rule: MergeRule, is_backlog: bool) -> Data
 
 
 def _stored_keys(
-    target: DataFrame, arriving: DataFrame, rule: MergeRule, place: str | None
+    target: DataFrame, arriving: DataFrame, are_few: bool, rule: MergeRule, place: str | None
 ) -> DataFrame:
-    """The arriving keys that the target holds, per `place`, and whether that `updates` a row."""
+    """The arriving keys that the target holds, per `place`, and whether that `updates` a row.
+
+    If the keys are too many to broadcast, the target is first thinned to the neighborhood of their
+    first column, and the copies of a key are folded together before anything is shuffled.
+    """
+    keys = [quoted(key) for key in rule.keys]
     compared = [f"{quoted(rule.only_if_differs)} AS _held"] if rule.only_if_differs else []
-    where = quoted(place) if place else "''"
-    stored = target.selectExpr(*map(quoted, rule.keys), f"{where} AS place", *compared)
-    return (
-        lookup(stored, arriving, rule.keys, "inner")
-        .withColumn("updates", F.expr("NOT _held <=> _arriving" if compared else "true"))
-        .drop("_held", "_arriving")
-        .distinct()
+    details = [f"{quoted(place) if place else 0} AS place", *compared]
+    if are_few:
+        met = lookup(target.selectExpr(*keys, *details), F.broadcast(arriving), rule.keys, "inner")
+    else:
+        nearby = narrowed_to_buckets(target, arriving, rule.keys[0]).groupBy(*keys)
+        stored = nearby.agg(F.expr(f"collect_set(struct({', '.join(details)})) AS _found"))
+        met = stored.join(arriving, list(rule.keys)).select("*", F.inline("_found"))
+    updates = F.expr("NOT _held <=> _arriving" if compared else "true")
+    return met.withColumn("updates", updates).drop("_found", "_held", "_arriving").distinct()
+
+
+def _verdicts(contested: DataFrame, batches: Sequence[int]) -> list[int]:
+    """The batches that apply. Each verdict may hang on those before it."""
+    earlier = f"explode_outer(filter(batches, other -> other < {BATCH})) AS earlier"
+    doubts = (
+        contested.where("repeated")
+        .selectExpr(BATCH, "place IS NOT NULL AS is_stored", earlier)
+        .groupBy(BATCH)
+        .agg(F.max("is_stored"), F.collect_set("earlier"))
     )
-
-
-def _verdicts(cases: Iterable[Row]) -> tuple[list[int], list[int]]:
-    """The applied and the rejected batches. Each verdict may hang on those before it."""
-    by_batch = defaultdict(list)
-    for case in cases:
-        by_batch[case[BATCH]].append(case)
-    applied = set()
-    for batch, own in sorted(by_batch.items()):
-        if not any(case.repeated and (case.stored or case.earlier in applied) for case in own):
-            applied.add(batch)
-    return sorted(applied), sorted(by_batch.keys() - applied)
+    applied = set(batches)
+    for batch, is_stored, earlier_holders in sorted(doubts.collect()):
+        if is_stored or not applied.isdisjoint(earlier_holders):
+            applied.remove(batch)
+    return sorted(applied)
 
 
 def screen(
-    target: DataFrame, source: DataFrame, rule: MergeRule, place: str | None = None
+    target: DataFrame | None, source: DataFrame, rule: MergeRule, place: str | None = None
 ) -> Merge:
-    """Decide which batches apply, from one scan of the target's keys.
+    """Decide which batches apply, from one scan of the target's keys. No target is an empty one.
 
     A batch is rejected if it repeats a key that is stored, or that an earlier applied batch has.
-    `place` names a coarse column of the target, such as its file, by which updates are reported.
+    `place` names a coarse number in the target, such as its file's, by which updates are reported.
     """
     is_backlog = BATCH in source.columns
     if is_backlog and rule.only_if_differs:
         raise ValueError("A rule that skips unchanged rows takes one batch at a time.")
+    batches = [n for (n,) in source.select(BATCH).distinct().collect()] if is_backlog else [0]
     source = source if is_backlog else source.withColumn(BATCH, F.expr("0L"))
-    arriving = _arriving_keys(source, rule, is_backlog)
-    contested = _stored_keys(target, arriving, rule, place)
+    may_match = target is not None or len(batches) > 1
+    if target is None:
+        target, place = source.limit(0), None
+
+    first_key = F.col(quoted(rule.keys[0]))
+    arriving, sent = checkpointed_with(
+        _arriving_keys(source if may_match else source.limit(0), rule, is_backlog),
+        n=F.count("*"),
+        text_bytes=F.zeroifnull(F.max("text_bytes")),
+        lowest=F.min(first_key),
+        highest=F.max(first_key),
+    )
+    update_bytes = 16 * (len(rule.keys) + len(rule.assignments)) + sent["text_bytes"]
+    are_few = fits_in_broadcast(sent["n"], update_bytes + 8 * len(batches))
+    in_range = all_present(*rule.keys) & first_key.between(sent["lowest"], sent["highest"])
+    contested = _stored_keys(target.where(in_range), arriving, are_few, rule, place)
     if is_backlog:
         recurring = arriving.where("size(batches) > 1")
         contested = contested.unionByName(recurring, allowMissingColumns=True)
-    contested = checkpointed(contested)
-    earlier = f"explode_outer(filter(batches, other -> repeated AND other < {BATCH})) AS earlier"
-    everything = contested.selectExpr("*", earlier)
-    if is_backlog:
-        everything = everything.unionByName(source.select(BATCH), allowMissingColumns=True)
-    case = f"struct({BATCH}, place IS NOT NULL AS stored, updates, repeated, earlier)"
-    findings = (
-        everything.groupBy("place")
-        .agg(
-            F.expr(f"collect_set({case}) AS cases"),
-            F.expr("count(repeated) AS n_contested"),
-            F.expr(f"count_if({BATCH} = array_max(batches)) AS n_keys"),
-            F.expr("max(text_bytes) AS text_bytes"),
-        )
-        .collect()
+    contested, found = checkpointed_with(
+        contested,
+        n=F.count("*"),
+        n_keys=F.expr(f"count(if({BATCH} = array_max(batches), 1, NULL))"),
+        any_repeated=F.max("repeated"),
     )
-    if not findings and not is_backlog:
-        return Merge(source, rule, [0], [], contested, findings)
-    applied, rejected = _verdicts(case for row in findings for case in row.cases)
-    return Merge(source, rule, applied, rejected, contested, findings)
+    applied = _verdicts(contested, batches) if found["any_repeated"] else sorted(batches)
+    rejected = sorted(set(batches) - set(applied))
+    sizes = found["n"], found["n_keys"], update_bytes
+    return Merge(source, rule, applied, rejected, contested, *sizes)
 
 
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMatch, BadYear, LoadRejected
 from tillhouse.functions.dates import has_far_off_year, utc_day
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_in_broadcast, lookup
 from tillhouse.operators.upsert import BATCH
 from tillhouse.plans.bronze import business_fields
 from tillhouse.plans.daily import run_daily
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # A file's time of arrival, in microseconds since the epoch, and its name.
 Arrival = tuple[int, str]
 
+# Two numbers and a file name, which is at most 255 bytes long.
+_ARRIVAL_BYTES = 320
+
 
 def in_arrival_order(files: DataFrame) -> list[Arrival]:
     """The files of a table with `arrived_at` and `file_name`, earliest first, then by name."""
@@ -49,6 +52,8 @@ def read_as_silver(
         ({FILE_NAME: name, "micros": at, BATCH: n} for n, (at, name) in enumerate(arrivals)),
         f"`{FILE_NAME}` string, micros bigint, {BATCH} bigint",
     )
+    is_small = fits_in_broadcast(len(arrivals), _ARRIVAL_BYTES)
+    lineage = lineage.hint("broadcast" if is_small else "merge")
     silver = lookup(to_silver(fields, keep=[FILE_NAME]), lineage, [FILE_NAME]).select(
         *SALE,
         "sys_hash",

@@ -12,10 +12,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import AmbiguousMatch, BadYear
-from tillhouse.functions.dates import has_far_off_year
+from tillhouse.errors import AmbiguousMatch
 from tillhouse.operators.columns import with_update_marker, with_year_month
-from tillhouse.operators.joins import all_present, lookup
+from tillhouse.operators.joins import all_present
 from tillhouse.operators.upsert import BATCH, MergeRule, screen
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import CORRECTABLE, KEY, SILVER
@@ -66,15 +65,7 @@ def load_fact(
     silver = lake.silver.read() if silver is None else silver
     if not lake.facts.is_registered():
         lake.facts.create_if_absent().register()
-    years_are_sound, merge = concurrently(
-        lake.spark,
-        [
-            silver.where(has_far_off_year(F.col("order_date"))).isEmpty,
-            lambda: screen_table(lake.facts, as_facts(silver), LAST_LOAD_WINS),
-        ],
-    )
-    if not years_are_sound:
-        raise BadYear("An order date lies outside the years 1 to 9999.")
+    merge = screen_table(lake.facts, as_facts(silver), LAST_LOAD_WINS)
     if merge.rejected:
         raise AmbiguousMatch("Two rows of the batch match the same stored sale.")
     return store_merge(lake.facts, merge, label)
@@ -140,11 +131,11 @@ def catch_up(lake: Lake, silver: DataFrame) -> MergeOutcome:
     """Apply a backlog so that applying it again changes nothing.
 
     Unlike the daily merge it rejects no batch, keeps one row per key, leaves a row alone when its
-    fingerprint is unchanged, and sets rows with incomplete keys aside.
+    fingerprint is unchanged, and sets rows with incomplete keys aside. Each of those is
+    added until the quarantine holds it as often as the backlog does.
     """
     set_aside = incomplete_keys_table(lake).create_if_absent()
-    known_loads = set_aside.read().select("sys_imported_at").distinct()
-    incomplete = lookup(silver.where(~all_present(*KEY)), known_loads, ["sys_imported_at"], "anti")
+    incomplete = silver.where(~all_present(*KEY)).select(SILVER.names).exceptAll(set_aside.read())
 
     def merge() -> MergeOutcome:
         winners = as_facts(checkpointed(latest_per_key(silver)))

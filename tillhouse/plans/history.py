@@ -1,16 +1,18 @@
 """What the overwriting merge forgets: its changes, past versions and restated revenue."""
 
 import uuid
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero
-from tillhouse.operators.joins import all_present
+from tillhouse.functions.money import add_up, from_cents, minus, sum_cents, sum_or_zero
+from tillhouse.operators.joins import all_present, lookup, measured
 from tillhouse.operators.upsert import ACTION, BATCH, Merge, screen
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_backlog, report_rejected
-from tillhouse.schemas import CORRECTABLE, KEY, columns
+from tillhouse.schemas import CORRECTABLE, FACT, KEY, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
 from tillhouse.sources.upserts import MergeOutcome, rows_to_rewrite, screen_table, store_merge
@@ -25,7 +27,7 @@ CHANGES = columns(
 )
 
 
-def _change_feed(facts: DataFrame, merge: Merge) -> DataFrame:
+def _change_feed(merge: Merge, facts: DataFrame) -> DataFrame:
     change_type = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("old.sys_hash").eqNullSafe(F.col("new.sys_hash")), "unchanged")
@@ -41,7 +43,7 @@ def _change_feed(facts: DataFrame, merge: Merge) -> DataFrame:
 
 def pending_changes(facts: DataFrame, silver: DataFrame) -> DataFrame:
     """The change feed that merging silver's batches would give, without touching storage."""
-    return _change_feed(facts, screen(facts, as_backlog(silver), LAST_LOAD_WINS))
+    return _change_feed(screen(facts, as_backlog(silver), LAST_LOAD_WINS), facts)
 
 
 def control_totals(facts: DataFrame, silver: DataFrame) -> DataFrame:
@@ -68,20 +70,56 @@ def changes_table(lake: Lake) -> Table:
     return lake.table("gold", "tb_fact_sales_changes", schema=CHANGES, sort_by=["batch_at"])
 
 
-def merge_with_change_feed(lake: Lake, silver: DataFrame, label: str | None = None) -> MergeOutcome:
-    """Merge silver's batches and append what each did to `changes_table`.
-
-    The changes are stored first, so a stop between the two is mended by repeating the `label`.
-    """
+def _merge_recording(
+    lake: Lake,
+    silver: DataFrame,
+    label: str | None,
+    record: Table,
+    entries: Callable[[Merge, DataFrame], DataFrame],
+) -> MergeOutcome:
+    """The record is stored first, so a stop between the two is mended by repeating the `label`."""
     if earlier := MergeOutcome.find(lake.facts, label):
         return earlier
     label = label or uuid.uuid4().hex
     merge = screen_table(lake.facts, as_backlog(silver), LAST_LOAD_WINS)
     report_rejected(merge.rejected)
-    changes_table(lake).append_once(_change_feed(rows_to_rewrite(lake.facts, merge), merge), label)
+    record.append_once(entries(merge, rows_to_rewrite(lake.facts, merge)), label)
     return store_merge(lake.facts, merge, label)
 
 
+def merge_with_change_feed(lake: Lake, silver: DataFrame, label: str | None = None) -> MergeOutcome:
+    """Merge silver's batches and append what each did to `changes_table`, once per `label`."""
+    return _merge_recording(lake, silver, label, changes_table(lake), _change_feed)
+
+
+def undo_table(lake: Lake) -> Table:
+    """Each whole fact row as a batch inserted it, or as it was before a batch updated it."""
+    schema = columns(*FACT, **{BATCH: "bigint", ACTION: "string"})
+    return lake.table("gold", "tb_fact_sales_undo", schema=schema, sort_by=[BATCH])
+
+
+def merge_keeping_past(lake: Lake, silver: DataFrame, label: str | None = None) -> MergeOutcome:
+    """Merge silver's batches so that `facts_as_of` can go back to any of them, once per `label`."""
+    return _merge_recording(lake, silver, label, undo_table(lake), Merge.undo_rows)
+
+
+def facts_as_of(lake: Lake, load: datetime) -> DataFrame:
+    """The fact table just after a load, if only `merge_keeping_past` has changed it since.
+
+    A key that later loads touched gets back the rows that the first of them found. Rows with an
+    incomplete key are never updated, so their later inserts are only taken away. Nothing is
+    written.
+    """
+    facts, has_key = lake.facts.read(), all_present(*KEY)
+    later = undo_table(lake).create_if_absent().read()
+    later = later.where(F.col(BATCH) > F.unix_micros(F.lit(load)))
+    first_touch = measured(later.where(has_key).groupBy(*KEY).agg(F.min(BATCH).alias(BATCH)))
+    untouched = lookup(facts.where(has_key), first_touch, KEY, "anti")
+    restored = lookup(later.where(F.col(ACTION) == "update"), first_touch, [*KEY, BATCH], "semi")
+    keyless = facts.where(~has_key).exceptAll(later.where(~has_key).select(FACT.names))
+    return untouched.union(restored.select(FACT.names)).union(keyless)
+
+
 def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows and revenue of each order month just before and after each batch that touches it.
 
@@ -105,7 +143,7 @@ def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("total_price").alias("amount"),
     )
     so_far = Window.partitionBy("order_month").orderBy(F.asc_nulls_first("batch_at"))
-    rows_after, cents_after = F.sum("rows").over(so_far), F.sum("cents").over(so_far)
+    rows_after, cents_after = F.sum("rows").over(so_far), add_up(F.col("cents"), so_far)
     return (
         changes.select("batch_at", F.inline(entries))
         .unionByName(opening, allowMissingColumns=True)
@@ -116,7 +154,7 @@ def restatements(facts: DataFrame, changes: DataFrame) -> DataFrame:
             "order_month",
             (rows_after - F.col("rows")).alias("rows_before"),
             rows_after.alias("rows_after"),
-            from_cents(cents_after - F.col("cents")).alias("revenue_before"),
+            from_cents(minus(cents_after, F.col("cents"))).alias("revenue_before"),
             from_cents(cents_after).alias("revenue_after"),
         )
         .where(F.col("batch_at").isNotNull())

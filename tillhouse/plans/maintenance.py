@@ -1,25 +1,19 @@
 """Upkeep of the stored fact table. Each job rewrites only the files it has to, in one swap."""
 
 import hashlib
-from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ReconciliationError
 from tillhouse.operators.columns import with_year_month
-from tillhouse.operators.joins import broadcast_if_small, lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, measured
+from tillhouse.operators.ranking import with_rank
 from tillhouse.quality.facts import is_misfiled
-from tillhouse.runtime import (
-    checkpointed,
-    checkpointed_with,
-    concurrently,
-    literal_rows,
-    written_out,
-)
+from tillhouse.runtime import checkpointed, checkpointed_with, concurrently, written_out
 from tillhouse.schemas import FACT, PARTITION, SALE
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import FILE, FILE_BYTES, POSITION, Table, files_of, in_files
+from tillhouse.sources.table import FILE, FILE_BYTES, POSITION, Table, files_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -29,10 +23,9 @@ _SENIORITY = ("sys_imported_at", "sys_hash", "sys_imported_from", *PARTITION, "s
 
 def repair_partitions(facts: Table) -> int:
     """Move rows whose date was corrected to their new month; return the files rewritten."""
-    scanned = facts.scan()
-    touched = files_of(scanned.where(is_misfiled()))
+    touched = files_of(facts.scan().where(is_misfiled()))
     if touched:
-        facts.swap_in(facts.stage(with_year_month(in_files(scanned, touched))), touched)
+        facts.swap_in(facts.stage(with_year_month(facts.scan(touched))), touched)
     return len(touched)
 
 
@@ -60,7 +53,7 @@ def remove_duplicates(facts: Table, archive: Table) -> DataFrame:
     if touched:
         id_bytes = 32 + max(map(len, touched))
         leaving = broadcast_if_small(surplus.select(row_id), found["n"], id_bytes)
-        kept = lookup(in_files(scanned, touched), leaving, row_id, "anti")
+        kept = lookup(facts.scan(touched), leaving, row_id, "anti")
         removed, remaining = concurrently(
             facts.spark, [lambda: archive.stage(surplus), lambda: facts.stage(kept)]
         )
@@ -78,47 +71,41 @@ def file_inventory(table: Table) -> DataFrame:
     return files.agg(F.count("*").alias("n_rows"))
 
 
-def _bundles(files: list[Row], target_bytes: int) -> list[list[Row]]:
-    """One partition's files, smallest first, in bundles of two or more that fit the target."""
-    bundles, room = [], -1
-    for file in sorted(files, key=lambda file: file[FILE_BYTES]):
-        if file[FILE_BYTES] > room:
-            bundles.append([])
-            room = target_bytes
-        bundles[-1].append(file)
-        room -= file[FILE_BYTES]
-    return [bundle for bundle in bundles if len(bundle) > 1]
+def _bundled_files(table: Table, target_bytes: int) -> DataFrame:
+    """The small files of the `file_inventory`, each in a `_bundle` of two or more from 0 upwards.
+
+    A partition's small files are laid end to end, and those that start within the same stretch of
+    `target_bytes` belong together.
+    """
+    end_to_end = Window.partitionBy(*table.partition_by).orderBy(FILE_BYTES, FILE)
+    start = F.sum(FILE_BYTES).over(end_to_end) - F.col(FILE_BYTES)
+    small = file_inventory(table).where(F.col(FILE_BYTES) < target_bytes)
+    small = checkpointed(small.withColumn("_stretch", F.floor(start / target_bytes)))
+    together = [*table.partition_by, "_stretch"]
+    bundles = with_rank(small.groupBy(together).count().where("count > 1"), together, "_rank")
+    bundles = bundles.selectExpr(*together, "int(_rank - 1) AS _bundle")
+    return lookup(small, bundles, together, "inner", match_nulls=True)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Join each partition's small files into files of up to `target_bytes`; return files replaced.
+    """Join each partition's small files into files of about `target_bytes`; return files replaced.
 
     Each new file is written by a task of its own, and files that are large enough stay as they
     are. Nothing is replaced unless every partition's new files hold as many rows as the old.
     """
-    width = len(table.partition_by)
-    by_partition = defaultdict(list)
-    for file in file_inventory(table).collect():
-        by_partition[file[:width]].append(file)
-    bundles = [one for files in by_partition.values() for one in _bundles(files, target_bytes)]
-    if not bundles:
+    files, found = checkpointed_with(_bundled_files(table, target_bytes), last=F.max("_bundle"))
+    if found["last"] is None:
         return 0
-
-    bundle_of = {file[FILE]: number for number, bundle in enumerate(bundles) for file in bundle}
-    assignment = literal_rows(
-        table.spark,
-        ({FILE: file, "_bundle": number} for file, number in bundle_of.items()),
-        f"{FILE} string, _bundle int",
-    )
-    rows = lookup(in_files(table.scan(), list(bundle_of)), assignment, [FILE], "inner")
-    dealt = rows.repartitionById(len(bundles), "_bundle")
-    staged = table.stage(dealt.drop(FILE, FILE_BYTES, POSITION, "_bundle"), spread=False)
-
-    expected = Counter()
-    for bundle in bundles:
-        expected[bundle[0][:width]] += sum(file.n_rows for file in bundle)
-    found = table.read_staged(staged).groupBy(*table.partition_by).count().collect()
-    if {row[:width]: row["count"] for row in found} != expected:
+    replaced, file_hash = files_of(files), F.xxhash64(FILE).alias("_file_hash")
+    rows = table.scan(replaced).select(*table.read().columns, file_hash)
+    rows = lookup(rows, measured(files.select(file_hash, "_bundle")), ["_file_hash"], "inner")
+    dealt = rows.repartitionById(found["last"] + 1, "_bundle")
+    staged = table.stage(dealt.drop("_file_hash", "_bundle"), spread=False)
+
+    written = table.read_staged(staged).select(*table.partition_by, F.lit(-1))
+    balances = files.select(*table.partition_by, "n_rows").union(written)
+    balances = balances.groupBy(*table.partition_by).agg(F.sum("n_rows").alias("missing"))
+    if not balances.where("missing != 0").isEmpty():
         raise ReconciliationError(f"Compacting {table.path} would change its row counts.")
-    table.swap_in(staged, list(bundle_of))
-    return len(bundle_of)
+    table.swap_in(staged, replaced)
+    return len(replaced)

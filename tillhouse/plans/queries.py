@@ -6,8 +6,7 @@ job promises, such as a restart or a second run, which makes them a rehearsal fo
 
 import json
 import logging
-from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,10 @@ from tillhouse.plans import (
     maintenance,
     publish,
     silver,
+    star,
     summaries,
 )
+from tillhouse.plans.retries import with_one_retry
 from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
 from tillhouse.schemas import BRONZE, LINEAGE, PARTITION, SALE
 from tillhouse.sources.extracts import (
@@ -43,6 +44,12 @@ from tillhouse.sources.warehouse import trial_warehouse
 
 log = logging.getLogger(__name__)
 
+# A rehearsal does not wait out an outage.
+_RETRY_SECONDS = 1.0
+
+# A task that writes so many rows leaves a small file in each of some tens of partitions.
+_ROWS_PER_FRAGMENTING_TASK = 16_000_000
+
 
 def _scheduled_runs(spark: SparkSession, data_dir: str) -> list[daily.RunRequest]:
     """The extract's runs in the order they started."""
@@ -67,7 +74,7 @@ def _lake_before_the_runs(spark: SparkSession, data_dir: str) -> Lake:
 def daily_sales_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every run has taken its file through to the summaries."""
     lake = _lake_before_the_runs(spark, data_dir)
-    daily.run_in_order(lake, _scheduled_runs(spark, data_dir))
+    daily.run_in_order(lake, _scheduled_runs(spark, data_dir), retry_seconds=_RETRY_SECONDS)
     return lake.facts.read()
 
 
@@ -75,9 +82,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary after every run was stopped behind its merge and started again."""
     lake = _lake_before_the_runs(spark, data_dir)
     for run in _scheduled_runs(spark, data_dir):
-        for stop_after in ("fact", "publish"):
-            with suppress(LoadRejected):
-                daily.run_daily(Lake(spark, lake.root, lake.name), *run, stop_after=stop_after)
+        for stage in ("fact", "publish"):
+            reopened = Lake(spark, lake.root, lake.name)
+            if daily.run_in_order(reopened, [run], stop_after=stage, retry_seconds=_RETRY_SECONDS):
+                break
     if not lake.customer_summary.folder.exists():
         summaries.refresh_summaries(lake)
     return lake.customer_summary.read()
@@ -86,7 +94,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after every run has taken its file as far as the fact table."""
     lake = _lake_before_the_runs(spark, data_dir)
-    daily.run_in_order(lake, _scheduled_runs(spark, data_dir), stop_after="fact")
+    runs = _scheduled_runs(spark, data_dir)
+    daily.run_in_order(lake, runs, stop_after="fact", retry_seconds=_RETRY_SECONDS)
     return daily.run_log(lake).withColumn("run_id", F.col("run_id").cast("bigint"))
 
 
@@ -142,7 +151,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
         except LoadRejected as rejection:
             log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
         else:
-            snapshots.append(checkpointed(snapshot(lake.bronze.read_by_name(), run.run_id, names)))
+            held = snapshot(lake.bronze.read_by_name(), run.run_id, names)
+            snapshots.append(written_out(held, "bronze-snapshot"))
     return reduce(DataFrame.union, snapshots)
 
 
@@ -203,6 +213,26 @@ def fact_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.facts.read()
 
 
+def fact_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table as it stood after silver's middle batch, read once all of them are merged."""
+    lake = lake_with_facts(spark, data_dir)
+    outcome = history.merge_keeping_past(lake, read_silver(spark, data_dir))
+    loads = sorted(outcome.applied + outcome.rejected)
+    as_of = facts.instant(loads[(len(loads) - 1) // 2]) if loads else None
+    rows = history.facts_as_of(lake, as_of) if as_of else lake.facts.read()
+    return rows.select(F.lit(as_of).cast("timestamp").alias("as_of"), "*")
+
+
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales after silver's batches, read through dimensions that were started before them."""
+    lake, pending = lake_with_facts(spark, data_dir), read_silver(spark, data_dir)
+    star.extend_dimensions(lake, lake.facts.read())
+    applied = facts.merge_backlog(lake.facts, pending).applied
+    star.extend_dimensions(lake, pending.where(F.unix_micros("sys_imported_at").isin(applied)))
+    star.store_star_sales(lake)
+    return star.read_star(lake)
+
+
 def fact_rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table built from nothing but the delivered files."""
     lake = Lake.scratch(spark)
@@ -285,11 +315,9 @@ def fact_duplicate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's contents and files, after compacting a table stored week by week."""
-    table = Lake.scratch(spark).facts
-    week = F.least(F.floor(F.dayofmonth(utc_day("sys_imported_at")) / 7), F.lit(3))
-    tasks = max(spark.sparkContext.defaultParallelism, 4)
-    fragments = read_facts(spark, data_dir).repartition(tasks, *PARTITION, week)
+    """Each partition's contents and files, after compacting a table that all tasks wrote into."""
+    table, stored = Lake.scratch(spark).facts, read_facts(spark, data_dir)
+    fragments = stored.repartition(4 + stored.count() // _ROWS_PER_FRAGMENTING_TASK)
     table.swap_in(table.stage(fragments, spread=False))
 
     def count_files(name: str) -> DataFrame:
@@ -336,16 +364,33 @@ def warehouse_publish_partial_failure(spark: SparkSession, data_dir: str) -> Dat
             failures = {}
         except PublishError as error:
             failures = error.failures
-        for name in map(publish.warehouse_name, publish.gold_tables(lake)):
+        for table in publish.gold_tables(lake):
+            name = publish.warehouse_name(table)
             report.append({"table_name": name, "published": name not in failures})
             if name not in failures:
-                copy = warehouse.read(spark, name).withColumnRenamed("quantity", "total_quantity")
-                n_rows, units = copy.agg(F.count("*"), F.sum("total_quantity")).first()
+                column = "quantity" if table is lake.facts else "total_quantity"
+                n_rows, units = warehouse.count_and_sum(spark, name, column)
                 report[-1].update(n_rows=n_rows, total_quantity=units)
     columns = "table_name string, published boolean, n_rows bigint, total_quantity bigint"
     return literal_rows(spark, report, columns)
 
 
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's facts against gold's per month, after publishing and again after a merge."""
+    lake = lake_with_facts(spark, data_dir)
+    with trial_warehouse(spark) as warehouse:
+
+        def check(name: str) -> DataFrame:
+            months = publish.reconcile(lake, warehouse)
+            return written_out(months.select(F.lit(name).alias("check_name"), "*"), name)
+
+        send = partial(publish.publish, lake, warehouse, [lake.facts])
+        with_one_retry("publish", send, _RETRY_SECONDS)
+        after_publish = check("after_publish")
+        facts.merge_backlog(lake.facts, read_silver(spark, data_dir))
+        return after_publish.union(check("after_merge"))
+
+
 def warehouse_delta_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export that takes the warehouse from the extract's facts to those after silver."""
     published = read_facts(spark, data_dir)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ReconciliationError
 from tillhouse.functions.casts import lenient_cast
-from tillhouse.functions.fingerprints import row_hash
+from tillhouse.functions.dates import has_far_off_year
+from tillhouse.functions.fingerprints import sale_fingerprint
 from tillhouse.functions.money import is_finite, line_total
 from tillhouse.operators.columns import conform, text_or_null
 from tillhouse.runtime import concurrently
@@ -21,15 +22,21 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
     return (
         conform(bronze, BUSINESS_TYPES, keep)
         .withColumn("total_price", line_total(F.col("quantity"), F.col("price")))
-        .select(*SALE, row_hash(*SALE).alias("sys_hash"), *keep)
+        .select(*SALE, sale_fingerprint().alias("sys_hash"), *keep)
     )
 
 
-def load_silver(lake: Lake, bronze: DataFrame | None = None) -> None:
-    """Replace silver with the typed rows of the lake's bronze table, or of `bronze`."""
-    lake.silver.overwrite(to_silver(lake.bronze.read() if bronze is None else bronze))
+def load_silver(lake: Lake, bronze: DataFrame | None = None) -> int:
+    """Replace silver with the typed rows of the lake's bronze table, or of `bronze`.
+
+    Returns how many of them are dated outside the years 1 to 9999, a sign of misread dates.
+    """
+    typed, tally = to_silver(lake.bronze.read() if bronze is None else bronze), Observation()
+    misdated = F.count(F.when(has_far_off_year(F.col("order_date")), 1)).alias("misdated")
+    lake.silver.overwrite(typed.observe(tally, misdated))
     if not lake.silver.is_registered():
         lake.silver.register()
+    return tally.get["misdated"]
 
 
 def bad_columns(bronze: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import bronze, facts, landing, loads, merges
+from tillhouse.quality import bronze, facts, landing, loads, merges, trace
 from tillhouse.sources.extracts import read_bronze, read_extract, read_facts, read_silver
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
@@ -80,3 +80,9 @@ def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_superseded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a corrected customer id left in the table twice."""
     return facts.superseded_keys(read_facts(spark, data_dir))
+
+
+def landing_line_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered line is loaded, by which run, and which later run overwrites it."""
+    names = ("load_runs", "landing_files", "landing_lines", "fact_sales")
+    return trace.trace_lines(*(read_extract(spark, data_dir, name) for name in names))

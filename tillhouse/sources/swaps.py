@@ -72,6 +72,11 @@ class Swaps:
         names = self._folder.names_ending_in(_DONE, _suffix(label))
         return Swap(**self._folder.read_record(f"{_DONE}/{names[0]}")) if names else None
 
+    def version(self) -> int:
+        """A number that grows by one with each swap, and with each undoing of one."""
+        self.finish_pending()
+        return self._folder.count(_DONE)
+
     def standing(self) -> Iterator[Swap]:
         """The swaps that are neither undone nor an undoing, newest first, read as needed."""
         self.finish_pending()
@@ -142,10 +147,27 @@ class Swaps:
         self._move_once([_PENDING, f"{_DONE}/{swap.number:010d}{_suffix(swap.label)}"])
 
     def _move_once(self, move: list[str]) -> None:
-        """Make a move, unless an earlier attempt or a reader has made it already."""
+        """Make a move, or what an earlier attempt or a reader has left of it."""
         source, destination = move
         try:
             self._folder.move(source, destination)
         except OSError:
-            if self._folder.exists(source) or not self._folder.exists(destination):
+            if not self._folder.exists(destination):
                 raise
+            if self._folder.exists(source):
+                self._complete_copy(source, destination)
+
+    def _complete_copy(self, source: str, destination: str) -> None:
+        """Finish a rename that an object store makes as a copy and then a delete.
+
+        The copy that is not needed is kept with the replaced files.
+        """
+        folder = self._folder
+        if not folder.is_file(source):
+            for name in folder.names(source):
+                self._move_once([f"{source}/{name}", f"{destination}/{name}"])
+        elif folder.size(destination) < folder.size(source):
+            folder.move(destination, self.new_staging())
+            folder.move(source, destination)
+        if folder.exists(source):
+            folder.move(source, self.new_staging())

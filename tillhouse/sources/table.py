@@ -1,7 +1,8 @@
 """A Parquet table at a path, optionally partitioned and optionally named in the catalog."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+import zlib
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
@@ -16,8 +17,10 @@ from tillhouse.operators.columns import quoted
 from tillhouse.sources.folder import Folder, literal_path
 from tillhouse.sources.swaps import Swap, Swaps
 
-# Columns that `Table.scan` adds: a row's file, that file's size, and the row's position in it.
+# Columns that `Table.scan` adds: a row's file, a checksum of that file's name which is cheaper to
+# shuffle, the file's size, and the row's position in it.
 FILE = "_file"
+FILE_NUMBER = "_file_number"
 FILE_BYTES = "_file_bytes"
 POSITION = "_position"
 
@@ -68,12 +71,15 @@ class Table:
         self.folder.make()
         return self
 
-    def _files(self) -> DataFrame:
+    def _files(self, only: Sequence[str] | None = None) -> DataFrame:
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
         self.swaps.finish_pending()
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(literal_path(self.path))
+        if only is None:
+            return reader.parquet(literal_path(self.path))
+        paths = (literal_path(unquote(uri)) for uri in only)
+        return reader.option("basePath", self.folder.uri).parquet(*paths)
 
     def _columns(self) -> list[str]:
         return ["*"] if self.schema is None else [quoted(name) for name in self.schema.names]
@@ -82,15 +88,31 @@ class Table:
         """The rows that the table holds now."""
         return self._files().selectExpr(*self._columns())
 
-    def scan(self) -> DataFrame:
-        """The rows with their `FILE`, `FILE_BYTES` and `POSITION`. Filters on `FILE` skip files."""
-        return self._files().selectExpr(
+    def scan(self, files: Sequence[str] | None = None) -> DataFrame:
+        """All rows or those of some `FILE`s, with the four columns that say where they lie."""
+        own_path = f"substring_index(_metadata.file_path, '/', -{self._depth})"
+        return self._files(files).selectExpr(
             *self._columns(),
             f"_metadata.file_path AS {FILE}",
+            f"crc32({own_path}) AS {FILE_NUMBER}",
             f"_metadata.file_size AS {FILE_BYTES}",
             f"_metadata.row_index AS {POSITION}",
         )
 
+    def files_numbered(self, numbers: Collection[int]) -> list[str]:
+        """The `FILE`s with one of the `FILE_NUMBER`s. Now and then two files share a number."""
+        if not numbers:
+            return []
+        files = {}
+        for uri in self._files().inputFiles():
+            own_path = "/".join(uri.split("/")[-self._depth :])
+            files.setdefault(zlib.crc32(own_path.encode()), []).append(uri)
+        return sorted(uri for number in numbers for uri in files[number])
+
+    @property
+    def _depth(self) -> int:
+        return len(self.partition_by) + 1
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, while Spark splits the large ones among tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
@@ -135,8 +157,7 @@ class Table:
         note: dict[str, Any] | None = None,
     ) -> Swap:
         """Add staged files and retire the `FILE`s in `replacing`, wholly or not at all."""
-        depth = len(self.partition_by) + 1
-        replaced = ["/".join(unquote(uri).split("/")[-depth:]) for uri in replacing]
+        replaced = ["/".join(unquote(uri).split("/")[-self._depth :]) for uri in replacing]
         swap = self.swaps.swap(
             label or uuid.uuid4().hex, staged.folder, staged.files, replaced, note or {}
         )
@@ -224,8 +245,3 @@ class Table:
 def files_of(scanned: DataFrame) -> list[str]:
     """The distinct `FILE`s of scanned rows; never more than Spark's own listing of the table."""
     return sorted(row[FILE] for row in scanned.select(FILE).distinct().collect())
-
-
-def in_files(scanned: DataFrame, files: Sequence[str]) -> DataFrame:
-    """The scanned rows of some files. The other files are not opened."""
-    return scanned.where(f"{FILE} IN ({', '.join(map(sql_text, files))})" if files else "false")

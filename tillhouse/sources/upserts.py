@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import quoted
 from tillhouse.operators.upsert import ACTION, Merge, MergeRule, screen
 from tillhouse.sources.swaps import Swap
-from tillhouse.sources.table import FILE, Table, in_files
+from tillhouse.sources.table import FILE_NUMBER, Table
 
 
 @dataclass(frozen=True)
@@ -34,23 +34,25 @@ class MergeOutcome:
 def screen_table(table: Table, source: DataFrame, rule: MergeRule) -> Merge:
     """Screen a source against a table, creating it if absent, with its files as the places.
 
-    The keys say nothing about a row's partition, so the key columns of all files are scanned.
+    The keys say nothing about a row's partition, so the key columns of all files are scanned, less
+    the row groups that lie outside the range of the source's first key.
     """
-    stored = table.create_if_absent().scan()
-    # Told that a new table is empty, Spark plans its first load without any join.
-    return screen(stored if table.folder.names() else stored.limit(0), source, rule, place=FILE)
+    has_files = table.create_if_absent().swaps.version() or table.folder.names()
+    return screen(table.scan() if has_files else None, source, rule, place=FILE_NUMBER)
 
 
 def rows_to_rewrite(table: Table, merge: Merge) -> DataFrame:
     """All rows of the files in which a merge from `screen_table` updates one."""
-    return in_files(table.scan(), merge.places).selectExpr(*map(quoted, table.schema.names))
+    files = table.files_numbered(merge.places)
+    return table.scan(files).selectExpr(*map(quoted, table.schema.names))
 
 
 def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOutcome:
     """Carry out a merge from `screen_table`: rewrite files with updates, add the inserts."""
     if not merge.applied:
         return MergeOutcome([], merge.rejected)
-    kept = merge.updated(rows_to_rewrite(table, merge))
+    rewritten = rows_to_rewrite(table, merge)
+    kept = merge.updated(rewritten)
     added = merge.inserted(table.schema.names)
     if merge.leaves_target_in_place:
         rows = kept.union(table.spread(added))
@@ -59,7 +61,7 @@ def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOu
     actions = {action: F.expr(f"{ACTION} = '{action}'") for action in ("insert", "update")}
     staged = table.stage(rows, count=actions, spread=False)
     outcome = MergeOutcome(merge.applied, merge.rejected, *map(staged.counts.get, actions))
-    table.swap_in(staged, merge.places, label, {"merge": asdict(outcome)})
+    table.swap_in(staged, rewritten.inputFiles(), label, {"merge": asdict(outcome)})
     return outcome
 
 
@@ -72,3 +74,18 @@ def upsert_table(
     """
     earlier = MergeOutcome.find(table, label)
     return earlier or store_merge(table, screen_table(table, source, rule), label)
+
+
+def count_rows(table: Table) -> int:
+    """The table's rows. The count is kept beside it, and carried over a merge without a scan."""
+    version = table.create_if_absent().swaps.version()
+    current, previous = (f"_counts/{number}.json" for number in (version, version - 1))
+    if known := table.folder.read_record(current):
+        return known["rows"]
+    known, last = table.folder.read_record(previous), next(table.swaps.standing(), None)
+    if known and (merge := MergeOutcome.of(last)) and last.number == version - 1:
+        n_rows = known["rows"] + merge.rows_inserted
+    else:
+        n_rows = table.read().count()
+    table.folder.write_record(current, {"rows": n_rows})
+    return n_rows

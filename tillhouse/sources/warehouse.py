@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_finite
@@ -18,11 +18,18 @@ _ROWS_PER_TRIP = "10000"
 _DERBY_DROPPED = "08006"
 
 
+def without_non_finite(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of NaN and the infinities."""
+    doubles = [name for name, dtype in rows.dtypes if dtype == "double"]
+    return rows.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in doubles})
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database address and its connection `properties`; neither is ever printed.
 
     Not every database can hold NaN or infinity, so these become null unless `keeps_non_finite`.
+    `driver_class` names the JDBC class, which Java may not find by itself in an added jar.
     """
 
     url: str = field(repr=False)
@@ -30,11 +37,16 @@ class Warehouse:
     schema: str | None = None
     max_connections: int = 16
     keeps_non_finite: bool = False
+    driver_class: str | None = None
 
-    def _options(self, table: str) -> dict[str, str]:
+    def _qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema else table
+
+    def _options(self, **subject: str) -> dict[str, str]:
         return {
             "url": self.url,
-            "dbtable": f"{self.schema}.{table}" if self.schema else table,
+            **({"driver": self.driver_class} if self.driver_class else {}),
+            **subject,
             "numPartitions": str(self.max_connections),
             "batchsize": _ROWS_PER_TRIP,
             "fetchsize": _ROWS_PER_TRIP,
@@ -43,20 +55,33 @@ class Warehouse:
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Replace a table, its column types included, over several connections at once."""
-        if not self.keeps_non_finite:
-            doubles = [name for name, dtype in rows.dtypes if dtype == "double"]
-            rows = rows.withColumns({n: F.when(is_finite(F.col(n)), F.col(n)) for n in doubles})
-        rows.write.format("jdbc").options(**self._options(table)).mode("overwrite").save()
+        rows = rows if self.keeps_non_finite else without_non_finite(rows)
+        options = self._options(dbtable=self._qualified(table))
+        rows.write.format("jdbc").options(**options).mode("overwrite").save()
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of the integer column `split_by` if one is given."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
+        reader = spark.read.format("jdbc").options(**self._options(dbtable=self._qualified(table)))
         if split_by:
-            low, high = reader.load().agg(F.min(split_by), F.max(split_by)).first()
+            low, high = self._aggregate(spark, table, split_by, "MIN({})", "MAX({})")
             if low is not None:
                 reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
+    def count_and_sum(self, spark: SparkSession, table: str, column: str) -> tuple[int, int | None]:
+        """A table's rows and the sum of an integer column, both computed by the database."""
+        wide_sum = "SUM(CAST({} AS DECIMAL(31, 0)))"
+        n_rows, total = self._aggregate(spark, table, column, "COUNT(*)", wide_sum)
+        return int(n_rows), None if total is None else int(total)
+
+    def _aggregate(self, spark: SparkSession, table: str, column: str, *formulas: str) -> Row:
+        """Have the database compute formulas in which `{}` stands for the column."""
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        name = dialect.quoteIdentifier(column)
+        figures = ", ".join(f"{it.format(name)} AS figure_{n}" for n, it in enumerate(formulas))
+        options = self._options(query=f"SELECT {figures} FROM {self._qualified(table)}")
+        return spark.read.format("jdbc").options(**options).load().first()
+
     def without_secrets(self, message: str) -> str:
         """A message from the database with the address and the properties' values masked."""
         secrets = filter(None, [self.url, *self.properties.values()])

@@ -1,11 +1,13 @@
 """Streams that load the lake: landing files into silver, and silver into the fact table."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.upsert import BATCH
 from tillhouse.plans.backfill import in_arrival_order, read_as_silver
-from tillhouse.plans.facts import merge_backlog
+from tillhouse.plans.facts import instant, merge_backlog
 from tillhouse.schemas import SILVER
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import file_of
@@ -18,6 +20,8 @@ from tillhouse.streaming.progress import (
     run_up_to_date,
 )
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -73,14 +77,24 @@ def stream_landing(lake: Lake, manifest: DataFrame | None = None) -> None:
 def stream_into_facts(lake: Lake, silver: DataFrame) -> None:
     """Merge a stream of whole batches, which must arrive in order, into the fact table.
 
-    A batch no newer than the last one streamed is a repeat and is passed over, even if it comes
-    again in new files. An ambiguous batch is reported and skipped, and the stream goes on.
+    A batch no newer than the last one streamed is passed over, even if it comes in new files. It is
+    reported unless it repeats one that was applied. An ambiguous batch is reported and skipped too,
+    and the stream goes on.
     """
 
     def merge(rows: DataFrame, label: str) -> None:
         deliveries = (swap for swap in lake.facts.swaps.standing() if is_delivery(swap.label))
-        if previous := MergeOutcome.of(next(deliveries, None)):
-            rows = rows.where(F.unix_micros("sys_imported_at") > max(previous.applied))
+        outcomes = map(MergeOutcome.of, deliveries)
+        if previous := next(outcomes, None):
+            batch = F.unix_micros("sys_imported_at")
+            is_old = batch <= max(previous.applied)
+            unseen = {at for (at,) in rows.where(is_old).select(batch).distinct().collect()}
+            while unseen and previous:
+                unseen -= set(previous.applied)
+                previous = next(outcomes, None)
+            for at in sorted(unseen):
+                log.warning("Passed over the batch of %s: a newer one came first.", instant(at))
+            rows = rows.where(~is_old)
         merge_backlog(lake.facts, rows, label)
 
     writer = silver.writeStream.foreachBatch(once_per_delivery(lake.facts, merge))

@@ -5,9 +5,8 @@ scheduler can start it as often as it likes. After a crash Spark hands the last
 the table's record of its swaps tells whether that one has already taken effect.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,41 +28,30 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SETTINGS_LOCK = threading.Lock()
-
 
 def silver_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The silver rows of the Parquet files that appear in `inbox`, or in folders moved into it."""
     return spark.readStream.schema(SILVER).options(**WATCH_EVERY_FILE).parquet(inbox)
 
 
-@contextmanager
-def _session_set_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
-def run_up_to_date(
-    writer: DataStreamWriter, lake: Lake, job: str, settings: Mapping[str, str] | None = None
-) -> None:
-    """Process all that has arrived since `job` last ran in this lake, then stop.
-
-    A stream copies the session's settings as it starts, so `settings` are set for just that moment.
-    """
+def with_own_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a new session, which has the settings of its old one except for these."""
+    spark = stream.sparkSession
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def run_up_to_date(writer: DataStreamWriter, lake: Lake, job: str) -> None:
+    """Process all that has arrived since `job` last ran in this lake, then stop."""
     writer = writer.option("checkpointLocation", lake.path("progress", job))
-    with _session_set_to(lake.spark, settings or {}):
-        stream = writer.trigger(availableNow=True).start()
-    stream.awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def is_delivery(label: str) -> bool:

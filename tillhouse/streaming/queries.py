@@ -65,9 +65,9 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sale of the silver stream, once."""
-    lake = Lake.scratch(spark)
+    lake, expected_sales = Lake.scratch(spark), read_silver(spark, data_dir).count()
     for silver in _deliveries(lake, data_dir):
-        screening.stream_first_sightings(lake, silver)
+        screening.stream_first_sightings(lake, silver, expected_sales)
     return screening.first_sightings_table(lake).read()
 
 

@@ -9,13 +9,18 @@ from tillhouse.operators.joins import all_present, lookup
 from tillhouse.schemas import KEY, SALE, SILVER, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
+from tillhouse.sources.upserts import count_rows
 from tillhouse.streaming.progress import (
     STATE_ON_DISK,
     STATE_PARTITIONS,
     once_per_delivery,
     run_up_to_date,
+    with_own_settings,
 )
 
+# About three gigabytes of state on an executor's disk.
+_SALES_PER_PARTITION = 30_000_000
+
 
 def first_sightings_table(lake: Lake) -> Table:
     """Each distinct sale once, with the time it was `first_seen_at`."""
@@ -23,13 +28,17 @@ def first_sightings_table(lake: Lake) -> Table:
     return lake.table("silver", "tb_first_sightings", schema=schema).create_if_absent()
 
 
-def stream_first_sightings(lake: Lake, silver: DataFrame, partitions: int | None = None) -> None:
+def stream_first_sightings(lake: Lake, silver: DataFrame, expected_sales: int = 0) -> None:
     """Append each sale the first time it is seen, however much later it comes again.
 
     The state is an aggregate and not `dropDuplicates`, which would shuffle every copy of a sale to
     one task and keep any of them. A sale is new while all its copies stem from one delivery. State
-    never expires, so it is kept in RocksDB, in so many `partitions` or else one per core.
+    never expires, so it is kept in RocksDB. The first start divides it for good, into enough
+    partitions for `expected_sales` or, if that is more, ten times the lake's facts.
     """
+    expected_sales = max(expected_sales, 10 * count_rows(lake.facts))
+    partitions = str(4 + expected_sales // _SALES_PER_PARTITION)
+    silver = with_own_settings(silver, {**STATE_ON_DISK, STATE_PARTITIONS: partitions})
     sightings = first_sightings_table(lake)
     seen = (
         silver.withColumn("delivered_at", F.current_timestamp())
@@ -41,9 +50,7 @@ def stream_first_sightings(lake: Lake, silver: DataFrame, partitions: int | None
     )
     writer = seen.where("is_new").drop("is_new").writeStream.outputMode("update")
     append = once_per_delivery(sightings, sightings.append_once)
-    partitions = partitions or lake.spark.sparkContext.defaultParallelism
-    settings = {**STATE_ON_DISK, STATE_PARTITIONS: str(partitions)}
-    run_up_to_date(writer.foreachBatch(append), lake, "first_sightings", settings)
+    run_up_to_date(writer.foreachBatch(append), lake, "first_sightings")
 
 
 def price_alerts(sales: DataFrame, usual: DataFrame) -> DataFrame:

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.functions.money import CENTS, from_cents, sum_cents, sum_or_zero
-from tillhouse.operators.joins import all_present, broadcast_if_small, lookup
+from tillhouse.functions.money import CENTS, add_up, from_cents, minus, sum_cents, sum_or_zero
+from tillhouse.operators.joins import all_present, narrowed_to_buckets
 from tillhouse.runtime import checkpointed, checkpointed_with, concurrently
 from tillhouse.schemas import KEY, SILVER
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Table
-from tillhouse.streaming.progress import STATE_PARTITIONS, once_per_delivery, run_up_to_date
+from tillhouse.sources.table import Table, files_of
+from tillhouse.streaming.progress import (
+    STATE_PARTITIONS,
+    once_per_delivery,
+    run_up_to_date,
+    with_own_settings,
+)
 
 LATE_AFTER_DAYS = 7
 
@@ -53,15 +58,16 @@ def stream_daily_revenue(lake: Lake, silver: DataFrame) -> None:
     def renew(days: DataFrame, label: str) -> None:
         daily.swap_all(daily.stage(days), label)
 
+    silver = with_own_settings(silver, {STATE_PARTITIONS: "4"})
     writer = daily_revenue(silver).writeStream.outputMode("complete")
     writer = writer.foreachBatch(once_per_delivery(daily, renew))
-    run_up_to_date(writer, lake, "daily_revenue", {STATE_PARTITIONS: "4"})
+    run_up_to_date(writer, lake, "daily_revenue")
 
 
 def _lines_table(lake: Lake) -> Table:
-    """Every row that has been the current one of its line; append only."""
+    """The current row of each line. Each file holds a narrow range of orders."""
     schema = StructType([SILVER[name] for name in (*KEY, *_PRECEDENCE)])
-    return lake.table("silver", "tb_line_versions", schema=schema, sort_by=KEY).create_if_absent()
+    return lake.table("silver", "tb_current_lines", schema=schema, sort_by=KEY).create_if_absent()
 
 
 def _totals_table(lake: Lake) -> Table:
@@ -78,29 +84,36 @@ def product_totals(lake: Lake) -> DataFrame:
     return totals.withColumn("revenue", from_cents(F.col("revenue")))
 
 
-def _replacements(lines: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The lines whose current row a delivery changes, as structs `old` (null if new) and `new`."""
-    current = F.max(F.struct(*_PRECEDENCE))
-    arriving, found = checkpointed_with(
-        delivery.where(all_present(*KEY)).groupBy(*KEY).agg(current.alias("new")), n=F.count("*")
+def _compared(lines: Table, delivery: DataFrame) -> tuple[list[str], DataFrame]:
+    """The files with orders of a delivery, and the lines of both with their `old` and `new` row.
+
+    Of the other files, at most the order ids are read.
+    """
+    row = F.struct(*_PRECEDENCE)
+    arriving, orders = checkpointed_with(
+        delivery.where(all_present(*KEY)).groupBy(*KEY).agg(F.max(row).alias("new")),
+        lowest=F.min("order_id"),
+        highest=F.max("order_id"),
     )
-    keys = broadcast_if_small(arriving.select(*KEY), found["n"])
-    known = lookup(lines, keys, KEY, "semi").groupBy(*KEY).agg(current.alias("old"))
-    return arriving.join(known, list(KEY), "left").where("old IS NULL OR new > old")
+    in_range = lines.scan().where(F.col("order_id").between(orders["lowest"], orders["highest"]))
+    touched = files_of(narrowed_to_buckets(in_range, arriving, "order_id"))
+    known = lines.scan(touched).select(*KEY, row.alias("old"))
+    return touched, checkpointed(arriving.join(known, list(KEY), "full"))
 
 
 def _adjusted(totals: DataFrame, replacements: DataFrame) -> DataFrame:
     differences = replacements.groupBy("product_id").agg(
         F.count_if(F.col("old").isNull()),
         sum_or_zero("new.quantity") - sum_or_zero("old.quantity"),
-        sum_cents(F.col("new.total_price")) - sum_cents(F.col("old.total_price")),
+        minus(sum_cents(F.col("new.total_price")), sum_cents(F.col("old.total_price"))),
         F.max("new.sys_imported_at"),
     )
     return (
         totals.union(differences)
         .groupBy("product_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("n_lines", "total_quantity", "cents")),
+            *(F.sum(name).alias(name) for name in ("n_lines", "total_quantity")),
+            add_up(F.col("cents")).alias("cents"),
             F.max("last_imported_at").alias("last_imported_at"),
         )
     )
@@ -116,17 +129,19 @@ def stream_product_totals(lake: Lake, silver: DataFrame) -> None:
     lines, totals = _lines_table(lake), _totals_table(lake)
 
     def apply(delivery: DataFrame, label: str) -> None:
-        replacements = checkpointed(_replacements(lines.read(), delivery))
+        touched, compared = _compared(lines, delivery)
+        replacements = compared.where("old IS NULL OR new > old")
+        current = compared.withColumn("row", F.greatest("old", "new")).select(*KEY, "row.*")
         new_totals, new_lines = concurrently(
             lake.spark,
             [
                 lambda: totals.stage(_adjusted(totals.read(), replacements)),
-                lambda: lines.stage(replacements.select(*KEY, "new.*")),
+                lambda: lines.stage(current.repartitionByRange(*KEY)),
             ],
         )
         if not totals.swaps.find(label):
             totals.swap_all(new_totals, label)
-        lines.swap_in(new_lines, label=label)
+        lines.swap_in(new_lines, touched, label)
 
     writer = silver.writeStream.foreachBatch(once_per_delivery(lines, apply))
     run_up_to_date(writer, lake, "product_totals")
