@@ -32,7 +32,8 @@ SYMBOLS = b"#*$%&|<>"
 
 _LINES = byte_classes("\n")
 
-# Ranks are off by about 0.3% at most, and exact in a group of up to this many documents.
+# A sketch is exact up to this many documents. Beyond that its ranks are off by up to about 0.3%, at
+# random, so the thresholds of a large group can differ slightly between runs.
 _SKETCH_SIZE = 1024
 
 
