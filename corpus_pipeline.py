@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of `documents` and drop any others. Nulls, empty and very long
 texts, repeated rows and empty tables pass through as the operators in `tillhouse.llm` define.
+
+From a shell: `python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from tillhouse.llm.mixing import allocate_mix, cyclic_weights, repeat_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.queries import MIX_WEIGHTS, tokens_with_digests, toxicity_model
 from tillhouse.llm.toxicity import score_toxicity
-from tillhouse.runtime import written_out
+from tillhouse.runtime import build_session, written_out
 from tillhouse.sources.extracts import read_extract
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -65,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_new_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
