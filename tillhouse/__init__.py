@@ -1,3 +1,3 @@
 """Tillhouse turns a shop's daily sales files into analytics tables, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
