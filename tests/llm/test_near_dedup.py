@@ -67,14 +67,16 @@ def test_crowded_buckets_lose_no_link_and_cost_about_one_comparison_per_text(spa
     two_close_crowds = [
         edited(numbered_words("n", start, start + 200), 1, dice) for start in [0, 36] * 150
     ]
-    rows = with_shuffled_ids(quoting + hidden_pairs + two_close_crowds + ["the same text"] * 300)
+    near_misses = [edited(numbered_words("m", 0, 200), 5, dice) for _ in range(400)]
+    crowds = quoting + hidden_pairs + two_close_crowds + near_misses
+    rows = with_shuffled_ids(crowds + ["the same text"] * 300)
     with (
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         mock.patch.object(joins, "BROADCAST_BYTES", 0),
         mock.patch.object(near_dedup, "_verified", wraps=near_dedup._verified) as verified,
     ):
         assert grouped(documents(spark, rows)) == by_brute_force(rows)
-    assert sum(call.args[0].count() for call in verified.call_args_list) < 800
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 2 * len(crowds)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

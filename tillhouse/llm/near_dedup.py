@@ -12,7 +12,8 @@ No bucket is expanded into all its pairs, so copies and boilerplate may fill buc
 3. Nodes that still share half-keys with another group are settled exactly. Their shingles are
    ordered from rare to common, and two nodes of different groups are verified only if enough
    shingles remain from their first shared one on (Xiao et al., 2008). A passage that thousands of
-   documents quote comes last in that order, and so pairs none of them.
+   documents quote comes last in that order, and so pairs none of them. Parity bits of the shingles
+   give a lower bound on how many differ (Sandes et al., 2020), which rules out most near misses.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from tillhouse.operators.joins import lookup, measured
 from tillhouse.runtime import written_out
 
 _ROW = ["doc_id", "text_hash"]
+_PARITY_LONGS = 16
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     stars = as_stars(_verified(_with_leaders(hopeful), texts, similarity))
 
     undecided = _sharing_half_keys(_with_components(hopeful, stars)).select("node", "component")
-    prefixes = _prefixes(lookup(texts, measured(undecided), ["node"], "inner"), similarity)
-    stars = as_stars(stars.union(_verified(_across_components(prefixes), texts, similarity)))
+    sets = _spelled_out(lookup(texts, measured(undecided), ["node"], "inner"), similarity)
+    remaining = _across_components(sets, similarity.percent)
+    stars = as_stars(stars.union(_verified(remaining, texts, similarity)))
 
     nodes = _with_components(nodes, stars)
     heads = nodes.groupBy("component").agg(F.min("first").alias("head"))
@@ -210,20 +213,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return compared.where("is_linked").selectExpr(*ends)
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's rarest contested shingles, as far as one can be the first that a partner shares.
-
-    Only the shingles from there on could be shared, which limits the partner's size to `reach`.
-    """
+def _spelled_out(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's `shingles`, and the `parity` of how many of them hash to each bit."""
 
     def spell_out(own_texts: pa.Array) -> list:
-        sets = _shingle_sets(own_texts, similarity.n_words)
+        sets, n_bits = _shingle_sets(own_texts, similarity.n_words), 64 * _PARITY_LONGS
         offsets = offsets_from(np.array([len(own) for own in sets]))
-        return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
+        shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+        counts = (np.bincount(own.view(np.int64) % n_bits, minlength=n_bits) for own in sets)
+        return [shingles, [np.packbits(own % 2).view(np.int64) for own in counts]]
+
+    outputs = "shingles array<long>, parity array<long>"
+    sets = map_slices(texts, ["node", "component"], [F.col("text")], spell_out, outputs)
+    return written_out(sets, "minhash-sets")
 
-    keep, percent = ["node", "component"], similarity.percent
-    sets = map_slices(texts, keep, [F.col("text")], spell_out, "shingles array<long>")
-    shingles = sets.selectExpr(*keep, "bigint(size(shingles)) AS size", "explode(shingles) shingle")
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each node's rarest contested shingles, as far as one can be the first that a partner shares.
+
+    Only the shingles from there on could be shared, which limits the partner's size to `reach`.
+    """
+    shingles = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "shingles")
+    shingles = shingles.withColumn("shingle", F.explode("shingles")).drop("shingles")
     common_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle")
     entries = (
         lookup(shingles, _contested(shingles, "shingle"), ["shingle"], "inner")
@@ -234,12 +245,13 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return written_out(entries, "minhash-prefixes")
 
 
-def _across_components(prefixes: DataFrame) -> DataFrame:
+def _across_components(sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of `node` and `other` from different components that have each other in reach.
 
     The smaller of the two has even its own size in reach, which rules out the shingles of a long
     quoted passage. Members of a shingle's main component are never joined with each other.
     """
+    prefixes = _prefixes(sets, percent)
     shares = prefixes.groupBy("shingle", "component").agg(
         F.count("*").alias("n_holders"), F.min("size").alias("smallest")
     )
@@ -250,7 +262,9 @@ def _across_components(prefixes: DataFrame) -> DataFrame:
     )
     entries = lookup(prefixes, buckets.where("n_components > 1"), ["shingle"], "inner")
     entries = entries.where("reach >= smallest").withColumn("is_main", F.expr("component = main"))
-    entries = written_out(entries.select(*prefixes.columns, "is_main"), "minhash-entries")
+    entries = entries.select(*prefixes.columns, "is_main").join(sets["node", "parity"], "node")
+    entries = written_out(entries, "minhash-entries")
+    flipped = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(_PARITY_LONGS))
 
     # The smaller node's side of the bucket is part of the join key. Outsiders visit both sides.
     smaller = entries.where("reach >= size").withColumnRenamed("is_main", "side").alias("a")
@@ -259,6 +273,7 @@ def _across_components(prefixes: DataFrame) -> DataFrame:
         smaller.join(entries.withColumn("side", sides).alias("b"), ["shingle", "side"])
         .where("a.component != b.component AND (a.size, a.node) < (b.size, b.node)")
         .where("a.size <= b.reach AND b.size <= a.reach")
+        .where(f"{100 + percent} * ({flipped}) <= {100 - percent} * (a.size + b.size)")
         .selectExpr("a.node", "b.node AS other")
         .distinct()
     )

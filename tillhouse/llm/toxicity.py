@@ -255,6 +255,7 @@ def _fit_lexicon(
 
     misfit = deviance(n_toxic, n * usual) + deviance(n - n_toxic, n * (1 - usual))
     leans = (n_toxic > F.greatest(n * usual, min_share * all_toxic)) & (misfit > significance**2)
+    # Each of these has `min_share` of its view's toxic mentions, which bounds their number.
     stems = stems.where(leans).select("view", "stem", posterior(usual).alias("share"))
     words = words.join(F.broadcast(stems), ["view", "stem"], "left")
     words = words.where(leans | (F.col("share").isNotNull() & (n > min_share * everything)))
