@@ -104,7 +104,7 @@ class Table:
         if not numbers:
             return []
         files = {}
-        for uri in self._files().inputFiles():
+        for uri in files_behind(self._files()):
             own_path = "/".join(uri.split("/")[-self._depth :])
             files.setdefault(zlib.crc32(own_path.encode()), []).append(uri)
         return sorted(uri for number in numbers for uri in files[number])
@@ -245,3 +245,9 @@ class Table:
 def files_of(scanned: DataFrame) -> list[str]:
     """The distinct `FILE`s of scanned rows; never more than Spark's own listing of the table."""
     return sorted(row[FILE] for row in scanned.select(FILE).distinct().collect())
+
+
+def files_behind(rows: DataFrame) -> list[str]:
+    """`rows.inputFiles()` in a single call to the JVM, instead of one call per file."""
+    sequences = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()

@@ -1,5 +1,6 @@
 """The upsert into a stored table, which rewrites only the files that hold a changed row."""
 
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import quoted
 from tillhouse.operators.upsert import ACTION, Merge, MergeRule, screen
 from tillhouse.sources.swaps import Swap
-from tillhouse.sources.table import FILE_NUMBER, Table
+from tillhouse.sources.table import FILE_NUMBER, Table, files_behind
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOu
     actions = {action: F.expr(f"{ACTION} = '{action}'") for action in ("insert", "update")}
     staged = table.stage(rows, count=actions, spread=False)
     outcome = MergeOutcome(merge.applied, merge.rejected, *map(staged.counts.get, actions))
-    table.swap_in(staged, rewritten.inputFiles(), label, {"merge": asdict(outcome)})
+    table.swap_in(staged, files_behind(rewritten), label, {"merge": asdict(outcome)})
     return outcome
 
 
@@ -87,5 +88,7 @@ def count_rows(table: Table) -> int:
         n_rows = known["rows"] + merge.rows_inserted
     else:
         n_rows = table.read().count()
-    table.folder.write_record(current, {"rows": n_rows})
+    # Another thread may have counted the same version meanwhile.
+    with suppress(FileExistsError):
+        table.folder.write_record(current, {"rows": n_rows})
     return n_rows
