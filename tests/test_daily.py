@@ -1,5 +1,6 @@
 import json
 import logging
+import time
 from datetime import date
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -58,7 +59,8 @@ def test_two_days_reach_the_warehouse(spark, lake):
 
 def test_a_run_stopped_inside_its_merge_resumes_without_doubling(spark, lake):
     deliver(lake, "a.csv", HEADER, *SALES)
-    with stop_at_call(Swaps, "_finish", 1), pytest.raises(Stopped):
+    # The swaps of bronze and silver come first.
+    with stop_at_call(Swaps, "_finish", 3), pytest.raises(Stopped):
         run_daily(lake, FIRST, "a.csv", run_id=1)
     silver_files = data_files(lake.silver)
 
@@ -102,10 +104,10 @@ def test_a_failed_stage_is_tried_once_more_after_a_pause(lake, monkeypatch):
 
 
 def test_later_runs_load_after_one_fails_in_bronze_or_in_publishing(lake, monkeypatch):
-    def load_bronze_unless_first(lake, run_date, file_name, at):
+    def load_bronze_unless_first(lake, run_date, file_name, *others):
         if file_name == "1.csv":
             raise OSError("storage is down")
-        return load_bronze(lake, run_date, file_name, at)
+        return load_bronze(lake, run_date, file_name, *others)
 
     monkeypatch.setattr(daily, "load_bronze", load_bronze_unless_first)
     monkeypatch.setattr(daily, "publish", Mock(side_effect=[PublishError({})] * 2 + [None]))
@@ -123,6 +125,22 @@ def test_later_runs_load_after_one_fails_in_bronze_or_in_publishing(lake, monkey
     assert sorted(rows_of(lake.facts.read(), "order_id")) == [(21,), (22,), (31,), (32,)]
 
 
+def test_overlapping_runs_take_effect_in_order_though_the_first_is_slowest(lake, monkeypatch):
+    def load_bronze_slowly(lake, run_date, file_name, *others):
+        time.sleep(3 if file_name == "1.csv" else 0)
+        return load_bronze(lake, run_date, file_name, *others)
+
+    monkeypatch.setattr(daily, "load_bronze", load_bronze_slowly)
+    for run in "134":
+        deliver(lake, f"{run}.csv", HEADER, f"0,1,1,{run},1,2025", f"{run},1,1,0,1,2025")
+    daily.run_in_order(lake, [daily.RunRequest(FIRST, f"{run}.csv", run) for run in "1234"])
+    logged = sorted(rows_of(run_log(lake), "run_id", "rows_updated", "fact_rows"))
+    assert logged == [("1", 0, 2), ("2", 0, 2), ("3", 1, 3), ("4", 1, 4)]
+    assert rows_of(lake.customer_summary.read(), "total_orders", "total_quantity") == [(4, 4)]
+    for layer in (lake.bronze, lake.silver):
+        assert bag_of(layer.read_by_name(), "sys_imported_from") == {("landing/4.csv",): 2}
+
+
 def test_a_refused_run_is_logged_and_takes_a_mended_file_when_started_again(lake):
     def start():
         return run_daily(lake, FIRST, run_id=1, stop_after="fact")

@@ -13,7 +13,7 @@ from tillhouse.operators.columns import quoted, text_or_null, with_lineage
 from tillhouse.schemas import BUSINESS_TYPES, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import FILE_NAME, LINEAGE_PREFIX, choose_file
-from tillhouse.sources.table import Table, files_of
+from tillhouse.sources.table import BeforeSwap, Table, files_of
 
 ARCHIVE = columns(**dict.fromkeys(("file_name", *BUSINESS_TYPES, "extra_fields"), "string"))
 
@@ -32,7 +32,11 @@ class BronzeLoad(NamedTuple):
 
 
 def load_bronze(
-    lake: Lake, run_date: date, file_name: str | None = None, at: datetime | None = None
+    lake: Lake,
+    run_date: date,
+    file_name: str | None = None,
+    at: datetime | None = None,
+    before_swap: BeforeSwap = None,
 ) -> BronzeLoad:
     """Replace bronze, rows and schema, with one landing file.
 
@@ -41,7 +45,7 @@ def load_bronze(
     file_name = choose_file(run_date, file_name)
     delivered = lake.landing.read(file_name)
     rows = with_lineage(delivered, LINEAGE_PREFIX + file_name, at)
-    n_rows = lake.bronze.overwrite(rows, replace_schema=True)
+    n_rows = lake.bronze.overwrite(rows, replace_schema=True, before_swap=before_swap)
     lake.bronze.register(rows.schema)
     return BronzeLoad(n_rows, delivered.columns, rows.schema)
 

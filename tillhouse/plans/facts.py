@@ -19,7 +19,7 @@ from tillhouse.operators.upsert import BATCH, MergeRule, screen
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import CORRECTABLE, KEY, SILVER
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import BeforeSwap, Table
 from tillhouse.sources.upserts import MergeOutcome, screen_table, store_merge, upsert_table
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,10 @@ def report_rejected(batches: list[int]) -> None:
 
 
 def load_fact(
-    lake: Lake, silver: DataFrame | None = None, label: str | None = None
+    lake: Lake,
+    silver: DataFrame | None = None,
+    label: str | None = None,
+    before_swap: BeforeSwap = None,
 ) -> MergeOutcome:
     """Merge the lake's silver table, or `silver`, as one batch; a refused batch changes nothing.
 
@@ -68,7 +71,7 @@ def load_fact(
     merge = screen_table(lake.facts, as_facts(silver), LAST_LOAD_WINS)
     if merge.rejected:
         raise AmbiguousMatch("Two rows of the batch match the same stored sale.")
-    return store_merge(lake.facts, merge, label)
+    return store_merge(lake.facts, merge, label, before_swap)
 
 
 def merge_backlog(facts: Table, silver: DataFrame, label: str | None = None) -> MergeOutcome:

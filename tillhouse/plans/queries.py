@@ -28,6 +28,7 @@ from tillhouse.plans import (
     summaries,
 )
 from tillhouse.plans.retries import with_one_retry
+from tillhouse.plans.turns import Turn, in_turns
 from tillhouse.runtime import checkpointed, concurrently, literal_rows, written_out
 from tillhouse.schemas import BRONZE, LINEAGE, PARTITION, SALE
 from tillhouse.sources.extracts import (
@@ -144,16 +145,19 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
             *LINEAGE,
         )
 
-    snapshots = [snapshot(literal_rows(spark, [], BRONZE.toDDL()), 0, [])]
-    for run in _scheduled_runs(spark, data_dir):
+    def load(run: daily.RunRequest, turn: Turn) -> DataFrame | None:
+        before_swap = partial(turn.wait_for, "snapshot")
         try:
-            names = bronze.load_bronze(lake, run.run_date, run.file_name, run.at).column_names
+            loaded = bronze.load_bronze(lake, run.run_date, run.file_name, run.at, before_swap)
         except LoadRejected as rejection:
             log.error("Run %s left bronze as it was. %s", run.run_id, rejection)
-        else:
-            held = snapshot(lake.bronze.read_by_name(), run.run_id, names)
-            snapshots.append(written_out(held, "bronze-snapshot"))
-    return reduce(DataFrame.union, snapshots)
+            return None
+        held = snapshot(lake.bronze.read_by_name(), run.run_id, loaded.column_names)
+        return written_out(held, "bronze-snapshot")
+
+    snapshots = filter(None, in_turns(spark, ["snapshot"], load, _scheduled_runs(spark, data_dir)))
+    nothing = snapshot(literal_rows(spark, [], BRONZE.toDDL()), 0, [])
+    return reduce(DataFrame.union, snapshots, nothing)
 
 
 def bronze_archive_all_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.operators.columns import conform, text_or_null
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import BUSINESS_TYPES, LINEAGE, SALE
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import BeforeSwap, Table
 
 
 def to_silver(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
@@ -26,14 +26,14 @@ def to_silver(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
     )
 
 
-def load_silver(lake: Lake, bronze: DataFrame | None = None) -> int:
+def load_silver(lake: Lake, bronze: DataFrame | None = None, before_swap: BeforeSwap = None) -> int:
     """Replace silver with the typed rows of the lake's bronze table, or of `bronze`.
 
     Returns how many of them are dated outside the years 1 to 9999, a sign of misread dates.
     """
     typed, tally = to_silver(lake.bronze.read() if bronze is None else bronze), Observation()
     misdated = F.count(F.when(has_far_off_year(F.col("order_date")), 1)).alias("misdated")
-    lake.silver.overwrite(typed.observe(tally, misdated))
+    lake.silver.overwrite(typed.observe(tally, misdated), before_swap=before_swap)
     if not lake.silver.is_registered():
         lake.silver.register()
     return tally.get["misdated"]

@@ -9,6 +9,7 @@ table at a time.
 
 import hashlib
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,9 @@ _DONE = "_swaps/done"
 _FILES = "_swaps/files"
 _FILE_THREADS = 32
 
+# These keep the threads of one job from finishing a swap that another of them is in the middle of.
+_LOCKS = [threading.Lock() for _ in range(64)]
+
 
 @dataclass(frozen=True)
 class Swap:
@@ -60,6 +64,7 @@ class Swaps:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._renaming = _LOCKS[hash(folder.uri) % len(_LOCKS)]
 
     @staticmethod
     def new_staging() -> str:
@@ -110,9 +115,9 @@ class Swaps:
 
     def finish_pending(self) -> None:
         """Complete a swap that was interrupted, if there is one."""
-        record = self._folder.read_record(_PENDING)
-        if record:
-            self._finish(Swap(**record))
+        with self._renaming:
+            if record := self._folder.read_record(_PENDING):
+                self._finish(Swap(**record))
 
     def _leaving(self, replaced: Iterable[str], added: Iterable[str]) -> list[str]:
         """The replaced files; a folder that would be left empty stands in for its contents."""
@@ -138,8 +143,9 @@ class Swaps:
         if not all(_for_each(self._folder.exists, [source for source, _ in moves])):
             raise FileNotFoundError(f"Files that {label} needs have left {self._folder.uri}.")
         swap = Swap(label, self._folder.count(_DONE), moves, note)
-        self._folder.write_record(_PENDING, asdict(swap))
-        self._finish(swap)
+        with self._renaming:
+            self._folder.write_record(_PENDING, asdict(swap))
+            self._finish(swap)
         return swap
 
     def _finish(self, swap: Swap) -> None:

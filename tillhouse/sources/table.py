@@ -2,7 +2,7 @@
 
 import uuid
 import zlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
@@ -24,6 +24,9 @@ FILE_NUMBER = "_file_number"
 FILE_BYTES = "_file_bytes"
 POSITION = "_position"
 
+# Called when new files are ready, to wait for whoever still reads the old ones.
+BeforeSwap = Callable[[], None] | None
+
 
 def sql_text(text: str) -> str:
     """Text as a SQL string literal, for statements that take no parameters."""
@@ -117,18 +120,22 @@ class Table:
         """Gather each partition into few files, while Spark splits the large ones among tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def overwrite(self, rows: DataFrame, replace_schema: bool = False) -> int:
+    def overwrite(
+        self, rows: DataFrame, replace_schema: bool = False, before_swap: BeforeSwap = None
+    ) -> int:
         """Replace all rows and return their number. A write that fails leaves the old rows.
 
         Other columns or types than the stored ones are refused unless `replace_schema` is set.
         """
         if not replace_schema:
             self._require_same_schema(rows)
-        if not self.folder.exists():
+        if not (before_swap or self.folder.exists()):
             return self._write(self.spread(rows), "", {})["rows"]
         self.swaps.finish_pending()
         staging = self.swaps.new_staging()
         counts = self._write(self.spread(rows), staging, {})
+        if before_swap:
+            before_swap()
         self.swap_all(Staged(staging, self._data_files(staging), counts))
         return counts["rows"]
 

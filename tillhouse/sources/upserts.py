@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import quoted
 from tillhouse.operators.upsert import ACTION, Merge, MergeRule, screen
 from tillhouse.sources.swaps import Swap
-from tillhouse.sources.table import FILE_NUMBER, Table, files_behind
+from tillhouse.sources.table import FILE_NUMBER, BeforeSwap, Table, files_behind
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,9 @@ def rows_to_rewrite(table: Table, merge: Merge) -> DataFrame:
     return table.scan(files).selectExpr(*map(quoted, table.schema.names))
 
 
-def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOutcome:
+def store_merge(
+    table: Table, merge: Merge, label: str | None = None, before_swap: BeforeSwap = None
+) -> MergeOutcome:
     """Carry out a merge from `screen_table`: rewrite files with updates, add the inserts."""
     if not merge.applied:
         return MergeOutcome([], merge.rejected)
@@ -62,6 +64,8 @@ def store_merge(table: Table, merge: Merge, label: str | None = None) -> MergeOu
     actions = {action: F.expr(f"{ACTION} = '{action}'") for action in ("insert", "update")}
     staged = table.stage(rows, count=actions, spread=False)
     outcome = MergeOutcome(merge.applied, merge.rejected, *map(staged.counts.get, actions))
+    if before_swap:
+        before_swap()
     table.swap_in(staged, files_behind(rewritten), label, {"merge": asdict(outcome)})
     return outcome
 
