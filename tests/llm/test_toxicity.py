@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows_of, table
+from tillhouse.llm import toxicity
 from tillhouse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 
 INSULTS = ["grobnik", "zarfle", "snivqy", *(f"blargh{ending}" for ending in "abcdefghijklmnop")]
@@ -84,3 +86,12 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), table(spark, LABELS, []))
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
     assert rows_of(score_toxicity(documents(spark, [(1, "grobnik")]), model), "predicted") == [(0,)]
+
+
+def test_a_bounded_draw_of_the_labels_is_enough_to_learn_from(spark):
+    docs = documents(spark, [(n, prose(n, 100) if n % 6 else insulting(n)) for n in range(3000)])
+    labels = table(spark, LABELS, [(n, int(n % 6 == 0)) for n in range(3000)])
+    with mock.patch.object(toxicity, "_fit_lexicon", wraps=toxicity._fit_lexicon) as fitted:
+        model = fit_toxicity(docs, labels, max_examples=600)
+    assert fitted.call_args.args[0].count() == pytest.approx(600, rel=0.15)
+    assert score_toxicity(docs, model).where("predicted != int(doc_id % 6 = 0)").isEmpty()

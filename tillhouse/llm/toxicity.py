@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.expressions import BLANKS, carried, whole_text
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.runtime import written_out
+from tillhouse.runtime import checkpointed_with, written_out
 
 _WORD_BYTES = byte_classes(BLANKS + string.punctuation)
 _STEM_LETTERS = 5
@@ -103,12 +103,16 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
+    max_examples: int = 1_000_000,
     significance: float = 4.5,
     min_log_odds: float = 2.0,
     min_share: float = 2e-6,
     max_e_value: float = 0.05,
 ) -> ToxicityModel:
-    """Learn from the text of all `docs` whose `doc_id` has a `toxic` label of 0 or 1.
+    """Learn from the text of the `docs` whose `doc_id` has a `toxic` label of 0 or 1.
+
+    Of more than `max_examples` labels, about that many are drawn by hash. Up to the default they
+    are few enough to broadcast, so that no text is shuffled to meet its label.
 
     A word or stem scores if it leans toxic by `significance` standard deviations and by
     `min_log_odds`, and makes up `min_share` of the toxic documents' words. That share bounds the
@@ -119,7 +123,9 @@ def fit_toxicity(
     and clean examples no word scores.
     """
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    examples = lookup(docs.select("doc_id", "text"), measured(marks), ["doc_id"], "inner")
+    marks, found = checkpointed_with(marks, n=F.count("*"))
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), max(found["n"], 1)) < max_examples)
+    examples = lookup(docs.select("doc_id", "text"), measured(drawn), ["doc_id"], "inner")
     examples = examples.withColumn("fold", F.pmod(F.hash("text"), _FOLDS))
     lexicon = _fit_lexicon(examples, significance, min_log_odds, min_share)
     scanned = written_out(_scan(examples, ["toxic"], lexicon, F.col("fold")), "toxic-segments")
