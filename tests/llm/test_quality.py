@@ -36,7 +36,8 @@ def test_counts_and_base_rules_equal_their_definitions_on_odd_rows(spark):
     for doc_id, text, *_ in rows:
         counts = counts_by_definition(text)
         expected[doc_id, *counts, counts[0] < 50 or 2 * counts[-1] > counts[0]] += 1
-    judged = judge_quality(with_clashing_columns(documents(spark, rows)))
+    docs = with_clashing_columns(documents(spark, rows))
+    judged = judge_quality(docs, docs.columns)
     assert bag_of(judged, "doc_id", *COUNTS, "base_failed") == expected
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 

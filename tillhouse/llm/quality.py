@@ -22,7 +22,7 @@ from tillhouse.llm.batches import (
     numbered,
     offsets_from,
 )
-from tillhouse.llm.expressions import BLANKS, whole_text
+from tillhouse.llm.expressions import BLANKS, carried, whole_text
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.runtime import written_out
 
@@ -30,6 +30,7 @@ GROUP = ("lang", "source")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 
+_OUTPUTS = (*COUNTS, "base_failed", "failed_rules", "kept")
 _LINES = byte_classes("\n")
 
 # A sketch is exact up to this many documents. Beyond that its ranks are off by up to about 0.3%, at
@@ -63,25 +64,28 @@ RULES = (
 
 def judge_quality(
     docs: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
     rules: Sequence[Rule] = RULES,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     spreads: float = 3.0,
     min_group_size: int = 30,
 ) -> DataFrame:
-    """Each document's `doc_id`, `GROUP`, `COUNTS`, `base_failed`, `failed_rules` and `kept`.
+    """The columns in `keep`, and each text's `COUNTS`, `base_failed`, `failed_rules` and `kept`.
 
     The base rules reject texts that are too short or mostly repetition in any language. The others
     set the thresholds, and are kept if they break no rule. Texts are read once and not shuffled.
 
     Every row gives one row, and repeated rows count as often as they occur. A null or empty text
     has no words and fails the base rules. A null language or source is a group like any other. A
-    value equal to a threshold passes. Other columns are ignored.
+    value equal to a threshold passes. Outputs replace kept columns of the same name.
     """
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    counts = written_out(text_counts(docs).withColumn("base_failed", base_failed), "text-counts")
+    rows = docs.select(F.struct(*carried(keep, _OUTPUTS)).alias("carried"), *GROUP, "text")
+    counts = text_counts(rows, ["carried", *GROUP]).withColumn("base_failed", base_failed)
+    counts = written_out(counts, "text-counts")
     sketches = written_out(sketch_groups(counts.where(~F.col("base_failed")), rules), "sketches")
     limits = thresholds(sketches, rules, spreads, min_group_size)
     limits = limits.select(_group_key(), *(rule.name for rule in rules))
@@ -93,9 +97,10 @@ def judge_quality(
         value, bounds = F.expr(rule.measure), F.col(rule.name)
         return F.when((value < bounds["low"]) | (value > bounds["high"]), rule.name)
 
-    failed_rules = F.array_compact(F.array(*map(name_if_broken, rules))).alias("failed_rules")
-    return judged.select(*counts.columns, failed_rules).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    return (
+        judged.withColumn("failed_rules", F.array_compact(F.array(*map(name_if_broken, rules))))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+        .select("carried.*", *_OUTPUTS)
     )
 
 
