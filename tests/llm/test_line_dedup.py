@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import BLANKS, ODD_ROWS, documents, lower_ascii, with_clashing_columns
 from tests.support import Stopped, bag_of, rows_of, stop_at_call
 from tillhouse.llm.line_dedup import LineIndex, drop_repeated_lines
+from tillhouse.operators import joins
 
 LINES = ["All rights reserved", " ALL rights reserved\r", "Élan of ten", "élan of ten", "nine char"]
 LINES += ["😀" * 9, "😀" * 10, "", "\u00a0All rights reserved"]
@@ -30,8 +31,9 @@ def random_rows(ids):
     return [(doc_id, "\n".join(dice.choices(LINES, k=dice.randint(1, 6)))) for doc_id in ids]
 
 
-@pytest.mark.parametrize("n_batches", [1, 4])
-def test_the_smallest_id_keeps_each_line_however_the_corpus_is_batched(spark, n_batches):
+@pytest.mark.parametrize("n_batches, broadcast_bytes", [(1, 0), (4, joins.BROADCAST_BYTES)])
+def test_the_smallest_id_keeps_each_line(spark, monkeypatch, n_batches, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = random_rows(range(1007, 9000)) + ODD_ROWS + [(None, LINES[0]), (1006, LINES[0])]
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = drop_repeated_lines(docs, docs.columns, n_batches=n_batches)

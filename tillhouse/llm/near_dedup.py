@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     losing = measured(verdicts.where("NOT all_stay"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
     untouched = lookup(rows, losing, _ROW, "anti", match_nulls=True)
-    repeated = lookup(rows, losing.where("one_stays"), _ROW, "semi", match_nulls=True)
+    repeated = lookup(rows, measured(losing.where("one_stays")), _ROW, "semi", match_nulls=True)
     return untouched.unionByName(repeated.dropDuplicates(_ROW)).select("doc.*")
 
 
