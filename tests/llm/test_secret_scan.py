@@ -96,7 +96,8 @@ def test_rule_spans_equal_the_plain_patterns_on_odd_rows(spark, tagger):
 
 def test_the_field_finds_unseen_kinds_of_key_and_leaves_other_text_alone(spark, tagger):
     keys = [key(n, string.ascii_letters + string.digits, 32) for n in range(100)]
-    others = [key(n, string.digits, 16) for n in range(50)] + ["incomprehensibilities", ""] * 25
+    others = [key(n, string.digits, 16) for n in range(50)]
+    others += ["incomprehensibilities", "Uncharacteristically", "GRÖSSENÄNDERUNGEN", ""] * 25
     rows = [(n, f"é {prose(900 + n, 40)} {it} {prose(n, 9)}") for n, it in enumerate(keys + others)]
     found = {
         text[span["start"] : span["end"]]

@@ -48,6 +48,7 @@ _OUTSIDE, _BEGIN, _INSIDE = range(3)
 _WEIGHTS_SHAPE = (2**17, 3)
 _TOKEN_BYTES = byte_classes(BLANKS, second_class=string.punctuation)
 _CHARACTER_SETS = string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation
+_BEYOND_ASCII = 1 << len(_CHARACTER_SETS)
 
 # The traits of a token that serve as features, by its distance from the token being tagged.
 _TEMPLATES = {
@@ -224,15 +225,19 @@ def _furthest_end(spans: pa.Array, owners: np.ndarray, positions: np.ndarray) ->
 
 
 def _traits(vocabulary: pa.Array) -> dict[str, np.ndarray]:
-    """Per distinct token: its character sets, how often it switches among them, shape and word."""
+    """Per distinct token: its character sets, how often it switches among them, shape and word.
+
+    Keys are ASCII, so the switches of a word with other letters say nothing and are not counted.
+    """
     data, offsets = flat_bytes(vocabulary)
-    set_of_byte = np.ones(256, np.uint8)
+    set_of_byte = np.full(256, _BEYOND_ASCII, np.uint8)
     for bit, characters in enumerate(_CHARACTER_SETS):
         set_of_byte[list(characters.encode())] = 1 << bit
-    sets = np.bitwise_or.reduceat(set_of_byte[data], offsets[:-1]).astype(np.uint64)
+    sets = np.bitwise_or.reduceat(set_of_byte[data], offsets[:-1]).astype(np.int64)
     changes = offsets_from(starts_run(set_of_byte[data]))
     switches = np.digitize(changes[offsets[1:]] - changes[offsets[:-1] + 1], (1, 2, 3, 5, 8))
-    shape = sets * 8 + np.digitize(np.diff(offsets), (2, 4, 8, 12, 16)).astype(np.uint64)
+    switches[sets >= _BEYOND_ASCII] = 0
+    shape = 16 * sets + 8 * (switches > 1) + np.digitize(np.diff(offsets), (2, 4, 8, 12, 16))
     spelling = hashes_of(pc.ascii_lower(vocabulary.view(pa.large_string())))
     word = np.where(switches < 2, spelling, 0)
     return {"sets": sets, "switches": switches, "shape": shape, "word": word}
