@@ -186,3 +186,10 @@ def test_odd_scant_and_absent_data_give_finite_numbers(spark, odd_extract, model
     assert odd and not absent
     for value in (value for row in odd + scant for value in row[3:]):
         assert value not in (None, "NaN", math.inf, -math.inf)
+
+
+@pytest.mark.parametrize("model", [lifetime_values, suspicion_scores])
+def test_one_absurd_price_does_not_stop_a_model(spark, model):
+    sales = [(n, n, 1, 1, 1e40 if n == 0 else 5.0, "2024-01-01") for n in range(9)]
+    found = rows_of(model(fact_rows(spark, sales)))
+    assert len(found) == 9 and not {"NaN", math.inf} & {value for row in found for value in row}

@@ -7,16 +7,26 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HEADER, deliver, fact_rows, settings, silver_rows
+from tests.support import (
+    HEADER,
+    assert_same_table,
+    deliver,
+    duckdb_over,
+    fact_rows,
+    settings,
+    silver_rows,
+)
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import joins, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_facts
 from tillhouse.plans.silver import to_silver
 from tillhouse.plans.summaries import summarize_customers
-from tillhouse.runtime import scratch_folder
+from tillhouse.registry import all_queries
+from tillhouse.runtime import concurrently, scratch_folder
 from tillhouse.sources.extracts import read_facts
 from tillhouse.sources.upserts import rows_to_rewrite, screen_table
+from tillhouse.statements import duckdb_statement
 
 
 def plan_of(rows, capsys):
@@ -99,3 +109,15 @@ def test_accounts_that_buy_everything_do_not_square_the_recommendations(spark):
         "TIMESTAMP '2025-01-01' AS sys_imported_at",
     )
     assert recommend(purchases).count() == 10 * 10_000
+
+
+def test_merges_give_the_same_rows_when_their_keys_are_too_many_to_broadcast(
+    spark, odd_extract, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 512)
+    names = "customer_summary_incremental fact_catch_up_merge fact_as_of_load stream_product_totals"
+    queries = [all_queries()[name] for name in names.split()]
+    found = concurrently(spark, [lambda it=it: it(spark, odd_extract).toArrow() for it in queries])
+    for name, rows in zip(names.split(), found):
+        expected = duckdb_over(odd_extract).sql(duckdb_statement(name))
+        assert_same_table(rows, expected.to_arrow_table())
