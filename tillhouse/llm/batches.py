@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.expressions import BLANKS, carried
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
-SLICE_BYTES = 1024 * 1024
+SLICE_BYTES = 512 * 1024
 
 
 def map_slices(
@@ -37,16 +37,21 @@ def map_slices(
     schema = StructType(rows.select(*kept).schema.fields + produced.fields)
     n_kept, names = len(kept), schema.names
 
+    def in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sized = (it for it in batch.columns[n_kept:] if not pa.types.is_primitive(it.type))
+        slice_of_row = sum(map(offsets_of, sized))[:-1] // slice_bytes
+        firsts = np.flatnonzero(starts_run(slice_of_row))
+        for first, end in pairwise([*firsts, batch.num_rows]):
+            columns = batch.slice(first, end - first).columns
+            results = function(*columns[n_kept:])
+            results = [pa.array(result).cast(kind) for result, kind in zip(results, types)]
+            yield pa.RecordBatch.from_arrays(columns[:n_kept] + results, names)
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sized = (it for it in batch.columns[n_kept:] if not pa.types.is_primitive(it.type))
-            slice_of_row = sum(map(offsets_of, sized))[:-1] // slice_bytes
-            firsts = np.flatnonzero(starts_run(slice_of_row))
-            for first, end in pairwise([*firsts, batch.num_rows]):
-                columns = batch.slice(first, end - first).columns
-                results = function(*columns[n_kept:])
-                results = [pa.array(result).cast(kind) for result, kind in zip(results, types)]
-                yield pa.RecordBatch.from_arrays(columns[:n_kept] + results, names)
+        for slices in map(in_slices, batches):
+            yield from slices
+            # A worker outlives its task, and Arrow would keep the freed memory for it.
+            pa.default_memory_pool().release_unused()
 
     return given.mapInArrow(compute, schema)
 
