@@ -1,6 +1,9 @@
 """All addresses here are made up for the tests."""
 
-from collections import Counter
+import math
+import random
+from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag_of, rows_of, table
@@ -58,5 +61,67 @@ def test_templates_are_generalized_merged_and_rejected_per_host(spark):
     assert bag_of(judged, "host", "template", "verdict") == expected
 
 
+def judged_by_own_labels(spark, marked_urls):
+    pages = table(spark, PAGES, [(n, url) for n, (url, _) in enumerate(marked_urls)])
+    labels = table(spark, LABELS, [(n, bad) for n, (_, bad) in enumerate(marked_urls)])
+    return judge_urls(pages, labels)
+
+
+def test_merged_branches_pool_the_labels_below_them(spark):
+    marked = [
+        (f"https://blogs.io/{blog}/{section}/{n}", section == "casino" if n == 0 else None)
+        for blog in ascii_lowercase
+        for section in ("casino", "posts")
+        for n in range(3)
+    ]
+    assert bag_of(judged_by_own_labels(spark, marked), "template", "verdict") == {
+        ("/*/casino/{n}", "block"): 78,
+        ("/*/posts/{n}", "allow"): 78,
+    }
+
+
+def test_bad_rare_segments_do_not_hide_among_ordinary_branches(spark):
+    marked = [(f"https://shop.io/{name}", n < 10) for name in ("de", "en") for n in range(100)]
+    marked += [(f"https://shop.io/pills{letter}", True) for letter in "abcdefgh"]
+    assert bag_of(judged_by_own_labels(spark, marked), "template", "verdict") == {
+        ("/*", "allow"): 200,
+        ("/{rare}", "block"): 8,
+    }
+
+
+def test_deep_paths_that_differ_at_every_level_are_merged_at_once(spark):
+    marked = [("https://deep.io" + f"/{name}" * 5_000, False) for name in "ababab"]
+    assert bag_of(judged_by_own_labels(spark, marked), "template") == {("/*" * 5_000,): 6}
+
+
+def leaves_level_by_level(pages, depth=0):
+    """The sets of ids that share a template, for pages given as id, segments and label."""
+    yield frozenset(n for n, segments, _ in pages if len(segments) == depth)
+    below = [page for page in pages if len(page[1]) > depth]
+    children, bands = defaultdict(list), defaultdict(list)
+    for page in below:
+        children[page[1][depth]].append(page)
+    for own in children.values():
+        expected, n_bad = sum(page[2] for page in below) / len(below), sum(page[2] for page in own)
+        excess = n_bad - len(own) * expected
+        departs = abs(excess) > 2 * math.sqrt(len(own) * expected * (1 - expected))
+        bands[departs and (excess > 0, max(math.ceil(4 * n_bad / len(own)), 1))] += own
+    for members in bands.values():
+        yield from leaves_level_by_level(members, depth + 1)
+
+
+def test_the_tree_equals_one_that_is_merged_level_by_level(spark):
+    dice, pages = random.Random(0), []
+    for n in range(3_000):
+        segments = "".join(dice.choices("abcd", k=dice.randint(1, 5)))
+        chance = 0.1 + 0.4 * (segments[0] == "a") + 0.4 * ("bc" in segments)
+        pages.append((n, segments, dice.random() < chance))
+    marked = [("https://site.io/" + "/".join(segments), bad) for _, segments, bad in pages]
+    leaves = defaultdict(set)
+    for n, template in rows_of(judged_by_own_labels(spark, marked), "page_id", "template"):
+        leaves[template].add(n)
+    assert set(map(frozenset, leaves.values())) == set(filter(None, leaves_level_by_level(pages)))
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert rows_of(judge_urls(table(spark, PAGES, []), table(spark, LABELS, []))) == []

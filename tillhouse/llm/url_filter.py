@@ -1,11 +1,12 @@
 """Judge URLs by fixed rules first, and otherwise by a learned tree of path templates per host.
 
 Segments that look like identifiers, or that are rare at their depth, become wildcards. Sibling
-branches whose labels cannot be told apart are merged. A template is rejected if its share of bad
-pages, smoothed towards that of its host and of the crawl, is high.
+branches whose labels cannot be told apart are merged, along with all that lies below them. A
+template is rejected if its share of bad pages, smoothed towards that of its host and of the crawl,
+is high.
 
-Pages are counted per host and path shape before the tree is built. The tree is a table that is
-built by a fixed number of joins, however deep the paths and however large a host.
+Pages are counted per host and path shape before the tree is built. The tree is a table, and each
+pass over it treats all levels of all hosts at once, so no host has to fit into one task.
 """
 
 from collections.abc import Sequence
@@ -82,8 +83,7 @@ def judge_urls(
     shapes = written_out(shapes.withColumn("shape_id", _shape_id()), "url-shapes")
     paths = shapes.withColumn("segments", F.split("shape", "/")).drop("shape")
     paths = written_out(_generalize_rare_segments(paths, min_support), "url-paths")
-    paths = written_out(_merge_similar_branches(paths, significance), "url-templates")
-    templates = _with_bad_share(paths, smoothing)
+    templates = _with_bad_share(_merge_similar_branches(paths, significance), smoothing)
 
     judged = lookup(located.withColumn("shape_id", _shape_id()), templates, ["shape_id"])
     learned = F.when(F.col("bad_share") > max_bad_share, "block").otherwise("allow")
@@ -126,11 +126,12 @@ def _label_sums(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def _with_segments(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Replace the paths' segments by the `segment` that `steps` has for each `depth`."""
-    in_order = F.array_sort(F.collect_list(F.struct("depth", "segment")))["segment"]
-    segments = steps.groupBy("shape_id").agg(in_order.alias("segments"))
-    return paths.drop("segments").join(segments, "shape_id")
+def _with_arrays(paths: DataFrame, steps: DataFrame, **values: Column) -> DataFrame:
+    """Give each path one array for each of the `values`, from its `steps` in order of `depth`."""
+    step = F.struct("depth", *(value.alias(name) for name, value in values.items()))
+    gathered = steps.groupBy("shape_id").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    arrays = gathered.select("shape_id", *(f"steps.{name}" for name in values))
+    return paths.drop(*values).join(arrays, "shape_id")
 
 
 def _generalize_rare_segments(paths: DataFrame, min_support: int) -> DataFrame:
@@ -139,23 +140,39 @@ def _generalize_rare_segments(paths: DataFrame, min_support: int) -> DataFrame:
     support = steps.groupBy(*place).agg(F.sum("n_pages").alias("support"))
     is_variable = (F.col("support") < min_support) & (F.col("segment") != "")
     segment = F.when(is_variable, "*").otherwise(F.col("segment"))
-    return _with_segments(paths, lookup(steps, support, place).withColumn("segment", segment))
+    return _with_arrays(paths, lookup(steps, support, place), segments=segment)
 
 
 def _merge_similar_branches(paths: DataFrame, significance: float) -> DataFrame:
-    """Merge the children of each node that are like it, and those that depart from it alike.
+    """Add each path's `template`, as merging siblings level by level from the root would give it.
 
-    The former become `*`. The latter depart in the same direction and have a bad share in the same
-    quarter; they are named after the first, as in `{ads|...}`. An only member keeps its name.
+    The first pass presumes that all siblings merge, and each further one takes the bands that the
+    last one found. A level is right once those above it are, so the passes end, at that very tree.
+    A pass follows only where labels have set branches apart, so depth alone adds none.
     """
-    # A node is identified by its host and the sum of the hashes of the segments that lead to it.
-    hashes = F.transform("segments", lambda name, at: F.xxhash64(at, name).cast("decimal(38)"))
+    paths = paths.withColumn("bands", F.array_repeat(F.lit(0), F.size("segments")))
+    while True:
+        paths = paths.withColumn("presumed", F.col("bands"))
+        paths = written_out(_with_bands(paths, significance), "url-bands")
+        if paths.where("bands != presumed").isEmpty():
+            return paths.withColumn("template", F.array_join("names", "/"))
+
+
+def _with_bands(paths: DataFrame, significance: float) -> DataFrame:
+    """Sort the children of each `presumed` node into `bands`, and give those their `names`.
+
+    Children that are like their parent form the band `*`. Those that depart from it in the same
+    direction and have a bad share in the same quarter are named after the first, as in `{ads|...}`.
+    An only member keeps its name, and rare segments that depart on their own are `{rare}`.
+    """
+    # A node is identified by its host and the sum of the hashes of the bands that lead to it.
+    hashes = F.transform("presumed", lambda band, at: F.xxhash64(at, band).cast("decimal(38)"))
     steps = paths.withColumn("nodes", running_sums(hashes)).select(
         *("shape_id", "host", "n_labelled", "n_bad"),
-        F.posexplode(F.arrays_zip("segments", "nodes")).alias("depth", "step"),
+        F.posexplode(F.arrays_zip("segments", "presumed", "nodes")).alias("depth", "step"),
     )
     steps = steps.withColumn("segment", F.col("step.segments")).withColumn(
-        "parent", F.col("step.nodes") - F.xxhash64("depth", "segment")
+        "parent", F.col("step.nodes") - F.xxhash64("depth", "step.presumed")
     )
     node, child = ["host", "parent"], ["host", "parent", "segment"]
     children = written_out(_label_sums(steps, child, "n"), "url-nodes")
@@ -165,16 +182,18 @@ def _merge_similar_branches(paths: DataFrame, significance: float) -> DataFrame:
     excess = F.col("n_bad") - F.col("n_labelled") * expected
     departs = F.abs(excess) > significance * F.sqrt(F.col("n_labelled") * expected * (1 - expected))
     quarter = F.greatest(F.ceil(4 * F.try_divide("n_bad", "n_labelled")), F.lit(1))
-    children = children.withColumn("band", F.when(departs, F.sign(excess) * quarter).otherwise(0))
-    first = F.min("segment")
+    band = F.when(departs, F.sign(excess) * quarter).otherwise(0)
+    children = children.withColumn("band", band.cast("int"))
+    first, is_alone = F.min("segment"), F.count("*") == 1
     name = (
-        F.when(F.count("*") == 1, first)
-        .when(F.col("band") == 0, "*")
+        F.when(F.col("band") == 0, F.when(is_alone, first).otherwise("*"))
+        .when(is_alone, F.when(first == "*", "{rare}").otherwise(first))
         .otherwise(F.concat(F.lit("{"), first, F.lit("|...}")))
     )
     bands = children.groupBy(*node, "band").agg(name.alias("name"))
-    names = lookup(children, bands, [*node, "band"]).select(*child, "name")
-    return _with_segments(paths, lookup(steps, names, child).withColumn("segment", F.col("name")))
+    named = lookup(children, bands, [*node, "band"]).select(*child, "band", "name")
+    steps = lookup(steps, named, child)
+    return _with_arrays(paths, steps, bands=F.col("band"), names=F.col("name"))
 
 
 def _with_bad_share(paths: DataFrame, smoothing: float) -> DataFrame:
@@ -187,7 +206,7 @@ def _with_bad_share(paths: DataFrame, smoothing: float) -> DataFrame:
     of_crawl = F.lit(n_bad / n_labelled if n_labelled else 0.0)
     of_rest_of_host = smoothed("host_bad - own_bad", "host_labelled - own_labelled", of_crawl)
     share = smoothed("own_bad", "own_labelled", of_rest_of_host)
-    rated = paths = paths.withColumn("template", F.array_join("segments", "/"))
+    rated = paths
     for name, keys in {"host": ["host"], "own": ["host", "template"]}.items():
         rated = lookup(rated, _label_sums(paths, keys, name), keys)
     return rated.select("shape_id", "template", share.alias("bad_share"))
