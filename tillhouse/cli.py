@@ -11,8 +11,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.errors import LoadRejected, PublishError
-from tillhouse.plans import bronze, daily, facts, maintenance, publish, summaries
+from tillhouse.errors import Irreversible, LoadRejected, PublishError
+from tillhouse.plans import bronze, daily, erasure, facts, maintenance, publish, summaries
 from tillhouse.plans.retries import RETRY_SECONDS, with_one_retry
 from tillhouse.registry import all_queries
 from tillhouse.runtime import build_session
@@ -97,6 +97,13 @@ def _deduplicate(options: Options) -> None:
     summaries.refresh_summaries(lake)
 
 
+def _erase(options: Options) -> None:
+    """Erase the ids of inactive customers, and name the folders of old files that hold them."""
+    folders = erasure.erase_inactive_customers(_lake(options), options.max_idle_days)
+    if folders:
+        print("Erased ids remain in these folders until you remove them:", *folders, sep="\n")
+
+
 def _sql(options: Options) -> None:
     """Answer SQL over the lake's tables, such as sales_gold.tb_fact_sales."""
     lake = _lake(options)
@@ -131,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     run, publishing, log, sql = map(command, (_run, _publish, _log, _sql))
     for action in (_undo, _archive, _tidy, _deduplicate):
         command(action)
+    command(_erase).add_argument("--max-idle-days", type=int, default=erasure.MAX_IDLE_DAYS)
     query = command(_query, on_lake=False)
     command(_list, on_lake=False)
 
@@ -152,12 +160,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if a load was refused or a table was not published."""
+    """Run one command; the exit status is 1 if it was refused or a table was not published."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
     try:
         options.action(options)
-    except (LoadRejected, PublishError) as error:
+    except (Irreversible, LoadRejected, PublishError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -43,6 +43,10 @@ class SchemaMismatch(Exception):
     """A write would change the columns of a table whose schema is fixed."""
 
 
+class Irreversible(Exception):
+    """Withdrawing a load would also undo a later change that has to stay."""
+
+
 class ReconciliationError(Exception):
     """What a job wrote does not add up to what it read."""
 

@@ -8,11 +8,12 @@ each time it is sent.
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import AmbiguousMatch
+from tillhouse.errors import AmbiguousMatch, Irreversible
 from tillhouse.operators.columns import with_update_marker, with_year_month
 from tillhouse.operators.joins import all_present
 from tillhouse.operators.upsert import BATCH, MergeRule, screen
@@ -24,6 +25,9 @@ from tillhouse.sources.upserts import MergeOutcome, screen_table, store_merge, u
 
 log = logging.getLogger(__name__)
 
+# The note of a swap that erased customers.
+ERASURE = {"erases": True}
+
 LAST_LOAD_WINS = MergeRule(
     keys=KEY,
     assignments={**{name: name for name in CORRECTABLE}, "sys_updated_at": "sys_imported_at"},
@@ -97,10 +101,13 @@ def withdraw_last_load(facts: Table) -> MergeOutcome | None:
 
     The files that the load replaced are moved back, so no row is read. Maintenance done since then
     is undone with it and can simply be run again. The load's label stays used, so resuming its run
-    does not bring it back.
+    does not bring it back. A load from before an erasure is refused, as the ids would return.
     """
     if not any(map(MergeOutcome.of, facts.swaps.standing())):
         return None
+    later = takewhile(lambda swap: not MergeOutcome.of(swap), facts.swaps.standing())
+    if any(swap.note == ERASURE for swap in later):
+        raise Irreversible("Customers were erased since the newest load, so it has to stay.")
     withdrawn = None
     while withdrawn is None:
         withdrawn = MergeOutcome.of(facts.swaps.undo_last())

@@ -19,6 +19,7 @@ from tillhouse.plans import (
     backfill,
     bronze,
     daily,
+    erasure,
     facts,
     history,
     maintenance,
@@ -345,6 +346,16 @@ def _store_gold(lake: Lake, stored: DataFrame, *store_summaries) -> None:
     concurrently(lake.spark, [lambda: lake.facts.overwrite(stored), *actions])
 
 
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact table without the ids of customers who were inactive for over a year."""
+    lake = Lake.scratch(spark)
+    stores = (summaries.store_customer_summary, summaries.store_product_summary)
+    _store_gold(lake, read_facts(spark, data_dir), *stores)
+    erasure.erase_inactive_customers(lake)
+    lake.purge_gold_history()
+    return lake.facts.read()
+
+
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's fact table after gold was published twice."""
     lake = Lake.scratch(spark)

@@ -32,10 +32,10 @@ class Lake:
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError("A lake's name consists of letters, digits and underscores.")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    @staticmethod
+    def scratch(spark: SparkSession) -> "ScratchLake":
         """A new, empty lake in the cluster's shared folder, with namespaces of its own."""
-        return cls(spark, scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}")
+        return ScratchLake(spark)
 
     @cached_property
     def folder(self) -> Folder:
@@ -106,6 +106,22 @@ class Lake:
         return self.table("gold", "tb_product_summary", schema=schemas.PRODUCT_SUMMARY)
 
 
+class ScratchLake(Lake):
+    """A lake under a fresh name of its own making, so that all its files stem from this run."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}")
+
+    def purge_gold_history(self) -> None:
+        """Remove the earlier files of the facts and summaries. No other kind of lake does this."""
+        for table in (self.facts, self.customer_summary, self.product_summary):
+            if folder := table.swaps.earlier_files():
+                path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+                settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+                if not path.getFileSystem(settings).delete(path, True):
+                    raise OSError(f"Could not remove {folder}.")
+
+
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Answer a SQL query over the catalog and `tables`, which are named for this query only."""
     if not tables:

@@ -71,6 +71,11 @@ class Swaps:
         """A fresh place beside the table's data for the files of a coming swap."""
         return f"{_FILES}/{uuid.uuid4().hex}"
 
+    def earlier_files(self) -> str | None:
+        """The folder of the files that were replaced or never swapped in, if there is one."""
+        self.finish_pending()
+        return self._folder.path(_FILES) if self._folder.exists(_FILES) else None
+
     def find(self, label: str) -> Swap | None:
         """The swap of that label, if it took place."""
         self.finish_pending()
