@@ -75,6 +75,44 @@ def test_copies_of_a_toxic_document_do_not_taint_its_harmless_words(spark, model
     assert rows_of(scored, "passages", "predicted") == [([], 0)]
 
 
+def test_many_copies_do_not_taint_words_that_have_many_contexts(spark):
+    def text(n):
+        return insulting(n) if n % 10 == 0 else prose(n, 100)
+
+    def with_everyday_words(text, seed):
+        dice, words = random.Random(f"everyday {seed}"), text.split(" ")
+        for word in dice.sample(everyday, 2):
+            words.insert(dice.randrange(len(words)), word)
+        return " ".join(words)
+
+    everyday = "village bakery sells fresh bread every morning".split()
+    rows = [(n, with_everyday_words(text(n), n)) for n in range(20_000)]
+    copied = " ".join([*everyday, *INSULTS[:3]])
+    rows += [(n, copied) for n in range(20_000, 30_000)]
+    labels = table(spark, LABELS, [(n, int(n % 10 == 0 or n >= 20_000)) for n, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    unseen = [(n, f"{' '.join(everyday)} {text(n)}") for n in range(40_000, 40_200)]
+    predicted = rows_of(score_toxicity(documents(spark, unseen), model), "doc_id", "predicted")
+    assert [n for n, verdict in predicted if verdict != (n % 10 == 0)] == []
+    scored = score_toxicity(documents(spark, [(1, " ".join(everyday))]), model)
+    assert rows_of(scored, "passages", "predicted") == [([], 0)]
+
+
+def test_contexts_are_counted_exactly_and_split_between_their_labels(spark):
+    rows = [(f"left{n} word right", 1, 0) for n in range(1000)] * 2
+    rows += [("a word apart", 1, 1)] * 100 + [("a word apart", 0, 2)] * 300
+    tallies = toxicity._tally_words(table(spark, "text string, toxic int, fold int", rows))
+    commonest = toxicity._views(tallies.orderBy("n_4", ascending=False).limit(1))
+    assert sorted(rows_of(commonest, "view", "n_toxic", "n")) == [
+        (0, 0.25, 1),
+        (1, 1000, 1001),
+        (2, 1001, 1001),
+        (3, 1000.25, 1001),
+        (4, 1000.25, 1001),
+    ]
+
+
 def test_odd_rows_are_clean(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = rows_of(score_toxicity(docs, model, docs.columns), "score", "predicted")

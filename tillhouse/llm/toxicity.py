@@ -41,9 +41,15 @@ _STEM_LETTERS = 5
 # texts it has not seen. The last view holds all folds.
 _FOLDS = 4
 
+# A word's contexts are counted in this many parts, so that a common word does not fill one task.
+_CONTEXT_PARTS = 8
+
 # The Dirichlet priors are worth this many occurrences of a word or stem.
 _PRIOR_COUNT = 1.0
 
+# An example's fold and label together are its group, which takes this many bits.
+_GROUP_BITS = (2 * _FOLDS - 1).bit_length()
+
 # What every word costs. It keeps the expected score negative, so that passages end.
 _DRIFT = 0.25
 
@@ -213,8 +219,12 @@ def _scan(docs: DataFrame, keep: Sequence[str], lexicon: Lexicon, view: Column)
     return map_slices(docs, keep, [whole_text(), view], scan, outputs)
 
 
-def _first_mentions(texts: pa.Array) -> list:
-    """Each text's distinct words, with one of 64 bits set for the first mention's neighbors."""
+def _first_mentions(texts: pa.Array, groups: pa.Array) -> list:
+    """Each text's distinct words, with a hash of the first mention and its two neighbors.
+
+    The hash's lowest bits are the text's group. Of the `n_docs` texts that share a hash, only the
+    first lists it.
+    """
     tokens = Tokens(texts, _WORD_BYTES)
     words, stems = (terms[tokens.codes] for terms in _terms(tokens))
     opens_text = starts_run(tokens.owners)
@@ -222,29 +232,56 @@ def _first_mentions(texts: pa.Array) -> list:
     after = np.where(np.roll(opens_text, -1), 0, np.roll(words, -1))
     mentions, _ = numbered(words + tokens.owners)
     first = np.flatnonzero(starts_run(np.maximum.accumulate(mentions)))
-    context = scrambled(3 * before[first] + 5 * words[first] + 7 * after[first]) >> np.uint64(58)
-    found = {"word": words[first], "stem": stems[first], "context": 1 << context.view(np.int64)}
+    context = scrambled(3 * before[first] + 5 * words[first] + 7 * after[first])
+    keys = context.view(np.int64) << _GROUP_BITS | groups.to_numpy()[tokens.owners[first]]
+    alike, _ = numbered(keys)
+    is_listed = starts_run(np.maximum.accumulate(alike))
+    first, keys, n_docs = first[is_listed], keys[is_listed], np.bincount(alike)
+    found = {"n_docs": n_docs, "word": words[first], "stem": stems[first], "key": keys}
     return [lists_of_structs(tokens.owners[first], len(texts), **found)]
 
 
+def _tally_words(examples: DataFrame) -> DataFrame:
+    """Per word and view, the exact number of its distinct contexts, and how many are toxic.
+
+    A context that occurs under both labels is split in the proportion of its documents. Counted
+    once for each label, any common phrase would come to look half toxic as the examples grow.
+    """
+    outputs = "mentions array<struct<n_docs: long, word: long, stem: long, key: long>>"
+    inputs = [whole_text(), F.expr("int(2 * fold + toxic)")]
+    mentions = map_slices(examples, [], inputs, _first_mentions, outputs)
+    # Most contexts occur once, so they are shuffled as narrow rows and unpacked only after that.
+    context, group = F.shiftright("key", _GROUP_BITS), F.pmod("key", 1 << _GROUP_BITS)
+    part = F.pmod(context, _CONTEXT_PARTS)
+    mentions = mentions.select(F.inline("mentions")).repartition("word", part)
+    mentions = mentions.withColumns(
+        {"part": part, "context": context, "fold": F.shiftright(group, 1), "toxic": group % 2}
+    )
+    per_context, per_word = [], []
+    for view in range(_FOLDS + 1):
+        per_context += [
+            f"sum(if(fold != {view} AND toxic = 1, n_docs, 0)) toxic_docs_{view}",
+            f"sum(if(fold != {view}, n_docs, 0)) docs_{view}",
+        ]
+        per_word += [
+            f"sum(toxic_docs_{view} / greatest(docs_{view}, 1)) n_toxic_{view}",
+            f"count_if(docs_{view} > 0) n_{view}",
+        ]
+    contexts = mentions.groupBy("stem", "word", "part", "context").agg(*map(F.expr, per_context))
+    return contexts.groupBy("stem", "word").agg(*map(F.expr, per_word))
+
+
 def _fit_lexicon(
     examples: DataFrame, significance: float, min_log_odds: float, min_share: float
 ) -> Lexicon:
-    outputs = "mentions array<struct<word: long, stem: long, context: long>>"
-    mentions = map_slices(examples, ["toxic", "fold"], [whole_text()], _first_mentions, outputs)
-    tallies, merges = [], []
-    for fold, toxic in np.ndindex(_FOLDS, 2):
-        for merge, value, name in (("sum", "1", "n"), ("bit_or", "context", "contexts")):
-            name = f"{name}_{fold}_{toxic}"
-            tallies.append(f"{merge}(if(fold = {fold} AND toxic = {toxic}, {value}, 0)) {name}")
-            merges.append(f"{merge}({name}) {name}")
-    words = mentions.select("toxic", "fold", F.inline("mentions")).groupBy("stem", "word")
-    words = written_out(words.agg(*map(F.expr, tallies)), "toxic-words")
-    words, stems = _views(words), _views(words.groupBy("stem").agg(*map(F.expr, merges)))
+    words = written_out(_tally_words(examples), "toxic-words")
+    # A context includes its word, so the tallies of a stem's words add up.
+    merges = (F.sum(name).alias(name) for name in words.drop("stem", "word").columns)
+    words, stems = _views(words), _views(words.groupBy("stem").agg(*merges))
 
     sums = words.groupBy("view").agg(F.sum("n_toxic"), F.sum("n")).collect()
     totals = {view: (n_toxic + 1, n + 2) for view, n_toxic, n in sums}
-    per_view = zip(*(totals.get(view, (1, 2)) for view in range(_FOLDS + 1)))
+    per_view = zip(*(totals.get(view, (1.0, 2)) for view in range(_FOLDS + 1)))
     all_toxic, everything = (F.get(F.lit(list(values)), "view") for values in per_view)
     usual, n_toxic, n = all_toxic / everything, F.col("n_toxic"), F.col("n")
 
@@ -276,20 +313,10 @@ def _fit_lexicon(
 
 
 def _views(tallies: DataFrame) -> DataFrame:
-    """One row per `view` that has the term, with its `n_toxic` and all its `n` distinct mentions.
-
-    The context bits give a linear-counting estimate until all are set, and then documents count.
-    """
-
-    def mentions(view: int, toxic: int) -> str:
-        folds = [fold for fold in range(_FOLDS) if fold != view]
-        n_docs = " + ".join(f"n_{fold}_{toxic}" for fold in folds)
-        contexts = " | ".join(f"contexts_{fold}_{toxic}" for fold in folds)
-        return f"least({n_docs}, bigint(rint(-64 * ln(1 - bit_count({contexts}) / 64))))"
-
-    rows = ", ".join(f"{v}, {mentions(v, 1)}, {mentions(v, 0)}" for v in range(_FOLDS + 1))
-    views = tallies.selectExpr("*", f"stack({_FOLDS + 1}, {rows}) AS (view, n_toxic, n_clean)")
-    return views.withColumn("n", F.col("n_toxic") + F.col("n_clean")).where("n > 0")
+    """One row per `view` that has the term, with its `n_toxic` and all its `n` contexts."""
+    rows = ", ".join(f"{v}, n_toxic_{v}, n_{v}" for v in range(_FOLDS + 1))
+    views = tallies.selectExpr("*", f"stack({_FOLDS + 1}, {rows}) AS (view, n_toxic, n)")
+    return views.where("n > 0")
 
 
 def _calibrated(
