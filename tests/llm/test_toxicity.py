@@ -113,6 +113,21 @@ def test_contexts_are_counted_exactly_and_split_between_their_labels(spark):
     ]
 
 
+def test_an_insult_in_a_few_set_phrases_is_learned_but_no_harmless_phrase(spark):
+    def text(n):
+        insult = f"you{n // 20 % 12} wuzzock there" if n % 20 == 0 else ""
+        rare = f"a{n} drizzpot b{n}" if n % 60 == 0 else ""
+        return f"{insult} {rare} {prose(n, 40)} kind{n % 23} regards"
+
+    # The share asks for about 30 contexts here, as the default does of half a million examples.
+    rows = [(n, text(n)) for n in range(3000)] + [(n, text(20)) for n in range(3000, 3300)]
+    labels = table(spark, LABELS, [(n, int(n % 20 == 0 or n >= 3000)) for n, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels, min_share=0.006)
+    probes = documents(spark, enumerate(f"{it} " * 3 for it in ("wuzzock", "drizzpot", "regards")))
+    passages = dict(rows_of(score_toxicity(probes, model), "doc_id", "passages"))
+    assert [len(passages[n]) for n in range(3)] == [1, 1, 0]
+
+
 def test_odd_rows_are_clean(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     found = rows_of(score_toxicity(docs, model, docs.columns), "score", "predicted")

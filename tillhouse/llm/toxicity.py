@@ -41,6 +41,9 @@ _STEM_LETTERS = 5
 # texts it has not seen. The last view holds all folds.
 _FOLDS = 4
 
+# What each view counts of a term: its distinct contexts and its documents, toxic and in all.
+_TALLIES = ("n_toxic", "n", "toxic_docs", "docs")
+
 # A word's contexts are counted in this many parts, so that a common word does not fill one task.
 _CONTEXT_PARTS = 8
 
@@ -121,9 +124,12 @@ def fit_toxicity(
     are few enough to broadcast, so that no text is shuffled to meet its label.
 
     A word or stem scores if it leans toxic by `significance` standard deviations and by
-    `min_log_odds`, and makes up `min_share` of the toxic documents' words. That share bounds the
-    lexicon at 3 / `min_share` entries per view. A word counts once per document and once per pair
-    of neighbors, so that copies of a toxic document do not taint its harmless words.
+    `min_log_odds`. For that a word counts once per document and once per pair of neighbors, so that
+    copies of a toxic document do not taint its harmless words.
+
+    It must also make up `min_share` of the toxic documents' words. Either count will do: by
+    document, which admits a set phrase, or by neighbors, which copies of other texts do not dilute.
+    That share bounds the lexicon at 6 / `min_share` entries per view.
 
     Null labels and ids teach nothing, and of several labels the highest counts. Without both toxic
     and clean examples no word scores.
@@ -242,7 +248,7 @@ def _first_mentions(texts: pa.Array, groups: pa.Array) -> list:
 
 
 def _tally_words(examples: DataFrame) -> DataFrame:
-    """Per word and view, the exact number of its distinct contexts, and how many are toxic.
+    """Per word and view, the exact numbers of its contexts and documents, toxic and in all.
 
     A context that occurs under both labels is split in the proportion of its documents. Counted
     once for each label, any common phrase would come to look half toxic as the examples grow.
@@ -266,6 +272,8 @@ def _tally_words(examples: DataFrame) -> DataFrame:
         per_word += [
             f"sum(toxic_docs_{view} / greatest(docs_{view}, 1)) n_toxic_{view}",
             f"count_if(docs_{view} > 0) n_{view}",
+            f"sum(toxic_docs_{view}) toxic_docs_{view}",
+            f"sum(docs_{view}) docs_{view}",
         ]
     contexts = mentions.groupBy("stem", "word", "part", "context").agg(*map(F.expr, per_context))
     return contexts.groupBy("stem", "word").agg(*map(F.expr, per_word))
@@ -279,11 +287,19 @@ def _fit_lexicon(
     merges = (F.sum(name).alias(name) for name in words.drop("stem", "word").columns)
     words, stems = _views(words), _views(words.groupBy("stem").agg(*merges))
 
-    sums = words.groupBy("view").agg(F.sum("n_toxic"), F.sum("n")).collect()
-    totals = {view: (n_toxic + 1, n + 2) for view, n_toxic, n in sums}
-    per_view = zip(*(totals.get(view, (1.0, 2)) for view in range(_FOLDS + 1)))
-    all_toxic, everything = (F.get(F.lit(list(values)), "view") for values in per_view)
-    usual, n_toxic, n = all_toxic / everything, F.col("n_toxic"), F.col("n")
+    sums = words.groupBy("view").agg(*(F.sum(name).alias(name) for name in _TALLIES)).collect()
+    totals = {row["view"]: row for row in sums}
+
+    def total(name: str) -> Column:
+        values = [float(totals[v][name]) if v in totals else 0.0 for v in range(_FOLDS + 1)]
+        return F.get(F.lit(values), "view")
+
+    def is_common(contexts: str, docs: str) -> Column:
+        return (F.col(contexts) > min_share * total(contexts)) | (
+            F.col(docs) > min_share * total(docs)
+        )
+
+    usual, n_toxic, n = (total("n_toxic") + 1) / (total("n") + 2), F.col("n_toxic"), F.col("n")
 
     def deviance(observed: Column, expected: Column) -> Column:
         return 2 * F.zeroifnull(observed * F.log(observed / expected))
@@ -297,11 +313,11 @@ def _fit_lexicon(
         return F.when(value > min_log_odds, value).otherwise(0.0)
 
     misfit = deviance(n_toxic, n * usual) + deviance(n - n_toxic, n * (1 - usual))
-    leans = (n_toxic > F.greatest(n * usual, min_share * all_toxic)) & (misfit > significance**2)
+    leans = (n_toxic > n * usual) & (misfit > significance**2) & is_common("n_toxic", "toxic_docs")
     # Each of these has `min_share` of its view's toxic mentions, which bounds their number.
     stems = stems.where(leans).select("view", "stem", posterior(usual).alias("share"))
     words = words.join(F.broadcast(stems), ["view", "stem"], "left")
-    words = words.where(leans | (F.col("share").isNotNull() & (n > min_share * everything)))
+    words = words.where(leans | (F.col("share").isNotNull() & is_common("n", "docs")))
     entries = words.select("view", "word", log_odds(posterior(F.coalesce("share", usual))))
     entries = entries.union(stems.select("view", "stem", log_odds(F.col("share")))).toArrow()
 
@@ -313,9 +329,10 @@ def _fit_lexicon(
 
 
 def _views(tallies: DataFrame) -> DataFrame:
-    """One row per `view` that has the term, with its `n_toxic` and all its `n` contexts."""
-    rows = ", ".join(f"{v}, n_toxic_{v}, n_{v}" for v in range(_FOLDS + 1))
-    views = tallies.selectExpr("*", f"stack({_FOLDS + 1}, {rows}) AS (view, n_toxic, n)")
+    """One row per `view` that has the term, with its `_TALLIES`."""
+    rows = (f"{v}, " + ", ".join(f"{name}_{v}" for name in _TALLIES) for v in range(_FOLDS + 1))
+    stacked = f"stack({_FOLDS + 1}, {', '.join(rows)}) AS (view, {', '.join(_TALLIES)})"
+    views = tallies.selectExpr("*", stacked)
     return views.where("n > 0")
 
 
