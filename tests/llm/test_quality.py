@@ -59,6 +59,26 @@ def test_thresholds_adapt_to_each_language_and_source(spark):
     assert rejected == {200: ["symbols"], 201: ["word_length"], 203: ["symbols"]}
 
 
+def test_where_the_quartiles_coincide_the_bounds_follow_the_tail_of_the_group(spark):
+    def repeating(seed, n_repeats, n_lines=60):
+        width = 1200 // n_lines
+        lines = prose(seed, width * (n_lines - n_repeats - 1), words_per_line=width)
+        return lines + "\nrefrain" * (n_repeats + 1)
+
+    rows = [(n, repeating(n, 0 if n % 10 else 1), "en", "news") for n in range(200)]
+    rows += [(n, repeating(n, 0 if n % 10 else 7), "en", "songs") for n in range(200, 400)]
+    rows += [(400, repeating(400, 20), "en", "news"), (401, repeating(401, 20), "en", "songs")]
+    rows += [(402, repeating(402, 1, n_lines=5), "en", "news")]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert rows_of(rejected, "doc_id", "failed_rules") == [(400, ["duplicate_lines"])]
+
+
+def test_outliers_that_fill_the_tail_do_not_widen_the_bounds(spark):
+    rows = [(n, prose(n, 100) + ("" if n % 10 else "#" * 20)) for n in range(200)]
+    rejected = rows_of(judge_quality(documents(spark, rows)).where("NOT kept"), "doc_id")
+    assert sorted(rejected) == [(n,) for n in range(0, 200, 10)]
+
+
 def test_sketches_of_two_batches_give_the_thresholds_of_both(spark):
     rules = [Rule("words", "double(n_words)", least_spread=1, low=True)]
     counts = text_counts(documents(spark, [(n, "word " * n) for n in range(1, 101)]))

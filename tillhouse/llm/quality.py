@@ -37,6 +37,9 @@ _LINES = byte_classes("\n")
 # random, so the thresholds of a large group can differ slightly between runs.
 _SKETCH_SIZE = 1024
 
+# This quantile shows how far a measure reaches where most documents have the same value.
+_TAIL = 0.975
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,6 +47,10 @@ class Rule:
 
     `least_spread` stands in for the distance between the quartiles where that is smaller, as when
     nearly all documents have the same value.
+
+    A measure of rare events also has a `grain`, the SQL for what one event adds to it. There the
+    length of the group's upper tail stands in, if it is shorter than `least_spread`; a longer tail
+    may consist of the very outliers. The tighter bound spares texts with only a few events.
     """
 
     name: str
@@ -51,14 +58,17 @@ class Rule:
     least_spread: float
     low: bool = False
     high: bool = True
+    grain: str | None = None
+
 
+_ONE_WORD, _ONE_LINE = "try_divide(1, n_words)", "try_divide(1, n_lines)"
 
 RULES = (
     Rule("length", "ln(n_words)", 0.7, low=True, high=False),
     Rule("word_length", "try_divide(word_chars, n_words)", 0.4, low=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.12),
-    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12),
+    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03, grain=_ONE_WORD),
+    Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.12, grain=_ONE_LINE),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.12, grain=_ONE_LINE),
 )
 
 
@@ -95,7 +105,11 @@ def judge_quality(
 
     def name_if_broken(rule: Rule) -> Column:
         value, bounds = F.expr(rule.measure), F.col(rule.name)
-        return F.when((value < bounds["low"]) | (value > bounds["high"]), rule.name)
+        too_high = value > bounds["high"]
+        if rule.grain:
+            grain = F.least(F.expr(rule.grain), F.lit(rule.least_spread))
+            too_high &= F.round(value - spreads * grain, 12) > 0
+        return F.when((value < bounds["low"]) | too_high, rule.name)
 
     return (
         judged.withColumn("failed_rules", F.array_compact(F.array(*map(name_if_broken, rules))))
@@ -138,7 +152,11 @@ def thresholds(
 
     def bounds(rule: Rule) -> Column:
         lower, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
-        margin = spreads * F.greatest(upper - lower, F.lit(rule.least_spread))
+        stand_in = F.lit(rule.least_spread)
+        if rule.grain:
+            tail = F.kll_sketch_get_quantile_double(rule.name, F.lit(_TAIL)) - upper
+            stand_in = F.least(tail, stand_in)
+        margin = spreads * F.greatest(upper - lower, stand_in)
         return F.struct(
             F.when(F.lit(rule.low), lower - margin).alias("low"),
             F.when(F.lit(rule.high), upper + margin).alias("high"),
