@@ -53,6 +53,20 @@ def test_likeness_follows_the_shared_part_wherever_it_has_moved(spark):
     assert rows_of(stored) == found
 
 
+def test_a_text_of_any_length_is_like_its_edit_and_unlike_another_text(spark):
+    rows = []
+    for n in range(3, 200):
+        dice = random.Random(n)
+        text, other = ("".join(dice.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for _ in range(2))
+        rows.append((n, text, text[: n - n // 3] + other[: n // 3], other))
+    texts = table(spark, "n int, text string, edited string, other string", rows)
+    compared = fingerprint_documents(texts, ["n"], ["edited", "other"])
+    for n, to_edited, to_other in rows_of(compared, "n", "edited_likeness", "other_likeness"):
+        assert to_edited >= 0.25 and to_other == 0, n
+    stored = compare_fingerprints(compared, "fingerprint", "edited_fingerprint", ["n"])
+    assert rows_of(stored) == rows_of(compared, "n", "edited_likeness", "edited_shift")
+
+
 def test_a_null_fingerprint_is_like_nothing(spark):
     pairs = table(spark, "a string, b string", [(None, None)])
     assert rows_of(compare_fingerprints(pairs, "a", "b", [])) == [(0.0, None)]

@@ -6,14 +6,18 @@ in every context, and any shared passage of 2k - s - 1 bytes holds one.
 
 A fingerprint lists a text's anchors in Base64: for each, one byte with the distance from the
 previous one and a 32-bit hash. A text too short for an anchor is one anchor as a whole.
+
+A text so short that a third of it need not hold an anchor also lists, after a dot, its fine
+anchors: all its stretches of four bytes. Two such texts are compared by those.
 """
 
 import base64
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import (
@@ -23,6 +27,7 @@ from tillhouse.llm.batches import (
     map_slices,
     numbered,
     offsets_from,
+    offsets_of,
     owners_from,
     place_in_run,
     scrambled,
@@ -32,6 +37,12 @@ from tillhouse.llm.expressions import whole_text
 
 _ANCHOR = np.dtype([("distance", "u1"), ("hash", "<u4")])
 
+# With only two inner stretches, the smaller is always at an edge, so every stretch is an anchor.
+_FINE_K, _FINE_S = 4, 3
+
+# Bytes that UTF-8 never has. Around a text, they make an anchor of even two bytes at either end.
+_FRAME = b"\xff\xff"
+
 
 @dataclass(frozen=True)
 class _Anchors:
@@ -66,11 +77,11 @@ def fingerprint_documents(
         raise ValueError("s must be 1 to 8, and k at least 8 and 1 to 255 more than s.")
 
     def fingerprint(texts: pa.Array, *others: pa.Array) -> list:
-        own = _closed_syncmers(texts, k, s)
-        results = [_encoded(own)]
+        own = _closed_syncmers(texts, k, s), _fine_syncmers(texts, k, s)
+        results = [_written(*own)]
         for other in others:
-            anchors = _closed_syncmers(other, k, s)
-            results += [_encoded(anchors), *_aligned(own, anchors)]
+            anchors = _closed_syncmers(other, k, s), _fine_syncmers(other, k, s)
+            results += [_written(*anchors), *_compared(own, anchors)]
         return results
 
     outputs = ["fingerprint string"] + [
@@ -92,7 +103,7 @@ def compare_fingerprints(pairs: DataFrame, left: str, right: str, keep: Sequence
     """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> list:
-        return _aligned(_decoded(lefts), _decoded(rights))
+        return _compared(_parsed(lefts), _parsed(rights))
 
     inputs = [whole_text(left), whole_text(right)]
     return map_slices(pairs, keep, inputs, compare, "likeness double, shift long")
@@ -117,8 +128,8 @@ def _closed_syncmers(texts: pa.Array, k: int, s: int) -> _Anchors:
     is_inside = starts + k <= offsets[owners + 1]
     starts, owners = starts[is_inside], owners[is_inside]
     hashes = np.zeros(len(starts), np.uint64)
-    for step in (*range(0, k - 8, 8), k - 8):
-        hashes = scrambled(hashes ^ eight_bytes_at[starts + step])
+    for step in (*range(0, k - 8, 8), max(k - 8, 0)):
+        hashes = scrambled(hashes ^ (eight_bytes_at[starts + step] & 256 ** min(k, 8) - 1))
 
     bare = np.flatnonzero(np.bincount(owners, minlength=len(texts)) == 0)
     places = np.searchsorted(owners, bare)
@@ -130,6 +141,23 @@ def _closed_syncmers(texts: pa.Array, k: int, s: int) -> _Anchors:
     )
 
 
+def _fine_syncmers(texts: pa.Array, k: int, s: int) -> _Anchors:
+    short = np.flatnonzero(np.diff(offsets_of(texts)) < 3 * (2 * k - s - 1))
+    framed = [_FRAME + text + _FRAME for text in texts.take(short).cast(pa.binary()).to_pylist()]
+    found = _closed_syncmers(pa.array(framed, pa.binary()), _FINE_K, _FINE_S)
+    return replace(found, n_texts=len(texts), owners=short[found.owners])
+
+
+def _written(coarse: _Anchors, fine: _Anchors) -> pa.Array:
+    parts = zip(_encoded(coarse).to_pylist(), _encoded(fine).to_pylist())
+    return pa.array((".".join(filter(None, both)) for both in parts), pa.string())
+
+
+def _parsed(fingerprints: pa.Array) -> list[_Anchors]:
+    parts = [it.partition(".") for it in fingerprints.to_pylist()]
+    return [_decoded(pa.array([it[at] for it in parts], pa.string())) for at in (0, 2)]
+
+
 def _encoded(anchors: _Anchors) -> pa.Array:
     records = np.empty(len(anchors.owners), _ANCHOR)
     distances = np.diff(anchors.positions, prepend=0)
@@ -148,6 +176,13 @@ def _decoded(fingerprints: pa.Array) -> _Anchors:
     return _Anchors(len(fingerprints), owners, positions, records["hash"])
 
 
+def _compared(left: Sequence[_Anchors], right: Sequence[_Anchors]) -> list:
+    """The likeness and shift by the fine anchors where both texts have them, else by the coarse."""
+    (likeness, shift), (fine_likeness, fine_shift) = map(_aligned, left, right)
+    is_fine = (left[1].counts() > 0) & (right[1].counts() > 0)
+    return [np.where(is_fine, fine_likeness, likeness), pc.if_else(is_fine, fine_shift, shift)]
+
+
 def _aligned(left: _Anchors, right: _Anchors) -> list:
     """The likeness and shift of each pair of texts."""
 
