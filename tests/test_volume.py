@@ -16,6 +16,7 @@ N_STORED = 24_000
 
 MERGING_JOBS = [
     "daily_sales_run",
+    "daily_run_restart",
 ]
 
 
