@@ -17,6 +17,7 @@ N_STORED = 24_000
 MERGING_JOBS = [
     "daily_sales_run",
     "daily_run_restart",
+    "daily_run_outcomes",
 ]
 
 
