@@ -18,6 +18,7 @@ MERGING_JOBS = [
     "daily_sales_run",
     "daily_run_restart",
     "daily_run_outcomes",
+    "stream_fact_merge",
 ]
 
 
