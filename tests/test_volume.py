@@ -8,8 +8,9 @@ import pytest
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
 from tillhouse.operators import joins
+from tillhouse.plans import history
 from tillhouse.registry import all_queries
-from tillhouse.sources.extracts import read_facts
+from tillhouse.sources.extracts import read_facts, read_silver
 from tillhouse.sources.table import Table
 
 N_STORED = 24_000
@@ -19,6 +20,7 @@ MERGING_JOBS = [
     "daily_run_restart",
     "daily_run_outcomes",
     "stream_fact_merge",
+    "fact_as_of_load",
 ]
 
 
@@ -98,3 +100,11 @@ def test_a_stored_fingerprint_takes_little_more_than_its_32_bytes(spark, lake, e
     groups = [pq.read_metadata(it).row_group(0) for it in Path(lake.root).rglob("*.parquet")]
     fingerprints = [group.column(schemas.FACT.names.index("sys_hash")) for group in groups]
     assert 0 < sum(column.total_compressed_size for column in fingerprints) < 40 * N_STORED
+
+
+def test_reading_the_past_shuffles_only_sales_touched_since(spark, lake, extract, small_broadcasts):
+    lake.facts.overwrite(read_facts(spark, extract))
+    history.merge_keeping_past(lake, read_silver(spark, extract))
+    past = history.facts_as_of(lake, load_time(1))
+    assert sum(exchanges(past)) < N_STORED / 4
+    assert bag_of(past) == bag_of(read_facts(spark, extract))

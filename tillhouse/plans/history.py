@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import add_up, from_cents, minus, sum_cents, sum_or_zero
-from tillhouse.operators.joins import all_present, lookup, measured
+from tillhouse.operators.joins import all_present, broadcast_if_small, lookup, without_keys
 from tillhouse.operators.upsert import ACTION, BATCH, Merge, screen
 from tillhouse.plans.facts import LAST_LOAD_WINS, as_backlog, report_rejected
+from tillhouse.runtime import checkpointed_with
 from tillhouse.schemas import CORRECTABLE, FACT, KEY, columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
@@ -113,8 +114,11 @@ def facts_as_of(lake: Lake, load: datetime) -> DataFrame:
     facts, has_key = lake.facts.read(), all_present(*KEY)
     later = undo_table(lake).create_if_absent().read()
     later = later.where(F.col(BATCH) > F.unix_micros(F.lit(load)))
-    first_touch = measured(later.where(has_key).groupBy(*KEY).agg(F.min(BATCH).alias(BATCH)))
-    untouched = lookup(facts.where(has_key), first_touch, KEY, "anti")
+    first_touch, found = checkpointed_with(
+        later.where(has_key).groupBy(*KEY).agg(F.min(BATCH).alias(BATCH)), n=F.count("*")
+    )
+    untouched = without_keys(facts.where(has_key), first_touch.drop(BATCH), found["n"])
+    first_touch = broadcast_if_small(first_touch, found["n"])
     restored = lookup(later.where(F.col(ACTION) == "update"), first_touch, [*KEY, BATCH], "semi")
     keyless = facts.where(~has_key).exceptAll(later.where(~has_key).select(FACT.names))
     return untouched.union(restored.select(FACT.names)).union(keyless)
