@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write when their keys are too many to broadcast."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
 from tillhouse.operators import joins
-from tillhouse.plans import history
+from tillhouse.plans import history, queries
 from tillhouse.registry import all_queries
 from tillhouse.sources.extracts import read_facts, read_silver
 from tillhouse.sources.table import Table
@@ -108,3 +109,13 @@ def test_reading_the_past_shuffles_only_sales_touched_since(spark, lake, extract
     past = history.facts_as_of(lake, load_time(1))
     assert sum(exchanges(past)) < N_STORED / 4
     assert bag_of(past) == bag_of(read_facts(spark, extract))
+
+
+def test_a_larger_table_is_fragmented_by_more_tasks(spark, extract, monkeypatch):
+    sales = spark.range(500).join(read_facts(spark, extract).hint("broadcast")).drop("id")
+    monkeypatch.setattr(queries, "read_facts", lambda *_: sales)
+    with mock.patch.object(Table, "stage", side_effect=InterruptedError) as stage:
+        with pytest.raises(InterruptedError):
+            queries.fact_compaction(spark, extract)
+    n_tasks = stage.call_args.args[0]._jdf.queryExecution().logical().numPartitions()
+    assert 500 * N_STORED / n_tasks <= 1_000_000
