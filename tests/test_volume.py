@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
-from tillhouse.operators import joins
-from tillhouse.plans import history, queries
+from tillhouse.operators import joins, upsert
+from tillhouse.plans import facts, history, queries
 from tillhouse.registry import all_queries
 from tillhouse.sources.extracts import read_facts, read_silver
 from tillhouse.sources.table import Table
@@ -22,6 +22,7 @@ MERGING_JOBS = [
     "daily_run_outcomes",
     "stream_fact_merge",
     "fact_as_of_load",
+    "fact_catch_up_merge",
 ]
 
 
@@ -119,3 +120,11 @@ def test_a_larger_table_is_fragmented_by_more_tasks(spark, extract, monkeypatch)
             queries.fact_compaction(spark, extract)
     n_tasks = stage.call_args.args[0]._jdf.queryExecution().logical().numPartitions()
     assert 500 * N_STORED / n_tasks <= 1_000_000
+
+
+def test_only_the_fingerprints_of_arriving_keys_are_shuffled(spark, extract, small_broadcasts):
+    batch = facts.as_facts(read_silver(spark, extract))
+    with mock.patch.object(upsert, "checkpointed_with", wraps=upsert.checkpointed_with) as stored:
+        merge = upsert.screen(read_facts(spark, extract), batch, facts.CHANGES_ONLY)
+    assert merge.n_keys == batch.count()
+    assert sum(exchanges(stored.call_args.args[0])) < N_STORED / 4
