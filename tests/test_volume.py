@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write when their keys are too many to broadcast."""
 
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -8,6 +9,7 @@ import pytest
 
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
+from tillhouse.models import recommendations
 from tillhouse.operators import joins, upsert
 from tillhouse.plans import facts, history, queries
 from tillhouse.registry import all_queries
@@ -128,3 +130,19 @@ def test_only_the_fingerprints_of_arriving_keys_are_shuffled(spark, extract, sma
         merge = upsert.screen(read_facts(spark, extract), batch, facts.CHANGES_ONLY)
     assert merge.n_keys == batch.count()
     assert sum(exchanges(stored.call_args.args[0])) < N_STORED / 4
+
+
+def test_free_places_are_listed_once_and_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_PAGE", 16)
+    bought = {n: random.Random(n).sample(range(1, 120), 5 * n) for n in range(1, 20)}
+    rows = [(n, None, place) for n, places in bought.items() for place in places]
+    owned = table(spark, "group long, taste long, place long", rows)
+    free = recommendations._free_places(owned, 10, 4)
+    assert bag_of(free, "group", "place") == {
+        (n, place): 1
+        for n, places in bought.items()
+        for start in (0, *places)
+        for place in range(start + 1, min(start, len(places)) + 11)
+        if place not in places
+    }
+    assert max(exchanges(free)) < 2 * len(rows)

@@ -16,6 +16,11 @@ from tillhouse.operators.joins import broadcast_if_small, lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.runtime import checkpointed, checkpointed_with
 
+# Spark sizes tasks by their compressed input, which says little about the offers made from it.
+ROWS_PER_TASK = 1_000_000
+
+_PLACES_PER_PAGE = 1024
+
 
 def learn_tastes(bought: Memberships, tolerance: float = 0.005) -> DataFrame:
     """Each `member` product with its `taste` and its `degree`, which is its number of buyers.
@@ -62,20 +67,28 @@ def _charts(products: DataFrame) -> DataFrame:
     )
 
 
-def _free_places(owned: DataFrame, slots: int) -> DataFrame:
+def _free_places(owned: DataFrame, slots: int, n_tasks: int) -> DataFrame:
     """Unbought places that include the best `slots` of each chart that a customer buys from.
 
     Going down a chart, each of those lies at most `slots` places behind the top or behind a product
-    that the customer owns, and no further down than `slots` plus the `n_owned` there.
+    that the customer owns, and no further down than `slots` plus the `n_owned` there. Each gap ends
+    at the next owned place, so no place is listed twice. A window holds one page of a chart and the
+    first places of the next.
     """
-    chart = ["group", "taste"]
+    chart, page_length = ["group", "taste"], max(_PLACES_PER_PAGE, slots)
     tops = owned.groupBy(chart).agg(F.count("*").alias("n_owned"))
     starts = lookup(owned, tops, chart, "inner", match_nulls=True)
-    starts = starts.where(f"place < n_owned + {slots}")
+    starts = starts.where(f"place <= n_owned + {slots}")
     starts = starts.unionByName(tops.withColumn("place", F.lit(0)))
-    following = F.explode(F.expr(f"sequence(place + 1, least(place, n_owned) + {slots})"))
-    places = starts.withColumn("place", following).distinct()
-    return lookup(places, owned, owned.columns, "anti", match_nulls=True)
+    pages = f"sequence(greatest(place - {slots}, 0) div {page_length}, place div {page_length})"
+    following = F.lead("place").over(Window.partitionBy(*chart, "page").orderBy("place"))
+    return (
+        starts.withColumn("page", F.explode(F.expr(pages)))
+        .repartition(n_tasks, *chart, "page")
+        .withColumn("last", F.least(following - 1, F.least("place", "n_owned") + slots))
+        .where(f"page = place div {page_length} AND place < last")
+        .selectExpr(*chart, "n_owned", "explode(sequence(place + 1, last)) AS place")
+    )
 
 
 def recommend(facts: DataFrame, slots: int = 10, held_out_days: int = 90) -> DataFrame:
@@ -84,11 +97,14 @@ def recommend(facts: DataFrame, slots: int = 10, held_out_days: int = 90) -> Dat
     bought = buyers(facts.where(F.col("order_date") < cut_off))
     charts = broadcast_if_small(checkpointed(_charts(learn_tastes(bought))), 2 * bought.n_members)
     owned = lookup(bought.rows, charts, ["member"], "inner").select("group", "taste", "place")
-    free = _free_places(owned, slots)
+    n_cores = facts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, bought.rows.count() * slots // ROWS_PER_TASK)
+    free = _free_places(owned, slots, n_tasks)
     offers = lookup(free, charts, ["taste", "place"], "inner", match_nulls=True)
     best_first = Window.partitionBy("group").orderBy(F.desc("score"), "member")
     return (
-        offers.groupBy("group", "member")
+        offers.repartition(n_tasks, "group", "member")
+        .groupBy("group", "member")
         .agg(F.expr("max(n_owned * share + overall_share) AS score"))
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
