@@ -146,3 +146,12 @@ def test_free_places_are_listed_once_and_without_being_shuffled(spark, monkeypat
         if place not in places
     }
     assert max(exchanges(free)) < 2 * len(rows)
+
+
+def test_a_first_load_is_shuffled_only_if_its_files_would_be_short(spark, lake, extract):
+    sales = read_facts(spark, extract).select(schemas.SILVER.names)
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        assert facts.load_fact(lake, sales).rows_inserted == N_STORED
+    assert sum(exchanges(write.call_args.args[1])) == 0
+    lake.facts.overwrite(read_facts(spark, extract).repartition(8))
+    assert len(lake.facts.read().inputFiles()) == 2
