@@ -25,6 +25,7 @@ MERGING_JOBS = [
     "stream_fact_merge",
     "fact_as_of_load",
     "fact_catch_up_merge",
+    "merge_change_feed",
 ]
 
 
