@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
+from tillhouse.analytics import revenue
 from tillhouse.models import recommendations
 from tillhouse.operators import joins, upsert
 from tillhouse.plans import facts, history, queries
@@ -156,3 +157,10 @@ def test_a_first_load_is_shuffled_only_if_its_files_would_be_short(spark, lake,
     assert sum(exchanges(write.call_args.args[1])) == 0
     lake.facts.overwrite(read_facts(spark, extract).repartition(8))
     assert len(lake.facts.read().inputFiles()) == 2
+
+
+def test_the_rollup_keeps_no_sums_per_distinct_id(spark, extract):
+    with mock.patch.object(revenue, "checkpointed", wraps=revenue.checkpointed) as stored:
+        revenue.revenue_rollup(read_facts(spark, extract))
+    products = stored.call_args_list[0].args[0]
+    assert sum(exchanges(products, "dataSize")) < 100 * N_STORED

@@ -113,21 +113,26 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
     """Sales per product and month, per month, per year and in all, told apart by `grain`.
 
     A rollup over the lines would copy each twelve times for its two distinct counts. The coarser
-    grains are instead rolled up from a few rows per month.
+    grains are instead rolled up from a few rows per month. Ids are counted apart from the sums, or
+    each distinct id would hold a buffer for all of them in memory.
     """
     dated = facts.withColumns(dict(zip(_MONTH, (F.year("order_date"), F.month("order_date")))))
-    products = checkpointed(
-        dated.groupBy(*_MONTH, "product_id").agg(
-            F.lit("product").alias("grain"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("order_id").alias("n_orders"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            sum_or_zero("quantity").alias("total_quantity"),
-            _cents(),
-        )
-    )
     additive = [sum_or_zero(name).alias(name) for name in ("n_rows", "total_quantity")]
     additive.append(add_up(F.col("cents")).alias("cents"))
+    cell, ids = [*_MONTH, "product_id"], {"n_orders": "order_id", "n_customers": "customer_id"}
+
+    def distinct_ids(name: str) -> DataFrame:
+        found = dated.where(all_present(ids[name])).select(*cell, ids[name]).distinct()
+        return found.groupBy(cell).agg(F.count("*").alias(name))
+
+    sums = dated.groupBy(cell).agg(
+        F.count("*").alias("n_rows"), sum_or_zero("quantity").alias("total_quantity"), _cents()
+    )
+    products = checkpointed(
+        _stacked(sums, *map(distinct_ids, ids))
+        .groupBy(cell)
+        .agg(F.lit("product").alias("grain"), *additive, *(sum_or_zero(n).alias(n) for n in ids))
+    )
     months = _stacked(
         products.groupBy(*_MONTH).agg(*additive),
         _first_appearances(dated, "order_id", "n_orders"),
