@@ -27,6 +27,7 @@ MERGING_JOBS = [
     "fact_as_of_load",
     "fact_catch_up_merge",
     "merge_change_feed",
+    "fact_load_rollback",
 ]
 
 
