@@ -28,6 +28,7 @@ MERGING_JOBS = [
     "fact_catch_up_merge",
     "merge_change_feed",
     "fact_load_rollback",
+    "fact_merge",
 ]
 
 
