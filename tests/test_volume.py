@@ -29,6 +29,7 @@ MERGING_JOBS = [
     "merge_change_feed",
     "fact_load_rollback",
     "fact_merge",
+    "star_schema_load",
 ]
 
 
