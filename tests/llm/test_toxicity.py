@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows_of, table
+from tests.test_volume import exchanges
 from tillhouse.llm import toxicity
 from tillhouse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 
@@ -148,3 +149,11 @@ def test_a_bounded_draw_of_the_labels_is_enough_to_learn_from(spark):
         model = fit_toxicity(docs, labels, max_examples=600)
     assert fitted.call_args.args[0].count() == pytest.approx(600, rel=0.15)
     assert score_toxicity(docs, model).where("predicted != int(doc_id % 6 = 0)").isEmpty()
+
+
+def test_a_shuffled_mention_takes_little_more_than_its_context(spark):
+    words = [f"{n}word" for n in range(4000)]
+    rows = [(" ".join(random.Random(n).sample(words, 100)), n % 2, n % 4) for n in range(3000)]
+    examples = table(spark, "text string, toxic int, fold int", rows).coalesce(1)
+    tallies = toxicity._tally_words(examples)
+    assert max(exchanges(tallies, "shuffleBytesWritten")) < 18 * 100 * len(rows)

@@ -259,11 +259,14 @@ def _tally_words(examples: DataFrame) -> DataFrame:
     # Most contexts occur once, so they are shuffled as narrow rows and unpacked only after that.
     context, group = F.shiftright("key", _GROUP_BITS), F.pmod("key", 1 << _GROUP_BITS)
     part = F.pmod(context, _CONTEXT_PARTS)
-    mentions = mentions.select(F.inline("mentions")).repartition("word", part)
+    # Side by side, a word's mentions compress to little more than their contexts.
+    mentions = mentions.select(F.inline("mentions")).sortWithinPartitions("word")
+    mentions = mentions.repartition("word", part)
     mentions = mentions.withColumns(
         {"part": part, "context": context, "fold": F.shiftright(group, 1), "toxic": group % 2}
     )
-    per_context, per_word = [], []
+    # Spark drops a sort below aggregates that ignore order, and `first` is not one of those.
+    per_context, per_word = ["first(stem) stem"], []
     for view in range(_FOLDS + 1):
         per_context += [
             f"sum(if(fold != {view} AND toxic = 1, n_docs, 0)) toxic_docs_{view}",
@@ -275,7 +278,7 @@ def _tally_words(examples: DataFrame) -> DataFrame:
             f"sum(toxic_docs_{view}) toxic_docs_{view}",
             f"sum(docs_{view}) docs_{view}",
         ]
-    contexts = mentions.groupBy("stem", "word", "part", "context").agg(*map(F.expr, per_context))
+    contexts = mentions.groupBy("word", "part", "context").agg(*map(F.expr, per_context))
     return contexts.groupBy("stem", "word").agg(*map(F.expr, per_word))
 
 
