@@ -168,3 +168,4 @@ def test_the_rollup_keeps_no_sums_per_distinct_id(spark, extract):
         revenue.revenue_rollup(read_facts(spark, extract))
     products = stored.call_args_list[0].args[0]
     assert sum(exchanges(products, "dataSize")) < 100 * N_STORED
+    assert products.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

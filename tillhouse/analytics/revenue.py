@@ -12,6 +12,9 @@ from tillhouse.runtime import checkpointed, checkpointed_with
 
 _MONTH = ("order_year", "month_no")
 
+# Spark sizes tasks by their compressed input, and sums take many times that in memory.
+ROWS_PER_TASK = 1_000_000
+
 # Monthly sales from a table or view named fact_sales. Totals from 1e24 have no cents, and would
 # overflow the decimal `amount`. They are summed apart as `vast`, exactly as far as a decimal goes.
 MONTHLY_REVENUE = """
@@ -128,8 +131,11 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
     sums = dated.groupBy(cell).agg(
         F.count("*").alias("n_rows"), sum_or_zero("quantity").alias("total_quantity"), _cents()
     )
+    n_tasks = facts.sparkSession.sparkContext.defaultParallelism + facts.count() // ROWS_PER_TASK
     products = checkpointed(
         _stacked(sums, *map(distinct_ids, ids))
+        # With the keys in their first order, Spark may take this shuffle for done already.
+        .repartition(n_tasks, *reversed(cell))
         .groupBy(cell)
         .agg(F.lit("product").alias("grain"), *additive, *(sum_or_zero(n).alias(n) for n in ids))
     )
