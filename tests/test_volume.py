@@ -12,7 +12,7 @@ from tillhouse import schemas
 from tillhouse.analytics import revenue
 from tillhouse.models import recommendations
 from tillhouse.operators import joins, upsert
-from tillhouse.plans import facts, history, queries
+from tillhouse.plans import facts, history, queries, summaries
 from tillhouse.registry import all_queries
 from tillhouse.sources.extracts import read_facts, read_silver
 from tillhouse.sources.table import Table
@@ -169,3 +169,19 @@ def test_the_rollup_keeps_no_sums_per_distinct_id(spark, extract):
     products = stored.call_args_list[0].args[0]
     assert sum(exchanges(products, "dataSize")) < 100 * N_STORED
     assert products.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_the_product_summary_keeps_no_sums_per_distinct_id(spark, extract):
+    summary = summaries.summarize_products(read_facts(spark, extract))
+    assert sum(exchanges(summary, "dataSize")) < 80 * N_STORED
+
+
+def test_a_products_reach_skips_null_ids_and_repeats_but_its_sums_do_not(spark):
+    keys = [(1, 1, 7), (1, 1, 7), (1, 2, 7), (None, 3, 7), (None, None, 8), (2, None, None)]
+    sales = fact_rows(spark, [(*key, 2, 5.0, "2024-01-01") for key in keys])
+    figures = "product_id", "total_orders", "total_customers", "total_quantity", "avg_quantity"
+    assert bag_of(summaries.summarize_products(sales), *figures) == {
+        (7, 1, 3, 8, 2.0): 1,
+        (8, 0, 0, 2, 2.0): 1,
+        (None, 1, 0, 2, 2.0): 1,
+    }
