@@ -185,3 +185,16 @@ def test_a_products_reach_skips_null_ids_and_repeats_but_its_sums_do_not(spark):
         (8, 0, 0, 2, 2.0): 1,
         (None, 1, 0, 2, 2.0): 1,
     }
+
+
+def test_the_customer_summary_shuffles_no_amounts_per_order(spark):
+    sales = spark.range(N_STORED, numPartitions=2).selectExpr(
+        "3 * id AS order_id",
+        "id % 10 AS customer_id",
+        "int(id % 7) AS quantity",
+        "rand(1) AS price",
+        "rand(2) AS total_price",
+    )
+    summary = summaries.summarize_customers(sales)
+    assert sum(exchanges(summary, "shuffleBytesWritten")) < 15 * N_STORED
+    assert bag_of(summary, "total_orders") == {(N_STORED // 10,): 10}
