@@ -33,6 +33,10 @@ MERGING_JOBS = [
     "customer_summary_incremental",
 ]
 
+SCREENING_JOBS = [
+    "daily_run_outcomes",
+]
+
 
 def exchanges(rows, metric="shuffleRecordsWritten"):
     """Compute the rows and return a metric of each shuffle that it took."""
@@ -198,3 +202,24 @@ def test_the_customer_summary_shuffles_no_amounts_per_order(spark):
     summary = summaries.summarize_customers(sales)
     assert sum(exchanges(summary, "shuffleBytesWritten")) < 15 * N_STORED
     assert bag_of(summary, "total_orders") == {(N_STORED // 10,): 10}
+
+
+@pytest.mark.parametrize("job", SCREENING_JOBS)
+def test_scattered_corrections_shuffle_few_stored_keys(spark, extract, small_broadcasts, job):
+    store, shuffled = upsert.checkpointed_with, []
+
+    def counting(rows, **figures):
+        shuffled.extend(exchanges(rows))
+        return store(rows, **figures)
+
+    with mock.patch.object(upsert, "checkpointed_with", counting):
+        all_queries()[job](spark, extract)
+    assert 0 < max(shuffled) < N_STORED / 4
+
+
+@pytest.mark.parametrize("key", ["id - 3000", "int(id)", "xxhash64(id)", "string(id)"])
+def test_a_bitmap_misses_no_key_and_repeats_no_row(spark, small_broadcasts, key):
+    rows = spark.range(6000).selectExpr("id", f"{key} AS key")
+    wanted = rows.where("id % 101 = 0")
+    passed = bag_of(joins.narrowed_by_bitmap(rows, wanted.union(wanted), "key"))
+    assert bag_of(wanted) <= passed <= bag_of(rows) and passed.total() < 2000
