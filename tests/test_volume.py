@@ -35,6 +35,7 @@ MERGING_JOBS = [
 
 SCREENING_JOBS = [
     "daily_run_outcomes",
+    "stream_fact_merge",
 ]
 
 
@@ -223,3 +224,14 @@ def test_a_bitmap_misses_no_key_and_repeats_no_row(spark, small_broadcasts, key)
     wanted = rows.where("id % 101 = 0")
     passed = bag_of(joins.narrowed_by_bitmap(rows, wanted.union(wanted), "key"))
     assert bag_of(wanted) <= passed <= bag_of(rows) and passed.total() < 2000
+
+
+def test_only_a_keys_last_values_are_shuffled_to_update_it(spark, small_broadcasts):
+    def sales(quantity):
+        return [(order, 1, 1, quantity, 5.0, "2024-01-01") for order in range(300)]
+
+    stored = fact_rows(spark, sales(1))
+    backlog = facts.as_backlog(silver_rows(spark, {day: sales(day) for day in range(2, 10)}))
+    updated = upsert.screen(stored, backlog, facts.LAST_LOAD_WINS).updated(stored)
+    assert sum(exchanges(updated)) < 2 * backlog.count() / 3
+    assert bag_of(updated, "quantity", "sys_updated_at") == {(9, load_time(9)): 300}
