@@ -37,6 +37,7 @@ SCREENING_JOBS = [
     "daily_run_outcomes",
     "stream_fact_merge",
     "merge_change_feed",
+    "fact_merge",
 ]
 
 
