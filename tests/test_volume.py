@@ -38,6 +38,7 @@ SCREENING_JOBS = [
     "stream_fact_merge",
     "merge_change_feed",
     "fact_merge",
+    "fact_load_rollback",
 ]
 
 
@@ -237,3 +238,10 @@ def test_only_a_keys_last_values_are_shuffled_to_update_it(spark, small_broadcas
     updated = upsert.screen(stored, backlog, facts.LAST_LOAD_WINS).updated(stored)
     assert sum(exchanges(updated)) < 2 * backlog.count() / 3
     assert bag_of(updated, "quantity", "sys_updated_at") == {(9, load_time(9)): 300}
+
+
+def test_the_keys_of_a_backlog_of_one_batch_are_gathered_in_one_shuffle(spark, extract):
+    backlog = facts.as_backlog(read_silver(spark, extract))
+    with mock.patch.object(upsert, "checkpointed_with", wraps=upsert.checkpointed_with) as stored:
+        merge = upsert.screen(read_facts(spark, extract), backlog, facts.LAST_LOAD_WINS)
+    assert exchanges(stored.call_args_list[0].args[0]) == [merge.n_keys] == [backlog.count()]
