@@ -10,9 +10,10 @@ import pytest
 from tests.support import HEADER, bag_of, fact_rows, load_time, settings, silver_rows, table
 from tillhouse import schemas
 from tillhouse.analytics import revenue
+from tillhouse.errors import ReconciliationError
 from tillhouse.models import recommendations
 from tillhouse.operators import joins, upsert
-from tillhouse.plans import facts, history, queries, summaries
+from tillhouse.plans import facts, history, queries, star, summaries
 from tillhouse.registry import all_queries
 from tillhouse.sources.extracts import read_facts, read_silver
 from tillhouse.sources.table import Table
@@ -39,6 +40,7 @@ SCREENING_JOBS = [
     "merge_change_feed",
     "fact_merge",
     "fact_load_rollback",
+    "star_schema_load",
 ]
 
 
@@ -245,3 +247,27 @@ def test_the_keys_of_a_backlog_of_one_batch_are_gathered_in_one_shuffle(spark, e
     with mock.patch.object(upsert, "checkpointed_with", wraps=upsert.checkpointed_with) as stored:
         merge = upsert.screen(read_facts(spark, extract), backlog, facts.LAST_LOAD_WINS)
     assert exchanges(stored.call_args_list[0].args[0]) == [merge.n_keys] == [backlog.count()]
+
+
+def test_the_stars_keys_are_checked_without_shuffling_the_sales(spark, lake, small_broadcasts):
+    sales = [(order, order % 5, order % 3, 1, 5.0, "2024-01-01") for order in range(3000)]
+    lake.facts.overwrite(fact_rows(spark, sales))
+    star.extend_dimensions(lake, lake.facts.read())
+    frame, shuffled = type(lake.facts.read()), []
+
+    def counting(action):
+        return lambda rows: shuffled.extend(exchanges(rows)) or action(rows)
+
+    with mock.patch.multiple(frame, count=counting(frame.count), first=counting(frame.first)):
+        star.store_star_sales(lake)
+    assert 0 < sum(shuffled) < len(sales) / 10
+    assert star.read_star(lake).count() == len(sales)
+
+
+def test_a_key_with_two_dimension_rows_is_refused(spark, lake):
+    lake.facts.overwrite(fact_rows(spark, [(1, 1, 1, 1, 5.0, "2024-01-01")]))
+    star.extend_dimensions(lake, lake.facts.read())
+    customers = star.dimension_table(lake, "customer_key")
+    customers.append_once(table(spark, customers.schema, [(2, 1)]), "same-key")
+    with pytest.raises(ReconciliationError):
+        star.store_star_sales(lake)

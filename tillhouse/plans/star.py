@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ReconciliationError
+from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import all_present, lookup
 from tillhouse.operators.ranking import with_rank
 from tillhouse.runtime import concurrently
@@ -62,12 +63,20 @@ def store_star_sales(lake: Lake) -> None:
     for key, member in DIMENSIONS.items():
         keyed = lookup(keyed, dimension_table(lake, key).read(), [member], match_nulls=True)
     staged = sales.stage(keyed, count={"unresolved": ~all_present(*DIMENSIONS)})
-    n_resolved = _through_dimensions(lake, sales.read_staged(staged)).count()
-    if staged.counts["unresolved"] or not facts.count() == staged.counts["rows"] == n_resolved:
+    written = sales.read_staged(staged)
+    checks = (partial(_count_resolved, lake, written, key) for key in DIMENSIONS)
+    counts = {staged.counts["rows"], *concurrently(lake.spark, [facts.count, *checks])}
+    if staged.counts["unresolved"] or len(counts) > 1:
         raise ReconciliationError("Some sales do not have exactly one row in each dimension.")
     sales.swap_all(staged)
 
 
+def _count_resolved(lake: Lake, sales: DataFrame, key: str) -> int:
+    """The sales whose `key` has exactly one dimension row. Only counts per key are shuffled."""
+    unique = dimension_table(lake, key).read().groupBy(key).count().where("count = 1").select(key)
+    return sales.groupBy(key).count().join(unique, key).agg(sum_or_zero("count")).first()[0]
+
+
 def read_star(lake: Lake) -> DataFrame:
     """The stored sales with their keys, and with the members that the dimensions give for them."""
     sales = _through_dimensions(lake, sales_table(lake).read())
