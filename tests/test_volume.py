@@ -272,3 +272,39 @@ def test_a_key_with_two_dimension_rows_is_refused(spark, lake):
     customers.append_once(table(spark, customers.schema, [(2, 1)]), "same-key")
     with pytest.raises(ReconciliationError):
         star.store_star_sales(lake)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 4000, 0])
+def test_an_exact_sieve_passes_its_keys_and_no_others(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(20_000).selectExpr("id div 2 AS id", "nullif(id div 2 % 3, 0) AS `a.b`")
+    complete = rows.where("`a.b` IS NOT NULL")
+    wanted, others = complete.where("id % 10 = 0"), complete.where("id % 10 != 0")
+    passed, rest = joins.ExactSieve(wanted, 700, others).split(rows)
+    assert bag_of(passed) == bag_of(wanted)
+    assert bag_of(rest) == bag_of(rows) - bag_of(wanted)
+
+
+@pytest.fixture
+def resent(spark, monkeypatch):
+    """1,000 stored sales, and three batches that each send those and 1,000 more."""
+
+    def sales(n, quantity):
+        return [(it, 1, 1, quantity, 5.0, f"2024-0{1 + it % 2}-01") for it in range(n)]
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**17)
+    batches = {day: sales(2000, day) for day in (2, 3, 4)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield fact_rows(spark, sales(1000, 1)), silver_rows(spark, batches)
+
+
+def test_the_change_feed_tells_inserts_from_updates_without_a_shuffle(resent):
+    feed = history.pending_changes(*resent)
+    assert bag_of(feed, "change_type", "old_quantity", "new_quantity") == {
+        ("insert", None, 2): 1000,
+        ("update", 1, 2): 1000,
+        ("update", 2, 3): 2000,
+        ("update", 3, 4): 2000,
+    }
+    # Updates travel to be put in order and to meet their sales, and those sales travel once.
+    assert sum(exchanges(feed)) <= 2 * 5000 + 2000
