@@ -308,3 +308,30 @@ def test_the_change_feed_tells_inserts_from_updates_without_a_shuffle(resent):
     }
     # Updates travel to be put in order and to meet their sales, and those sales travel once.
     assert sum(exchanges(feed)) <= 2 * 5000 + 2000
+
+
+def test_a_large_merge_shuffles_each_updated_sale_and_its_values_once(lake, resent, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.table.MIN_FILE_ROWS", 100)
+    stored, silver = resent
+    lake.facts.overwrite(stored)
+    write, shuffled = Table._write, []
+
+    def counting(self, rows, *arguments):
+        shuffled.extend(exchanges(rows))
+        return write(self, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", counting)
+    outcome = facts.merge_backlog(lake.facts, silver.coalesce(2))
+    assert (outcome.rows_inserted, outcome.rows_updated) == (1000, 1000)
+    assert bag_of(lake.facts.read(), "quantity", "sys_imported_at", "sale_month") == {
+        (4, load_time(day), month): 500 for day in (1, 2) for month in ("01", "02")
+    }
+    assert shuffled == [2000, 2000]
+
+
+@pytest.mark.parametrize("n_rows, n_parts, n_files", [(90_000, 3, 9), (900, 3, 3), (0, 3, 0)])
+def test_gathered_rows_make_few_files(spark, tmp_path, n_rows, n_parts, n_files):
+    rows = spark.range(n_rows).selectExpr("id", f"id % {n_parts} AS part")
+    stored = Table(spark, str(tmp_path / "parts"), schema=rows.schema, partition_by=["part"])
+    staged = stored.stage(stored.gather(rows.repartition(20, "id"), rows), spread=False)
+    assert (staged.counts["rows"], len(staged.files)) == (n_rows, n_files)
