@@ -335,3 +335,36 @@ def test_gathered_rows_make_few_files(spark, tmp_path, n_rows, n_parts, n_files)
     stored = Table(spark, str(tmp_path / "parts"), schema=rows.schema, partition_by=["part"])
     staged = stored.stage(stored.gather(rows.repartition(20, "id"), rows), spread=False)
     assert (staged.counts["rows"], len(staged.files)) == (n_rows, n_files)
+
+
+def test_keeping_customers_current_screens_each_batch_once(spark, lake, caplog):
+    def sale(order, quantity):
+        return order, order, 1, quantity, 5.0, "2024-01-01"
+
+    lake.facts.overwrite(fact_rows(spark, [sale(1, 1)]))
+    summaries.store_customer_summary(lake, lake.facts.read())
+    batches = {2: [sale(2, 2)], 3: [sale(2, 3), sale(2, 3), sale(3, 3)], 4: [sale(1, 4)]}
+    with mock.patch.object(upsert, "_arriving_keys", wraps=upsert._arriving_keys) as screened:
+        summaries.merge_keeping_customers_current(lake, silver_rows(spark, batches))
+    assert bag_of(lake.customer_summary.read(), "customer_id", "revenue") == {
+        (1, 20.0): 1,
+        (2, 10.0): 1,
+    }
+    assert [it.args for it in caplog.records if it.name == facts.log.name] == [(load_time(3),)]
+    assert sum(call.args[0].count() for call in screened.call_args_list) == 5
+
+
+def test_a_batch_does_not_shuffle_the_summary_rows_of_other_customers(spark, lake, extract):
+    lake.facts.overwrite(read_facts(spark, extract))
+    summaries.store_customer_summary(lake, lake.facts.read())
+    write, shuffled = Table._write, []
+
+    def counting(self, rows, *arguments):
+        shuffled.extend(exchanges(rows))
+        return write(self, rows, *arguments)
+
+    with mock.patch.object(Table, "_write", counting):
+        summaries.merge_keeping_customers_current(lake, read_silver(spark, extract))
+    rebuilt = summaries.summarize_customers(lake.facts.read())
+    assert bag_of(lake.customer_summary.read()) == bag_of(rebuilt)
+    assert 0 < sum(shuffled) < N_STORED / 4
