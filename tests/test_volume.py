@@ -368,3 +368,28 @@ def test_a_batch_does_not_shuffle_the_summary_rows_of_other_customers(spark, lak
     rebuilt = summaries.summarize_customers(lake.facts.read())
     assert bag_of(lake.customer_summary.read()) == bag_of(rebuilt)
     assert 0 < sum(shuffled) < N_STORED / 4
+
+
+def test_sales_that_no_batch_matches_are_not_rewritten_by_every_batch(spark, lake, extract):
+    def sales(day):
+        keys = [(n, n) for n in (0, N_STORED, *range(day, N_STORED, 211))] + [(1, None)]
+        return [(*key, 1, day, 5.0, "2024-01-01") for key in keys]
+
+    stored = read_facts(spark, extract)
+    silver = silver_rows(spark, {2: sales(2), 3: 2 * sales(3), 4: sales(4), 5: sales(5)})
+    lake.facts.overwrite(stored)
+    summaries.store_customer_summary(lake, stored)
+    write, written = Table._write, []
+
+    def counting(self, *arguments):
+        counts = write(self, *arguments)
+        if self is lake.facts:
+            written.append(counts["rows"])
+        return counts
+
+    with mock.patch.object(Table, "_write", counting):
+        summaries.merge_keeping_customers_current(lake, silver)
+    expected = facts.facts_after(stored, silver)
+    assert bag_of(lake.facts.read()) == bag_of(expected)
+    assert bag_of(lake.customer_summary.read()) == bag_of(summaries.summarize_customers(expected))
+    assert 0 < sum(written) < 1.25 * N_STORED
